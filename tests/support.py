@@ -7,14 +7,17 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.layers import Layers
+from touchline.queries.sql import definition
 from touchline.schemas import RAW_CONVERSIONS, RAW_LEADS, TABLE_SCHEMAS
 from touchline.settings import DEFAULTS, Settings
+from touchline.sources.files import Files
 from touchline.sources.tables import SMALL_TABLE_BYTES, control_table
 
 LOADED = datetime(2024, 12, 1, 5)
@@ -67,6 +70,33 @@ def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(table.collect(), expected.fetchall())
 
 
+def sql_rows(connection: duckdb.DuckDBPyConnection, name: str) -> list[tuple]:
+    """The rows of the SQL definition with this name."""
+    return connection.sql(definition(name)).fetchall()
+
+
+class Interrupted(Exception):
+    """Stands for the death of the application."""
+
+
+@contextmanager
+def interrupted_at_commit(marker: str) -> Iterator[None]:
+    """Fail whenever a version is committed whose marker path contains ``marker``. Its data is written by then."""
+    create_text = Files.create_text
+
+    def create_or_fail(files: Files, path: str, text: str) -> None:
+        if marker in path:
+            raise Interrupted(path)
+        create_text(files, path, text)
+
+    with patch.object(Files, "create_text", create_or_fail):
+        yield
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -1 +1,4 @@
-"""Column expressions, all made of Spark built-ins."""
+"""Column expressions, all made of Spark built-ins.
+
+Those that nearly every job uses are written as SQL, which reaches the JVM in one call instead of dozens.
+"""

@@ -8,36 +8,24 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.functions.text import has_shape
+from touchline.functions.quoting import identifier, literal
+from touchline.functions.text import shape_pattern
 
 ISO_FORMAT = "yyyy-MM-dd"
 
 
-def read_date(text: Column, date_format: str) -> Column:
-    """Read a text that is known to have the shape of ``date_format``. Impossible dates give null.
-
-    Formats that only reorder year, month and day are rearranged and cast, which costs about half
-    as much as a date formatter.
-    """
-    fields = ISO_FORMAT.split("-")
-    if date_format == ISO_FORMAT:
-        return text.try_cast("date")
-    if len(date_format) == len(ISO_FORMAT) and all(name in date_format for name in fields):
-        parts = [text.substr(date_format.index(name) + 1, len(name)) for name in fields]
-        return F.concat_ws("-", *parts).try_cast("date")
-    return F.try_to_date(text, date_format)
-
-
-def date_by_shape(text: Column, formats: Mapping[str, str]) -> Column:
+def date_by_shape(column: str, formats: Mapping[str, str]) -> Column:
     """Read a trimmed text with the one format of its shape.
 
-    Any other shape gives null. There is no second try, because a guess can land on the wrong day
-    without anyone noticing. The calendar has no year 0, so that placeholder is null too.
+    Other shapes and impossible dates give null. There is no second try, because a guess can land on the
+    wrong day without anyone noticing. The calendar has no year 0, so that placeholder is null too.
     """
-    day = F.when(F.lit(False), F.lit(None).cast("date"))
-    for shape, date_format in formats.items():
-        day = day.when(has_shape(text, shape), read_date(text, date_format))
-    return F.when(~(text.startswith("0000") | text.endswith("0000")), day)
+    text = identifier(column)
+    readings = " ".join(
+        f"WHEN {text} RLIKE {literal(shape_pattern(shape))} THEN {_reading_sql(text, date_format)}"
+        for shape, date_format in formats.items()
+    )
+    return F.expr(f"CASE WHEN startswith({text}, '0000') OR endswith({text}, '0000') THEN date(NULL) {readings} END")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
@@ -58,3 +46,14 @@ def utc_literal(moment: datetime) -> Column:
 def utc_now() -> Column:
     """The start of the query in UTC, as ``timestamp_ntz``."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+
+
+def _reading_sql(text: str, date_format: str) -> str:
+    """Formats that only reorder year, month and day are rearranged and cast, at half the cost of a formatter."""
+    fields = ISO_FORMAT.split("-")
+    if date_format == ISO_FORMAT:
+        return f"try_cast({text} AS date)"
+    if len(date_format) == len(ISO_FORMAT) and all(name in date_format for name in fields):
+        parts = ", ".join(f"substr({text}, {date_format.index(name) + 1}, {len(name)})" for name in fields)
+        return f"try_cast(concat_ws('-', {parts}) AS date)"
+    return f"try_to_date({text}, {literal(date_format)})"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.quoting import identifier, literal
+
 AMOUNT = "decimal(12,2)"
 AMOUNT_TOTAL = "decimal(38,2)"
 
@@ -13,20 +15,17 @@ _INTEGER = r"\A[+-]?[0-9]+\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
 
 
-def try_id(text: Column) -> Column:
-    """A trimmed text as a 64-bit id, or null if it is none."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-
-
 def is_malformed_id(text: Column) -> Column:
-    """Whether a trimmed text is present but no id."""
-    return text.isNotNull() & try_id(text).isNull()
+    """Whether a trimmed text is present but no 64-bit integer."""
+    return text.isNotNull() & (~text.rlike(_INTEGER) | text.try_cast("bigint").isNull())
 
 
-def strict_id(text: Column, name: str) -> Column:
+def strict_id(column: str) -> Column:
     """A trimmed text as a 64-bit id. Null stays null; any other text that is no id fails the job."""
-    complaint = F.raise_error(F.concat(F.lit(f"malformed {name}: "), text))
-    return F.coalesce(try_id(text), F.when(text.isNotNull(), complaint))
+    text = identifier(column)
+    number = f"if({text} RLIKE {literal(_INTEGER)}, try_cast({text} AS bigint), NULL)"
+    complaint = f"raise_error({literal(f'malformed {column}: ')} || {text})"
+    return F.expr(f"coalesce({number}, if({text} IS NULL, NULL, {complaint}))")
 
 
 def plain_amount(text: Column) -> Column:

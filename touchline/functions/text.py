@@ -7,22 +7,24 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.quoting import identifier
+
 # Spaces and no-break spaces are padding. Tabs and line breaks are content.
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 PADDING = " " + NO_BREAK_SPACE
 
 # The symbols of a value shape and what each one stands for.
-SHAPE_SYMBOLS = {"9": "[0-9]", "A": "[A-Z]+", "a": "[a-z]+"}
+SHAPE_SYMBOLS = {"9": "[0-9]", "A": "[A-Z]++", "a": "[a-z]++"}
 
 
-def trimmed(text: Column | str) -> Column:
-    """The text without padding at either end. Most values take the much cheaper plain trim."""
-    return F.when(F.contains(text, F.lit(NO_BREAK_SPACE)), F.btrim(text, F.lit(PADDING))).otherwise(F.trim(text))
+def trimmed(column: str) -> Column:
+    """The text without padding at either end."""
+    return F.expr(_trimmed_sql(column))
 
 
-def non_blank(text: Column | str) -> Column:
+def non_blank(column: str) -> Column:
     """The trimmed text, or null if nothing is left of it."""
-    return F.nullif(trimmed(text), F.lit(""))
+    return F.expr(f"nullif({_trimmed_sql(column)}, '')")
 
 
 def value_shape(text: Column | str) -> Column:
@@ -38,10 +40,15 @@ def display_shape(text: Column | str) -> Column:
     return F.coalesce(F.nullif(visible, F.lit("")), F.lit("(empty)"))
 
 
+def shape_pattern(*shapes: str) -> str:
+    """The regular expression for exactly the texts that have one of the shapes."""
+    options = ("".join(SHAPE_SYMBOLS.get(symbol, re.escape(symbol)) for symbol in shape) for shape in shapes)
+    return rf"\A(?:{'|'.join(options)})\z"
+
+
 def has_shape(text: Column, *shapes: str) -> Column:
     """Whether the text has one of the shapes, decided in one match without building its shape."""
-    options = ("".join(SHAPE_SYMBOLS.get(symbol, re.escape(symbol)) for symbol in shape) for shape in shapes)
-    return text.rlike(rf"\A(?:{'|'.join(options)})\z")
+    return text.rlike(shape_pattern(*shapes))
 
 
 def local_name(email: Column | str) -> Column:
@@ -52,3 +59,9 @@ def local_name(email: Column | str) -> Column:
 def email_domain(email: Column | str) -> Column:
     """The text after the first ``@``, which is empty if there is none."""
     return F.substr(email, F.length(local_name(email)) + 2)
+
+
+def _trimmed_sql(column: str) -> str:
+    """Most values take the plain trim, which is much cheaper than one with a list of characters."""
+    text = identifier(column)
+    return f"if(contains({text}, '{NO_BREAK_SPACE}'), btrim({text}, '{PADDING}'), trim({text}))"

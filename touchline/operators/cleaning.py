@@ -21,7 +21,7 @@ def trim_blank_to_null(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cast_ids(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Read trimmed ids as 64-bit integers. A malformed id fails the job, since it would break links."""
-    return table.withColumns({name: strict_id(F.col(name), name) for name in columns})
+    return table.withColumns({name: strict_id(name) for name in columns})
 
 
 def normalize_email(table: DataFrame, column: str = "email") -> DataFrame:
@@ -41,7 +41,7 @@ def with_value_shape(table: DataFrame, column: str, display: bool = False) -> Da
 
 def parse_dates_by_shape(table: DataFrame, column: str, formats: Mapping[str, str]) -> DataFrame:
     """Read trimmed dates with the format of their shape. Other shapes and impossible dates give null."""
-    return table.withColumn(column, date_by_shape(F.col(column), formats))
+    return table.withColumn(column, date_by_shape(column, formats))
 
 
 def parse_amounts(table: DataFrame, column: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import days_between
-from touchline.functions.numbers import AMOUNT_TOTAL, total
+from touchline.functions.numbers import AMOUNT_TOTAL
 from touchline.functions.ordering import nulls_last
+from touchline.operators.skew import lookup
 from touchline.settings import UNKNOWN
 
 
@@ -39,55 +40,48 @@ def contracts_per_customer(contracts: DataFrame, strict_nulls: bool = False) ->
     )
 
 
-def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool = False) -> DataFrame:
-    """One row per e-mail address with a lead or a contract.
+def leads_per_customer(mart: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Per e-mail: its leads, the source of the first, and its *return*: the first lead after its first signing.
 
-    ``contracts`` are all distinct contracts with their vertical, orphans included. A customer's return
-    is their first lead after the day of their first contract, in any vertical and however late.
+    The return may be of any vertical and come however late, but not on the day of that signing.
     """
-    events = _lead_days(mart).unionByName(contracts_per_customer(contracts, strict_nulls), allowMissingColumns=True)
-    first_signing = F.min("first_contract_date").over(Window.partitionBy("email"))
-    customers = (
-        events.withColumn("first_contract_date", first_signing)
+    first_signings = contracts.groupBy("email").agg(F.min("signed_date").alias("first_signing"))
+    earliest = "min(struct(lead_date IS NULL, lead_date, lead_id, source))"
+    back = "min(struct(lead_date, lead_id, source, vertical)) FILTER (WHERE lead_date > first_signing)"
+    return (
+        lookup(mart.where("email IS NOT NULL"), first_signings, ["email"])
         .groupBy("email")
-        .agg(
-            total("leads").alias("leads"),
-            total("conversions").alias("conversions"),
-            (total("active_contracts") > 0).alias("has_active_contract"),
-            F.max("active_premium").alias("active_premium"),
-            F.min("first_contract_date").alias("first_contract_date"),
-            F.max("first_contract_vertical").alias("first_contract_vertical"),
-            F.min_by("source", F.when(F.col("leads") > 0, nulls_last("lead_date"))).alias("acquisition_source"),
-            F.expr("min(struct(lead_date, source, vertical)) FILTER (WHERE lead_date > first_contract_date) AS back"),
+        .agg(F.count("*").alias("leads"), F.expr(earliest).alias("earliest"), F.expr(back).alias("back"))
+        .selectExpr(
+            "email",
+            "leads",
+            "earliest.source AS acquisition_source",
+            "back.lead_date AS return_date",
+            "back.source AS return_source",
+            "back.vertical AS return_lead_vertical",
         )
     )
-    returned = F.col("back").isNotNull()
-    before, after = F.coalesce("first_contract_vertical", F.lit(UNKNOWN)), F.col("back.vertical")
+
+
+def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool = False) -> DataFrame:
+    """One row per e-mail address with a lead or a contract.
+
+    ``contracts`` are all distinct contracts with their vertical, orphans included.
+    """
+    customers = leads_per_customer(mart, contracts).join(contracts_per_customer(contracts, strict_nulls), "email", "full")
+    is_active, returned = F.col("active_contracts") > 0, F.col("return_date").isNotNull()
+    before, after = F.coalesce("first_contract_vertical", F.lit(UNKNOWN)), F.col("return_lead_vertical")
     comparison = F.when((before == UNKNOWN) | (after == UNKNOWN), UNKNOWN).when(before == after, "same").otherwise("new")
-    premium = F.when(F.col("has_active_contract"), F.col("active_premium")).otherwise(0)
-    return customers.select(
+    return customers.fillna(0, ["leads", "conversions", "active_contracts"]).select(
         F.col("email").alias("customer_email"),
         "leads",
         "conversions",
-        premium.alias("total_active_premium"),
-        "has_active_contract",
+        F.when(is_active, F.col("active_premium")).otherwise(0).alias("total_active_premium"),
+        is_active.alias("has_active_contract"),
         "acquisition_source",
         "first_contract_date",
         returned.alias("returned_after_contract"),
-        days_between("first_contract_date", "back.lead_date").alias("days_to_return"),
-        F.col("back.source").alias("return_source"),
+        days_between("first_contract_date", "return_date").alias("days_to_return"),
+        "return_source",
         F.when(returned, comparison).alias("return_vertical"),
     )
-
-
-def _lead_days(mart: DataFrame) -> DataFrame:
-    """Each person's leads per day and the first of them. This bounds even a hot address by the calendar."""
-    return (
-        mart.where("email IS NOT NULL")
-        .groupBy("email", "lead_date")
-        .agg(
-            F.count("*").alias("leads"),
-            F.min_by("source", "lead_id").alias("source"),
-            F.min_by("vertical", "lead_id").alias("vertical"),
-        )
-    )

@@ -24,7 +24,7 @@ _TRACK = ("track", "conversion_id", "person", "vertical", "loner")
 _CONTRACT = ("signed_date", "contract_status", "premium")
 _STEP = (*_TRACK, "lead_date", "id_range")
 _LEAD = ("lead_id", "conversion_id", "email", "vertical", "source", "lead_date")
-_POSITION = ("journey_id", "touch_no", "days_since_previous", "previous_source", "ends_journey", "last_touch_date")
+_POSITION = ("journey_id", "touch_no", "pause", "previous_source", "ends_journey", "last_touch_date")
 
 
 def journey_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -34,11 +34,17 @@ def journey_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> Data
     bridge no pause. An unconverted lead without e-mail or date is a journey alone. A journey is
     identified by ``journey_id``, the id of its first lead, together with ``conversion_id``.
     """
-    return positioned_touchpoints(mart, window_days).select(*_LEAD, "journey_id", "touch_no", "days_since_previous")
+    within_journey = F.when(F.col("touch_no") > 1, F.col("pause")).alias("days_since_previous")
+    return positioned_touchpoints(mart, window_days).select(*_LEAD, "journey_id", "touch_no", within_journey)
+
+
+def days_since_previous_touch(mart: DataFrame) -> DataFrame:
+    """Each unconverted lead with the ``pause`` since the last one of its person and product, across journeys."""
+    return positioned_touchpoints(mart.where("NOT is_converted")).select("lead_id", "email", "vertical", "lead_date", "pause")
 
 
 def positioned_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """``journey_touchpoints``, plus ``previous_source``, ``ends_journey`` and the journey's ``last_touch_date``."""
+    """Every mart row with all that is known of its position: its journey, what came before it, and how it ends."""
     ordinary, hot = _split_tracks(mart)
     positioned = _position(_single_steps(ordinary), window_days).select(*_LEAD, *_POSITION)
     if hot is None:
@@ -50,7 +56,7 @@ def positioned_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> D
     expanded = lookup(hot, steps, _STEP, "inner").withColumns(
         {
             "touch_no": F.col("touch_no") + place - 1,
-            "days_since_previous": F.when(place == 1, F.col("days_since_previous")).otherwise(0),
+            "pause": F.when(place == 1, F.col("pause")).otherwise(0),
             "previous_source": F.coalesce(F.lag("source").over(in_step), "previous_source"),
             "ends_journey": F.col("ends_journey") & (place == F.col("touches")),
         }
@@ -67,33 +73,31 @@ def customer_journeys(mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: C
 
     journeys = (
         _walk(steps, window_days)
-        .groupBy(*_TRACK, "session", *_CONTRACT)
+        .groupBy(*_TRACK, "session")
         .agg(
-            F.min_by("lead_id", "touch_no").alias("journey_id"),
-            F.min_by("email", "touch_no").alias("customer_email"),
+            F.min(F.struct("touch_no", "lead_id", "email", "source", *_CONTRACT)).alias("opening"),
+            F.max(F.struct("touch_no", "last_source")).alias("closing"),
             F.min("lead_date").alias("first_touch_date"),
             F.max("lead_date").alias("last_touch_date"),
             F.sum("touches").alias("touchpoints"),
             _joined_in_order("path", "touch_no").alias("path"),
-            F.min_by("source", "touch_no").alias("first_touch_source"),
-            F.max_by("last_source", "touch_no").alias("last_touch_source"),
         )
     )
     return journeys.select(
-        "journey_id",
-        "customer_email",
+        F.col("opening.lead_id").alias("journey_id"),
+        F.col("opening.email").alias("customer_email"),
         "vertical",
         "first_touch_date",
         month_of("first_touch_date").alias("journey_month"),
         "last_touch_date",
         "touchpoints",
         "path",
-        "first_touch_source",
-        "last_touch_source",
+        F.col("opening.source").alias("first_touch_source"),
+        F.col("closing.last_source").alias("last_touch_source"),
         F.col("conversion_id").isNotNull().alias("is_converted"),
         "conversion_id",
-        *_CONTRACT,
-        days_between("first_touch_date", "signed_date").alias("days_to_convert"),
+        *(f"opening.{name}" for name in _CONTRACT),
+        days_between("first_touch_date", "opening.signed_date").alias("days_to_convert"),
         is_journey_complete(data_cutoff(mart) if cutoff is None else cutoff, window_days).alias("is_complete"),
     )
 
@@ -155,7 +159,6 @@ def _position(steps: DataFrame, window_days: int) -> DataFrame:
     linked = _walk(steps, window_days).withColumns(
         {
             "opening": F.when(~continues, F.struct("lead_id", "touch_no")),
-            "days_since_previous": F.when(continues, F.col("pause")),
             "previous_source": F.when(continues, F.lag("last_source").over(along_track)),
             "ends_journey": ~F.lead("session").over(along_track).eqNullSafe(F.col("session")),
         }

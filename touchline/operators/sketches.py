@@ -62,11 +62,14 @@ def heavy_addresses(staged_leads: DataFrame, share: float = 0.002) -> DataFrame:
     of ``share`` meets both bounds.
     """
     tracked, reported = round(20 / share), round(2 / share)
-    partial = staged_leads.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("task_group")).agg(
+    summary = (
         F.count("email").alias("rows"),
         F.expr(f"approx_top_k_accumulate(email, {tracked}) FILTER (WHERE email IS NOT NULL) AS sketch"),
     )
-    merged = partial.agg(F.sum("rows").alias("total_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    by_task_group = staged_leads.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(*summary).select("rows", "sketch")
+    # Combining needs at least one sketch, which an input without rows would not give.
+    sketches = by_task_group.union(staged_leads.where("false").agg(*summary))
+    merged = sketches.selectExpr("sum(rows) AS total_rows", f"approx_top_k_combine(sketch, {tracked}) AS sketch")
     items = merged.selectExpr("total_rows", f"inline(approx_top_k_estimate(sketch, {reported})) AS (email, lead_rows)")
     heavy = items.where(F.col("lead_rows") >= F.col("total_rows") * (0.75 * share))
     return heavy.select("email", "lead_rows", "total_rows")

@@ -125,8 +125,12 @@ class DailyBuild:
         if delivery.delivery_id not in self.prepared:
             gate = QualityGate(self.spark, self.rules, self.settings.window_days)
             outcome, marts = self._build(delivery, gate)
-            audit = self._step(delivery, "audit", lambda: gate.store(self.prepared.draft()))
-            self.prepared.commit(audit, delivery.delivery_id, **delivery.notes, **vars(outcome), marts=marts)
+
+            def record() -> None:
+                audit = gate.store(self.prepared.draft())
+                self.prepared.commit(audit, delivery.delivery_id, **delivery.notes, **vars(outcome), marts=marts)
+
+            self._step(delivery, "audit", record)
         notes = self.prepared[delivery.delivery_id].notes
         return Outcome(notes["stopped_at"], notes["reason"])
 

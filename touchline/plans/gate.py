@@ -7,17 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from touchline.quality.report import REPORT_SCHEMA, quality_report, row_counts
-from touchline.quality.rules import Rule
-from touchline.schemas import MART_SCHEMAS
+from touchline.quality.rules import TABLES_OF_LAYER, Rule
 from touchline.sources.tables import control_table
 
 ROW_COUNTS_SCHEMA = "dataset string, row_count bigint"
 
-_TABLES_OF_LAYER = {
-    "raw": ("raw_leads", "raw_conversions"),
-    "staging": ("stage_leads", "stage_conversions"),
-    "marts": tuple(MART_SCHEMAS),
-}
 _ID_COLUMNS = (("raw_leads", "lead_id"), ("raw_conversions", "conversion_id"), ("raw_conversions", "lead_id"))
 
 
@@ -44,7 +38,7 @@ class QualityGate:
         guards = self._id_guards() if layer == "raw" else []
         found = {row.rule_id: row for row in quality_report(tables, rules + guards, self.window_days).collect()}
         self.row_counts.update((row.checked_table, row.table_rows) for row in found.values())
-        if uncounted := {name: tables[name] for name in _TABLES_OF_LAYER[layer] if name not in self.row_counts}:
+        if uncounted := {name: tables[name] for name in TABLES_OF_LAYER[layer] if name not in self.row_counts}:
             self.row_counts.update(row_counts(uncounted).collect())
 
         self._malformed_ids = sum(found.pop(guard.rule_id).failures for guard in guards)

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_literal
 from touchline.operators.history import IN_TIME_ORDER, TRACKED_COLUMNS, new_versions, with_valid_to
+from touchline.schemas import STAGED_CONVERSIONS
 from touchline.sources.batch_tables import AppendTable
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import control_rows, control_table
-
-HISTORY_SCHEMA = (
-    "conversion_id bigint, lead_id bigint, email string, premium decimal(12,2), signed_date date, status string, "
-    "valid_from timestamp_ntz"
-)
+from touchline.sources.tables import control_rows
 
 
 class ContractHistory:
@@ -30,9 +26,9 @@ class ContractHistory:
     """
 
     def __init__(self, spark: SparkSession, root: str, tie_breakers: Sequence[str] = ()) -> None:
-        self.versions = AppendTable(spark, root)
+        columns = [STAGED_CONVERSIONS, "valid_from timestamp_ntz", *(f"{name} bigint" for name in tie_breakers)]
+        self.versions = AppendTable(spark, root, ", ".join(columns))
         self._order = (*IN_TIME_ORDER, *tie_breakers)
-        self._schema = ", ".join([HISTORY_SCHEMA, *(f"{name} bigint" for name in tie_breakers)])
 
     def merge(self, batch: int, states: DataFrame, **notes: Any) -> None:
         """Merge the ``contract_states`` of one or more new exports, unless this batch is in already."""
@@ -51,5 +47,4 @@ class ContractHistory:
 
     def read(self) -> DataFrame:
         """All versions, with ``valid_from`` and ``valid_to``."""
-        versions = self.versions.read() or control_table(self.versions.spark, [], self._schema)
-        return with_valid_to(versions, "conversion_id", self._order)
+        return with_valid_to(self.versions.read(), "conversion_id", self._order)

@@ -12,7 +12,7 @@ from touchline.schemas import LOADED_AT
 from touchline.session import session_settings
 from touchline.settings import DEFAULTS, Settings
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import read_for_parsing
+from touchline.sources.tables import read_table
 
 
 @dataclass(eq=False)
@@ -30,7 +30,7 @@ class Layers:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, settings: Settings | None = None) -> Layers:
         """The layers over a data folder, by default with the settings of the session."""
-        raw = (read_for_parsing(spark, data_dir, name) for name in ("raw_leads", "raw_conversions"))
+        raw = (read_table(spark, data_dir, name) for name in ("raw_leads", "raw_conversions"))
         return cls(*raw, settings or session_settings(spark))
 
     @property

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from time import sleep
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,7 +34,7 @@ class RetryPolicy:
             except Exception as error:
                 wait = self.wait_seconds * 2**attempt
                 log.warning("%s failed, trying again in %s s: %s", name, wait, error)
-                time.sleep(wait)
+                sleep(wait)
         return step()
 
 

@@ -56,6 +56,11 @@ def shape_profile(tables: Tables) -> DataFrame:
     return lookup(shapes, shapes.groupBy(*_COLUMN).agg((F.count("*") > 1).alias("is_mixed")), _COLUMN)
 
 
+def mixed_shape_columns(tables: Tables) -> DataFrame:
+    """The part of ``shape_profile`` that needs attention: the columns with more than one shape."""
+    return shape_profile(tables).where("is_mixed").drop("is_mixed")
+
+
 def categorical_value_counts(tables: Tables, max_categories: int = 20) -> DataFrame:
     """The trimmed values of every column that has at most ``max_categories`` of them, with their counts.
 

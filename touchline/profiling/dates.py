@@ -86,7 +86,7 @@ def compare_date_strategies(
     if rivals is None:
         rivals = {"fixed": [{SLASH_SHAPE: MONTH_FIRST[SLASH_SHAPE]}], "guess": [MONTH_FIRST, DAY_FIRST]}
     days = {
-        strategy: F.coalesce(*(date_by_shape(F.col("text"), attempt) for attempt in attempts))
+        strategy: F.coalesce(*(date_by_shape("text", attempt) for attempt in attempts))
         for strategy, attempts in {"by_shape": [formats], **rivals}.items()
     }
     outcomes = F.array(*(_outcome(strategy) for strategy in days)).alias("outcomes")
@@ -121,7 +121,7 @@ def slash_date_convention_check(
     enquiries = having_key_in(_texts_by_lead(raw_leads, "created_at", is_lead=True), signings, ["lead_id"])
     texts = enquiries.unionByName(signings).distinct().where("lead_id IS NOT NULL").withColumn("text", trimmed("text"))
     readings = {
-        name: date_by_shape(F.col("text"), {**formats, SLASH_SHAPE: order[SLASH_SHAPE]})
+        name: date_by_shape("text", {**formats, SLASH_SHAPE: order[SLASH_SHAPE]})
         for name, order in {"month-first": MONTH_FIRST, "day-first": DAY_FIRST}.items()
     }
     days = (
@@ -169,7 +169,7 @@ def _distinct_texts(columns: DateColumns) -> DataFrame:
 def _readings(columns: DateColumns) -> DataFrame:
     """Each distinct text with its shape, and whether it is a real date month-first and day-first."""
     orders = {"month_first": MONTH_FIRST, "day_first": DAY_FIRST}
-    is_real = {name: date_by_shape(F.col("text"), formats).isNotNull() for name, formats in orders.items()}
+    is_real = {name: date_by_shape("text", formats).isNotNull() for name, formats in orders.items()}
     return with_value_shape(_distinct_texts(columns), "text").withColumns(is_real)
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import amount
+from touchline.functions.quoting import identifier, literal
 from touchline.functions.text import has_shape, non_blank, trimmed, value_shape
 from touchline.operators.skew import lookup
 
 
 def is_unlisted(column: str, values: Sequence[str]) -> Column:
-    return F.col(column).isNotNull() & ~F.col(column).cast("string").isin(*values)
+    test = f"NOT IN ({', '.join(map(literal, values))})" if values else "IS NOT NULL"
+    return F.expr(f"string({identifier(column)}) {test}")
 
 
 def is_outside(column: str, low: object = None, high: object = None) -> Column:

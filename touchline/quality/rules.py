@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import is_malformed_id
 from touchline.functions.text import non_blank
 from touchline.quality import checks
+from touchline.schemas import MART_SCHEMAS
 from touchline.sources.tables import control_rows
 
-LAYERS = ("raw", "staging", "marts")
+TABLES_OF_LAYER = {
+    "raw": ("raw_leads", "raw_conversions"),
+    "staging": ("stage_leads", "stage_conversions"),
+    "marts": tuple(MART_SCHEMAS),
+}
 ASSERTION = "assertion"
 
 
@@ -41,7 +46,8 @@ class Rule:
     baseline_per_mille: int = 0
 
     def __post_init__(self) -> None:
-        for name, allowed in {"layer": LAYERS, "rule_kind": (*_SUSPECTS, ASSERTION), "severity": ("error", "warn")}.items():
+        choices = {"layer": tuple(TABLES_OF_LAYER), "rule_kind": (*_SUSPECTS, ASSERTION), "severity": ("error", "warn")}
+        for name, allowed in choices.items():
             if getattr(self, name) not in allowed:
                 raise ValueError(f"rule {self.rule_id}: {name} must be one of {allowed}, not {getattr(self, name)!r}")
 

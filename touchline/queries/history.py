@@ -10,7 +10,7 @@ from touchline.plans.layers import Layers
 from touchline.reports import book
 from touchline.session import session_settings
 from touchline.sources.scratch import job_folder
-from touchline.sources.tables import read_for_parsing, read_table
+from touchline.sources.tables import read_table
 
 
 def contract_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,7 +37,7 @@ def cancellations_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.contract_states(read_for_parsing(spark, data_dir, "conversion_exports"), session_settings(spark))
+    return history.contract_states(read_table(spark, data_dir, "conversion_exports"), session_settings(spark))
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:

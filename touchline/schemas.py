@@ -33,6 +33,10 @@ TABLE_SCHEMAS = {
     ),
 }
 
+STAGED_CONVERSIONS = (
+    "conversion_id bigint, lead_id bigint, email string, premium decimal(12,2), signed_date date, status string"
+)
+
 MART_SCHEMAS = {
     "lead_attribution": (
         "lead_id bigint, lead_date date, lead_month date, vertical string, source string, region string, "

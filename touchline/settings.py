@@ -19,9 +19,21 @@ DATE_FORMATS = {
 # Lower-case spellings of a contract status, and the documented status that each one means.
 STATUS_SYNONYMS = {"aktiv": "active"}
 
-# The documented contract statuses and marketing channels.
+# The documented contract statuses, marketing channels, products and Austrian states.
 STATUSES = ("active", "pending", "cancelled")
 CHANNELS = ("google", "newsletter", "direct")
+VERTICALS = ("auto", "haushalt", "leben")
+REGIONS = (
+    "Burgenland",
+    "Kaernten",
+    "Niederoesterreich",
+    "Oberoesterreich",
+    "Salzburg",
+    "Steiermark",
+    "Tirol",
+    "Vorarlberg",
+    "Wien",
+)
 
 
 @dataclass(frozen=True)

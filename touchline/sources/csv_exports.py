@@ -5,7 +5,7 @@ no backslash escapes. Quoted fields may hold commas and line breaks.
 
 Spark's multi-line CSV reader gives each file to one task, skips blank records and lets stray quotes
 pass. So files are read as lines, which Spark splits freely, and the few lines that end inside a quoted
-field are joined to the next. Each record is then validated and handed to ``from_csv``.
+field are joined to the next. Each record is then validated and cut into its declared text columns.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_now
-from touchline.schemas import LOADED_AT, all_text
+from touchline.functions.quoting import identifier, literal
+from touchline.schemas import LOADED_AT
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import is_small
 
@@ -91,11 +92,9 @@ def parse_export(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Only the wrong ones have a ``problem``, together with their ``file`` and the ``record`` itself.
     """
-    problem = record_problem(columns)
-    checked = records.withColumn("problem", problem).where("NOT is_header OR problem IS NOT NULL")
+    checked = records.withColumn("problem", record_problem(columns)).where("NOT is_header OR problem IS NOT NULL")
     evidence = (F.when(F.col("problem").isNotNull(), F.col(name)).alias(name) for name in ("file", "record"))
-    parsed = checked.withColumn("fields", F.when(F.col("problem").isNull(), record_fields(columns)))
-    return parsed.select("fields.*", utc_now().alias(LOADED_AT), "problem", *evidence)
+    return with_fields(checked, columns).select(*columns, utc_now().alias(LOADED_AT), "problem", *evidence)
 
 
 def record_problem(columns: Sequence[str]) -> Column:
@@ -108,9 +107,18 @@ def record_problem(columns: Sequence[str]) -> Column:
     )
 
 
-def record_fields(columns: Sequence[str]) -> Column:
-    """The unquoted, otherwise unchanged fields of a valid record. An empty field, quoted or not, is null."""
-    return F.from_csv("record", all_text(columns), {"quote": '"', "escape": '"'})
+def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the unquoted, otherwise unchanged fields of each record. An empty field, quoted or not, is null."""
+    with_quotes = f"regexp_extract_all(record || ',', {literal(f'({_FIELD}),')}, 1)"
+    cut = records.withColumn("_fields", F.expr(f"if(contains(record, '\"'), {with_quotes}, split(record, ','))"))
+    quoted = cut.withColumns({name: F.expr(f"get(_fields, {index})") for index, name in enumerate(columns)})
+    return quoted.withColumns({name: _unquoted(name) for name in columns}).drop("_fields")
+
+
+def _unquoted(column: str) -> Column:
+    field = identifier(column)
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
 
 
 def _cut_between_records(lines: DataFrame) -> DataFrame:

@@ -13,11 +13,7 @@ from touchline.schemas import TABLE_SCHEMAS
 
 # Session setting: the size below which a table is not searched for skew. It changes plans, never results.
 SMALL_TABLE_BYTES = "spark.touchline.smallTableBytes"
-_DEFAULT_SMALL_TABLE_BYTES = str(4 << 20)
-
-# Spark gives no task less than 4 MB of a file, but 512 KB of compressed text is already worth sharing out.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_WORTH_SPREADING_BYTES = 512 << 10
+_DEFAULT_SMALL_TABLE_BYTES = str(8 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,22 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a text table so that all cores parse it, even if it is too small to be split by the scan."""
-    table = read_table(spark, data_dir, name)
-    if _WORTH_SPREADING_BYTES < estimated_bytes(table) < 2 * _SMALLEST_SPLIT_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism, "_metadata.row_index")
-    return table
-
-
-def estimated_bytes(table: DataFrame) -> int:
-    """The optimizer's estimate of a table's size. It runs no job, and errs on the high side after joins."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def is_small(table: DataFrame) -> bool:
-    """Whether one task gets through the whole table in moments, so that no key or file is worth splitting."""
-    return estimated_bytes(table) < int(table.sparkSession.conf.get(SMALL_TABLE_BYTES, _DEFAULT_SMALL_TABLE_BYTES))
+    """Whether one task gets through the whole table in moments, so that no key or file is worth splitting.
+
+    This asks the optimizer, whose estimate costs no job and errs on the high side after joins.
+    """
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size < int(table.sparkSession.conf.get(SMALL_TABLE_BYTES, _DEFAULT_SMALL_TABLE_BYTES))
 
 
 def control_rows(table: DataFrame, what: str, bound: int = 100_000) -> list[Row]:

@@ -15,7 +15,7 @@ from touchline.operators.skew import having_key_in
 from touchline.operators.staging import stage_conversions
 from touchline.plans.history import ContractHistory
 from touchline.plans.records import RecordStore
-from touchline.schemas import CONVERSION_COLUMNS, LEAD_COLUMNS, LOADED_AT
+from touchline.schemas import CONVERSION_COLUMNS, LEAD_COLUMNS, LOADED_AT, STAGED_CONVERSIONS
 from touchline.sources.batch_tables import AppendTable, KeyedTable
 from touchline.sources.scratch import materialize
 from touchline.streaming.job import StreamJob
@@ -26,13 +26,13 @@ class StagedConversions(StreamJob):
 
     @cached_property
     def table(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/table")
+        return AppendTable(self.spark, f"{self.root}/table", STAGED_CONVERSIONS)
 
     def writer(self) -> DataStreamWriter:
         unseen = stage_conversions(self.arrivals("raw_conversions"), self.settings)
         return unseen.writeStream.foreachBatch(lambda rows, batch: self.table.append(batch, rows))
 
-    def result(self) -> DataFrame | None:
+    def result(self) -> DataFrame:
         return self.table.read()
 
 

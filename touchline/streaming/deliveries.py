@@ -11,28 +11,33 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.functions.dates import utc_now
 from touchline.operators.skew import lookup
 from touchline.plans.steps import concurrently
-from touchline.schemas import EXPORT_COLUMNS, LOADED_AT
+from touchline.schemas import EXPORT_COLUMNS, LOADED_AT, TABLE_SCHEMAS
 from touchline.sources.batch_tables import AppendTable
-from touchline.sources.csv_exports import TEXT_OPTIONS, assemble_records, record_fields, record_problem, with_origin
+from touchline.sources.csv_exports import TEXT_OPTIONS, assemble_records, record_problem, with_fields, with_origin
 from touchline.sources.landing import FILE_KEY, LANDING_SCHEMA
 from touchline.sources.scratch import materialize
 from touchline.streaming.job import StreamJob
 
+_LOG_SCHEMA = (
+    "delivery_id bigint, export_name string, file_id bigint, header_ok boolean, record_count bigint, "
+    "malformed bigint, is_loadable boolean"
+)
+
 
 class DeliveryLoads(StreamJob):
     """Appends the records of each sound file to an all-text raw table, and logs every file, exactly once."""
 
     def writer(self) -> DataStreamWriter:
-        lines = self.spark.readStream.schema(LANDING_SCHEMA).options(**TEXT_OPTIONS).text(self.inbox)
+        lines = self.spark.readStream.schema(LANDING_SCHEMA).options(**TEXT_OPTIONS).text(self.watched())
         return with_origin(lines).writeStream.foreachBatch(self._load)
 
-    def result(self) -> DataFrame | None:
+    def result(self) -> DataFrame:
         """The load log: per file, whether its header is right, its records, and how many are malformed."""
-        return self._table("load_log").read()
+        return self._log.read()
 
-    def raw_table(self, export: str) -> DataFrame | None:
+    def raw_table(self, export: str) -> DataFrame:
         """The records of the loadable files of ``leads`` or ``conversions``, with delivery and load time."""
-        return self._table(f"raw_{export}").read()
+        return self._raw(export).read()
 
     def _load(self, lines: DataFrame, batch: int) -> None:
         problems = (F.when(F.col("export_name") == name, record_problem(header)) for name, header in EXPORT_COLUMNS.items())
@@ -47,11 +52,16 @@ class DeliveryLoads(StreamJob):
         loadable = lookup(records.where("NOT is_header"), files.where("is_loadable"), FILE_KEY, "semi")
         list(concurrently(self.spark, [partial(self._append, export, loadable, batch) for export in EXPORT_COLUMNS]))
         # The log comes last, so every file that it lists as loadable is in the raw tables.
-        self._table("load_log").append(batch, files)
+        self._log.append(batch, files)
 
     def _append(self, export: str, records: DataFrame, batch: int) -> None:
-        parsed = records.where(F.col("export_name") == export).withColumn("fields", record_fields(EXPORT_COLUMNS[export]))
-        self._table(f"raw_{export}").append(batch, parsed.select("delivery_id", "fields.*", utc_now().alias(LOADED_AT)))
+        columns = EXPORT_COLUMNS[export]
+        parsed = with_fields(records.where(F.col("export_name") == export), columns)
+        self._raw(export).append(batch, parsed.select("delivery_id", *columns, utc_now().alias(LOADED_AT)))
+
+    def _raw(self, export: str) -> AppendTable:
+        return AppendTable(self.spark, f"{self.root}/raw_{export}", f"delivery_id bigint, {TABLE_SCHEMAS[f'raw_{export}']}")
 
-    def _table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/{name}")
+    @property
+    def _log(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.root}/load_log", _LOG_SCHEMA)

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.settings import DEFAULTS, Settings
+from touchline.sources.files import Files
 
 # State never expires, so it belongs on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -53,7 +54,13 @@ class StreamJob(ABC):
 
     def arrivals(self, table: str) -> DataFrame:
         """The Parquet files that arrive in ``<inbox>/<table>``, read with the declared schema of that table."""
-        return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(f"{self.inbox}/{table}")
+        return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(self.watched(table))
+
+    def watched(self, *below_inbox: str) -> str:
+        """A folder of the inbox. It is created if need be, so that a stream can start before its first file."""
+        folder = "/".join([self.inbox, *below_inbox])
+        Files(self.spark, folder).make_folder(folder)
+        return folder
 
 
 @contextmanager
