@@ -17,6 +17,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs finish sooner without the optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

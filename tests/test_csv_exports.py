@@ -22,7 +22,7 @@ LEAD_HEADER = ",".join(LEAD_COLUMNS)
 @pytest.mark.parametrize("split_bytes", [None, 211])
 def test_any_text_survives_a_round_trip(spark, tmp_path, line_end, split_bytes):
     dice = random.Random(6)
-    alphabet = ['"', '"', ",", ",", "\n", "\n", "\r", "\\", " ", "\t", "#", "'", "x", "ß", "\0", "😀"]
+    alphabet = ['"', '"', ",", ",", "\n", "\n", "\r", "\\", " ", "\t", "#", "'", "x", "ß", "\0", "😀", chr(0xFFFF)]
     records = [["".join(dice.choices(alphabet, k=dice.randrange(6))) for _ in COLUMNS] for _ in range(1_000)]
     records.insert(300, ["longer than a split", "1,2,3\n" * 200, ""])
     with open(tmp_path / "export.csv", "w", newline="", encoding="utf-8") as file:

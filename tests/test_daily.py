@@ -74,15 +74,15 @@ def test_each_layer_can_stop_a_run_and_later_runs_go_on(spark, tmp_path):
     assert rows(audit, "delivery_id", "previous_count", "change_pct") == [(2, None, None), (6, 1, 0.0), (8, 1, 0.0)]
 
 
-@pytest.mark.parametrize("marker", ["raw/leads/2/", "prepared/", "history/", "marts/", "finished/"])
-def test_a_run_can_be_resumed_wherever_it_stops(spark, tmp_path, marker):
+def test_a_run_can_be_resumed_wherever_it_stops(spark, tmp_path):
     due = [deliver(tmp_path, 1, "10"), deliver(tmp_path, 2, "20")]
     new_build(spark, tmp_path).run(due[0])
-    alerts: list[tuple] = []
-    with interrupted_at_commit(f"/state/{marker}"), pytest.raises(Interrupted):
-        new_build(spark, tmp_path, alerts).run(due[1])
-    assert len(alerts) == 1
-    assert live_premium(new_build(spark, tmp_path)) == (20 if marker == "finished/" else 10)
+    for marker in ("raw/leads/2/", "prepared/", "history/", "marts/", "finished/"):
+        alerts: list[tuple] = []
+        with interrupted_at_commit(f"/state/{marker}"), pytest.raises(Interrupted):
+            new_build(spark, tmp_path, alerts).run(due[1])
+        assert len(alerts) == 1
+        assert live_premium(new_build(spark, tmp_path)) == (20 if marker == "finished/" else 10)
 
     build = new_build(spark, tmp_path)
     build.catch_up(due)

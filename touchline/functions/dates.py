@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -18,14 +19,14 @@ def date_by_shape(column: str, formats: Mapping[str, str]) -> Column:
     """Read a trimmed text with the one format of its shape.
 
     Other shapes and impossible dates give null. There is no second try, because a guess can land on the
-    wrong day without anyone noticing. The calendar has no year 0, so that placeholder is null too.
+    wrong day without anyone noticing.
     """
     text = identifier(column)
     readings = " ".join(
         f"WHEN {text} RLIKE {literal(shape_pattern(shape))} THEN {_reading_sql(text, date_format)}"
         for shape, date_format in formats.items()
     )
-    return F.expr(f"CASE WHEN startswith({text}, '0000') OR endswith({text}, '0000') THEN date(NULL) {readings} END")
+    return F.expr(f"CASE {readings} END" if formats else "date(NULL)")
 
 
 def days_between(start: Column | str, end: Column | str) -> Column:
@@ -49,11 +50,13 @@ def utc_now() -> Column:
 
 
 def _reading_sql(text: str, date_format: str) -> str:
-    """Formats that only reorder year, month and day are rearranged and cast, at half the cost of a formatter."""
+    """Formats that only reorder year, month and day are rearranged and cast, at half the cost of a formatter.
+
+    Spark would take the placeholder year 0, which the calendar does not have.
+    """
     fields = ISO_FORMAT.split("-")
-    if date_format == ISO_FORMAT:
-        return f"try_cast({text} AS date)"
-    if len(date_format) == len(ISO_FORMAT) and all(name in date_format for name in fields):
-        parts = ", ".join(f"substr({text}, {date_format.index(name) + 1}, {len(name)})" for name in fields)
-        return f"try_cast(concat_ws('-', {parts}) AS date)"
-    return f"try_to_date({text}, {literal(date_format)})"
+    if sorted(re.split("[-./]", date_format)) != sorted(fields):
+        return f"try_to_date({text}, {literal(date_format)})"
+    year, month, day = (f"substr({text}, {date_format.index(name) + 1}, {len(name)})" for name in fields)
+    in_iso_order = text if date_format == ISO_FORMAT else f"concat_ws('-', {year}, {month}, {day})"
+    return f"if({year} = '0000', NULL, try_cast({in_iso_order} AS date))"

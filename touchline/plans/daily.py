@@ -53,9 +53,10 @@ class Delivery:
         return {"arrived_at": self.arrived_at.isoformat(), "delivery_id": self.delivery_id}
 
     def is_later_than(self, versions: Iterable[Version]) -> bool:
-        """Whether the versions, committed with the ``notes`` of their deliveries, all stem from earlier ones."""
-        others = ((datetime.fromisoformat(v.notes["arrived_at"]), v.notes["delivery_id"]) for v in versions)
-        return all(other < (self.arrived_at, self.delivery_id) for other in others)
+        """Whether all the versions that were committed with the ``notes`` of a delivery stem from earlier ones."""
+        others = (version.notes for version in versions if "delivery_id" in version.notes)
+        arrivals = ((datetime.fromisoformat(notes["arrived_at"]), notes["delivery_id"]) for notes in others)
+        return all(arrival < (self.arrived_at, self.delivery_id) for arrival in arrivals)
 
 
 @dataclass(frozen=True)

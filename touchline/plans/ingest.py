@@ -13,7 +13,7 @@ from touchline.schemas import EXPORT_COLUMNS, TABLE_SCHEMAS
 from touchline.sources.csv_exports import parse_export, read_records
 from touchline.sources.files import Files
 from touchline.sources.landing import delivery_folder, export_paths, landed_deliveries
-from touchline.sources.scratch import store
+from touchline.sources.scratch import scratch_scope, store
 from touchline.sources.tables import control_table
 from touchline.sources.versions import Version, Versions
 
@@ -36,14 +36,14 @@ class RawLayer:
         paths = export_paths(self.spark, folder, export)
         if not paths:
             raise MissingExport(f"no {export} export in {folder}")
-        records = read_records(self.spark, paths)
         loads = self._loads(export, delivery_id)
         draft = loads.draft()
-        parsed = store(parse_export(records, EXPORT_COLUMNS[export]), draft)
-
-        problems = dict(parsed.groupBy("problem").count().collect())
-        if not problems and records.isEmpty():
-            raise MissingExport(f"the {export} export in {folder} has not even a header")
+        with scratch_scope(self.spark):
+            records = read_records(self.spark, paths)
+            parsed = store(parse_export(records, EXPORT_COLUMNS[export]), draft)
+            problems = dict(parsed.groupBy("problem").count().collect())
+            if not problems and records.isEmpty():
+                raise MissingExport(f"the {export} export in {folder} has not even a header")
         problems.pop(None, None)
         loads.commit(draft, problems=problems)
         if problems:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial
 from time import sleep
@@ -41,7 +42,8 @@ class RetryPolicy:
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]], width: int = 8) -> Iterator[Result]:
     """Run independent Spark actions at once, so that none leaves the cluster idle. Results come in order."""
     with ThreadPoolExecutor(width) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        for running in started:
             yield running.result()
 
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.plans import run_log
 from touchline.plans.daily import DailyBuild, Delivery, read_deliveries
+from touchline.plans.drill import restart_drill
 from touchline.plans.ingest import RawLayer
 from touchline.plans.steps import RetryPolicy
 from touchline.quality.rules import read_rules
@@ -17,7 +21,6 @@ from touchline.sources.batch_tables import KeyedTable
 from touchline.sources.landing import land_records
 from touchline.sources.scratch import job_folder
 from touchline.sources.tables import read_table
-from touchline.sources.versions import Versions
 
 # Files restored from a table are complete, so waiting for a late one would be in vain.
 NO_WAIT = RetryPolicy(wait_seconds=0)
@@ -53,34 +56,23 @@ def row_count_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return run_log.row_count_audit(_run_all(spark, data_dir, output_dir, NO_WAIT))
 
 
-def daily_build_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_at_pass: int = 2
-) -> DataFrame:
+def daily_build_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A recovery drill for the daily run. Returns the contract history, which must not show any trace of it.
 
     The second run that passes its checks is stopped between its history update and its publication. A
     new job then resumes from the stored state alone, and a third finds nothing left to do.
     """
     root = output_dir or job_folder(spark, "daily")
-    due = _land_deliveries(spark, data_dir, root)
-
-    interrupted, passes = _daily_build(spark, data_dir, root, NO_WAIT), 0
-    for delivery, outcome in interrupted.prepare_backlog(due):
-        passes += outcome.stopped_at is None
-        interrupted.run(delivery, hold=passes == stop_at_pass)
-        if passes == stop_at_pass:
-            break
-
-    _daily_build(spark, data_dir, root, NO_WAIT).catch_up(due)
-    repeated = _daily_build(spark, data_dir, root, NO_WAIT)
-    repeated.catch_up(due)
-    return repeated.history.read().selectExpr("* EXCEPT (delivery_id)", "delivery_id")
+    start = partial(_daily_build, spark, data_dir, root, NO_WAIT)
+    history = restart_drill(start, _land_deliveries(spark, data_dir, root)).history.read()
+    return history.selectExpr("* EXCEPT (delivery_id)", "delivery_id")
 
 
 def _ingest(spark: SparkSession, data_dir: str, export: str, output_dir: str | None) -> RawLayer:
     root = output_dir or job_folder(spark, "ingest")
     raw = RawLayer(spark, f"{root}/raw")
-    raw.load_landed(export, _land(read_table(spark, data_dir, "export_records").where(F.col("export_name") == export), root))
+    records = read_table(spark, data_dir, "export_records").where(F.col("export_name") == export)
+    raw.load_landed(export, _land(records, root))
     return raw
 
 
@@ -103,6 +95,6 @@ def _land_deliveries(spark: SparkSession, data_dir: str, root: str) -> list[Deli
 
 def _land(records: DataFrame, root: str) -> str:
     """Each call lands in a folder of its own, so that running a job twice cannot double a file."""
-    landing = Versions(records.sparkSession, f"{root}/landing").draft()
+    landing = f"{root}/landing/{uuid.uuid4().hex}"
     land_records(records, landing)
     return landing

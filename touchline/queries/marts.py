@@ -16,6 +16,7 @@ from touchline.plans.layers import Layers
 from touchline.plans.warehouse import Warehouse
 from touchline.reports.kpis import layer_totals
 from touchline.schemas import LOADED_AT
+from touchline.settings import Settings
 from touchline.sources.scratch import job_folder
 
 # The load times at which the incremental refresh begins its second and third batch.
@@ -98,10 +99,12 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.customer_identity_clusters(layers.staged_leads, layers.cleaned_conversions)
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Rebuild and publish all marts, and show how lead and contract totals pass through the layers."""
     warehouse = Warehouse(spark, output_dir or job_folder(spark, "warehouse"))
-    return layer_totals(refresh.refresh_marts(Layers.read(spark, data_dir), warehouse))
+    return layer_totals(refresh.refresh_marts(Layers.read(spark, data_dir, settings), warehouse))
 
 
 def query_published_marts(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,16 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Create a folder with a new name, and remove it again when the block ends."""
+        folder = f"{parent}/{uuid.uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -5,11 +5,16 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.files import Files
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -29,8 +34,23 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder for intermediate tables, which is removed when the application ends."""
-    return f"{_session_folder(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+    """A new folder for intermediate tables. It goes with its ``scratch_scope``, or else with the application."""
+    return f"{_scope.get() or _session_folder(spark, shared_root(spark))}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables of a block when it ends, so that a long-running job does not pile them up.
+
+    The block must store whatever is to outlast it.
+    """
+    parent = _session_folder(spark, shared_root(spark))
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def store(table: DataFrame, path: str) -> DataFrame:

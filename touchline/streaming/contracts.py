@@ -30,7 +30,7 @@ class StagedConversions(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         unseen = stage_conversions(self.arrivals("raw_conversions"), self.settings)
-        return unseen.writeStream.foreachBatch(lambda rows, batch: self.table.append(batch, rows))
+        return self.each_batch(unseen, self.table.append)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -44,12 +44,12 @@ class ContractHistoryStream(StreamJob):
         return ContractHistory(self.spark, f"{self.root}/table")
 
     def writer(self) -> DataStreamWriter:
-        return self.arrivals("conversion_exports").writeStream.foreachBatch(self._merge)
+        return self.each_batch(self.arrivals("conversion_exports"), self._merge)
 
     def result(self) -> DataFrame:
         return self.history.read()
 
-    def _merge(self, exports: DataFrame, batch: int) -> None:
+    def _merge(self, batch: int, exports: DataFrame) -> None:
         self.history.merge(batch, contract_states(exports, self.settings))
 
 
@@ -67,12 +67,12 @@ class ContractLinks(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         both = stack(labelled(self.arrivals(name), dataset=name) for name in ("raw_leads", "raw_conversions"))
-        return both.writeStream.foreachBatch(self._relink)
+        return self.each_batch(both, self._relink)
 
     def result(self) -> DataFrame | None:
         return self.table.read()
 
-    def _relink(self, rows: DataFrame, batch: int) -> None:
+    def _relink(self, batch: int, rows: DataFrame) -> None:
         leads, contracts = RecordStore(self.spark, self.root, self.settings).advance(
             batch,
             rows.where("dataset = 'raw_leads'").select(*LEAD_COLUMNS, LOADED_AT),

@@ -29,7 +29,7 @@ class DeliveryLoads(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         lines = self.spark.readStream.schema(LANDING_SCHEMA).options(**TEXT_OPTIONS).text(self.watched())
-        return with_origin(lines).writeStream.foreachBatch(self._load)
+        return self.each_batch(with_origin(lines), self._load)
 
     def result(self) -> DataFrame:
         """The load log: per file, whether its header is right, its records, and how many are malformed."""
@@ -39,7 +39,7 @@ class DeliveryLoads(StreamJob):
         """The records of the loadable files of ``leads`` or ``conversions``, with delivery and load time."""
         return self._raw(export).read()
 
-    def _load(self, lines: DataFrame, batch: int) -> None:
+    def _load(self, batch: int, lines: DataFrame) -> None:
         problems = (F.when(F.col("export_name") == name, record_problem(header)) for name, header in EXPORT_COLUMNS.items())
         records = materialize(assemble_records(lines).withColumn("is_sound", F.coalesce(*problems).isNull()).drop("file"))
         files = records.groupBy(*FILE_KEY).agg(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.settings import DEFAULTS, Settings
 from touchline.sources.files import Files
+from touchline.sources.scratch import scratch_scope
 
 # State never expires, so it belongs on disk and not on the executors' heap.
 _STATE_ON_DISK = {
@@ -52,6 +53,15 @@ class StreamJob(ABC):
         """Process all that has arrived, then stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def each_batch(self, stream: DataFrame, sink: Callable[[int, DataFrame], None]) -> DataStreamWriter:
+        """Hand the number and the rows of each batch to ``sink``, which must tolerate getting a batch twice."""
+
+        def process(rows: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                sink(batch, rows)
+
+        return stream.writeStream.foreachBatch(process)
+
     def arrivals(self, table: str) -> DataFrame:
         """The Parquet files that arrive in ``<inbox>/<table>``, read with the declared schema of that table."""
         return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(self.watched(table))

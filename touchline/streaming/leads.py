@@ -36,7 +36,7 @@ class _KeyedLeadStream(StreamJob):
 
     def upserting(self, aggregate: DataFrame) -> DataStreamWriter:
         """Write the groups that each batch changes in a running aggregate."""
-        return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, batch: self.table.upsert(batch, rows))
+        return self.each_batch(aggregate, self.table.upsert).outputMode("update")
 
     def result(self) -> DataFrame | None:
         return self.table.read()
@@ -80,9 +80,9 @@ class LeadSessions(_KeyedLeadStream):
     def writer(self) -> DataStreamWriter:
         leads = fill_unknown(self.cleaned().dropna(subset=["email", "created_at"]), ["vertical"])
         days = leads.selectExpr(*PERSON_AND_PRODUCT, "created_at AS first_date", "created_at AS last_date", "1L AS lead_rows")
-        return days.writeStream.foreachBatch(self._merge)
+        return self.each_batch(days, self._merge)
 
-    def _merge(self, days: DataFrame, batch: int) -> None:
+    def _merge(self, batch: int, days: DataFrame) -> None:
         stored = self.table.read(before=batch)
         if stored is None:
             self.table.upsert(batch, self._sessions(days))
