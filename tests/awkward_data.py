@@ -36,7 +36,9 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     leads = {2**40 + number: (_person(dice), _day(dice)) for number in dice.sample(range(2_000), 450)}
     contracts = [_contract(dice, 2**41 + number, leads) for number in dice.sample(range(1_000), 150)]
     copies = [*leads, *dice.choices(list(leads), k=70), *[min(leads)] * 8, None, None]
-    contract_rows = contracts + dice.choices(contracts, k=15) + [_contract(dice, row[0], leads) for row in contracts[:12]]
+    contract_rows = contracts + dice.choices(contracts, k=15) + [
+        _contract(dice, row[0], leads) for row in contracts[:12]
+    ]
     contract_rows.append(_contract(dice, None, leads))
     return {
         "raw_leads": [_raw_lead(dice, lead_id, leads) for lead_id in copies],
@@ -106,7 +108,11 @@ def _spelled(dice: random.Random, contract: tuple) -> tuple:
 
 def _exports(dice: random.Random, contracts: list[tuple]) -> list[tuple]:
     """Two of the exports share a day, and one holds nothing but a row without an id."""
-    times = [datetime(2025, 2, 1, 5), datetime(2025, 2, 1, 23), *(datetime(2025, 2, day, 0, 0, 0, 7) for day in (3, 9, 12))]
+    times = [
+        datetime(2025, 2, 1, 5),
+        datetime(2025, 2, 1, 23),
+        *(datetime(2025, 2, day, 0, 0, 0, 7) for day in (3, 9, 12)),
+    ]
     rows = [(None, "1", "a@x.example", "1", "2025-01-01", "active", datetime(2025, 2, 5))]
     for time in times:
         for index, (conversion_id, lead_id, email, premium, day, status) in enumerate(contracts):

@@ -66,7 +66,9 @@ def assert_matches_sql(table: DataFrame, sql: str, data_dir: str) -> None:
     with duckdb_over(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        assert table.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)]
+        assert table.dtypes == [
+            (name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types, strict=True)
+        ]
         assert_same_rows(table.collect(), expected.fetchall())
 
 

@@ -25,13 +25,27 @@ def test_both_ends_of_the_window_are_inclusive(spark):
     days = ["2024-01-19", "2024-01-20", "2024-02-10", "2024-02-29", "2024-03-01"]
     leads = [lead(number, day=day) for number, day in enumerate(days, start=1)]
     signed = [contract(9, 3, day="2024-02-29")]
-    assert touches(spark, leads, signed) == [(1, None, "-"), (2, 9, "first"), (3, 9, "-"), (4, 9, "last"), (5, None, "-")]
-    assert touches(spark, leads, signed, Settings(window_days=0))[1:4] == [(2, None, "-"), (3, 9, "first"), (4, 9, "last")]
+    assert touches(spark, leads, signed) == [
+        (1, None, "-"),
+        (2, 9, "first"),
+        (3, 9, "-"),
+        (4, 9, "last"),
+        (5, None, "-"),
+    ]
+    assert touches(spark, leads, signed, Settings(window_days=0))[1:4] == [
+        (2, None, "-"),
+        (3, 9, "first"),
+        (4, 9, "last"),
+    ]
 
 
 def test_a_free_lead_goes_to_the_earliest_contract_and_a_named_one_stays_with_its_own(spark):
     leads = [lead(1, day="2024-05-01"), lead(2, day="2024-05-02"), lead(3, day="2024-05-03"), lead(4, day="2024-05-04")]
-    contracts = [contract(30, 1, day="2024-05-10"), contract(20, 2, day="2024-05-10"), contract(10, 3, day="2024-05-11")]
+    contracts = [
+        contract(30, 1, day="2024-05-10"),
+        contract(20, 2, day="2024-05-10"),
+        contract(10, 3, day="2024-05-11"),
+    ]
     assert touches(spark, leads, contracts) == [(1, 30, "only"), (2, 20, "first"), (3, 10, "only"), (4, 20, "last")]
 
 
@@ -41,8 +55,22 @@ def test_a_contract_collects_leads_of_its_own_email_and_its_leads_vertical(spark
 
 
 def test_unknown_and_null_match_nothing(spark):
-    leads = [lead(1, vertical=None), lead(2, vertical=None), lead(3, None), lead(4, None), lead(5), lead(6), lead(7, day=None)]
-    contracts = [contract(10, 1), contract(11, 3, None), contract(12, 5, day=None), contract(13, 99), contract(14, None)]
+    leads = [
+        lead(1, vertical=None),
+        lead(2, vertical=None),
+        lead(3, None),
+        lead(4, None),
+        lead(5),
+        lead(6),
+        lead(7, day=None),
+    ]
+    contracts = [
+        contract(10, 1),
+        contract(11, 3, None),
+        contract(12, 5, day=None),
+        contract(13, 99),
+        contract(14, None),
+    ]
     converted = [touch for touch in touches(spark, leads, contracts) if touch[1]]
     assert converted == [(1, 10, "only"), (3, 11, "only"), (5, 12, "only")]
 

@@ -30,7 +30,9 @@ def test_run_takes_settings_and_saves_its_result(spark, sample_dir, tmp_path):
 def test_a_delivery_is_run_queried_and_audited(tmp_path, capsys):
     # A made-up delivery with one lead and one contract.
     (tmp_path / "leads.csv").write_text(f"{','.join(LEAD_COLUMNS)}\n1,a@x.example,auto,google,2025-01-01,Wien\n")
-    (tmp_path / "conversions.csv").write_text(f'{",".join(CONVERSION_COLUMNS)}\n9,1,A@x.example,"12,5",02.01.2025,aktiv\n')
+    (tmp_path / "conversions.csv").write_text(
+        f'{",".join(CONVERSION_COLUMNS)}\n9,1,A@x.example,"12,5",02.01.2025,aktiv\n'
+    )
     root = ["--root", str(tmp_path / "state")]
 
     assert main(["daily", str(tmp_path), *root, "--delivery-id", "1", "--arrived-at", "2025-01-03T06:00+01:00"]) == 0

@@ -30,7 +30,9 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, line_end, split_bytes):
             quoting = csv.QUOTE_ALL if "\r" in "".join(record) or dice.random() < 0.2 else csv.QUOTE_MINIMAL
             csv.writer(file, lineterminator=line_end, quoting=quoting).writerow(record)
 
-    with configured(spark, {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": str(split_bytes)} if split_bytes else {}):
+    with configured(
+        spark, {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": str(split_bytes)} if split_bytes else {}
+    ):
         assert_same_rows(scan_csv_verbatim(spark, str(tmp_path), COLUMNS).collect(), records)
 
 

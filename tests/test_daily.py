@@ -26,7 +26,9 @@ def deliver(tmp_path: Path, day: int, premium: str, lead_id: str = "1") -> Deliv
     folder = tmp_path / f"delivery-{day}"
     folder.mkdir()
     (folder / "leads.csv").write_text(f"{','.join(LEAD_COLUMNS)}\n{lead_id},a@x.example,auto,google,2025-01-01,Wien\n")
-    (folder / "conversions.csv").write_text(f"{','.join(CONVERSION_COLUMNS)}\n9,1,a@x.example,{premium},2025-01-02,active\n")
+    (folder / "conversions.csv").write_text(
+        f"{','.join(CONVERSION_COLUMNS)}\n9,1,a@x.example,{premium},2025-01-02,active\n"
+    )
     return Delivery(datetime(2025, 2, day), day, str(folder))
 
 
@@ -69,7 +71,9 @@ def test_each_layer_can_stop_a_run_and_later_runs_go_on(spark, tmp_path):
     ]
     assert [delivery_id for delivery_id, _ in alerts] == [1, 3, 4, 5, 6, 7]
     assert rows(build.history.read(), "delivery_id", "premium") == [(2, 20), (6, 600), (8, 80)]
-    assert rows(run_log.rule_results(build).where("verdict = 'error'"), "delivery_id", "rule_id") == [(3, 1), (4, 2), (6, 3)]
+    assert rows(
+        run_log.rule_results(build).where("verdict = 'error'"), "delivery_id", "rule_id"
+    ) == [(3, 1), (4, 2), (6, 3)]
     audit = run_log.row_count_audit(build).where("dataset = 'customer_journeys'")
     assert rows(audit, "delivery_id", "previous_count", "change_pct") == [(2, None, None), (6, 1, 0.0), (8, 1, 0.0)]
 
@@ -132,8 +136,13 @@ def simulate_daily_runs(data_dir: str) -> tuple[list[tuple], list[tuple]]:
             "delivery_id, bool_and(is_loadable) and count(distinct export_name) = 2"
         )
         loadable, log, live, versions = dict(loadable.fetchall()), [], (None,) * 6, {}
-        for arrived_at, delivery_id in database.sql("select arrived_at, delivery_id from deliveries order by all").fetchall():
-            for table, source in [("raw_leads", "ingest_lead_exports"), ("raw_conversions", "ingest_conversion_exports")]:
+        for arrived_at, delivery_id in database.sql(
+            "select arrived_at, delivery_id from deliveries order by all"
+        ).fetchall():
+            for table, source in [
+                ("raw_leads", "ingest_lead_exports"),
+                ("raw_conversions", "ingest_conversion_exports"),
+            ]:
                 database.execute(
                     f"create or replace view {table} as select * exclude (delivery_id), now()::timestamp as _loaded_at "
                     f"from all_{source} where delivery_id = {delivery_id}"
@@ -150,7 +159,13 @@ def simulate_daily_runs(data_dir: str) -> tuple[list[tuple], list[tuple]]:
             if stopped_at is None:
                 sizes = {row[0]: row[1] for row in sql_rows(database, "refresh_marts")}
                 (kpis,) = database.sql(definition("kpi_report")).select("conversions, active_premium").fetchall()
-                live = (delivery_id, sizes["lead_attribution"], sizes["customer_journeys"], sizes["customer_lifecycle"], *kpis)
+                live = (
+                    delivery_id,
+                    sizes["lead_attribution"],
+                    sizes["customer_journeys"],
+                    sizes["customer_lifecycle"],
+                    *kpis,
+                )
             log.append((delivery_id, stopped_at, stopped_at is None, *live))
     return log, [tuple(version) for known in versions.values() for version in known]
 
@@ -167,5 +182,7 @@ def test_the_sample_deliveries_run_as_simulated_with_and_without_a_stop(spark, s
 
 
 def test_without_any_files_every_run_stops_at_load(spark, empty_dir):
-    assert set(rows(deliveries.daily_build(spark, empty_dir), "stopped_at", "published", "leads")) == {("load", False, None)}
+    assert set(
+        rows(deliveries.daily_build(spark, empty_dir), "stopped_at", "published", "leads")
+    ) == {("load", False, None)}
     assert deliveries.daily_build_restart(spark, empty_dir).isEmpty()

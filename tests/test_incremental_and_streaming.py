@@ -82,7 +82,9 @@ def test_a_stream_survives_a_failed_and_a_repeated_batch(spark, awkward_dir, tmp
 
     def arrive(wave: list[tuple]) -> None:
         for name in inputs:
-            arrived = read_table(spark, awkward_dir, name).where(F.col(LOADED_AT).isin([utc_literal(t) for (t,) in wave]))
+            arrived = read_table(spark, awkward_dir, name).where(
+                F.col(LOADED_AT).isin([utc_literal(t) for (t,) in wave])
+            )
             arrived.write.mode("append").parquet(str(tmp_path / "inbox" / name))
 
     job().catch_up()

@@ -20,9 +20,16 @@ def test_a_pause_of_exactly_the_window_continues_a_journey(spark):
     ]
     layers = layers_of(spark, leads)
     assert rows(layers.journeys, "journey_id", "path") == [(3, "google"), (5, "direct > google > newsletter")]
-    positions = rows(journey_touchpoints(layers.stored_mart), "lead_id", "journey_id", "touch_no", "days_since_previous")
+    positions = rows(
+        journey_touchpoints(layers.stored_mart), "lead_id", "journey_id", "touch_no", "days_since_previous"
+    )
     assert positions == [(1, 5, 2, 40), (2, 5, 3, 0), (3, 3, 1, None), (5, 5, 1, None)]
-    assert rows(days_since_previous_touch(layers.stored_mart), "lead_id", "pause") == [(1, 40), (2, 0), (3, 41), (5, None)]
+    assert rows(days_since_previous_touch(layers.stored_mart), "lead_id", "pause") == [
+        (1, 40),
+        (2, 0),
+        (3, 41),
+        (5, None),
+    ]
 
 
 def test_a_converted_lead_bridges_no_pause(spark):
@@ -39,8 +46,21 @@ def test_a_contract_is_one_journey_however_long_its_pauses(spark):
 
 
 def test_leads_without_email_or_date_are_journeys_of_their_own(spark):
-    leads = [lead(1, None), lead(2, None), lead(3, day=None), lead(4, day=None), lead(5, vertical=None), lead(6, vertical="")]
-    assert rows(layers_of(spark, leads).journeys, "journey_id", "touchpoints") == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)]
+    leads = [
+        lead(1, None),
+        lead(2, None),
+        lead(3, day=None),
+        lead(4, day=None),
+        lead(5, vertical=None),
+        lead(6, vertical=""),
+    ]
+    assert rows(layers_of(spark, leads).journeys, "journey_id", "touchpoints") == [
+        (1, 1),
+        (2, 1),
+        (3, 1),
+        (4, 1),
+        (5, 2),
+    ]
 
 
 def test_a_path_is_never_shortened(spark):
@@ -76,7 +96,12 @@ def test_a_return_is_the_first_lead_after_the_day_of_the_first_signing(spark):
         lead(14, "c@x.example", "2024-06-01", "auto"),
         lead(15, "d@x.example", "2024-06-02"),
     ]
-    contracts = [contract(1, 1), contract(2, 2, "b@x.example"), contract(3, 3, "c@x.example"), contract(4, 99, "d@x.example")]
+    contracts = [
+        contract(1, 1),
+        contract(2, 2, "b@x.example"),
+        contract(3, 3, "c@x.example"),
+        contract(4, 99, "d@x.example"),
+    ]
     customers = layers_of(spark, leads, contracts).customers
     assert rows(customers, "customer_email", "days_to_return", "return_source", "return_vertical") == [
         ("a@x.example", None, None, None),

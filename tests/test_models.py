@@ -34,7 +34,9 @@ def removal_effects(transitions: list[tuple]) -> list[tuple]:
 
     effects = {i: 1 - chance(i) / chance(None) for i, state in enumerate(states) if not state.startswith(" ")}
     shares = {i: effect / sum(effects.values()) for i, effect in effects.items()}
-    return [(states[i], counts[i].sum(), effects[i], shares[i], float(shares[i] * counts[:, goal].sum())) for i in effects]
+    return [
+        (states[i], counts[i].sum(), effects[i], shares[i], float(shares[i] * counts[:, goal].sum())) for i in effects
+    ]
 
 
 def test_removal_effects_match_removing_each_channel(spark, awkward_dir):
@@ -52,7 +54,9 @@ def test_without_conversions_no_channel_has_credit(spark, empty_dir):
     assert models.markov_channel_attribution(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize(("query", "key_index"), [(models.lead_propensity_scores, 0), (models.cancellation_risk_scores, 8)])
+@pytest.mark.parametrize(
+    ("query", "key_index"), [(models.lead_propensity_scores, 0), (models.cancellation_risk_scores, 8)]
+)
 def test_scores_beat_the_channel_rate_on_held_out_rows(spark, larger_sample_dir, tmp_path, query, key_index):
     scored = rows(query(spark, larger_sample_dir, str(tmp_path)))
     with duckdb_over(larger_sample_dir) as database:
@@ -64,7 +68,11 @@ def test_scores_beat_the_channel_rate_on_held_out_rows(spark, larger_sample_dir,
             outcomes[source[key]].append(outcome)
             outcomes[None].append(outcome)
     rates = {channel: statistics.fmean(seen) for channel, seen in outcomes.items()}
-    held_out = [(outcome, score, rates.get(source[key], rates[None])) for key, split, outcome, score in scored if split == "test"]
+    held_out = [
+        (outcome, score, rates.get(source[key], rates[None]))
+        for key, split, outcome, score in scored
+        if split == "test"
+    ]
     model_error = statistics.fmean((outcome - score) ** 2 for outcome, score, _ in held_out)
     baseline_error = statistics.fmean((outcome - rate) ** 2 for outcome, _, rate in held_out)
 
@@ -78,8 +86,11 @@ def test_scores_beat_the_channel_rate_on_held_out_rows(spark, larger_sample_dir,
 
 def test_lead_features_look_only_at_earlier_days_and_splits_follow_the_cutoff(spark):
     days = ["2025-03-01", "2025-03-01", "2025-03-31", "2025-04-01", "2025-04-02", None]
-    mart = layers_of(spark, [lead(n, day=day) for n, day in enumerate(days)], [contract(9, 4, day="2025-05-11")]).stored_mart
-    assert rows(scores.lead_examples(mart), "lead_id", "data_split", "converted", "earlier_leads", "days_since_last") == [
+    mart = layers_of(
+        spark, [lead(n, day=day) for n, day in enumerate(days)], [contract(9, 4, day="2025-05-11")]
+    ).stored_mart
+    examples = scores.lead_examples(mart)
+    assert rows(examples, "lead_id", "data_split", "converted", "earlier_leads", "days_since_last") == [
         (0, "train", False, None, None),
         (1, "train", False, None, None),
         (2, "train", False, 1, 4),

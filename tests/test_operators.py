@@ -39,11 +39,15 @@ def distances(row: tuple, events: list[tuple]) -> dict[int, int]:
 def test_nearby_aggregates(spark, start, end):
     probes, events = random_events(1, 40), random_events(2, 80)
     measures = {"events": Nearby.count(start, end), "least_id": Nearby(F.min, F.col("id"), start, end)}
-    found = with_nearby(control_table(spark, probes, EVENTS), "day", control_table(spark, events, EVENTS), "day", ["key"], measures)
+    found = with_nearby(
+        control_table(spark, probes, EVENTS), "day", control_table(spark, events, EVENTS), "day", ["key"], measures
+    )
 
     reach = range(-99 if start is None else start, 99 if end is None else end + 1)
     near = {row[0]: [other for other, days in distances(row, events).items() if days in reach] for row in probes}
-    assert rows(found, "id", *measures) == [(row, len(ids) or None, min(ids, default=None)) for row, ids in near.items()]
+    assert rows(found, "id", *measures) == [
+        (row, len(ids) or None, min(ids, default=None)) for row, ids in near.items()
+    ]
 
 
 @pytest.mark.parametrize("days", [0, 4])
@@ -77,10 +81,14 @@ def test_components_follow_long_chains_and_big_stars(spark):
 def test_exact_quantiles_across_bands(spark):
     dice = random.Random(5)
     samples = {"many": [dice.randrange(-9_000, 9_000) for _ in range(301)] + [7] * 150, None: [5, 600], "one": [-1]}
-    frequencies = [(name, Decimal(cents) / 100, n) for name, sample in samples.items() for cents, n in Counter(sample).items()]
+    frequencies = [
+        (name, Decimal(cents) / 100, n) for name, sample in samples.items() for cents, n in Counter(sample).items()
+    ]
     points = {"least": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "greatest": 1.0}
     table = control_table(spark, frequencies, "name string, value decimal(12,2), frequency bigint")
-    expected = [(name, *map(float, np.quantile(sample, list(points.values())) / 100)) for name, sample in samples.items()]
+    expected = [
+        (name, *map(float, np.quantile(sample, list(points.values())) / 100)) for name, sample in samples.items()
+    ]
     assert_same_rows(exact_quantiles(table, ["name"], points, band_width=10).collect(), expected)
 
 

@@ -56,7 +56,11 @@ def test_a_known_issue_warns_until_it_outgrows_its_baseline(table):
     ]
     report = rows(quality_report({"t": table}, rules), "rule_id", "failures", "verdict")
     assert report == [(1, 2, "warn"), (2, 2, "error"), (3, 2, "warn"), (4, 0, "pass"), (5, 2, "error")]
-    assert rows(rule_violations({"t": table}, rules[2:])) == [(3, "id", None, 2), (5, "text", "1,5", 1), (5, "text", "n/a", 1)]
+    assert rows(rule_violations({"t": table}, rules[2:])) == [
+        (3, "id", None, 2),
+        (5, "text", "1,5", 1),
+        (5, "text", "n/a", 1),
+    ]
     assert quality_report({"t": table}, []).isEmpty() and rule_violations({"t": table}, []).isEmpty()
 
 
@@ -77,7 +81,11 @@ def test_the_standard_rules_are_those_of_the_sample(spark, sample_dir):
 def test_profiles_work_on_any_table(table):
     texts = {"t": table.select("kind", "text")}
     assert rows(columns.table_overview(texts)) == [("t", 5, 2, "kind string, text string")]
-    assert rows(columns.categorical_value_counts(texts, 2), "category", "row_count") == [("(missing)", 1), ("a", 2), ("z", 2)]
+    assert rows(columns.categorical_value_counts(texts, 2), "category", "row_count") == [
+        ("(missing)", 1),
+        ("a", 2),
+        ("z", 2),
+    ]
     assert columns.categorical_value_counts(texts, 0).isEmpty()
     assert set(rows(columns.mixed_shape_columns({"t": texts["t"].dropna()}), "column_name")) == {("text",)}
     assert rows(amounts.missing_value_rows(table, "size", ["kind"])) == [("z",)]
@@ -98,7 +106,10 @@ def test_learned_date_formats_become_settings_and_a_conflict_is_reported(spark,
 @pytest.mark.parametrize(
     ("job", "outputs"),
     [
-        (reports.lead_report, "preview_rows conversion_funnel time_to_sign_by_channel multi_touch_conversions follow_up_leads"),
+        (
+            reports.lead_report,
+            "preview_rows conversion_funnel time_to_sign_by_channel multi_touch_conversions follow_up_leads",
+        ),
         (
             reports.kpi_report,
             "conversion_paths conversion_by_touch_count channel_performance lead_month_cohorts channel_scorecard "

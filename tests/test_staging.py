@@ -42,7 +42,13 @@ def test_date_formats_are_a_setting(spark):
 
 def test_padding_is_spaces_and_no_break_spaces_only(spark):
     emails = [f" {NBSP} JÜRGEN@X.example{NBSP}", "\ta@x.example ", f"a{NBSP}b", f" {NBSP}", None]
-    assert staged_values(spark, "email", "email", emails) == ["jürgen@x.example", "\ta@x.example", f"a{NBSP}b", None, None]
+    assert staged_values(spark, "email", "email", emails) == [
+        "jürgen@x.example",
+        "\ta@x.example",
+        f"a{NBSP}b",
+        None,
+        None,
+    ]
 
 
 def test_ids_are_numbers(spark):
@@ -61,10 +67,18 @@ def test_a_malformed_id_fails_the_job(spark, text, ansi):
 
 
 def test_premiums_are_never_zero_instead_of_unreadable(spark):
-    expected = {"812,40": "812.40", " -5.005 ": "-5.01", "2,415": "2.42", "1E2": "100", "9999999999.99": "9999999999.99"}
+    expected = {
+        "812,40": "812.40",
+        " -5.005 ": "-5.01",
+        "2,415": "2.42",
+        "1E2": "100",
+        "9999999999.99": "9999999999.99",
+    }
     unreadable = ["1.480,25", "12 EUR", "9999999999.995", "NaN", "٣", "1e-99999999", "", None]
     contracts = [contract(number, 1, premium=text) for number, text in enumerate([*expected, *unreadable])]
-    found = [premium for _, premium in rows(layers_of(spark, [], contracts).staged_conversions, "conversion_id", "premium")]
+    found = [
+        premium for _, premium in rows(layers_of(spark, [], contracts).staged_conversions, "conversion_id", "premium")
+    ]
     assert found == [*map(Decimal, expected.values()), *[None] * len(unreadable)]
 
 
@@ -97,11 +111,17 @@ def test_copies_are_merged_by_consensus(spark):
 def test_value_shapes(spark):
     texts = control_table(spark, [("Eva.MAIER7@x.at",), ("1 Ö",), ("",)], "text string")
     assert rows(cleaning.with_value_shape(texts, "text"), "shape") == [("",), ("9 Ö",), ("Aa.A9@a.a",)]
-    assert rows(cleaning.with_value_shape(texts, "text", display=True), "shape") == [("(empty)",), ("9␣Ö",), ("Aa.A9@a.a",)]
+    assert rows(cleaning.with_value_shape(texts, "text", display=True), "shape") == [
+        ("(empty)",),
+        ("9␣Ö",),
+        ("Aa.A9@a.a",),
+    ]
 
 
 def test_one_row_per_key_keeps_a_whole_row_and_puts_nulls_last(spark):
-    table = control_table(spark, [(1, None, "a"), (1, 2, "c"), (1, 2, "b"), (2, None, None)], "key int, rank int, rest string")
+    table = control_table(
+        spark, [(1, None, "a"), (1, 2, "c"), (1, 2, "b"), (2, None, None)], "key int, rank int, rest string"
+    )
     assert rows(cleaning.one_row_per_key(table, ["key"], ["rank"])) == [(1, 2, "b"), (2, None, None)]
 
 

@@ -103,10 +103,16 @@ def test_a_rule_in_error_keeps_the_earlier_marts_live(spark, tmp_path):
     with pytest.raises(LookupError):
         warehouse.marts()
 
-    published, report = publish_if_valid(layers_of(spark, [lead(1, region="Bayern")], [contract(9, 1)]), rules, warehouse)
-    assert published and rows(report.where("verdict != 'pass'"), "rule_kind", "verdict") == [("accepted_values", "warn")]
-
-    published, report = publish_if_valid(layers_of(spark, [lead(2)], [contract(8, 2), contract(7, 2)]), rules, warehouse)
+    published, report = publish_if_valid(
+        layers_of(spark, [lead(1, region="Bayern")], [contract(9, 1)]), rules, warehouse
+    )
+    assert published and rows(
+        report.where("verdict != 'pass'"), "rule_kind", "verdict"
+    ) == [("accepted_values", "warn")]
+
+    published, report = publish_if_valid(
+        layers_of(spark, [lead(2)], [contract(8, 2), contract(7, 2)]), rules, warehouse
+    )
     assert not published and set(rows(report.where("verdict = 'error'"), "rule_kind")) == {("unique",)}
     assert rows(warehouse.query("SELECT lead_id FROM lead_attribution;")) == [(1,)]
 

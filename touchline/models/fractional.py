@@ -37,7 +37,9 @@ def fractional_attribution(mart: DataFrame, end_weight: float = 0.4) -> DataFram
     touches, length, end_touches = F.col("touches"), F.col("length"), F.col("first") + F.col("last")
     u_shaped = end_weight * end_touches + (1 - 2 * end_weight) * (touches - end_touches) / (length - 2)
     return (
-        ends.withColumns({"linear": touches / length, "position": F.when(length > 2, u_shaped).otherwise(touches / length)})
+        ends.withColumns(
+            {"linear": touches / length, "position": F.when(length > 2, u_shaped).otherwise(touches / length)}
+        )
         .unpivot(["channel", "premium"], ["first", "last", "linear", "position"], "model", "credit")
         .groupBy("model", "channel")
         .agg(F.sum("credit").alias("conversions"), total(F.col("credit") * F.col("premium")).alias("active_premium"))

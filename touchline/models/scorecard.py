@@ -70,7 +70,9 @@ def fit_scorecard(train: DataFrame, features: Sequence[str], outcome: str) -> Sc
 
     encoded = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(cells)
     model = GeneralizedLinearRegression(
-        family="binomial", labelCol="rate", weightCol="rows", regParam=_PRIOR_STRENGTH / (hits * (1 - base_rate)), tol=1e-3
+        family="binomial", labelCol="rate", weightCol="rows", regParam=_PRIOR_STRENGTH / (
+            hits * (1 - base_rate)
+        ), tol=1e-3
     ).fit(encoded)
     weights: dict[str, dict[str, float]] = {}
     for token, weight in zip(vocabulary, model.coefficients.toArray(), strict=True):
@@ -82,7 +84,9 @@ def fit_scorecard(train: DataFrame, features: Sequence[str], outcome: str) -> Sc
 def _frequent_tokens(cells: DataFrame) -> list[str]:
     tokens = cells.select("rows", F.posexplode("tokens").alias("feature", "token"))
     counts = tokens.groupBy("feature", "token").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= MIN_LEVEL_ROWS)
-    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "token")))
+    ranked = counts.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "token"))
+    )
     frequent = ranked.where(F.col("rank") <= MAX_LEVELS).select("feature", "rank", "token").collect()
     return [row.token for row in sorted(frequent)]
 

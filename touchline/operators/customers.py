@@ -68,10 +68,14 @@ def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool
 
     ``contracts`` are all distinct contracts with their vertical, orphans included.
     """
-    customers = leads_per_customer(mart, contracts).join(contracts_per_customer(contracts, strict_nulls), "email", "full")
+    customers = leads_per_customer(mart, contracts).join(
+        contracts_per_customer(contracts, strict_nulls), "email", "full"
+    )
     is_active, returned = F.col("active_contracts") > 0, F.col("return_date").isNotNull()
     before, after = F.coalesce("first_contract_vertical", F.lit(UNKNOWN)), F.col("return_lead_vertical")
-    comparison = F.when((before == UNKNOWN) | (after == UNKNOWN), UNKNOWN).when(before == after, "same").otherwise("new")
+    comparison = (
+        F.when((before == UNKNOWN) | (after == UNKNOWN), UNKNOWN).when(before == after, "same").otherwise("new")
+    )
     return customers.fillna(0, ["leads", "conversions", "active_contracts"]).select(
         F.col("email").alias("customer_email"),
         "leads",

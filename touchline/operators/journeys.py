@@ -40,7 +40,9 @@ def journey_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> Data
 
 def days_since_previous_touch(mart: DataFrame) -> DataFrame:
     """Each unconverted lead with the ``pause`` since the last one of its person and product, across journeys."""
-    return positioned_touchpoints(mart.where("NOT is_converted")).select("lead_id", "email", "vertical", "lead_date", "pause")
+    return positioned_touchpoints(mart.where("NOT is_converted")).select(
+        "lead_id", "email", "vertical", "lead_date", "pause"
+    )
 
 
 def positioned_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -122,7 +124,9 @@ def _split_tracks(mart: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     marked = hot_tracks.with_slices(tracked, "track")
     ordinary, hot = marked.where("slices = 1").drop("slices"), marked.where("slices > 1").drop("slices")
     ranges = min(sum(hot_tracks.slices.values()), MAX_SLICES)
-    by_id = QuantileDiscretizer(numBuckets=ranges, relativeError=0.25 / ranges, inputCol="lead_id", outputCol="id_range")
+    by_id = QuantileDiscretizer(
+        numBuckets=ranges, relativeError=0.25 / ranges, inputCol="lead_id", outputCol="id_range"
+    )
     return ordinary, by_id.fit(hot).transform(hot)
 
 

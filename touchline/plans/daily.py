@@ -169,7 +169,10 @@ class DailyBuild:
         if delivery.is_later_than(self.history.versions.batches.all()):
             raw = self.raw.read_delivery("conversions", delivery.delivery_id)
             states = distinct_contracts(clean_conversions(raw, self.settings)).withColumns(
-                {"valid_from": utc_literal(delivery.arrived_at), "delivery_id": F.lit(delivery.delivery_id).cast("bigint")}
+                {
+                    "valid_from": utc_literal(delivery.arrived_at),
+                    "delivery_id": F.lit(delivery.delivery_id).cast("bigint"),
+                }
             )
             self.history.merge(delivery.delivery_id, states, **delivery.notes)
 

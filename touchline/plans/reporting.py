@@ -31,7 +31,9 @@ def write_kpi_report(marts: Mapping[str, DataFrame], folder: str) -> dict[str, D
     by_journey, by_customer = marts["customer_journeys"], marts["customer_lifecycle"]
 
     def lifecycle_flow() -> DataFrame:
-        return customers.lifecycle_flow(store(customers.lifecycle_segments(by_customer), f"{folder}/lifecycle_segments"))
+        return customers.lifecycle_flow(
+            store(customers.lifecycle_segments(by_customer), f"{folder}/lifecycle_segments")
+        )
 
     reports = {
         "headline_kpis": partial(kpis.headline_kpis, mart, monthly, by_journey, by_customer),

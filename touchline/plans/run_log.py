@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.numbers import amount_total, total
 from touchline.operators.reshape import stack
@@ -54,7 +53,14 @@ def _release_totals(build: DailyBuild) -> DataFrame:
         "customer_lifecycle": ["1 AS customers"],
         "monthly_cohort_kpis": ["conversions", "active_premium"],
     }
-    rows = [read_across(releases, name, MART_SCHEMAS[name]).selectExpr("version", *what) for name, what in contributions.items()]
+    rows = [
+        read_across(releases, name, MART_SCHEMAS[name]).selectExpr("version", *what)
+        for name, what in contributions.items()
+    ]
     even_if_empty = control_table(build.spark, [(number,) for number in releases.numbers()], "version bigint")
     counts = (total(name).alias(name) for name in ("leads", "journeys", "customers", "conversions"))
-    return stack([*rows, even_if_empty]).groupBy("version").agg(*counts, amount_total("active_premium").alias("active_premium"))
+    return (
+        stack([*rows, even_if_empty])
+        .groupBy("version")
+        .agg(*counts, amount_total("active_premium").alias("active_premium"))
+    )

@@ -21,7 +21,9 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def numeric_cast_loss(raw: DataFrame, column: str) -> DataFrame:
     """How many values, and how much money, a cast that knows no decimal comma would silently lose."""
     text = F.col("text")
-    read = raw.select(non_blank(column).alias("text")).withColumns({"plain": plain_amount(text), "repaired": amount(text)})
+    read = raw.select(non_blank(column).alias("text")).withColumns(
+        {"plain": plain_amount(text), "repaired": amount(text)}
+    )
     present, plain, repaired = F.count("text"), F.count("plain"), F.count("repaired")
     return read.agg(
         present.alias("present"),

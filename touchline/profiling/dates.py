@@ -91,7 +91,10 @@ def compare_date_strategies(
     }
     outcomes = F.array(*(_outcome(strategy) for strategy in days)).alias("outcomes")
     return stack(
-        labelled(_distinct_texts({name: table}).withColumns(days).agg(outcomes).select(F.inline("outcomes")), column_name=name)
+        labelled(
+            _distinct_texts({name: table}).withColumns(days).agg(outcomes).select(F.inline("outcomes")),
+            column_name=name,
+        )
         for name, table in columns.items()
     )
 

@@ -18,7 +18,9 @@ ISO_SHAPE = "9999-99-99"
 def spelling_issues(raw_leads: DataFrame, raw_conversions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What staging settles by converting correctly: date formats, decimal commas, e-mail and status spellings."""
     respelled_email = F.col("email").isNotNull() & ~F.col("email").eqNullSafe(F.lower(non_blank("email")))
-    with_status = canonicalize_values(raw_conversions.withColumn("clean", F.col("status")), "clean", settings.status_synonyms)
+    with_status = canonicalize_values(
+        raw_conversions.withColumn("clean", F.col("status")), "clean", settings.status_synonyms
+    )
     of_leads = count_issues(raw_leads, non_iso_date=_is_not_iso("created_at"), email_spelling=respelled_email)
     of_contracts = count_issues(
         with_status,
@@ -38,7 +40,9 @@ def record_issues(staged_leads: DataFrame, cleaned_conversions: DataFrame, links
     contract_rows = cleaned_conversions.groupBy(*cleaned_conversions.columns).agg(F.count("*").alias("copies"))
     return stack(
         [
-            count_issues(lead_ids, repeated_lead_id=F.col("copies") > 1, missing_vertical_or_region=F.col("incomplete")),
+            count_issues(
+                lead_ids, repeated_lead_id=F.col("copies") > 1, missing_vertical_or_region=F.col("incomplete")
+            ),
             count_issues(contract_rows, repeated_contract_row=F.col("copies") - 1),
             count_issues(
                 links,

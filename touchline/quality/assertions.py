@@ -42,7 +42,9 @@ def raw_format_violations(
         ("raw_conversions", "conversion_id", "premium", check_parses_as_decimal(raw_conversions, "premium")),
     ]
     return stack(
-        labelled(rows.selectExpr(f"{key} AS record_id", f"{column} AS raw_value", "shape"), dataset=name, column_name=column)
+        labelled(
+            rows.selectExpr(f"{key} AS record_id", f"{column} AS raw_value", "shape"), dataset=name, column_name=column
+        )
         for name, key, column, rows in findings
     )
 

@@ -38,7 +38,9 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw dates in an unknown format, and premiums that are no numbers."""
     layers = Layers.read(spark, data_dir)
-    return assertions.raw_format_violations(layers.raw_leads, layers.raw_conversions, list(layers.settings.date_formats))
+    return assertions.raw_format_violations(
+        layers.raw_leads, layers.raw_conversions, list(layers.settings.date_formats)
+    )
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 with every_column as (
-    select 'raw_leads' as dataset, unnest(['lead_id', 'email', 'vertical', 'source', 'created_at', 'region']) as column_name
+    select
+        'raw_leads' as dataset,
+        unnest(['lead_id', 'email', 'vertical', 'source', 'created_at', 'region']) as column_name
     union all
     select 'raw_conversions', unnest(['conversion_id', 'lead_id', 'email', 'premium', 'signed_date', 'status'])
 )

@@ -7,8 +7,9 @@ with delivered as (
     select
         verbatim,
         nullif(trim(verbatim, ' ' || chr(160)), '') as text,
-        regexp_replace(regexp_replace(translate(text, '012345678', '999999999'), '[A-Z]+', 'A', 'g'), '[a-z]+', 'a', 'g')
-            as shape,
+        regexp_replace(
+            regexp_replace(translate(text, '012345678', '999999999'), '[A-Z]+', 'A', 'g'), '[a-z]+', 'a', 'g'
+        ) as shape,
         translate(text, './', '--') as dashed,
         shape in ('9999-99-99', '9999.99.99', '9999/99/99') and text not like '0000%' as year_leads,
         shape in ('99-99-9999', '99.99.9999', '99/99/9999') and text not like '%0000' as year_trails
@@ -28,5 +29,8 @@ select
     end::date as day_first,
     replace(if(year_leads, 'yyyy-MM-dd', 'MM-dd-yyyy'), '-', replace(shape, '9', '')[1]) as month_first_format,
     replace(if(year_leads, 'yyyy-dd-MM', 'dd-MM-yyyy'), '-', replace(shape, '9', '')[1]) as day_first_format,
-    case when shape in ('9999-99-99', '99/99/9999') then month_first when shape = '99.99.9999' then day_first end as staged
+    case
+        when shape in ('9999-99-99', '99/99/9999') then month_first
+        when shape = '99.99.9999' then day_first
+    end as staged
 from shaped

@@ -14,7 +14,9 @@ with seen as (
     join checked_rows t on t.checked_table = rule_args[1]
     where rule_kind = 'relationship'
 ), judged as (
-    select *, vals[1] as val, nullif(trim(val, ' ' || chr(160)), '') as text from seen join quality_rules using (rule_id)
+    select *, vals[1] as val, nullif(trim(val, ' ' || chr(160)), '') as text
+    from seen
+    join quality_rules using (rule_id)
 )
 select j.rule_id, column_names[1] as column_name, val as bad_value, row_count
 from judged j

@@ -14,4 +14,5 @@ where column_name = 'status' and (verbatim = 'aktiv' or verbatim <> coalesce(low
 union all select 'repeated_contract_row', surplus_rows from duplicate_summary where dataset = 'raw_conversions'
 union all select 'name_with_several_domains', count(*) from check_one_domain_per_name
 union all select 'named_lead_not_last', count(*) from leads_after_linked
-union all select 'lead_can_still_convert', coalesce(sum(leads), 0)::bigint from monthly_cohort_kpis where not is_complete
+union all
+select 'lead_can_still_convert', coalesce(sum(leads), 0)::bigint from monthly_cohort_kpis where not is_complete

@@ -16,7 +16,8 @@ select
     checked_table,
     rule_kind,
     coalesce(
-        case when rule_kind = 'assertion' then found when rule_kind in ('unique', 'accepted_values') then bad_values end,
+        if(rule_kind = 'assertion', found, null),
+        if(rule_kind in ('unique', 'accepted_values'), bad_values, null),
         bad_rows,
         0
     ) as failures,

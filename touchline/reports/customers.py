@@ -27,7 +27,9 @@ def conversion_by_touch_count(customers: DataFrame) -> DataFrame:
 
 def top_customers(customers: DataFrame, count: int = 8) -> DataFrame:
     """The customers with the highest active premium."""
-    return top_rows(customers.select(*VALUE_COLUMNS), count, F.desc_nulls_last("total_active_premium"), "customer_email")
+    return top_rows(
+        customers.select(*VALUE_COLUMNS), count, F.desc_nulls_last("total_active_premium"), "customer_email"
+    )
 
 
 def value_concentration(customers: DataFrame, tops: Sequence[int] = (5, 10)) -> DataFrame:

@@ -27,7 +27,9 @@ def delivery_audit(
     local_deadline = F.col("export_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(due_hour))
     is_late = F.col("arrived_at") > F.convert_timezone(F.lit(due_zone), F.lit("UTC"), local_deadline)
     return with_change_between_runs(exports, "export_name", "record_count").select(
-        "delivery_id", "export_name", "file_count", "record_count", "previous_count", "change_pct", is_late.alias("is_late")
+        "delivery_id", "export_name", "file_count", "record_count", "previous_count", "change_pct", is_late.alias(
+            "is_late"
+        )
     )
 
 

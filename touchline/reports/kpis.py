@@ -42,7 +42,9 @@ def headline_kpis(mart: DataFrame, monthly: DataFrame, journeys: DataFrame, cust
             percent(active, contracts, None).alias("still_active_pct"),
         ),
         monthly.agg(
-            leads.alias("leads"), premium.alias("active_premium"), ratio(premium, leads).alias("active_premium_per_lead")
+            leads.alias("leads"), premium.alias("active_premium"), ratio(premium, leads).alias(
+                "active_premium_per_lead"
+            )
         ),
         customers.agg(
             signed.alias("converted_customers"),
@@ -57,7 +59,9 @@ def layer_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     totals = stack(
         labelled(
             tables[name].agg(
-                F.count("*").alias("row_count"), *(total(F.expr(weight)).alias(what) for what, weight in weights.items())
+                F.count("*").alias("row_count"), *(
+                    total(F.expr(weight)).alias(what) for what, weight in weights.items()
+                )
             ),
             dataset=name,
         )

@@ -93,8 +93,13 @@ def parse_export(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     Only the wrong ones have a ``problem``, together with their ``file`` and the ``record`` itself.
     """
     checked = records.withColumn("problem", record_problem(columns)).where("NOT is_header OR problem IS NOT NULL")
-    evidence = (F.when(F.col("problem").isNotNull(), F.col(name)).alias(name) for name in ("file", "record"))
-    return with_fields(checked, columns).select(*columns, utc_now().alias(LOADED_AT), "problem", *evidence)
+    is_sound = F.col("problem").isNull()
+    return with_fields(checked, columns).select(
+        *(F.when(is_sound, F.col(name)).alias(name) for name in columns),
+        utc_now().alias(LOADED_AT),
+        "problem",
+        *(F.when(~is_sound, F.col(name)).alias(name) for name in ("file", "record")),
+    )
 
 
 def record_problem(columns: Sequence[str]) -> Column:

@@ -40,8 +40,12 @@ class DeliveryLoads(StreamJob):
         return self._raw(export).read()
 
     def _load(self, batch: int, lines: DataFrame) -> None:
-        problems = (F.when(F.col("export_name") == name, record_problem(header)) for name, header in EXPORT_COLUMNS.items())
-        records = materialize(assemble_records(lines).withColumn("is_sound", F.coalesce(*problems).isNull()).drop("file"))
+        problems = (
+            F.when(F.col("export_name") == name, record_problem(header)) for name, header in EXPORT_COLUMNS.items()
+        )
+        records = materialize(
+            assemble_records(lines).withColumn("is_sound", F.coalesce(*problems).isNull()).drop("file")
+        )
         files = records.groupBy(*FILE_KEY).agg(
             F.expr("bool_and(is_sound) FILTER (WHERE is_header) AS header_ok"),
             F.expr("count_if(NOT is_header) AS record_count"),
@@ -60,7 +64,9 @@ class DeliveryLoads(StreamJob):
         self._raw(export).append(batch, parsed.select("delivery_id", *columns, utc_now().alias(LOADED_AT)))
 
     def _raw(self, export: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.root}/raw_{export}", f"delivery_id bigint, {TABLE_SCHEMAS[f'raw_{export}']}")
+        return AppendTable(
+            self.spark, f"{self.root}/raw_{export}", f"delivery_id bigint, {TABLE_SCHEMAS[f'raw_{export}']}"
+        )
 
     @property
     def _log(self) -> AppendTable:

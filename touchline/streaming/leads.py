@@ -79,7 +79,9 @@ class LeadSessions(_KeyedLeadStream):
 
     def writer(self) -> DataStreamWriter:
         leads = fill_unknown(self.cleaned().dropna(subset=["email", "created_at"]), ["vertical"])
-        days = leads.selectExpr(*PERSON_AND_PRODUCT, "created_at AS first_date", "created_at AS last_date", "1L AS lead_rows")
+        days = leads.selectExpr(
+            *PERSON_AND_PRODUCT, "created_at AS first_date", "created_at AS last_date", "1L AS lead_rows"
+        )
         return self.each_batch(days, self._merge)
 
     def _merge(self, batch: int, days: DataFrame) -> None:
