@@ -64,6 +64,14 @@ def test_a_known_issue_warns_until_it_outgrows_its_baseline(table):
     assert quality_report({"t": table}, []).isEmpty() and rule_violations({"t": table}, []).isEmpty()
 
 
+def test_a_team_can_add_its_own_assertions(table):
+    rule = Rule(1, "raw", "t", "assertion", rule_args=("no_z",))
+    report = quality_report(
+        {"t": table}, [rule], own_assertions={"no_z": lambda tables: tables["t"].where("kind = 'z'")}
+    )
+    assert rows(report, "failures", "table_rows", "verdict") == [(2, 5, "error")]
+
+
 def test_misspelled_rules_are_refused(table):
     with pytest.raises(ValueError, match="rule_kind"):
         Rule(1, "raw", "t", "notnull", ("id",))

@@ -20,8 +20,20 @@ from touchline.queries.catalog import all_queries
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.session import SETTINGS, build_session, session_settings
 from touchline.sources.files import Files
+from touchline.streaming.contracts import ContractHistoryStream, ContractLinks, StagedConversions
+from touchline.streaming.deliveries import DeliveryLoads
+from touchline.streaming.leads import LeadSessions, MergedLeads, MonthlyVolume
 
 _AUDIT_TABLES = {"runs": run_log, "rules": rule_results, "row-counts": row_count_audit}
+_STREAMS = {
+    "delivery-loads": DeliveryLoads,
+    "staged-conversions": StagedConversions,
+    "merged-leads": MergedLeads,
+    "monthly-volume": MonthlyVolume,
+    "lead-sessions": LeadSessions,
+    "contract-links": ContractLinks,
+    "contract-history": ContractHistoryStream,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,7 +51,7 @@ def _parser() -> argparse.ArgumentParser:
     with_result.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
     with_result.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to show")
     with_root = argparse.ArgumentParser(add_help=False)
-    with_root.add_argument("--root", required=True, help="the folder of the raw layer, history and marts")
+    with_root.add_argument("--root", required=True, help="the folder in which the job keeps its tables and state")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list)
 
@@ -58,6 +70,12 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--hold", action="store_true", help="stop before publication; run again to publish")
     daily.set_defaults(command=_daily)
 
+    stream = commands.add_parser("stream", parents=[with_root, with_result], help="keep a table current from an inbox")
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--inbox", required=True, help="the landing folder, or a folder with one subfolder per table")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; default: catch up once")
+    stream.set_defaults(command=_stream)
+
     sql = commands.add_parser("sql", parents=[with_root, with_result], help="query the published marts")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
@@ -96,6 +114,17 @@ def _daily(options: argparse.Namespace) -> int:
     return 1 if outcome.stopped_at else 0
 
 
+def _stream(options: argparse.Namespace) -> int:
+    spark = _session(options)
+    job = _STREAMS[options.job](spark, options.inbox, options.root, session_settings(spark))
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+    result = job.result()
+    return 0 if result is None else _deliver(result, options)
+
+
 def _sql(options: argparse.Namespace) -> int:
     return _deliver(Warehouse(_session(options), options.root).query(options.statement), options)
 

@@ -17,8 +17,10 @@ from touchline.functions.numbers import ratio, total
 from touchline.functions.text import email_domain
 from touchline.models.scorecard import Scorecard, fit_scorecard
 from touchline.operators.cohorts import data_cutoff, is_complete
+from touchline.operators.consensus import DIMENSIONS
 from touchline.operators.timeline import Nearby, with_nearby
 from touchline.settings import WINDOW_DAYS
+from touchline.sources.scratch import materialize
 
 TEST_FROM = date(2025, 4, 1)
 
@@ -65,13 +67,11 @@ CANCELLATION_RISK = Prediction(
 
 def lead_examples(mart: DataFrame, window_days: int = WINDOW_DAYS, test_from: date = TEST_FROM) -> DataFrame:
     """One example for ``LEAD_PROPENSITY`` per dated lead, from its own fields and its address's earlier leads."""
-    leads = (
-        mart.where("lead_date IS NOT NULL")
-        .groupBy("lead_id", "email", "lead_date", "vertical", "source", "region")
-        .agg(F.bool_or("is_last_touch").alias("converted"))
-    )
+    outcomes = F.bool_or("is_last_touch").alias("converted"), F.max("signed_date").alias("signed_date")
+    all_leads = materialize(mart.groupBy("lead_id", "email", "lead_date", *DIMENSIONS).agg(*outcomes))
+    leads = all_leads.where("lead_date IS NOT NULL")
     past = {"leads_before": Nearby.count(end=-1), "last_day_before": Nearby(F.max, F.col("lead_date"), end=-1)}
-    is_decided = is_complete("lead_date", data_cutoff(mart), window_days)
+    is_decided = is_complete("lead_date", data_cutoff(all_leads), window_days)
     return with_nearby(leads, "lead_date", leads, "lead_date", ["email"], past).select(
         "lead_id",
         _split(is_decided, "lead_date", test_from),

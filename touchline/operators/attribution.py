@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import days_between, month_of
 from touchline.operators.linking import is_traceable
-from touchline.operators.skew import HotKeys, every_slice, lookup, slice_of
+from touchline.operators.skew import HotKeys, every_slice, fan_out, lookup, slice_of
 from touchline.settings import WINDOW_DAYS
 
 # ``timeline`` is a hash of person, product and slice. It comes first because numbers sort faster than text.
@@ -143,14 +143,14 @@ def _offers_to_all_slices(leads: DataFrame, naming: DataFrame, hot_emails: HotKe
     """For each slice of a hot address, the only contract per product and day that can win unnamed leads."""
     signed = naming.selectExpr("lead_id", "signer AS person", "contract.signed_date AS day", "contract")
     of_hot_address = hot_emails.with_slices(signed, "person").where("slices > 1")
-    return (
+    offers = (
         lookup(of_hot_address, leads.select("lead_id", "vertical"), ["lead_id"], "inner")
         .where(is_traceable("day", "person"))
         .groupBy("person", "vertical", "day", "slices")
         .agg(F.min("contract").alias("offer"))
-        .withColumn("slice", every_slice())
-        .select("person", "vertical", "day", "offer", _timeline(F.col("slice")).alias("timeline"))
     )
+    copies = fan_out(offers, "offer.conversion_id").withColumn("slice", every_slice())
+    return copies.select("person", "vertical", "day", "offer", _timeline(F.col("slice")).alias("timeline"))
 
 
 def _timeline(slice_number: Column) -> Column:

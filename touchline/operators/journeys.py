@@ -3,12 +3,14 @@
 Leads that may share a journey are on one *track*: that of their contract, or else that of their person
 and product. Journeys are found by walking each track in *steps*. On an ordinary track a step is one
 lead. A hot track is first condensed, by many tasks, into one step per day and range of lead ids.
+
+Everything here reads the mart more than once, so give it a stored one.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import days_between, month_of
@@ -27,6 +29,43 @@ _LEAD = ("lead_id", "conversion_id", "email", "vertical", "source", "lead_date")
 _POSITION = ("journey_id", "touch_no", "pause", "previous_source", "ends_journey", "last_touch_date")
 
 
+def customer_journeys(
+    mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: Column | None = None, with_path: bool = True
+) -> DataFrame:
+    """The journey mart: one row per journey, with its whole channel path, its outcome and its maturity.
+
+    The path is the only part of a row that grows with its journey. Leave it out where it is not needed.
+    """
+    ordinary, hot = _split_tracks(mart)
+    steps = _single_steps(ordinary)
+    if hot is not None:
+        steps = steps.unionByName(_condensed_steps(hot).drop("id_range"))
+
+    path = "path" if with_path else "'' AS path"
+    step = F.expr(f"struct(lead_date IS NULL, lead_date, lead_id, email, touches, source, last_source, {path})")
+    tracks = steps.groupBy(*_TRACK, *_CONTRACT).agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    journeys = _cut_at_pauses(tracks, window_days).selectExpr(
+        "*", "steps[0].lead_date AS first_touch_date", "array_max(steps.lead_date) AS last_touch_date"
+    )
+    return journeys.select(
+        F.expr("steps[0].lead_id AS journey_id"),
+        F.expr("steps[0].email AS customer_email"),
+        "vertical",
+        "first_touch_date",
+        month_of("first_touch_date").alias("journey_month"),
+        "last_touch_date",
+        F.expr("aggregate(steps.touches, 0L, (so_far, touches) -> so_far + touches) AS touchpoints"),
+        *([F.array_join("steps.path", PATH_SEPARATOR).alias("path")] if with_path else []),
+        F.expr("steps[0].source AS first_touch_source"),
+        F.expr("element_at(steps, -1).last_source AS last_touch_source"),
+        F.col("conversion_id").isNotNull().alias("is_converted"),
+        "conversion_id",
+        *_CONTRACT,
+        days_between("first_touch_date", "signed_date").alias("days_to_convert"),
+        is_journey_complete(data_cutoff(mart) if cutoff is None else cutoff, window_days).alias("is_complete"),
+    )
+
+
 def journey_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Every mart row with its ``journey_id``, its ``touch_no`` and the days since the touch before.
 
@@ -40,9 +79,8 @@ def journey_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> Data
 
 def days_since_previous_touch(mart: DataFrame) -> DataFrame:
     """Each unconverted lead with the ``pause`` since the last one of its person and product, across journeys."""
-    return positioned_touchpoints(mart.where("NOT is_converted")).select(
-        "lead_id", "email", "vertical", "lead_date", "pause"
-    )
+    positioned = positioned_touchpoints(mart.where("NOT is_converted"))
+    return positioned.select("lead_id", "email", "vertical", "lead_date", "pause")
 
 
 def positioned_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -66,44 +104,6 @@ def positioned_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> D
     return positioned.union(expanded.select(*_LEAD, *_POSITION))
 
 
-def customer_journeys(mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: Column | None = None) -> DataFrame:
-    """The journey mart: one row per journey, with its whole channel path, its outcome and its maturity."""
-    ordinary, hot = _split_tracks(mart)
-    steps = _single_steps(ordinary)
-    if hot is not None:
-        steps = steps.unionByName(_condensed_steps(hot).drop("id_range"))
-
-    journeys = (
-        _walk(steps, window_days)
-        .groupBy(*_TRACK, "session")
-        .agg(
-            F.min(F.struct("touch_no", "lead_id", "email", "source", *_CONTRACT)).alias("opening"),
-            F.max(F.struct("touch_no", "last_source")).alias("closing"),
-            F.min("lead_date").alias("first_touch_date"),
-            F.max("lead_date").alias("last_touch_date"),
-            F.sum("touches").alias("touchpoints"),
-            _joined_in_order("path", "touch_no").alias("path"),
-        )
-    )
-    return journeys.select(
-        F.col("opening.lead_id").alias("journey_id"),
-        F.col("opening.email").alias("customer_email"),
-        "vertical",
-        "first_touch_date",
-        month_of("first_touch_date").alias("journey_month"),
-        "last_touch_date",
-        "touchpoints",
-        "path",
-        F.col("opening.source").alias("first_touch_source"),
-        F.col("closing.last_source").alias("last_touch_source"),
-        F.col("conversion_id").isNotNull().alias("is_converted"),
-        "conversion_id",
-        *(f"opening.{name}" for name in _CONTRACT),
-        days_between("first_touch_date", "opening.signed_date").alias("days_to_convert"),
-        is_journey_complete(data_cutoff(mart) if cutoff is None else cutoff, window_days).alias("is_complete"),
-    )
-
-
 def is_journey_complete(cutoff: Column, window_days: int) -> Column:
     """Whether a journey has converted or can no longer do so."""
     return F.col("conversion_id").isNotNull() | is_complete("last_touch_date", cutoff, window_days)
@@ -123,11 +123,9 @@ def _split_tracks(mart: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
     marked = hot_tracks.with_slices(tracked, "track")
     ordinary, hot = marked.where("slices = 1").drop("slices"), marked.where("slices > 1").drop("slices")
-    ranges = min(sum(hot_tracks.slices.values()), MAX_SLICES)
-    by_id = QuantileDiscretizer(
-        numBuckets=ranges, relativeError=0.25 / ranges, inputCol="lead_id", outputCol="id_range"
-    )
-    return ordinary, by_id.fit(hot).transform(hot)
+    count = min(sum(hot_tracks.slices.values()), MAX_SLICES)
+    by_id = QuantileDiscretizer(numBuckets=count, relativeError=0.25 / count, inputCol="lead_id", outputCol="id_range")
+    return ordinary, by_id.fit(hot.sample(hot_tracks.sample_fraction, seed=0)).transform(hot)
 
 
 def _single_steps(leads: DataFrame) -> DataFrame:
@@ -136,33 +134,37 @@ def _single_steps(leads: DataFrame) -> DataFrame:
 
 def _condensed_steps(leads: DataFrame) -> DataFrame:
     """One step per track, day and id range. It carries the id, e-mail and source of its first lead."""
+    sources = F.sort_array(F.collect_list(F.struct("lead_id", "source")))["source"]
     return leads.groupBy(*_STEP, *_CONTRACT).agg(
         F.min("lead_id").alias("lead_id"),
         F.min_by("email", "lead_id").alias("email"),
         F.min_by("source", "lead_id").alias("source"),
         F.count("*").alias("touches"),
         F.max_by("source", "lead_id").alias("last_source"),
-        _joined_in_order("source", "lead_id").alias("path"),
+        F.array_join(sources, PATH_SEPARATOR).alias("path"),
     )
 
 
-def _walk(steps: DataFrame, window_days: int) -> DataFrame:
-    """Give each step its ``session`` on the track, and as ``touch_no`` the touches of the track before it."""
-    along_track = _along_track()
-    longest_pause = F.when(F.col("conversion_id").isNull(), window_days)
-    touches_so_far = F.sum("touches").over(along_track.rowsBetween(Window.unboundedPreceding, 0))
-    counted = steps.withColumn("touch_no", touches_so_far - F.col("touches"))
-    return sessionize(counted, along_track, "lead_date", "lead_date", longest_pause)
+def _cut_at_pauses(tracks: DataFrame, window_days: int) -> DataFrame:
+    """Turn each track with its ordered ``steps`` into one row per journey. A contract's track is never cut."""
+    is_long_pause = f"conversion_id IS NULL AND datediff(steps[i].lead_date, steps[i - 1].lead_date) > {window_days}"
+    cuts = f"filter(sequence(0, size(steps)), i -> if(i IN (0, size(steps)), true, {is_long_pause}))"
+    pieces = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> slice(steps, cuts[i] + 1, cut - cuts[i]))"
+    journeys = F.expr(f"explode_outer(if(size(cuts) = 2, array(steps), {pieces}))")
+    return tracks.withColumn("cuts", F.expr(cuts)).select(*_TRACK, *_CONTRACT, journeys.alias("steps"))
 
 
 def _position(steps: DataFrame, window_days: int) -> DataFrame:
     """Place the first lead of each step in its journey."""
-    along_track = _along_track()
+    along_track = Window.partitionBy(*_TRACK).orderBy(F.asc_nulls_last("lead_date"), "lead_id")
     so_far = along_track.rowsBetween(Window.unboundedPreceding, 0)
+    counted = steps.withColumn("touches_before", F.sum("touches").over(so_far) - F.col("touches"))
+    longest_pause = F.when(F.col("conversion_id").isNull(), window_days)
+
     continues = F.lag("session").over(along_track).eqNullSafe(F.col("session"))
-    linked = _walk(steps, window_days).withColumns(
+    linked = sessionize(counted, along_track, "lead_date", "lead_date", longest_pause).withColumns(
         {
-            "opening": F.when(~continues, F.struct("lead_id", "touch_no")),
+            "opening": F.when(~continues, F.struct("lead_id", "touches_before")),
             "previous_source": F.when(continues, F.lag("last_source").over(along_track)),
             "ends_journey": ~F.lead("session").over(along_track).eqNullSafe(F.col("session")),
         }
@@ -170,15 +172,7 @@ def _position(steps: DataFrame, window_days: int) -> DataFrame:
     return linked.withColumn("opening", F.last("opening", ignorenulls=True).over(so_far)).withColumns(
         {
             "journey_id": F.col("opening.lead_id"),
-            "touch_no": F.col("touch_no") - F.col("opening.touch_no") + 1,
+            "touch_no": F.col("touches_before") - F.col("opening.touches_before") + 1,
             "last_touch_date": F.max("lead_date").over(Window.partitionBy(*_TRACK, "session")),
         }
     )
-
-
-def _along_track() -> WindowSpec:
-    return Window.partitionBy(*_TRACK).orderBy(F.asc_nulls_last("lead_date"), "lead_id")
-
-
-def _joined_in_order(text: str, order: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], PATH_SEPARATOR)

@@ -25,10 +25,12 @@ class HotKeys:
     """The values of a key that are too frequent for one task, and into how many slices to cut each."""
 
     slices: dict[object, int] = field(default_factory=dict)
+    # The fraction of rows that was enough to tell, and that leaves about a hundred of each slice.
+    sample_fraction: float = 1.0
 
     @classmethod
     def find(cls, table: DataFrame, key: str) -> HotKeys:
-        """Estimate the hot values from a sample of one column.
+        """Estimate the hot values from a sample of one column. The sample only steers the plan.
 
         Only the ``MAX_HOT_KEYS`` most frequent are kept, which bounds the broadcast. Any other value
         holds less than that fraction of the table, and is processed whole like all ordinary keys.
@@ -38,9 +40,10 @@ class HotKeys:
             return cls()
         hot_rows = int(table.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
         sampled_limit = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-        counts = values.sample(sampled_limit / hot_rows, seed=0).groupBy(key).agg(F.count(key).alias("_rows"))
+        fraction = sampled_limit / hot_rows
+        counts = values.sample(fraction, seed=0).groupBy(key).agg(F.count(key).alias("_rows"))
         hottest = counts.where(F.col("_rows") > sampled_limit).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
-        return cls({value: min(math.ceil(rows / sampled_limit), MAX_SLICES) for value, rows in hottest})
+        return cls({value: min(math.ceil(rows / sampled_limit), MAX_SLICES) for value, rows in hottest}, fraction)
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -84,7 +87,12 @@ def repeat_rows(table: DataFrame, times: str, per_task: int = 10_000) -> DataFra
     """Replace each row by ``times`` copies of it, at least one. Large counts are shared out over tasks."""
     shares = table.withColumn("_from", F.explode(F.sequence(F.lit(1), times, F.lit(per_task))))
     copies = F.sequence("_from", F.least(times, F.col("_from") + per_task - 1))
-    return shares.repartition(*shares.columns).withColumn("_copy", F.explode(copies)).drop(times, "_from", "_copy")
+    return fan_out(shares, *shares.columns).withColumn("_copy", F.explode(copies)).drop(times, "_from", "_copy")
+
+
+def fan_out(table: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread rows that are about to multiply over all tasks. Adaptive execution would merge them by input size."""
+    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def slice_of(*identity: Column | str) -> Column:

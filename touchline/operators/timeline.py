@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import every_slice, lookup, slice_of
+from touchline.operators.skew import every_slice, fan_out, lookup, slice_of
 from touchline.sources.scratch import materialize
 
 _PARTNERS_PER_SLICE = 1_000
@@ -89,9 +89,7 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], day: str, identity: str,
         slice_of(identity).alias("slice"),
         *(F.col(name).alias(f"next_{name}") for name in rows.columns if name not in keys),
     )
-    # The join can give far more rows than it reads, so its tasks must not be merged by input size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = firsts.repartition(tasks, *group, "slice").join(seconds, [*group, "slice"])
+    pairs = fan_out(firsts, *group, "slice").join(seconds, [*group, "slice"])
     close = F.datediff(f"next_{day}", day).between(0, days) & (F.col(identity) != F.col(f"next_{identity}"))
     return pairs.where(close).drop("period", "slice", "slices")
 

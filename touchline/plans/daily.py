@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
@@ -27,13 +27,14 @@ from touchline.plans.gate import QualityGate
 from touchline.plans.history import ContractHistory
 from touchline.plans.ingest import MissingExport, RawLayer
 from touchline.plans.layers import Layers
-from touchline.plans.refresh import source_tables, write_marts
+from touchline.plans.refresh import draft_marts, source_tables
 from touchline.plans.steps import Result, RetryPolicy, concurrently
-from touchline.plans.warehouse import Warehouse
+from touchline.plans.warehouse import Warehouse, read_marts
 from touchline.quality.rules import Rule
 from touchline.schemas import EXPORT_COLUMNS
 from touchline.settings import DEFAULTS, Settings
 from touchline.sources.landing import delivery_folder
+from touchline.sources.scratch import scratch_scope
 from touchline.sources.tables import control_rows
 from touchline.sources.versions import Version, Versions
 
@@ -61,10 +62,14 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Outcome:
-    """Where a delivery was stopped (``load``, ``raw``, ``staging`` or ``marts``) and why; None if it passed."""
+    """Where a delivery was stopped (``load``, ``raw``, ``staging`` or ``marts``) and why; None if it passed.
+
+    ``marts_folder`` holds its marts if they were built, so that even rejected ones can be inspected.
+    """
 
     stopped_at: str | None
     reason: str | None
+    marts_folder: str | None = None
 
 
 def read_deliveries(deliveries: DataFrame, landing: str) -> list[Delivery]:
@@ -125,36 +130,37 @@ class DailyBuild:
         """Load, check and build a delivery, and store its rule results and row counts, unless that was done."""
         if delivery.delivery_id not in self.prepared:
             gate = QualityGate(self.spark, self.rules, self.settings.window_days)
-            outcome, marts = self._build(delivery, gate)
-
-            def record() -> None:
-                audit = gate.store(self.prepared.draft())
-                self.prepared.commit(audit, delivery.delivery_id, **delivery.notes, **vars(outcome), marts=marts)
+            with scratch_scope(self.spark):
+                outcome = self._build(delivery, gate)
+            self._step(delivery, "audit", partial(self._record, delivery, gate, outcome))
+        return self.outcome(delivery.delivery_id)
 
-            self._step(delivery, "audit", record)
-        notes = self.prepared[delivery.delivery_id].notes
-        return Outcome(notes["stopped_at"], notes["reason"])
+    def outcome(self, delivery_id: int) -> Outcome:
+        """The stored outcome of a prepared delivery."""
+        return Outcome(**self.prepared[delivery_id].notes["outcome"])
 
-    def _build(self, delivery: Delivery, gate: QualityGate) -> tuple[Outcome, str | None]:
-        """Returns the outcome, and the draft folder of the marts if they were built."""
+    def _build(self, delivery: Delivery, gate: QualityGate) -> Outcome:
         loads = concurrently(self.spark, [partial(self._load, delivery, export) for export in EXPORT_COLUMNS])
         if complaints := "; ".join(filter(None, loads)):
-            return Outcome("load", complaints), None
+            return Outcome("load", complaints)
 
-        layers = Layers(*(self.raw.read_delivery(name, delivery.delivery_id) for name in EXPORT_COLUMNS), self.settings)
-        tables = source_tables(layers)
-        for layer in ("raw", "staging"):
-            if errors := self._step(delivery, f"{layer} check", partial(gate.check, layer, tables)):
-                return Outcome(layer, errors), None
+        def errors_in(layer: str, tables: dict[str, DataFrame]) -> str | None:
+            return self._step(delivery, f"{layer} check", partial(gate.check, layer, tables))
 
-        def write_draft() -> str:
-            draft = self.warehouse.releases.draft()
-            tables.update(write_marts(layers, draft))
-            return draft
+        raw_tables = (self.raw.read_delivery(export, delivery.delivery_id) for export in EXPORT_COLUMNS)
+        raw = Layers(*raw_tables, self.settings)
+        if errors := errors_in("raw", source_tables(raw)):
+            return Outcome("raw", errors)
+        if gate.malformed_ids:
+            return Outcome("staging", f"{gate.malformed_ids} malformed ids")
 
-        marts = self._step(delivery, "mart build", write_draft)
-        errors = self._step(delivery, "marts check", partial(gate.check, "marts", tables))
-        return Outcome("marts" if errors else None, errors), marts
+        staged = self._step(delivery, "staging", raw.for_many_readers)
+        if errors := errors_in("staging", source_tables(staged)):
+            return Outcome("staging", errors)
+
+        draft = self._step(delivery, "mart build", partial(draft_marts, staged, self.warehouse))
+        errors = errors_in("marts", {**source_tables(staged), **read_marts(self.spark, draft)})
+        return Outcome("marts" if errors else None, errors, draft)
 
     def _load(self, delivery: Delivery, export: str) -> str | None:
         """Returns a complaint if the export cannot be used. A missing one is waited for like any failed step."""
@@ -165,6 +171,11 @@ class DailyBuild:
             return str(missing)
         return f"the {export} export was rejected: {problems}" if problems else None
 
+    def _record(self, delivery: Delivery, gate: QualityGate, outcome: Outcome) -> None:
+        audit = self.prepared.draft()
+        gate.store(audit)
+        self.prepared.commit(audit, delivery.delivery_id, **delivery.notes, outcome=asdict(outcome))
+
     def _update_history(self, delivery: Delivery) -> None:
         if delivery.is_later_than(self.history.versions.batches.all()):
             raw = self.raw.read_delivery("conversions", delivery.delivery_id)
@@ -182,7 +193,7 @@ class DailyBuild:
         if outcome.stopped_at:
             self.on_failure(delivery, f"stopped at {outcome.stopped_at}: {outcome.reason}")
         elif live is None or delivery.is_later_than([live]):
-            live = self.warehouse.publish(self.prepared[delivery.delivery_id].notes["marts"], **delivery.notes)
+            live = self.warehouse.publish(outcome.marts_folder, **delivery.notes)
         self.finished.commit(self.finished.draft(), delivery.delivery_id, release=live.number if live else None)
 
     def _step(self, delivery: Delivery, name: str, step: Callable[[], Result]) -> Result:

@@ -24,16 +24,14 @@ class QualityGate:
         self.window_days = window_days
         self.results: dict[int, Row] = {}
         self.row_counts: dict[str, int] = {}
-        self._malformed_ids = 0
+        self.malformed_ids = 0
 
     def check(self, layer: str, tables: Mapping[str, DataFrame]) -> str | None:
         """Judge the rules of a layer. Returns what is in error, or None if the run may go on.
 
-        Staging cannot even be computed from a malformed id. The scan for the raw rules looks out for
-        those too, so that they stop the run as a finding about staging and not as a crash.
+        Staging cannot even be computed from a malformed id. The scan for the raw rules therefore counts
+        the ``malformed_ids`` too, so that they can stop the run as a finding and not as a crash.
         """
-        if layer == "staging" and self._malformed_ids:
-            return f"{self._malformed_ids} malformed ids"
         rules = [rule for rule in self.rules if rule.layer == layer]
         guards = self._id_guards() if layer == "raw" else []
         found = {row.rule_id: row for row in quality_report(tables, rules + guards, self.window_days).collect()}
@@ -41,20 +39,19 @@ class QualityGate:
         if uncounted := {name: tables[name] for name in TABLES_OF_LAYER[layer] if name not in self.row_counts}:
             self.row_counts.update(row_counts(uncounted).collect())
 
-        self._malformed_ids = sum(found.pop(guard.rule_id).failures for guard in guards)
+        self.malformed_ids = sum(found.pop(guard.rule_id).failures for guard in guards)
         self.results.update(found)
         errors = (row for _, row in sorted(found.items()) if row.verdict == "error")
         return ", ".join(f"rule {row.rule_id} has {row.failures} failures" for row in errors) or None
 
-    def store(self, folder: str) -> str:
-        """Write ``rule_results`` and ``row_counts`` below a new folder, and return that folder."""
+    def store(self, folder: str) -> None:
+        """Write ``rule_results`` and ``row_counts`` below a new folder."""
         audit = {
             "rule_results": control_table(self.spark, self.results.values(), REPORT_SCHEMA),
             "row_counts": control_table(self.spark, self.row_counts.items(), ROW_COUNTS_SCHEMA),
         }
         for name, table in audit.items():
             table.coalesce(1).write.parquet(f"{folder}/{name}")
-        return folder
 
     def _id_guards(self) -> list[Rule]:
         first_free_id = max((rule.rule_id for rule in self.rules), default=0) + 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,13 @@ class Layers:
         raw = (read_table(spark, data_dir, name) for name in ("raw_leads", "raw_conversions"))
         return cls(*raw, settings or session_settings(spark))
 
+    def for_many_readers(self) -> Layers:
+        """The same layers with the staged contracts stored, as marts and checks read them many times over."""
+        layers = replace(self)
+        layers.staged_conversions = materialize(self.staged_conversions)
+        layers.contracts = linking.distinct_contracts(layers.staged_conversions)
+        return layers
+
     @property
     def window_days(self) -> int:
         return self.settings.window_days
@@ -86,6 +93,11 @@ class Layers:
     def stored_mart(self) -> DataFrame:
         return materialize(self.mart)
 
+    @cached_property
+    def stored_touchpoints(self) -> DataFrame:
+        """The converted rows of the mart."""
+        return materialize(self.mart.where("is_converted"))
+
     @cached_property
     def monthly(self) -> DataFrame:
         return cohorts.cohort_kpis(materialize(cohorts.cohort_totals(self.mart)), self.window_days)

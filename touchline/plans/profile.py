@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.operators.customers import customer_addresses
 from touchline.operators.reshape import labelled, stack
 from touchline.plans.layers import Layers
-from touchline.plans.steps import store_all
+from touchline.plans.steps import concurrently, store_all
 from touchline.profiling import columns, dates, duplicates, issues, lags, links
 from touchline.quality.assertions import check_one_domain_per_name
 from touchline.sources.files import Files
@@ -55,17 +55,26 @@ def learn_date_formats(layers: Layers, folder: str) -> DataFrame:
 
 def profile_exports(layers: Layers, folder: str) -> dict[str, DataFrame]:
     """Write all profiles of both exports below ``folder``; ``issues`` sizes the thirteen known data issues."""
-    contracts, leads = layers.stored_links, layers.stored_leads
-    profiles = {
-        "issues": partial(_issue_sizes, layers),
+    spark = layers.raw_leads.sparkSession
+    of_text = {
         "shapes": partial(columns.shape_profile, layers.exports),
         "missing_values": partial(columns.missing_share, layers.exports),
         "categories": partial(columns.categorical_value_counts, layers.exports),
         "duplicates": partial(duplicates_per_export, layers),
-        "links": partial(links.link_status_summary, contracts, leads),
-        "attribution_window": partial(lags.estimate_attribution_window, contracts, leads),
     }
-    return {**store_all(leads.sparkSession, profiles, folder), "date_formats": learn_date_formats(layers, folder)}
+
+    def of_linked_records() -> dict[str, DataFrame]:
+        contracts, leads = layers.stored_links, layers.stored_leads
+        profiles = {
+            "issues": partial(_issue_sizes, layers),
+            "links": partial(links.link_status_summary, contracts, leads),
+            "attribution_window": partial(lags.estimate_attribution_window, contracts, leads),
+        }
+        return store_all(spark, profiles, folder)
+
+    parts = [of_linked_records, partial(store_all, spark, of_text, folder), partial(learn_date_formats, layers, folder)]
+    linked, text, date_formats = concurrently(spark, parts)
+    return {**text, "date_formats": date_formats, **linked}
 
 
 def _issue_sizes(layers: Layers) -> DataFrame:
@@ -77,6 +86,6 @@ def _issue_sizes(layers: Layers) -> DataFrame:
             issues.record_issues(layers.staged_leads, layers.cleaned_conversions, contracts),
             issues.count_issues(check_one_domain_per_name(people), name_with_several_domains=F.lit(1)),
             issues.count_issues(lags.leads_after_linked(contracts, leads), named_lead_not_last=F.lit(1)),
-            issues.count_issues(layers.monthly, lead_can_still_convert=F.when(~F.col("is_complete"), F.col("leads"))),
+            issues.immature_leads(leads, contracts, layers.window_days),
         ]
     )

@@ -39,6 +39,13 @@ def write_marts(layers: Layers, folder: str) -> dict[str, DataFrame]:
     return {"lead_attribution": mart, **store_all(mart.sparkSession, aggregates, folder)}
 
 
+def draft_marts(layers: Layers, warehouse: Warehouse) -> str:
+    """Write the marts to a folder of the warehouse that readers do not know yet, and return it."""
+    draft = warehouse.releases.draft()
+    write_marts(layers, draft)
+    return draft
+
+
 def refresh_marts(layers: Layers, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Rebuild and publish the marts without checking them, and offer the staged tables as views.
 
@@ -47,9 +54,7 @@ def refresh_marts(layers: Layers, warehouse: Warehouse) -> dict[str, DataFrame]:
     tables = source_tables(layers)
     for name in ("stage_leads", "stage_conversions"):
         tables[name].createOrReplaceTempView(name)
-    draft = warehouse.releases.draft()
-    write_marts(layers, draft)
-    return {**tables, **warehouse.marts(warehouse.publish(draft))}
+    return {**tables, **warehouse.marts(warehouse.publish(draft_marts(layers, warehouse)))}
 
 
 def publish_if_valid(layers: Layers, rules: Sequence[Rule], warehouse: Warehouse) -> tuple[bool, DataFrame]:
@@ -57,7 +62,7 @@ def publish_if_valid(layers: Layers, rules: Sequence[Rule], warehouse: Warehouse
 
     Returns whether the marts went live, and the quality report, which is stored with them either way.
     """
-    draft = warehouse.releases.draft()
+    layers, draft = layers.for_many_readers(), warehouse.releases.draft()
     tables = {**source_tables(layers), **write_marts(layers, draft)}
     report = store(quality_report(tables, rules, layers.window_days), f"{draft}/quality_report")
     is_valid = report.where("verdict = 'error'").isEmpty()

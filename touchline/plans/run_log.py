@@ -23,8 +23,8 @@ def run_log(build: DailyBuild) -> DataFrame:
     rows = []
     for run in build.finished.all():
         live = releases.get(run.notes["release"])
-        live_delivery = live.notes["delivery_id"] if live else None
-        stopped_at = build.prepared[run.number].notes["stopped_at"]
+        live_delivery = live.notes.get("delivery_id") if live else None
+        stopped_at = build.outcome(run.number).stopped_at
         rows.append((run.number, stopped_at, live_delivery == run.number, live_delivery, run.notes["release"]))
     schema = "delivery_id bigint, stopped_at string, published boolean, live_delivery_id bigint, version bigint"
     runs = control_table(build.spark, rows, schema)

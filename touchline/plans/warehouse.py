@@ -11,6 +11,11 @@ from touchline.schemas import MART_SCHEMAS
 from touchline.sources.versions import Version, Versions
 
 
+def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four marts in a folder, published or not, by name."""
+    return {name: spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in MART_SCHEMAS.items()}
+
+
 class Warehouse:
     """The four marts below ``root``. They change together, so a reader never mixes two builds."""
 
@@ -27,10 +32,7 @@ class Warehouse:
         release = release or self.releases.latest()
         if release is None:
             raise LookupError(f"nothing has been published in {self.releases.root}")
-        return {
-            name: self.spark.read.schema(schema).parquet(f"{release.folder}/{name}")
-            for name, schema in MART_SCHEMAS.items()
-        }
+        return read_marts(self.spark, release.folder)
 
     def query(self, sql: str) -> DataFrame:
         """Answer a query in which the live marts go by their names. Any other kind of statement is refused.

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from touchline.functions.numbers import total
 from touchline.functions.text import has_shape, non_blank
 from touchline.operators.cleaning import canonicalize_values
+from touchline.operators.cohorts import data_cutoff, is_complete
 from touchline.operators.linking import MATCHED
 from touchline.operators.reshape import stack
-from touchline.settings import DEFAULTS, Settings
+from touchline.settings import DEFAULTS, WINDOW_DAYS, Settings
 
 ISO_SHAPE = "9999-99-99"
 
@@ -54,6 +55,18 @@ def record_issues(staged_leads: DataFrame, cleaned_conversions: DataFrame, links
     )
 
 
+def immature_leads(leads: DataFrame, links: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
+    """The rows that the lead mart has in months that can still convert, counted without attributing anything.
+
+    The mart has one row per matched contract and one per lead that none names.
+    """
+    matched = links.where(F.col("link") == MATCHED)
+    unnamed = leads.join(matched.select("lead_id").distinct(), "lead_id", "anti")
+    mart_rows = unnamed.select("lead_date").union(matched.select("linked_lead_date"))
+    is_mature = is_complete(F.last_day("lead_date"), data_cutoff(matched), window_days)
+    return count_issues(mart_rows.where(~is_mature), lead_can_still_convert=F.lit(1))
+
+
 def count_issues(table: DataFrame, **issues: Column) -> DataFrame:
     """One ``(issue, affected)`` row per keyword, in one pass. Each gives a condition, or a number per row."""
     totals = table.agg(*(total(per_row.cast("bigint")).alias(issue) for issue, per_row in issues.items()))

@@ -18,6 +18,9 @@ from touchline.operators.timeline import count_pairs_within, pairs_within
 from touchline.quality.checks import check_parses_as_decimal, check_shape
 from touchline.settings import DATE_FORMATS, WINDOW_DAYS
 
+Tables = Mapping[str, DataFrame]
+Assertion = Callable[[Tables], DataFrame]
+
 # Each total of an aggregate mart, and the total of the lead mart or of staging that it must equal.
 _RECONCILIATIONS = {
     "journey_touchpoints": "mart_rows",
@@ -75,7 +78,7 @@ def check_repeat_contracts(mart: DataFrame, window_days: int = WINDOW_DAYS) -> D
     return once.select(*PERSON_AND_PRODUCT, "conversion_id", "next_conversion_id", days_apart)
 
 
-def reconcile_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+def reconcile_totals(tables: Tables) -> DataFrame:
     """Nine totals of the aggregate marts, each next to what the lead mart or staging says it must be."""
     additive = ("leads", "conversions", "first_touch_conversions", "active_premium", "first_touch_active_premium")
     totals = side_by_side(
@@ -101,31 +104,38 @@ def reconcile_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return compared.withColumn("is_equal", F.col("expected") == F.col("actual"))
 
 
-def assertion_failures(name: str, tables: Mapping[str, DataFrame], window_days: int = WINDOW_DAYS) -> DataFrame:
-    """Rows whose ``failures`` add up to those of the named assertion. Pairs are counted, not listed."""
-    counters: dict[str, Callable[[], DataFrame]] = {
-        "check_contract_email": lambda: _email_mismatches(
-            tables["stage_conversions"], tables["stage_leads"]
-        ).select("copies"),
-        "check_repeat_contracts": lambda: count_pairs_within(
-            _signings(tables["lead_attribution"]), PERSON_AND_PRODUCT, "signed_date", window_days
-        ).select("pairs"),
-        "check_linked_is_last_touch": lambda: _one_each(
-            check_linked_is_last_touch(tables["lead_attribution"], distinct_contracts(tables["stage_conversions"]))
-        ),
-        "check_one_domain_per_name": lambda: _one_each(check_one_domain_per_name(tables["customer_lifecycle"])),
-        "raw_format_violations": lambda: _one_each(
-            raw_format_violations(tables["raw_leads"], tables["raw_conversions"])
-        ),
-        "reconcile_totals": lambda: reconcile_totals(tables).selectExpr("bigint(NOT bool_and(is_equal))"),
+def failure_counters(window_days: int, own_assertions: Mapping[str, Assertion]) -> dict[str, Assertion]:
+    """Per assertion that a rule can name, a function that gives one column which adds up to its failures.
+
+    Violations are usually counted one by one. Those that are pairs are counted without being listed.
+    """
+
+    def linked_is_last_touch(tables: Tables) -> DataFrame:
+        return check_linked_is_last_touch(tables["lead_attribution"], distinct_contracts(tables["stage_conversions"]))
+
+    def email_mismatches(tables: Tables) -> DataFrame:
+        return _email_mismatches(tables["stage_conversions"], tables["stage_leads"]).select("copies")
+
+    def repeat_pairs(tables: Tables) -> DataFrame:
+        signings = _signings(tables["lead_attribution"])
+        return count_pairs_within(signings, PERSON_AND_PRODUCT, "signed_date", window_days).select("pairs")
+
+    listing: dict[str, Assertion] = {
+        "check_linked_is_last_touch": linked_is_last_touch,
+        "check_one_domain_per_name": lambda tables: check_one_domain_per_name(tables["customer_lifecycle"]),
+        "raw_format_violations": lambda tables: raw_format_violations(tables["raw_leads"], tables["raw_conversions"]),
+        **own_assertions,
+    }
+    return {
+        "check_contract_email": email_mismatches,
+        "check_repeat_contracts": repeat_pairs,
+        "reconcile_totals": lambda tables: reconcile_totals(tables).selectExpr("bigint(NOT bool_and(is_equal))"),
+        **{name: _one_by_one(assertion) for name, assertion in listing.items()},
     }
-    if name not in counters:
-        raise ValueError(f"unknown assertion {name!r}; known are {sorted(counters)}")
-    return counters[name]().toDF("failures")
 
 
-def _one_each(violations: DataFrame) -> DataFrame:
-    return violations.selectExpr("1L")
+def _one_by_one(assertion: Assertion) -> Assertion:
+    return lambda tables: assertion(tables).selectExpr("1L")
 
 
 def _signings(mart: DataFrame) -> DataFrame:

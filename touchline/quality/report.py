@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.reshape import labelled, stack
-from touchline.quality.assertions import assertion_failures
+from touchline.quality.assertions import failure_counters
 from touchline.quality.rules import ASSERTION, Rule
 from touchline.settings import WINDOW_DAYS
 from touchline.sources.tables import control_table
@@ -25,15 +25,24 @@ _VIOLATIONS = "rule_id bigint, column_name string, bad_value string, row_count b
 _COUNTED_BY_VALUE = ("unique", "accepted_values")
 
 
-def quality_report(tables: Tables, rules: Sequence[Rule], window_days: int = WINDOW_DAYS) -> DataFrame:
-    """One row per rule, with its failures and the verdict ``pass``, ``warn`` or ``error``."""
+def quality_report(
+    tables: Tables,
+    rules: Sequence[Rule],
+    window_days: int = WINDOW_DAYS,
+    own_assertions: Mapping[str, Callable[[Tables], DataFrame]] | None = None,
+) -> DataFrame:
+    """One row per rule, with its failures and the verdict ``pass``, ``warn`` or ``error``.
+
+    Rules may also name ``own_assertions``: functions that take the tables and return the violating rows.
+    """
     if not rules:
         return control_table(_session(tables), [], REPORT_SCHEMA)
-    asserted = [
-        labelled(assertion_failures(rule.rule_args[0], tables, window_days), rule_id=rule.rule_id)
-        for rule in rules
-        if rule.rule_kind == ASSERTION
-    ]
+    counters = failure_counters(window_days, own_assertions or {})
+    asserted = []
+    for rule in (rule for rule in rules if rule.rule_kind == ASSERTION):
+        if rule.rule_args[0] not in counters:
+            raise ValueError(f"rule {rule.rule_id}: unknown assertion {rule.rule_args[0]!r}")
+        asserted.append(labelled(counters[rule.rule_args[0]](tables).toDF("failures"), rule_id=rule.rule_id))
     of_columns = _offending_values(tables, rules).select("rule_id", "failures")
     failures = stack([of_columns, *asserted]).groupBy("rule_id").agg(F.sum("failures").alias("failures"))
     checked = {rule.checked_table: tables[rule.checked_table] for rule in rules}

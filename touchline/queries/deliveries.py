@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.operators.reshape import labelled, stack
 from touchline.plans import run_log
 from touchline.plans.daily import DailyBuild, Delivery, read_deliveries
 from touchline.plans.drill import restart_drill
@@ -15,10 +16,10 @@ from touchline.plans.ingest import RawLayer
 from touchline.plans.steps import RetryPolicy
 from touchline.quality.rules import read_rules
 from touchline.reports import deliveries
-from touchline.schemas import LOADED_AT
+from touchline.schemas import EXPORT_COLUMNS, LOADED_AT
 from touchline.session import session_settings
 from touchline.sources.batch_tables import KeyedTable
-from touchline.sources.landing import land_records
+from touchline.sources.landing import file_id_of, land_records
 from touchline.sources.scratch import job_folder
 from touchline.sources.tables import read_table
 
@@ -36,6 +37,17 @@ def ingest_conversion_exports(spark: SparkSession, data_dir: str, output_dir: st
     return _ingest(spark, data_dir, "conversions", output_dir).read("conversions").drop(LOADED_AT)
 
 
+def rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all deliveries, and list the headers and records for which exports were rejected."""
+    rejections = (
+        labelled(_ingest(spark, data_dir, export, output_dir).rejections(export), export_name=export)
+        for export in EXPORT_COLUMNS
+    )
+    return stack(rejections).select(
+        "delivery_id", "export_name", file_id_of("file").alias("file_id"), "problem", "record"
+    )
+
+
 def delivery_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the size and punctuality of every delivered export in an audit table, and return that table."""
     audit = KeyedTable(spark, output_dir or job_folder(spark, "delivery-audit"), ["delivery_id", "export_name"])

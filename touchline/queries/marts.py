@@ -78,6 +78,11 @@ def journey_touchpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.journey_touchpoints(layers.stored_mart, layers.window_days)
 
 
+def days_since_previous_touch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pause before every unconverted lead, which shows where a journey gap should be drawn."""
+    return journeys.days_since_previous_touch(Layers.read(spark, data_dir).stored_mart)
+
+
 def customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journey mart: each journey's channel path, outcome and maturity."""
     return Layers.read(spark, data_dir).journeys

@@ -35,7 +35,7 @@ def conversion_maturity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def lead_propensity_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which leads close a contract, store the model, and score every dated lead."""
     layers = Layers.read(spark, data_dir)
-    examples = scores.lead_examples(layers.stored_mart, layers.window_days)
+    examples = scores.lead_examples(layers.mart, layers.window_days)
     return train_and_score(scores.LEAD_PROPENSITY, examples, output_dir or job_folder(spark, "lead-propensity"))
 
 

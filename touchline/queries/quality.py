@@ -73,6 +73,7 @@ def check_repeat_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_tables(layers: Layers) -> dict[str, DataFrame]:
+    layers = layers.for_many_readers()
     marts = refresh.write_marts(layers, scratch_folder(layers.raw_leads.sparkSession))
     return {**refresh.source_tables(layers), **marts}
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.customers import customer_lifecycle
+from touchline.operators.journeys import customer_journeys
 from touchline.operators.linking import with_attributed_vertical
 from touchline.plans.layers import Layers
 from touchline.plans.refresh import write_marts
@@ -47,7 +48,7 @@ def time_to_sign_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_touch_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All touchpoints of the contracts that had more than one."""
-    return leads.multi_touch_conversions(materialize(Layers.read(spark, data_dir).mart.where("is_converted")))
+    return leads.multi_touch_conversions(Layers.read(spark, data_dir).stored_touchpoints)
 
 
 def follow_up_leads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +59,9 @@ def follow_up_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_up_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone whose journey can still convert, once per address."""
     layers = Layers.read(spark, data_dir)
-    people = customer_lifecycle(layers.stored_mart, with_attributed_vertical(layers.contracts, layers.stored_mart))
-    return journeys.follow_up_mailing_list(layers.journeys, people)
+    mart = layers.stored_mart
+    people = customer_lifecycle(mart, with_attributed_vertical(layers.contracts, mart))
+    return journeys.follow_up_mailing_list(customer_journeys(mart, layers.window_days, with_path=False), people)
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def longest_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel sequences that end in a contract, with their typical duration."""
-    return journeys.conversion_paths(Layers.read(spark, data_dir).journeys)
+    return journeys.conversion_paths(customer_journeys(Layers.read(spark, data_dir).stored_touchpoints))
 
 
 def conversion_by_touch_count(spark: SparkSession, data_dir: str) -> DataFrame:

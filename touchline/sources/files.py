@@ -55,13 +55,17 @@ class Files:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        draft = self._path(f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.sources.csv_exports import TEXT_OPTIONS
 from touchline.sources.files import Files
@@ -21,6 +22,11 @@ def land_records(records: DataFrame, landing: str) -> None:
     writer.partitionBy(*FILE_KEY).text(landing)
 
 
+def file_id_of(path: Column | str) -> Column:
+    """The id under which the file with this path was landed."""
+    return F.regexp_extract(path, r"/file_id=(-?[0-9]+)/[^/]+\z", 1).try_cast("bigint")
+
+
 def delivery_folder(landing: str, delivery_id: int) -> str:
     return f"{landing}/delivery_id={delivery_id}"
 

@@ -20,6 +20,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -63,8 +64,9 @@ class StreamJob(ABC):
         return stream.writeStream.foreachBatch(process)
 
     def arrivals(self, table: str) -> DataFrame:
-        """The Parquet files that arrive in ``<inbox>/<table>``, read with the declared schema of that table."""
-        return self.spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(self.watched(table))
+        """The Parquet files that arrive below ``<inbox>/<table>``, read with that table's declared schema."""
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table]).option("recursiveFileLookup", "true")
+        return reader.parquet(self.watched(table))
 
     def watched(self, *below_inbox: str) -> str:
         """A folder of the inbox. It is created if need be, so that a stream can start before its first file."""

@@ -5,14 +5,18 @@ The job is started anew for each wave, so every wave also resumes from the check
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.ordering import ranges
 from touchline.operators.reshape import stack
+from touchline.plans.steps import concurrently
 from touchline.schemas import LOADED_AT
+from touchline.sources.files import Files
 from touchline.sources.landing import land_records
 from touchline.streaming.job import StreamJob
 
@@ -20,10 +24,21 @@ WAVES = 3
 
 
 def replay_rows(job: StreamJob, tables: Mapping[str, DataFrame], waves: int = WAVES) -> None:
-    """Feed tables to a job in waves of about equal size. Rows of one load time stay together."""
-    for in_wave in _waves(stack(table.select(LOADED_AT) for table in tables.values()), LOADED_AT, waves):
+    """Feed tables to a job in waves of about equal size. Rows of one load time stay together.
+
+    Later waves are written, under hidden names, while the job works on the earlier ones.
+    """
+
+    def write_hidden(in_wave: Column) -> str:
+        wave = uuid.uuid4().hex
         for name, table in tables.items():
-            table.where(in_wave).write.mode("append").parquet(f"{job.inbox}/{name}")
+            table.where(in_wave).write.parquet(f"{job.inbox}/{name}/_{wave}")
+        return wave
+
+    conditions = _waves(stack(table.select(LOADED_AT) for table in tables.values()), LOADED_AT, waves)
+    for wave in concurrently(job.spark, [partial(write_hidden, in_wave) for in_wave in conditions]):
+        for name in tables:
+            Files(job.spark, job.inbox).rename(f"{job.inbox}/{name}/_{wave}", f"{job.inbox}/{name}/{wave}")
         job.catch_up()
 
 
@@ -35,6 +50,6 @@ def replay_deliveries(job: StreamJob, records: DataFrame, waves: int = WAVES) ->
 
 
 def _waves(table: DataFrame, column: str, count: int) -> list[Column]:
-    quantiles = F.percentile_approx(column, [wave / count for wave in range(count)])
+    quantiles = F.percentile_approx(column, [wave / count for wave in range(count)], accuracy=100)
     starts = table.agg(F.array_distinct(quantiles).cast("array<string>")).first()[0] or []
     return ranges(F.col(column), [F.lit(start).cast(table.schema[column].dataType) for start in starts[1:]])
