@@ -34,8 +34,7 @@ class HotSpots:
     @classmethod
     def find(cls, leads: DataFrame, contracts: DataFrame) -> HotSpots:
         """Sample both tables. Staged rows will do, and are cheaper to read than merged ones."""
-        emails = leads.select("email").union(contracts.select("email"))
-        return cls(HotKeys.find(emails, "email"), HotKeys.find(contracts, "lead_id"))
+        return cls(HotKeys.find("email", leads, contracts), HotKeys.find("lead_id", contracts))
 
 
 def lead_attribution(

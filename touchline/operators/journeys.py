@@ -117,7 +117,7 @@ def _split_tracks(mart: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         "if(conversion_id IS NULL, email, NULL) AS person",
         "if(conversion_id IS NULL AND (email IS NULL OR lead_date IS NULL), lead_id, NULL) AS loner",
     ).withColumn("track", F.xxhash64(*_TRACK[1:]))
-    hot_tracks = HotKeys.find(tracked, "track")
+    hot_tracks = HotKeys.find("track", tracked)
     if not hot_tracks:
         return tracked, None
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.reshape import stack
 from touchline.sources.tables import control_table, is_small
 
 # Session setting: the rows from which a key is cut into slices. It changes plans, never results.
@@ -29,19 +30,20 @@ class HotKeys:
     sample_fraction: float = 1.0
 
     @classmethod
-    def find(cls, table: DataFrame, key: str) -> HotKeys:
-        """Estimate the hot values from a sample of one column. The sample only steers the plan.
+    def find(cls, key: str, *tables: DataFrame) -> HotKeys:
+        """Estimate the values that are hot in the tables together, from a sample that only steers the plan.
 
         Only the ``MAX_HOT_KEYS`` most frequent are kept, which bounds the broadcast. Any other value
-        holds less than that fraction of the table, and is processed whole like all ordinary keys.
+        holds less than that fraction of the rows, and is processed whole like all ordinary keys.
         """
-        values = table.select(key)
-        if is_small(values):
+        columns = [table.select(key) for table in tables]
+        if is_small(stack(columns)):
             return cls()
-        hot_rows = int(table.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+        hot_rows = int(tables[0].sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
         sampled_limit = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
         fraction = sampled_limit / hot_rows
-        counts = values.sample(fraction, seed=0).groupBy(key).agg(F.count(key).alias("_rows"))
+        sample = stack(column.sample(fraction, seed=0) for column in columns)
+        counts = sample.groupBy(key).agg(F.count(key).alias("_rows"))
         hottest = counts.where(F.col("_rows") > sampled_limit).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
         return cls({value: min(math.ceil(rows / sampled_limit), MAX_SLICES) for value, rows in hottest}, fraction)
 
