@@ -6,6 +6,7 @@ from tests.support import configured, rows
 from touchline.cli import main
 from touchline.schemas import CONVERSION_COLUMNS, LEAD_COLUMNS
 from touchline.session import SETTINGS
+from touchline.sources.tables import read_table
 
 
 @pytest.fixture(autouse=True)
@@ -38,6 +39,15 @@ def test_a_delivery_is_run_queried_and_audited(tmp_path, capsys):
     assert main(["daily", str(tmp_path), *root, "--delivery-id", "1", "--arrived-at", "2025-01-03T06:00+01:00"]) == 0
     assert main(["daily", str(tmp_path / "absent"), *root, "--delivery-id", "2", "--retry-wait", "0"]) == 1
     assert main(["sql", *root, "SELECT total_active_premium FROM customer_lifecycle"]) == 0
+    assert main(["sql", *root, "DROP VIEW customer_lifecycle"]) == 2
     assert main(["audit", *root, "runs"]) == 0
     output = capsys.readouterr().out
     assert "stopped at load" in output and output.count("12.50") == 3
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, sample_dir, tmp_path, capsys):
+    read_table(spark, sample_dir, "raw_leads").write.parquet(str(tmp_path / "inbox" / "raw_leads"))
+    assert main(
+        ["stream", "monthly-volume", "--inbox", str(tmp_path / "inbox"), "--root", str(tmp_path / "state")]
+    ) == 0
+    assert "newsletter" in capsys.readouterr().out

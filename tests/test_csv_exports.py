@@ -11,8 +11,10 @@ from pyspark.errors import PySparkException
 
 from tests.support import AS_IF_HUGE, assert_same_rows, configured, rows
 from touchline.plans.ingest import MissingExport, RawLayer
-from touchline.schemas import LEAD_COLUMNS
-from touchline.sources.csv_exports import ingest_csv, parse_export, read_records, scan_csv_verbatim
+from touchline.plans.layers import Layers
+from touchline.schemas import CONVERSION_COLUMNS, EXPORT_COLUMNS, LEAD_COLUMNS
+from touchline.sources.csv_exports import ingest_csv, parse_export, scan_csv_verbatim
+from touchline.sources.csv_records import read_records
 
 COLUMNS = ("a", "b", "c")
 LEAD_HEADER = ",".join(LEAD_COLUMNS)
@@ -36,7 +38,7 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, line_end, split_bytes):
         assert_same_rows(scan_csv_verbatim(spark, str(tmp_path), COLUMNS).collect(), records)
 
 
-def test_empty_fields_are_null_and_spaces_stay(spark, tmp_path):
+def test_empty_fields_are_null_and_spaces_stay(spark, any_size, tmp_path):
     (tmp_path / "one.csv").write_text('\N{BYTE ORDER MARK}a,"b",c\n,"", ', encoding="utf-8")
     (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b"a,b,c\nNULL,\\N,a\n"))
     table = ingest_csv(spark, str(tmp_path), COLUMNS)
@@ -45,7 +47,7 @@ def test_empty_fields_are_null_and_spaces_stay(spark, tmp_path):
 
 
 @pytest.mark.parametrize("bad", ["1,2", "1,2,3,4", "", '1,x"y,3', '1,"x"y,3', '1,"never closed,3', '1, "2",3'])
-def test_a_broken_record_does_not_swallow_its_neighbours(spark, tmp_path, bad):
+def test_a_broken_record_does_not_swallow_its_neighbours(spark, any_size, tmp_path, bad):
     (tmp_path / "export.csv").write_text(f'a,b,c\n1,"x\ny",3\n{bad}\n4,5,6\n7,"x\ny",9\n')
     parsed = parse_export(read_records(spark, str(tmp_path)), COLUMNS)
     assert rows(parsed, "a", "record") == [("1", None), ("4", None), ("7", None), (None, bad)]
@@ -53,6 +55,13 @@ def test_a_broken_record_does_not_swallow_its_neighbours(spark, tmp_path, bad):
         ingest_csv(spark, str(tmp_path), COLUMNS).count()
 
 
+def test_marts_can_be_built_straight_from_files(spark, any_size, tmp_path):
+    (tmp_path / "leads.csv").write_text(f'{LEAD_HEADER}\n1,a@x.example,auto,google,2025-01-01,"Wien\nx,y\nNord"\n')
+    (tmp_path / "conversions.csv").write_text(f'{",".join(CONVERSION_COLUMNS)}\n9,1,,"1,5",02.01.2025,"in\nreview"\n')
+    raw = (ingest_csv(spark, str(tmp_path / f"{name}.csv"), columns) for name, columns in EXPORT_COLUMNS.items())
+    assert rows(Layers(*raw).mart, "region", "conversion_id", "premium") == [("Wien\nx,y\nNord", 9, 1.5)]
+
+
 def test_one_bad_file_rejects_its_export_until_the_delivery_is_loaded_again(spark, tmp_path):
     raw, folder = RawLayer(spark, str(tmp_path / "raw")), tmp_path / "delivery"
     folder.mkdir()

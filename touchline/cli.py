@@ -5,9 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.daily import DailyBuild, Delivery
@@ -87,8 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list(options: argparse.Namespace) -> int:
-    for name, query in all_queries().items():
-        print(f"{name:33}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:33}{inspect.getdoc(query).splitlines()[0]}" for name, query in all_queries().items()))
     return 0
 
 
@@ -126,7 +127,12 @@ def _stream(options: argparse.Namespace) -> int:
 
 
 def _sql(options: argparse.Namespace) -> int:
-    return _deliver(Warehouse(_session(options), options.root).query(options.statement), options)
+    try:
+        answer = Warehouse(_session(options), options.root).query(options.statement)
+    except (AnalysisException, LookupError, ValueError) as refusal:
+        print(refusal, file=sys.stderr)
+        return 2
+    return _deliver(answer, options)
 
 
 def _audit(options: argparse.Namespace) -> int:

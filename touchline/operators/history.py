@@ -5,16 +5,17 @@ Every window here runs over the versions of one key, of which there is at most o
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.linking import distinct_contracts
-from touchline.operators.skew import lookup
 from touchline.operators.staging import clean_conversions
 from touchline.schemas import LOADED_AT
 from touchline.settings import DEFAULTS, Settings
+from touchline.sources.tables import control_rows, control_table
 
 # A contract gets a new version when one of these changes.
 TRACKED_COLUMNS = ("status", "premium")
@@ -29,8 +30,9 @@ def contract_states(exports: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def export_calendar(exports: DataFrame) -> DataFrame:
     """One row per raw export: its time as ``valid_from``, and that of the following one as ``next_export``."""
-    times = exports.select(F.col(LOADED_AT).alias("valid_from")).distinct()
-    return times.withColumn("next_export", F.lead("valid_from").over(Window.orderBy("valid_from")))
+    times = sorted(time for (time,) in control_rows(exports.select(LOADED_AT).distinct(), "exports"))
+    schema = "valid_from timestamp_ntz, next_export timestamp_ntz"
+    return control_table(exports.sparkSession, itertools.pairwise([*times, None]), schema)
 
 
 def new_versions(
@@ -69,9 +71,12 @@ def contract_history(states: DataFrame) -> DataFrame:
 
 
 def contract_export_changes(states: DataFrame, calendar: DataFrame) -> DataFrame:
-    """What each export changed against the one before: new, changed, missing and returned contracts."""
+    """What each export changed against the one before: new, changed, missing and returned contracts.
+
+    ``calendar`` is the ``export_calendar``, whose size is checked. It also knows exports without any contract.
+    """
     sightings = Window.partitionBy("conversion_id").orderBy("valid_from")
-    seen = lookup(states.withColumn("now", F.struct(*TRACKED_COLUMNS)), calendar, ["valid_from"], "inner").withColumns(
+    seen = states.withColumn("now", F.struct(*TRACKED_COLUMNS)).join(F.broadcast(calendar), "valid_from").withColumns(
         {
             "before": F.lag("now").over(sightings),
             "in_previous": F.lag("next_export").over(sightings).eqNullSafe(F.col("valid_from")),

@@ -13,8 +13,8 @@ from touchline.operators.cleaning import fill_unknown
 
 PERCENTILE_POINTS = (1, 25, 50, 75, 99)
 
-# 2^14 registers give a standard error of 0.8 %.
-_HLL_PRECISION = 14
+# 2^15 registers give a standard error of 0.6 %.
+_HLL_PRECISION = 15
 # The rank of a quantile is off by at most 1 in this many values.
 _QUANTILE_ACCURACY = 10_000
 # Frequent-item sketches of all tasks are merged in this many groups first, so that no task merges them all.

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.reshape import labelled, stack
 from touchline.plans.steps import concurrently
 from touchline.schemas import EXPORT_COLUMNS, TABLE_SCHEMAS
-from touchline.sources.csv_exports import parse_export, read_records
+from touchline.sources.csv_exports import parse_export
+from touchline.sources.csv_records import read_records
 from touchline.sources.files import Files
 from touchline.sources.landing import delivery_folder, export_paths, landed_deliveries
 from touchline.sources.scratch import scratch_scope, store

@@ -1,11 +1,7 @@
-"""Strict reading of CSV exports, in parallel even within one file.
+"""Strict reading of CSV exports into declared, all-text columns.
 
 The dialect: commas between fields, optional double quotes around a field, a doubled quote for a quote,
 no backslash escapes. Quoted fields may hold commas and line breaks.
-
-Spark's multi-line CSV reader gives each file to one task, skips blank records and lets stray quotes
-pass. So files are read as lines, which Spark splits freely, and the few lines that end inside a quoted
-field are joined to the next. Each record is then validated and cut into its declared text columns.
 """
 
 from __future__ import annotations
@@ -13,21 +9,15 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_now
 from touchline.functions.quoting import identifier, literal
 from touchline.schemas import LOADED_AT
-from touchline.sources.scratch import materialize
-from touchline.sources.tables import is_small
-
-TEXT_OPTIONS = {"lineSep": "\n"}
+from touchline.sources.csv_records import INSIDE_QUOTES, read_records
 
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
-_OPENS_FIELD = rf'(?:\A|,)"{_INSIDE_QUOTES}\z'
-_CLOSES_FIELD = rf'\A{_INSIDE_QUOTES}"(?:,|\r?\z)'
+_FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",\r\n]*+)'
 
 
 def ingest_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -42,63 +32,18 @@ def scan_csv_verbatim(spark: SparkSession, paths: str | Sequence[str], columns:
     return ingest_csv(spark, paths, columns).drop(LOADED_AT).fillna("")
 
 
-def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """``assemble_records`` over the given files, and over all files below the given folders."""
-    reader = spark.read.options(**TEXT_OPTIONS, recursiveFileLookup="true")
-    return assemble_records(with_origin(reader.text(paths if isinstance(paths, str) else list(paths))))
-
-
-def with_origin(lines: DataFrame) -> DataFrame:
-    """Add the ``file`` and the byte offset of the ``split`` to the lines of a batch or streaming text source."""
-    return lines.selectExpr("*", "_metadata.file_path AS file", "_metadata.file_block_start AS split")
-
-
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Join lines, straight from ``with_origin``, into one ``record`` per row; ``is_header`` marks a file's first.
-
-    A quote that no later line closes leaves only its own line broken. Further columns, which must be
-    constant within a file, pass through.
-    """
-    of_file = [name for name in lines.columns if name not in ("value", "split")]
-    has_odd_quotes = F.contains("value", F.lit('"')) & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    quotes = F.struct(
-        F.col("value").rlike(_OPENS_FIELD).alias("opens"), F.col("value").rlike(_CLOSES_FIELD).alias("closes")
-    )
-    # The id rises with the position in a split, also when a lost task is run again.
-    marked = lines.withColumns({"line": F.monotonically_increasing_id(), "edge": F.when(has_odd_quotes, quotes)})
-    chunked = marked.withColumn("chunk", F.lit(0)) if is_small(lines) else _cut_between_records(materialize(marked))
-
-    order = Window.partitionBy("file", "chunk").orderBy("split", "line")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    # An edge that can only open, or only close, settles the state. One that could do both flips it.
-    edges = F.col("edges")
-    settled = F.when(~(F.col("edge.opens") & F.col("edge.closes")), edges - F.col("edge.opens").cast("int"))
-    in_quotes = (edges - F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0))) % 2 == 1
-    gets_closed = F.expr("lead(edge.closes, 1, false) IGNORE NULLS").over(order)
-    earlier_records = F.count_if("ends_record").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"], "\n")
-    return (
-        chunked.withColumn("edges", F.count("edge").over(so_far))
-        .withColumn("ends_record", ~(in_quotes & gets_closed))
-        .withColumn("record_no", earlier_records)
-        .groupBy(*of_file, "chunk", "record_no")
-        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-        .selectExpr(*of_file, "chunk = 0 AND record_no = 0 AS is_header", "record")
-    )
-
-
 def parse_export(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data records as text ``columns`` with a load time, and any record that is wrong.
 
     Only the wrong ones have a ``problem``, together with their ``file`` and the ``record`` itself.
     """
     checked = records.withColumn("problem", record_problem(columns)).where("NOT is_header OR problem IS NOT NULL")
-    is_sound = F.col("problem").isNull()
+    is_data = F.col("problem").isNull() & ~F.col("is_header")
     return with_fields(checked, columns).select(
-        *(F.when(is_sound, F.col(name)).alias(name) for name in columns),
+        *(F.when(is_data, F.col(name)).alias(name) for name in columns),
         utc_now().alias(LOADED_AT),
         "problem",
-        *(F.when(~is_sound, F.col(name)).alias(name) for name in ("file", "record")),
+        *(F.when(~is_data, F.col(name)).alias(name) for name in ("file", "record")),
     )
 
 
@@ -106,10 +51,9 @@ def record_problem(columns: Sequence[str]) -> Column:
     """What is wrong with a record of an export with these columns, or null."""
     header = ",".join(f'(?:{re.escape(name)}|"{re.escape(name)}")' for name in columns)
     fields = ",".join([_FIELD] * len(columns))
-    record = F.col("record")
-    return F.when(F.col("is_header"), F.when(~record.rlike(rf"\A{header}\z"), "unexpected header")).when(
-        ~record.rlike(rf"\A{fields}\z"), "malformed record"
-    )
+    of_header = F.when(~F.col("record").rlike(rf"\A{header}\z"), "unexpected header")
+    of_data = F.when(~F.col("record").rlike(rf"\A{fields}\z"), "malformed record")
+    return F.when(F.col("is_header"), of_header).otherwise(of_data)
 
 
 def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -124,19 +68,3 @@ def _unquoted(column: str) -> Column:
     field = identifier(column)
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
     return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
-
-
-def _cut_between_records(lines: DataFrame) -> DataFrame:
-    """Number the ``chunk`` of each line, from 0: its split, glued to the one before if a record may span both."""
-    line_if_edge = F.when(F.col("edge").isNotNull(), F.col("line"))
-    splits = lines.groupBy("file", "split").agg(
-        F.min_by("edge.closes", line_if_edge).alias("first_closes"),
-        F.max_by("edge.opens", line_if_edge).alias("last_opens"),
-    )
-    in_file = Window.partitionBy("file")
-    earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    opened = F.last("last_opens", ignorenulls=True).over(earlier)
-    closed = F.last("first_closes", ignorenulls=True).over(in_file.orderBy(F.desc("split")))
-    cuts = splits.withColumn("is_cut", (F.count("*").over(earlier) > 0) & ~(opened & closed).eqNullSafe(True))
-    chunks = cuts.select("file", "split", F.count_if("is_cut").over(in_file.orderBy("split")).alias("chunk"))
-    return lines.join(chunks, ["file", "split"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.sources.csv_exports import TEXT_OPTIONS
+from touchline.sources.csv_records import TEXT_OPTIONS
 from touchline.sources.files import Files
 
 FILE_KEY = ("delivery_id", "export_name", "file_id")

@@ -78,4 +78,4 @@ def read_across(versions: Versions, table: str, schema: str) -> DataFrame:
     numbers = control_table(spark, names, "version bigint, _folder string")
     rows = spark.read.schema(schema).parquet(*(f"{version.folder}/{table}" for version in committed))
     located = rows.withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
-    return numbers.join(located, "_folder").drop("_folder")
+    return F.broadcast(numbers).join(located, "_folder").drop("_folder")

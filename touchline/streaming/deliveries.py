@@ -13,7 +13,8 @@ from touchline.operators.skew import lookup
 from touchline.plans.steps import concurrently
 from touchline.schemas import EXPORT_COLUMNS, LOADED_AT, TABLE_SCHEMAS
 from touchline.sources.batch_tables import AppendTable
-from touchline.sources.csv_exports import TEXT_OPTIONS, assemble_records, record_problem, with_fields, with_origin
+from touchline.sources.csv_exports import record_problem, with_fields
+from touchline.sources.csv_records import TEXT_OPTIONS, assemble_records, with_origin
 from touchline.sources.landing import FILE_KEY, LANDING_SCHEMA
 from touchline.sources.scratch import materialize
 from touchline.streaming.job import StreamJob
