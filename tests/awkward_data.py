@@ -89,7 +89,7 @@ def _raw_lead(dice: random.Random, lead_id: int | None, leads: dict) -> tuple:
 
 
 def _contract(dice: random.Random, conversion_id: int | None, leads: dict) -> tuple:
-    lead_id = dice.choices([dice.choice(list(leads)), max(leads)], [19, 1])[0]
+    lead_id = dice.choices([dice.choice(list(leads)), max(leads)], [4, 1])[0]
     email, day = leads[lead_id]
     return (
         conversion_id,

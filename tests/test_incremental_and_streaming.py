@@ -114,12 +114,12 @@ def test_only_loadable_files_reach_the_raw_tables_and_only_once(spark, awkward_d
 
     with duckdb_over(awkward_dir) as database:
         assert_same_rows(job.result().collect(), sql_rows(database, "stream_delivery_loads"))
-        judged = sql_rows(database, "judged_records")
-    broken_files = {record[0] for record in judged if not record[-1]}
+        validated = sql_rows(database, "validated_records")
+    broken_files = {record[0] for record in validated if not record[-1]}
     for export in ("leads", "conversions"):
         expected = [
             (delivery_id, *fields)
-            for file_id, _, delivery_id, name, _, is_header, _, fields, _ in judged
+            for file_id, _, delivery_id, name, _, is_header, _, fields, _ in validated
             if name == export and not is_header and file_id not in broken_files
         ]
         assert_same_rows(job.raw_table(export).drop(LOADED_AT).collect(), expected)

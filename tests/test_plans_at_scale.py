@@ -58,6 +58,13 @@ def test_a_hot_address_is_found_and_no_timeline_is_large(spark, leads, contracts
         assert sizes.agg(F.max("count")).first()[0] < 1_000
 
 
+def test_the_awkward_tables_take_the_plans_for_hot_keys(spark, awkward_dir):
+    layers = Layers.read(spark, awkward_dir)
+    with configured(spark, AS_IF_HUGE):
+        hot = HotSpots.find(layers.staged_leads, layers.cleaned_conversions)
+    assert hot.emails and hot.named_leads
+
+
 def test_slicing_changes_no_result(spark, leads, contracts):
     whole = materialize(lead_attribution(leads, contracts, hot=HotSpots(HotKeys(), HotKeys())))
     journeys = customer_journeys(whole).collect()

@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import layers_of, lead, rows
+from tests.support import duckdb_over, layers_of, lead, rows, sql_rows
 from touchline.plans.layers import Layers
 from touchline.plans.profile import learn_date_formats
 from touchline.profiling import amounts, columns
@@ -99,6 +99,12 @@ def test_profiles_work_on_any_table(table):
     assert rows(amounts.missing_value_rows(table, "size", ["kind"])) == [("z",)]
 
 
+def test_the_table_overview_counts_rows_before_and_after_staging(spark, awkward_dir):
+    with duckdb_over(awkward_dir) as database:
+        expected = {row[:2] for row in sql_rows(database, "refresh_marts") if row[0].startswith(("raw", "stage"))}
+    assert set(rows(profiles.table_overview(spark, awkward_dir), "dataset", "row_count")) == expected
+
+
 def test_learned_date_formats_become_settings_and_a_conflict_is_reported(spark, tmp_path, caplog):
     days = ["31/01/2025", "01/02/2025", "13-01-2025", "01-13-2025", "2025-01-02"]
     layers = layers_of(spark, [lead(number, day=day) for number, day in enumerate(days)])

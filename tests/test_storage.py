@@ -12,11 +12,13 @@ from touchline.functions.dates import utc_literal
 from touchline.operators.history import contract_states, snapshot_scd2
 from touchline.plans.history import ContractHistory
 from touchline.plans.refresh import publish_if_valid, refresh_marts, write_marts
+from touchline.plans.steps import concurrently
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.standard import standard_rules
 from touchline.schemas import MART_SCHEMAS, RAW_CONVERSIONS
 from touchline.sources.batch_tables import KeyedTable
-from touchline.sources.scratch import materialize, shared_root
+from touchline.sources.files import Files
+from touchline.sources.scratch import materialize, scratch_scope, shared_root
 from touchline.sources.tables import control_table
 
 PAIRS = "key int, value int"
@@ -49,6 +51,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scratch_scope_frees_only_its_own_tables(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (freed,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+        files = freed.inputFiles()
+    assert not any(Files(spark, path).exists(path) for path in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -27,9 +27,8 @@ def conversion_maturity_curve(mart: DataFrame, window_days: int = WINDOW_DAYS) -
             F.count("*").alias("leads"), F.max("signed_date").alias("signed_date")
         )
     )
-    observed = groups.withColumn(
-        "age_at_cutoff", days_between("lead_date", data_cutoff(groups))
-    ).where("age_at_cutoff >= 0")
+    age_at_cutoff = days_between("lead_date", data_cutoff(groups))
+    observed = groups.withColumn("age_at_cutoff", age_at_cutoff).where("age_at_cutoff >= 0")
     age = F.col("age_days")
     ages = (
         observed.withColumn("age_days", F.expr(f"explode(sequence(0L, {window_days}L))"))

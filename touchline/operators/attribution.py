@@ -34,7 +34,8 @@ class HotSpots:
     @classmethod
     def find(cls, leads: DataFrame, contracts: DataFrame) -> HotSpots:
         """Sample both tables. Staged rows will do, and are cheaper to read than merged ones."""
-        return cls(HotKeys.find("email", leads, contracts), HotKeys.find("lead_id", contracts))
+        emails = HotKeys.find("email", leads, contracts, can_spill=True)
+        return cls(emails, HotKeys.find("lead_id", contracts, can_spill=True))
 
 
 def lead_attribution(

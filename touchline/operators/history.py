@@ -76,7 +76,8 @@ def contract_export_changes(states: DataFrame, calendar: DataFrame) -> DataFrame
     ``calendar`` is the ``export_calendar``, whose size is checked. It also knows exports without any contract.
     """
     sightings = Window.partitionBy("conversion_id").orderBy("valid_from")
-    seen = states.withColumn("now", F.struct(*TRACKED_COLUMNS)).join(F.broadcast(calendar), "valid_from").withColumns(
+    dated = states.withColumn("now", F.struct(*TRACKED_COLUMNS)).join(F.broadcast(calendar), "valid_from")
+    seen = dated.withColumns(
         {
             "before": F.lag("now").over(sightings),
             "in_previous": F.lag("next_export").over(sightings).eqNullSafe(F.col("valid_from")),

@@ -46,16 +46,15 @@ def customer_identity_clusters(
 
 
 def _links_between_names(sightings: DataFrame, shared: DataFrame) -> DataFrame:
-    """A star of edges per lead that was seen with several names.
+    """A star of edges per known lead that was seen with several addresses, which few are.
 
     The nodes are names, so addresses with the same name need no edges at all.
     """
-    named = lookup(sightings.where("lead_id IS NOT NULL"), shared, ["email"]).select(
-        "lead_id", "on_lead", F.when(F.col("is_shared").isNull(), local_name("email")).alias("name")
+    leads = sightings.groupBy("lead_id").agg(
+        F.count("email").alias("addresses"), F.bool_or("on_lead").alias("is_known")
     )
-    hubs = (
-        named.groupBy("lead_id")
-        .agg(F.min("name").alias("hub"), F.max("name").alias("last_name"), F.bool_or("on_lead").alias("is_known"))
-        .where("is_known AND hub != last_name")
-    )
-    return lookup(named.where("name IS NOT NULL"), hubs, ["lead_id"], "inner").select("name", "hub")
+    linking = materialize(leads.where("is_known AND addresses > 1").select("lead_id"))
+    linked = lookup(sightings.where("email IS NOT NULL"), linking, ["lead_id"], "semi")
+    named = materialize(lookup(linked, shared, ["email"], "anti").select("lead_id", local_name("email").alias("name")))
+    hubs = named.groupBy("lead_id").agg(F.min("name").alias("hub"))
+    return lookup(named, hubs, ["lead_id"], "inner").select("name", "hub")

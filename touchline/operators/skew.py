@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.reshape import stack
@@ -18,7 +18,7 @@ _DEFAULT_HOT_KEY_ROWS = "50000"
 
 MAX_HOT_KEYS = 100_000
 MAX_SLICES = 20_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
+_SAMPLED_ROWS_PER_SLICE = 100
 
 
 @dataclass(frozen=True)
@@ -30,22 +30,28 @@ class HotKeys:
     sample_fraction: float = 1.0
 
     @classmethod
-    def find(cls, key: str, *tables: DataFrame) -> HotKeys:
+    def find(cls, key: str, *tables: DataFrame, can_spill: bool = False) -> HotKeys:
         """Estimate the values that are hot in the tables together, from a sample that only steers the plan.
 
-        Only the ``MAX_HOT_KEYS`` most frequent are kept, which bounds the broadcast. Any other value
-        holds less than that fraction of the rows, and is processed whole like all ordinary keys.
+        For an operator that ``can_spill``, a value is hot only if it would also fill an average task by itself.
+        Only the ``MAX_HOT_KEYS`` most frequent are kept, which bounds the broadcast. Any other value holds
+        less than that fraction of the rows, and is processed whole like all ordinary keys.
         """
         columns = [table.select(key) for table in tables]
         if is_small(stack(columns)):
             return cls()
-        hot_rows = int(tables[0].sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
-        sampled_limit = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
-        fraction = sampled_limit / hot_rows
-        sample = stack(column.sample(fraction, seed=0) for column in columns)
-        counts = sample.groupBy(key).agg(F.count(key).alias("_rows"))
-        hottest = counts.where(F.col("_rows") > sampled_limit).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS)
-        return cls({value: min(math.ceil(rows / sampled_limit), MAX_SLICES) for value, rows in hottest}, fraction)
+        spark = tables[0].sparkSession
+        hot_rows = int(spark.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+        per_slice = min(hot_rows, _SAMPLED_ROWS_PER_SLICE)
+        fraction = per_slice / hot_rows
+
+        counts = (
+            stack(column.sample(fraction, seed=0) for column in columns).rollup(key).agg(F.count(key).alias("_rows"))
+        )
+        frequent = dict(counts.where(F.col("_rows") > per_slice).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS + 1))
+        per_task = frequent.pop(None, 0) / _shuffle_tasks(spark)
+        hot = {value: rows for value, rows in frequent.items() if not can_spill or rows > per_task}
+        return cls({value: min(math.ceil(rows / per_slice), MAX_SLICES) for value, rows in hot.items()}, fraction)
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -94,7 +100,7 @@ def repeat_rows(table: DataFrame, times: str, per_task: int = 10_000) -> DataFra
 
 def fan_out(table: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread rows that are about to multiply over all tasks. Adaptive execution would merge them by input size."""
-    return table.repartition(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return table.repartition(_shuffle_tasks(table.sparkSession), *keys)
 
 
 def slice_of(*identity: Column | str) -> Column:
@@ -105,3 +111,7 @@ def slice_of(*identity: Column | str) -> Column:
 def every_slice() -> Column:
     """Copy a row to each of its key's ``slices``."""
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,4 +1,4 @@
-"""The quality gate of one run: it judges layer after layer and keeps what it found."""
+"""The quality gate of one run: it grades layer after layer and keeps what it found."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ class QualityGate:
         self.malformed_ids = 0
 
     def check(self, layer: str, tables: Mapping[str, DataFrame]) -> str | None:
-        """Judge the rules of a layer. Returns what is in error, or None if the run may go on.
+        """Grade the rules of a layer. Returns what is in error, or None if the run may go on.
 
         Staging cannot even be computed from a malformed id. The scan for the raw rules therefore counts
         the ``malformed_ids`` too, so that they can stop the run as a finding and not as a crash.

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import utc_literal
 from touchline.operators.history import IN_TIME_ORDER, TRACKED_COLUMNS, new_versions, with_valid_to
 from touchline.schemas import STAGED_CONVERSIONS
 from touchline.sources.batch_tables import AppendTable
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import materialize, scratch_scope
 from touchline.sources.tables import control_rows
 
 
@@ -38,12 +36,13 @@ class ContractHistory:
 
     def merge_each_export(self, states: DataFrame) -> None:
         """Merge export after export in time order, each as a batch of its own, from where the last call ended."""
-        states = materialize(states)
+        microseconds = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', valid_from)")
         merged = self.versions.batches.numbers()
-        for (exported_at,) in sorted(control_rows(states.select("valid_from").distinct(), "exports")):
-            batch = (exported_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-            if not merged or batch > merged[-1]:
-                self.merge(batch, states.where(F.col("valid_from") == utc_literal(exported_at)))
+        with scratch_scope(self.versions.spark):
+            exports = materialize(states.withColumn("batch", microseconds), partition_by="batch")
+            for (batch,) in sorted(control_rows(exports.select("batch").distinct(), "exports")):
+                if not merged or batch > merged[-1]:
+                    self.merge(batch, exports.where(F.col("batch") == batch).drop("batch"))
 
     def read(self) -> DataFrame:
         """All versions, with ``valid_from`` and ``valid_to``."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -28,15 +29,19 @@ def source_tables(layers: Layers) -> dict[str, DataFrame]:
     }
 
 
+def aggregate_marts(layers: Layers, mart: DataFrame) -> dict[str, Callable[..., DataFrame]]:
+    """How to build each of the three marts that aggregate a stored lead mart."""
+    return {
+        "monthly_cohort_kpis": partial(monthly_cohort_kpis, mart, layers.window_days),
+        "customer_journeys": partial(customer_journeys, mart, layers.window_days),
+        "customer_lifecycle": partial(customer_lifecycle, mart, with_attributed_vertical(layers.contracts, mart)),
+    }
+
+
 def write_marts(layers: Layers, folder: str) -> dict[str, DataFrame]:
     """Write the lead mart to a new folder, then the three marts that aggregate it. Returns them as stored."""
     mart = store(layers.mart, f"{folder}/lead_attribution")
-    aggregates = {
-        "monthly_cohort_kpis": lambda: monthly_cohort_kpis(mart, layers.window_days),
-        "customer_journeys": lambda: customer_journeys(mart, layers.window_days),
-        "customer_lifecycle": lambda: customer_lifecycle(mart, with_attributed_vertical(layers.contracts, mart)),
-    }
-    return {"lead_attribution": mart, **store_all(mart.sparkSession, aggregates, folder)}
+    return {"lead_attribution": mart, **store_all(mart.sparkSession, aggregate_marts(layers, mart), folder)}
 
 
 def draft_marts(layers: Layers, warehouse: Warehouse) -> str:
@@ -58,7 +63,7 @@ def refresh_marts(layers: Layers, warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def publish_if_valid(layers: Layers, rules: Sequence[Rule], warehouse: Warehouse) -> tuple[bool, DataFrame]:
-    """Rebuild the marts, judge every rule, and publish unless one is in error. Warnings stop nothing.
+    """Rebuild the marts, grade every rule, and publish unless one is in error. Warnings stop nothing.
 
     Returns whether the marts went live, and the quality report, which is stored with them either way.
     """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +13,7 @@ from touchline.operators.cleaning import with_value_shape
 from touchline.operators.reshape import labelled, stack
 from touchline.operators.skew import lookup
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import control_table
-
-Tables = Mapping[str, DataFrame]
+from touchline.sources.tables import Tables, control_table
 
 MISSING_CATEGORY = "(missing)"
 _COLUMN = ("dataset", "column_name")

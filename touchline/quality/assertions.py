@@ -17,8 +17,8 @@ from touchline.operators.skew import lookup, repeat_rows
 from touchline.operators.timeline import count_pairs_within, pairs_within
 from touchline.quality.checks import check_parses_as_decimal, check_shape
 from touchline.settings import DATE_FORMATS, WINDOW_DAYS
+from touchline.sources.tables import Tables
 
-Tables = Mapping[str, DataFrame]
 Assertion = Callable[[Tables], DataFrame]
 
 # Each total of an aggregate mart, and the total of the lead mart or of staging that it must equal.

@@ -1,20 +1,18 @@
-"""Judging many rules at once. All column rules share one scan per table and one shuffle."""
+"""Grading many rules at once. All column rules share one scan per table and one shuffle."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.reshape import labelled, stack
-from touchline.quality.assertions import failure_counters
+from touchline.quality.assertions import Assertion, failure_counters
 from touchline.quality.rules import ASSERTION, Rule
 from touchline.settings import WINDOW_DAYS
-from touchline.sources.tables import control_table
-
-Tables = Mapping[str, DataFrame]
+from touchline.sources.tables import Tables, control_table
 
 REPORT_SCHEMA = (
     "rule_id bigint, layer string, checked_table string, rule_kind string, failures bigint, table_rows bigint, "
@@ -29,7 +27,7 @@ def quality_report(
     tables: Tables,
     rules: Sequence[Rule],
     window_days: int = WINDOW_DAYS,
-    own_assertions: Mapping[str, Callable[[Tables], DataFrame]] | None = None,
+    own_assertions: Mapping[str, Assertion] | None = None,
 ) -> DataFrame:
     """One row per rule, with its failures and the verdict ``pass``, ``warn`` or ``error``.
 

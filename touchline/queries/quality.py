@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,10 @@ from touchline.sources.tables import read_table
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Judge every declared rule as pass, warn or error, and store the report."""
-    layers = Layers.read(spark, data_dir)
-    verdicts = report.quality_report(_all_tables(layers), _rules(spark, data_dir), layers.window_days)
+    """Grade every declared rule as pass, warn or error, and store the report."""
+    layers = Layers.read(spark, data_dir).for_many_readers()
+    tables = {**refresh.source_tables(layers), **refresh.write_marts(layers, scratch_folder(spark))}
+    verdicts = report.quality_report(tables, _rules(spark, data_dir), layers.window_days)
     return store(verdicts, f"{output_dir or job_folder(spark, 'quality')}/quality_report")
 
 
@@ -32,7 +35,7 @@ def publish_if_valid(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind every failing column rule, for the team that owns the source."""
-    return report.rule_violations(_all_tables(Layers.read(spark, data_dir)), _rules(spark, data_dir))
+    return report.rule_violations(_tables_to_read_once(Layers.read(spark, data_dir)), _rules(spark, data_dir))
 
 
 def raw_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def raw_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the journey, monthly and customer marts add up to the lead mart and to all contracts."""
-    return assertions.reconcile_totals(_all_tables(Layers.read(spark, data_dir)))
+    return assertions.reconcile_totals(_tables_to_read_once(Layers.read(spark, data_dir), with_path=False))
 
 
 def check_contract_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +75,12 @@ def check_repeat_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assertions.check_repeat_contracts(layers.mart, layers.window_days)
 
 
-def _all_tables(layers: Layers) -> dict[str, DataFrame]:
-    layers = layers.for_many_readers()
-    marts = refresh.write_marts(layers, scratch_folder(layers.raw_leads.sparkSession))
-    return {**refresh.source_tables(layers), **marts}
+def _tables_to_read_once(layers: Layers, with_path: bool = True) -> dict[str, DataFrame]:
+    """All tables that rules can name. Only the lead mart is stored, since the other marts build on it."""
+    builders = refresh.aggregate_marts(layers, layers.stored_mart)
+    builders["customer_journeys"] = partial(builders["customer_journeys"], with_path=with_path)
+    marts = {name: build() for name, build in builders.items()}
+    return {**refresh.source_tables(layers), "lead_attribution": layers.stored_mart, **marts}
 
 
 def _rules(spark: SparkSession, data_dir: str) -> list[Rule]:

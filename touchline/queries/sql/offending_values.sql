@@ -13,13 +13,13 @@ with seen as (
     from quality_rules r
     join checked_rows t on t.checked_table = rule_args[1]
     where rule_kind = 'relationship'
-), judged as (
+), validated as (
     select *, vals[1] as val, nullif(trim(val, ' ' || chr(160)), '') as text
     from seen
     join quality_rules using (rule_id)
 )
 select j.rule_id, column_names[1] as column_name, val as bad_value, row_count
-from judged j
+from validated j
 left join parents p on p.rule_id = j.rule_id and p.known = j.val
 where case rule_kind
     when 'not_null' then val is null

@@ -4,5 +4,5 @@ select
     file_id,
     if(is_header, 'unexpected header', 'malformed record') as problem,
     record_text as record
-from judged_records
+from validated_records
 where not is_sound

@@ -53,19 +53,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def store(table: DataFrame, path: str) -> DataFrame:
+def store(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a table to a new Parquet folder and return the stored table."""
-    table.write.parquet(path)
+    table.write.parquet(path, partitionBy=partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute a table once for several readers, or to cut the lineage of a loop.
 
     Unlike a cache, the written table survives the loss of executors, and each reader scans only the
     columns that it needs.
     """
-    return store(table, scratch_folder(table.sparkSession))
+    return store(table, scratch_folder(table.sparkSession), partition_by)
 
 
 @functools.lru_cache(maxsize=16)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from touchline.schemas import TABLE_SCHEMAS
 
+Tables = Mapping[str, DataFrame]
+
 # Session setting: the size below which a table is not searched for skew. It changes plans, never results.
 SMALL_TABLE_BYTES = "spark.touchline.smallTableBytes"
 _DEFAULT_SMALL_TABLE_BYTES = str(8 << 20)
