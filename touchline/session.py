@@ -16,6 +16,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing text costs far more per byte than opening a file, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
     # The daily build runs the same few hundred stages for every delivery; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,3 +32,9 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
 
 def session_settings(spark: SparkSession) -> Settings:
     return Settings.from_json(spark.conf.get(SETTINGS, "{}"))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on one machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")

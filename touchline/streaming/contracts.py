@@ -78,9 +78,8 @@ class ContractLinks(StreamJob):
             rows.where("dataset = 'raw_leads'").select(*LEAD_COLUMNS, LOADED_AT),
             rows.where("dataset = 'raw_conversions'").select(*CONVERSION_COLUMNS, LOADED_AT),
         )
-        by_own_row = having_key_in(contracts.current, contracts.touched, ["conversion_id"])
-        by_lead_row = having_key_in(contracts.current, leads.touched, ["lead_id"])
-        affected = materialize(by_own_row.union(by_lead_row).distinct())
+        naming_new_leads = having_key_in(contracts.current, leads.written, ["lead_id"])
+        affected = materialize(contracts.written.unionByName(naming_new_leads).distinct())
 
         named = having_key_in(leads.current, affected, ["lead_id"]).withColumnRenamed(LOADED_AT, "lead_loaded_at")
         linked_at = F.when(F.col("link") == MATCHED, F.greatest(LOADED_AT, "lead_loaded_at"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from touchline.schemas import TABLE_SCHEMAS
+from touchline.session import is_local
 from touchline.settings import DEFAULTS, Settings
 from touchline.sources.files import Files
 from touchline.sources.scratch import scratch_scope
@@ -47,7 +48,11 @@ class StreamJob(ABC):
     def start(self, **trigger: object) -> StreamingQuery:
         """Start the stream, for example with ``processingTime="1 minute"``."""
         writer = self.writer().option("checkpointLocation", f"{self.root}/checkpoint")
-        with _unless_configured(self.spark, _STATE_ON_DISK):
+        defaults = dict(_STATE_ON_DISK)
+        if is_local(self.spark):
+            # Each partition has a state store of its own, and Spark's default of 200 is meant for a cluster.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _unless_configured(self.spark, defaults):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
