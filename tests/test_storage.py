@@ -16,6 +16,7 @@ from touchline.plans.steps import concurrently
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.standard import standard_rules
 from touchline.schemas import MART_SCHEMAS, RAW_CONVERSIONS
+from touchline.settings import Settings
 from touchline.sources.batch_tables import KeyedTable
 from touchline.sources.files import Files
 from touchline.sources.scratch import materialize, scratch_scope, shared_root
@@ -128,6 +129,13 @@ def test_a_rule_in_error_keeps_the_earlier_marts_live(spark, tmp_path):
     assert rows(warehouse.query("SELECT lead_id FROM lead_attribution;")) == [(1,)]
 
 
+def test_marts_without_journey_paths_pass_their_rules(spark, tmp_path):
+    warehouse, settings = Warehouse(spark, str(tmp_path)), Settings(journey_paths=False)
+    layers = layers_of(spark, [lead(1), lead(2)], [contract(9, 2)], settings)
+    assert publish_if_valid(layers, standard_rules(settings), warehouse)[0]
+    assert rows(warehouse.marts()["customer_journeys"], "touchpoints", "path") == [(2, None)]
+
+
 def test_the_warehouse_answers_queries_and_refuses_writes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     refresh_marts(layers_of(spark, [lead(1)]), warehouse)

@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="touchline", description="Lead attribution and data quality on Spark.")
-    parser.add_argument("--settings", metavar="FILE", help="JSON with window_days, date_formats or status_synonyms")
+    parser.add_argument("--settings", metavar="FILE", help="JSON with settings, such as window_days")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     with_result = argparse.ArgumentParser(add_help=False)
     with_result.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")

@@ -34,7 +34,7 @@ def customer_journeys(
 ) -> DataFrame:
     """The journey mart: one row per journey, with its whole channel path, its outcome and its maturity.
 
-    The path is the only part of a row that grows with its journey. Leave it out where it is not needed.
+    The path is the only part of a row that grows with its journey. It is null without ``with_path``.
     """
     ordinary, hot = _split_tracks(mart)
     steps = _single_steps(ordinary)
@@ -55,7 +55,7 @@ def customer_journeys(
         month_of("first_touch_date").alias("journey_month"),
         "last_touch_date",
         F.expr("aggregate(steps.touches, 0L, (so_far, touches) -> so_far + touches) AS touchpoints"),
-        *([F.array_join("steps.path", PATH_SEPARATOR).alias("path")] if with_path else []),
+        F.when(F.lit(with_path), F.array_join("steps.path", PATH_SEPARATOR)).alias("path"),
         F.expr("steps[0].source AS first_touch_source"),
         F.expr("element_at(steps, -1).last_source AS last_touch_source"),
         F.col("conversion_id").isNotNull().alias("is_converted"),

@@ -104,7 +104,7 @@ class Layers:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        return journeys.customer_journeys(self.stored_mart, self.window_days)
+        return journeys.customer_journeys(self.stored_mart, self.window_days, with_path=self.settings.journey_paths)
 
     @cached_property
     def customers(self) -> DataFrame:

@@ -33,7 +33,9 @@ def aggregate_marts(layers: Layers, mart: DataFrame) -> dict[str, Callable[...,
     """How to build each of the three marts that aggregate a stored lead mart."""
     return {
         "monthly_cohort_kpis": partial(monthly_cohort_kpis, mart, layers.window_days),
-        "customer_journeys": partial(customer_journeys, mart, layers.window_days),
+        "customer_journeys": partial(
+            customer_journeys, mart, layers.window_days, with_path=layers.settings.journey_paths
+        ),
         "customer_lifecycle": partial(customer_lifecycle, mart, with_attributed_vertical(layers.contracts, mart)),
     }
 

@@ -17,7 +17,7 @@ Declaration = dict[str, Any]
 
 def standard_rules(settings: Settings = DEFAULTS) -> list[Rule]:
     """All standard rules, numbered from 1. Date shapes and day ranges follow ``settings``."""
-    declared = {**_source_rules(settings), **_mart_rules(settings.window_days)}
+    declared = {**_source_rules(settings), **_mart_rules(settings)}
     in_order = (
         (layer, table, declaration)
         for layer, tables in TABLES_OF_LAYER.items()
@@ -57,8 +57,9 @@ def _source_rules(settings: Settings) -> dict[str, list[Declaration]]:
     }
 
 
-def _mart_rules(window_days: int) -> dict[str, list[Declaration]]:
+def _mart_rules(settings: Settings) -> dict[str, list[Declaration]]:
     contract = ("conversion_id", "signed_date", "contract_status")
+    path = ("path",) if settings.journey_paths else ()
     cohort = ("vertical", "source", "lead_month")
     conversions = ("conversions", "first_touch_conversions")
     rates = ("conversion_rate", "first_touch_conversion_rate")
@@ -74,7 +75,7 @@ def _mart_rules(window_days: int) -> dict[str, list[Declaration]]:
             *_each("accepted_values", "vertical", args=(*VERTICALS, UNKNOWN)),
             *_each("accepted_values", "source", args=(*CHANNELS, UNKNOWN)),
             *_each("accepted_values", "contract_status", args=STATUSES),
-            *_each("range", "days_to_sign", min_value=0, max_value=window_days),
+            *_each("range", "days_to_sign", min_value=0, max_value=settings.window_days),
             _assertion("check_linked_is_last_touch", baseline_per_mille=9),
             _assertion("check_repeat_contracts", severity="warn"),
             _assertion("reconcile_totals"),
@@ -90,14 +91,14 @@ def _mart_rules(window_days: int) -> dict[str, list[Declaration]]:
         "customer_journeys": [
             *_each("not_null", "journey_id", "customer_email", "vertical", "is_converted", "is_complete"),
             *_each("not_null", "first_touch_date", "journey_month", "last_touch_date"),
-            *_each("not_null", "touchpoints", "path", "first_touch_source", "last_touch_source"),
+            *_each("not_null", "touchpoints", *path, "first_touch_source", "last_touch_source"),
             *_each("not_null", *contract, "days_to_convert", only_if="is_converted"),
             *_each("unique", "journey_id", "conversion_id"),
             {"rule_kind": "at_most", "column_names": ("first_touch_date", "last_touch_date")},
             *_each("accepted_values", "vertical", args=(*VERTICALS, UNKNOWN)),
             *_each("accepted_values", "contract_status", args=STATUSES),
             *_each("range", "touchpoints", min_value=1),
-            *_each("range", "days_to_convert", min_value=0, max_value=window_days),
+            *_each("range", "days_to_convert", min_value=0, max_value=settings.window_days),
         ],
         "customer_lifecycle": [
             *_each("not_null", "customer_email", "leads", "conversions"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from touchline.plans.layers import Layers
 from touchline.plans.warehouse import Warehouse
 from touchline.quality import assertions, report
 from touchline.quality.rules import Rule, read_rules
+from touchline.session import session_settings
 from touchline.sources.scratch import job_folder, scratch_folder, store
 from touchline.sources.tables import read_table
 
@@ -48,7 +49,8 @@ def raw_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the journey, monthly and customer marts add up to the lead mart and to all contracts."""
-    return assertions.reconcile_totals(_tables_to_read_once(Layers.read(spark, data_dir), with_path=False))
+    layers = Layers.read(spark, data_dir, replace(session_settings(spark), journey_paths=False))
+    return assertions.reconcile_totals(_tables_to_read_once(layers))
 
 
 def check_contract_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +77,9 @@ def check_repeat_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assertions.check_repeat_contracts(layers.mart, layers.window_days)
 
 
-def _tables_to_read_once(layers: Layers, with_path: bool = True) -> dict[str, DataFrame]:
+def _tables_to_read_once(layers: Layers) -> dict[str, DataFrame]:
     """All tables that rules can name. Only the lead mart is stored, since the other marts build on it."""
-    builders = refresh.aggregate_marts(layers, layers.stored_mart)
-    builders["customer_journeys"] = partial(builders["customer_journeys"], with_path=with_path)
-    marts = {name: build() for name, build in builders.items()}
+    marts = {name: build() for name, build in refresh.aggregate_marts(layers, layers.stored_mart).items()}
     return {**refresh.source_tables(layers), "lead_attribution": layers.stored_mart, **marts}
 
 

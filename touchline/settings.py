@@ -41,12 +41,14 @@ class Settings:
     """What a team may tune without touching code.
 
     ``window_days`` is at once the look-back of attribution, the pause that ends a journey and the age
-    at which a lead can no longer convert.
+    at which a lead can no longer convert. Without ``journey_paths`` the journey mart has a null path, for
+    data in which one journey is too long to be a single text.
     """
 
     window_days: int = WINDOW_DAYS
     date_formats: Mapping[str, str] = field(default_factory=DATE_FORMATS.copy)
     status_synonyms: Mapping[str, str] = field(default_factory=STATUS_SYNONYMS.copy)
+    journey_paths: bool = True
 
     def __post_init__(self) -> None:
         if self.window_days < 0:
