@@ -123,3 +123,12 @@ def test_only_loadable_files_reach_the_raw_tables_and_only_once(spark, awkward_d
             if name == export and not is_header and file_id not in broken_files
         ]
         assert_same_rows(job.raw_table(export).drop(LOADED_AT).collect(), expected)
+
+
+def test_a_file_of_an_unknown_export_is_logged_but_not_loadable(spark, tmp_path):
+    folder = tmp_path / "landing" / "delivery_id=1" / "export_name=claims" / "file_id=2"
+    folder.mkdir(parents=True)
+    (folder / "claims.csv").write_text("claim_id\n1\n")
+    job = DeliveryLoads(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
+    job.catch_up()
+    assert rows(job.result()) == [(1, "claims", 2, False, 1, 1, False)]

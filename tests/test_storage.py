@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -67,6 +68,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_root(session) == shared_root(session) == str(*tmp_path.iterdir())
+
+
 def test_a_snapshot_opens_versions_only_for_tracked_changes(spark):
     exports = [
         [(1, "a", "x"), (2, "a", "x"), (3, None, "x"), (4, "a", "x")],

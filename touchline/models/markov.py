@@ -29,7 +29,10 @@ _VISITS_SCHEMA = "origin string, target string, weight double"
 
 
 def channel_transitions(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
-    """How many ``steps`` the complete journeys take from each state (``origin``) to each other (``target``)."""
+    """How many ``steps`` the complete journeys take from each state (``origin``) to each other (``target``).
+
+    The states are the channels, and ``START``, ``CONVERSION`` and ``LOSS``.
+    """
     touches = positioned_touchpoints(mart, window_days).where(is_journey_complete(data_cutoff(mart), window_days))
     ending = F.when(F.col("conversion_id").isNotNull(), CONVERSION).otherwise(LOSS)
     arrival = F.struct(F.coalesce("previous_source", F.lit(START)).alias("origin"), F.col("source").alias("target"))

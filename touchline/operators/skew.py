@@ -37,17 +37,16 @@ class HotKeys:
         Only the ``MAX_HOT_KEYS`` most frequent are kept, which bounds the broadcast. Any other value holds
         less than that fraction of the rows, and is processed whole like all ordinary keys.
         """
-        columns = [table.select(key) for table in tables]
-        if is_small(stack(columns)):
+        if all(map(is_small, tables)):
             return cls()
         spark = tables[0].sparkSession
         hot_rows = int(spark.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
         per_slice = min(hot_rows, _SAMPLED_ROWS_PER_SLICE)
         fraction = per_slice / hot_rows
 
-        counts = (
-            stack(column.sample(fraction, seed=0) for column in columns).rollup(key).agg(F.count(key).alias("_rows"))
-        )
+        sample = stack(table.select(key).sample(fraction, seed=0) for table in tables)
+        # Null values count for nothing, so the only null that remains is the roll-up's total.
+        counts = sample.rollup(key).agg(F.count(key).alias("_rows"))
         frequent = dict(counts.where(F.col("_rows") > per_slice).orderBy(F.desc("_rows")).take(MAX_HOT_KEYS + 1))
         per_task = frequent.pop(None, 0) / _shuffle_tasks(spark)
         hot = {value: rows for value, rows in frequent.items() if not can_spill or rows > per_task}

@@ -33,7 +33,7 @@ def table_overview(tables: Tables) -> DataFrame:
 
 
 def missing_share(tables: Tables) -> DataFrame:
-    """How many values of each column are null or blank. It shuffles only one row per column and task."""
+    """How many values of each column are null or blank. No values are shuffled, only counts."""
     presence = value_counts(tables, lambda name: F.when(non_blank(name).isNotNull(), "present"))
     return _overview(tables, presence).drop("distinct_values")
 

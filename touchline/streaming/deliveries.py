@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -26,7 +26,10 @@ _LOG_SCHEMA = (
 
 
 class DeliveryLoads(StreamJob):
-    """Appends the records of each sound file to an all-text raw table, and logs every file, exactly once."""
+    """Appends the records of each sound file to an all-text raw table, and logs every file, exactly once.
+
+    Files land whole below ``<inbox>/delivery_id=<id>/export_name=<leads or conversions>/file_id=<id>/``.
+    """
 
     def writer(self) -> DataStreamWriter:
         lines = self.spark.readStream.schema(LANDING_SCHEMA).options(**TEXT_OPTIONS).text(self.watched())
@@ -41,12 +44,7 @@ class DeliveryLoads(StreamJob):
         return self._raw(export).read()
 
     def _load(self, batch: int, lines: DataFrame) -> None:
-        problems = (
-            F.when(F.col("export_name") == name, record_problem(header)) for name, header in EXPORT_COLUMNS.items()
-        )
-        records = materialize(
-            assemble_records(lines).withColumn("is_sound", F.coalesce(*problems).isNull()).drop("file")
-        )
+        records = materialize(assemble_records(lines).withColumn("is_sound", _is_sound()).drop("file"))
         files = records.groupBy(*FILE_KEY).agg(
             F.expr("bool_and(is_sound) FILTER (WHERE is_header) AS header_ok"),
             F.expr("count_if(NOT is_header) AS record_count"),
@@ -65,10 +63,16 @@ class DeliveryLoads(StreamJob):
         self._raw(export).append(batch, parsed.select("delivery_id", *columns, utc_now().alias(LOADED_AT)))
 
     def _raw(self, export: str) -> AppendTable:
-        return AppendTable(
-            self.spark, f"{self.root}/raw_{export}", f"delivery_id bigint, {TABLE_SCHEMAS[f'raw_{export}']}"
-        )
+        name = f"raw_{export}"
+        return AppendTable(self.spark, f"{self.root}/{name}", f"delivery_id bigint, {TABLE_SCHEMAS[name]}")
 
     @property
     def _log(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.root}/load_log", _LOG_SCHEMA)
+
+
+def _is_sound() -> Column:
+    """Whether a record is what its export asks for. No record of an unknown export is."""
+    export = F.col("export_name")
+    verdicts = (F.when(export == name, record_problem(header).isNull()) for name, header in EXPORT_COLUMNS.items())
+    return F.coalesce(*verdicts, F.lit(False))
