@@ -73,8 +73,11 @@ def test_premiums_are_never_zero_instead_of_unreadable(spark):
         "2,415": "2.42",
         "1E2": "100",
         "9999999999.99": "9999999999.99",
+        "0.005": "0.01",
+        "0." + "0" * 99 + "5e100": "5",
+        **dict.fromkeys(["1e-10000", "-1e-99999999999", "0e50", "0e10000"], "0"),
     }
-    unreadable = ["1.480,25", "12 EUR", "9999999999.995", "NaN", "٣", "1e-99999999", "", None]
+    unreadable = ["1.480,25", "12 EUR", "9999999999.995", "NaN", "٣", "1e99999999999", "1d", "", None]
     contracts = [contract(number, 1, premium=text) for number, text in enumerate([*expected, *unreadable])]
     found = [
         premium for _, premium in rows(layers_of(spark, [], contracts).staged_conversions, "conversion_id", "premium")

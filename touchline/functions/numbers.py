@@ -10,9 +10,9 @@ from touchline.functions.quoting import identifier, literal
 AMOUNT = "decimal(12,2)"
 AMOUNT_TOTAL = "decimal(38,2)"
 
-# Casts alone would also take tabs, foreign digits, and exponents so long that rounding takes minutes.
+# Casts alone would also take tabs, foreign digits and words such as NaN.
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?\z"
+_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
 def is_malformed_id(text: Column) -> Column:
@@ -30,7 +30,10 @@ def strict_id(column: str) -> Column:
 
 def plain_amount(text: Column) -> Column:
     """A trimmed text with a decimal point, rounded to cents. Null if unreadable or too large."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast(AMOUNT))
+    # The magnitude decides the extremes first, because rounding a decimal with a long exponent takes minutes.
+    size = F.abs(text.try_cast("double"))
+    rounded = F.when(size < 0.001, F.lit(0).cast(AMOUNT)).when(size < 1e11, text.try_cast(AMOUNT))
+    return F.when(text.rlike(_DECIMAL), rounded)
 
 
 def amount(text: Column) -> Column:
