@@ -30,19 +30,19 @@ def spark() -> SparkSession:
 
 @pytest.fixture(params=["plain", "as_if_huge"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Runs a test twice: on the plain plans, and on those for hot keys and large files."""
+    """Runs a test twice: on the plain plans, and on those for hot keys."""
     with configured(spark, AS_IF_HUGE if request.param == "as_if_huge" else {}):
         yield
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +54,9 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -
 def empty_dir(tmp_path_factory: pytest.TempPathFactory, spark: SparkSession) -> str:
     control = {name: awkward_data.tables(seed=1)[name] for name in ("deliveries", "quality_rules")}
     return awkward_data.write_tables(tmp_path_factory.mktemp("empty"), control)
+
+
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.layers import Layers
@@ -18,12 +19,12 @@ from touchline.queries.sql import definition
 from touchline.schemas import RAW_CONVERSIONS, RAW_LEADS, TABLE_SCHEMAS
 from touchline.settings import DEFAULTS, Settings
 from touchline.sources.files import Files
-from touchline.sources.tables import SMALL_TABLE_BYTES, control_table
+from touchline.sources.tables import control_table
 
 LOADED = datetime(2024, 12, 1, 5)
 
-# Makes even a handful of rows take the paths for hot keys, large files and joins that cannot broadcast.
-AS_IF_HUGE = {SMALL_TABLE_BYTES: "0", HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes even a handful of rows take the paths for hot keys and for joins that cannot broadcast.
+AS_IF_HUGE = {HOT_KEY_ROWS: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
 
@@ -95,6 +96,34 @@ def interrupted_at_commit(marker: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all tables that the block writes. A stored result's own plan is only a scan of them."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the scans of an action hand over."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

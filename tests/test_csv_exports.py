@@ -5,11 +5,12 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import AS_IF_HUGE, assert_same_rows, configured, rows
+from tests.support import assert_same_rows, configured, rows
 from touchline.plans.ingest import MissingExport, RawLayer
 from touchline.plans.layers import Layers
 from touchline.schemas import CONVERSION_COLUMNS, EXPORT_COLUMNS, LEAD_COLUMNS
@@ -32,13 +33,30 @@ def test_any_text_survives_a_round_trip(spark, tmp_path, line_end, split_bytes):
             quoting = csv.QUOTE_ALL if "\r" in "".join(record) or dice.random() < 0.2 else csv.QUOTE_MINIMAL
             csv.writer(file, lineterminator=line_end, quoting=quoting).writerow(record)
 
-    with configured(
-        spark, {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": str(split_bytes)} if split_bytes else {}
-    ):
-        assert_same_rows(scan_csv_verbatim(spark, str(tmp_path), COLUMNS).collect(), records)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)} if split_bytes else {}):
+        assert_same_rows((row["values"] for row in scan_csv_verbatim(spark, str(tmp_path)).collect()), records)
+        assert_same_rows(rows(ingest_csv(spark, str(tmp_path), COLUMNS).fillna(""), *COLUMNS), records)
 
 
-def test_empty_fields_are_null_and_spaces_stay(spark, any_size, tmp_path):
+@pytest.mark.parametrize("split_bytes", [10**6, 97])
+def test_where_no_well_quoted_record_begins_one_line_is_a_record(spark, tmp_path, split_bytes):
+    text = "".join(random.Random(7).choices(['"', ',"', '",', '""', ",", "x", "\n", '"\n'], k=3_000)) + "\n"
+    (tmp_path / "export.csv").write_text(text)
+    field = '(?:"(?:[^"]|"")*+"|[^",\\n]*+)'
+    expected = re.findall(f"({field}(?:,{field})*+|.*)\\n", text)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert rows(read_records(spark, str(tmp_path)), "record") == sorted((record,) for record in expected)
+
+
+@pytest.mark.parametrize("split_bytes", [10**6, 9])
+def test_sound_records_between_two_stray_quotes_stay_records(spark, tmp_path, split_bytes):
+    (tmp_path / "export.csv").write_text('a,b,c\n1,2,"open\n2,"Wien, Nord",x\n3,y,z\n4,2,shut"\n5,y,z\n')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        parsed = rows(parse_export(read_records(spark, str(tmp_path)), COLUMNS), "a", "record")
+    assert parsed == [("2", None), ("3", None), ("5", None), (None, '1,2,"open'), (None, '4,2,shut"')]
+
+
+def test_empty_fields_are_null_and_spaces_stay(spark, tmp_path):
     (tmp_path / "one.csv").write_text('\N{BYTE ORDER MARK}a,"b",c\n,"", ', encoding="utf-8")
     (tmp_path / "two.csv.gz").write_bytes(gzip.compress(b"a,b,c\nNULL,\\N,a\n"))
     table = ingest_csv(spark, str(tmp_path), COLUMNS)
@@ -47,7 +65,7 @@ def test_empty_fields_are_null_and_spaces_stay(spark, any_size, tmp_path):
 
 
 @pytest.mark.parametrize("bad", ["1,2", "1,2,3,4", "", '1,x"y,3', '1,"x"y,3', '1,"never closed,3', '1, "2",3'])
-def test_a_broken_record_does_not_swallow_its_neighbours(spark, any_size, tmp_path, bad):
+def test_a_broken_record_does_not_swallow_its_neighbours(spark, tmp_path, bad):
     (tmp_path / "export.csv").write_text(f'a,b,c\n1,"x\ny",3\n{bad}\n4,5,6\n7,"x\ny",9\n')
     parsed = parse_export(read_records(spark, str(tmp_path)), COLUMNS)
     assert rows(parsed, "a", "record") == [("1", None), ("4", None), ("7", None), (None, bad)]
@@ -55,7 +73,7 @@ def test_a_broken_record_does_not_swallow_its_neighbours(spark, any_size, tmp_pa
         ingest_csv(spark, str(tmp_path), COLUMNS).count()
 
 
-def test_marts_can_be_built_straight_from_files(spark, any_size, tmp_path):
+def test_marts_can_be_built_straight_from_files(spark, tmp_path):
     (tmp_path / "leads.csv").write_text(f'{LEAD_HEADER}\n1,a@x.example,auto,google,2025-01-01,"Wien\nx,y\nNord"\n')
     (tmp_path / "conversions.csv").write_text(f'{",".join(CONVERSION_COLUMNS)}\n9,1,,"1,5",02.01.2025,"in\nreview"\n')
     raw = (ingest_csv(spark, str(tmp_path / f"{name}.csv"), columns) for name, columns in EXPORT_COLUMNS.items())
@@ -72,6 +90,8 @@ def test_one_bad_file_rejects_its_export_until_the_delivery_is_loaded_again(spar
     assert rows(raw.rejections("leads"), "delivery_id", "problem", "record") == [(7, "unexpected header", "id,mail")]
 
     (folder / "leads-2.csv").write_text(f"{LEAD_HEADER}\n2,,,,,\n")
+    for stray in ("leads-1.csv.bak", "leads-old.csv", "leads_backup"):
+        (folder / stray).write_text(f"{LEAD_HEADER}\n1,,,,,\n")
     for _ in range(2):
         assert raw.load("leads", 7, str(folder)) == {}
         assert rows(raw.read("leads"), "delivery_id", "lead_id") == [(7, "1"), (7, "2")]

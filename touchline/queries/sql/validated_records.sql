@@ -3,7 +3,7 @@ with matched as (
     select
         *,
         record_no = min(record_no) over (partition by file_id) as is_header,
-        regexp_full_match(record_text || ',', repeat('("(?:[^"]|"")*"|[^",\r\n]*),', 6)) as is_well_formed,
+        regexp_full_match(record_text || ',', repeat('("(?:[^"]|"")*"|[^",\n]*),', 6)) as is_well_formed,
         list_transform(
             regexp_extract_all(record_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
             lambda field: nullif(if(field like '"%', replace(field[2:-2], '""', '"'), field), '')

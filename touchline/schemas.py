@@ -60,3 +60,11 @@ MART_SCHEMAS = {
         "returned_after_contract boolean, days_to_return bigint, return_source string, return_vertical string"
     ),
 }
+
+# What identifies a row of each mart. Nulls in a key are equal.
+MART_KEYS = {
+    "lead_attribution": ("lead_id", "conversion_id"),
+    "monthly_cohort_kpis": ("vertical", "source", "lead_month"),
+    "customer_journeys": ("journey_id", "conversion_id"),
+    "customer_lifecycle": ("customer_email",),
+}

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import utc_now
 from touchline.functions.quoting import identifier, literal
 from touchline.schemas import LOADED_AT
-from touchline.sources.csv_records import INSIDE_QUOTES, read_records
-
-_FIELD = rf'(?:"{INSIDE_QUOTES}"|[^",\r\n]*+)'
+from touchline.sources.csv_records import FIELD, read_records
+from touchline.sources.scratch import materialize
 
 
 def ingest_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -27,9 +26,23 @@ def ingest_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequenc
     return parsed.where(F.when(F.col("problem").isNull(), True).otherwise(complaint)).select(*columns, LOADED_AT)
 
 
-def scan_csv_verbatim(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """An export for profiling, in which nothing counts as missing: empty fields are the empty text."""
-    return ingest_csv(spark, paths, columns).drop(LOADED_AT).fillna("")
+def scan_csv_verbatim(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Unknown files for profiling: per data record its ``file``, the ``names`` in its header, and its ``values``.
+
+    Nothing is trimmed, typed or taken for missing, and nothing fails. A record that cannot be laid under its
+    header has a ``problem``, and so has a header with broken quoting, which gets a row of its own.
+    """
+    fields = F.expr(f"transform({_fields_sql()}, field -> {_unquoted_sql('field')})")
+    values = F.when(F.col("record").rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), fields).alias("values")
+    records = materialize(read_records(spark, paths).select("file", "is_header", values))
+    headers = materialize(records.where("is_header").selectExpr("file", "values AS names"))
+    problem = (
+        F.when(F.col("names").isNull(), F.expr("if(is_header, 'broken header', 'below a broken header')"))
+        .when(F.col("values").isNull(), "broken quoting")
+        .when(F.size("values") != F.size("names"), "wrong number of fields")
+    )
+    named = records.join(headers, "file").withColumn("problem", problem)
+    return named.where("NOT is_header OR problem IS NOT NULL").select("file", "names", "values", "problem")
 
 
 def parse_export(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -50,7 +63,7 @@ def parse_export(records: DataFrame, columns: Sequence[str]) -> DataFrame:
 def record_problem(columns: Sequence[str]) -> Column:
     """What is wrong with a record of an export with these columns, or null."""
     header = ",".join(f'(?:{re.escape(name)}|"{re.escape(name)}")' for name in columns)
-    fields = ",".join([_FIELD] * len(columns))
+    fields = ",".join([FIELD] * len(columns))
     of_header = F.when(~F.col("record").rlike(rf"\A{header}\z"), "unexpected header")
     of_data = F.when(~F.col("record").rlike(rf"\A{fields}\z"), "malformed record")
     return F.when(F.col("is_header"), of_header).otherwise(of_data)
@@ -58,13 +71,16 @@ def record_problem(columns: Sequence[str]) -> Column:
 
 def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the unquoted, otherwise unchanged fields of each record. An empty field, quoted or not, is null."""
-    with_quotes = f"regexp_extract_all(record || ',', {literal(f'({_FIELD}),')}, 1)"
-    cut = records.withColumn("_fields", F.expr(f"if(contains(record, '\"'), {with_quotes}, split(record, ','))"))
+    cut = records.withColumn("_fields", F.expr(_fields_sql()))
     quoted = cut.withColumns({name: F.expr(f"get(_fields, {index})") for index, name in enumerate(columns)})
-    return quoted.withColumns({name: _unquoted(name) for name in columns}).drop("_fields")
+    unquoted = {name: F.expr(f"nullif({_unquoted_sql(identifier(name))}, '')") for name in columns}
+    return quoted.withColumns(unquoted).drop("_fields")
+
+
+def _fields_sql() -> str:
+    with_quotes = f"regexp_extract_all(record || ',', {literal(f'({FIELD}),')}, 1)"
+    return f"""if(contains(record, '"'), {with_quotes}, split(record, ','))"""
 
 
-def _unquoted(column: str) -> Column:
-    field = identifier(column)
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
+def _unquoted_sql(field: str) -> str:
+    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

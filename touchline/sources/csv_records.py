@@ -1,26 +1,26 @@
 """From CSV files to whole records, in parallel even within one file.
 
-Spark's multi-line CSV reader gives each file to one task, skips blank records and lets stray quotes
-pass. So files are read as lines, which Spark splits freely, and the few lines that end inside a quoted
-field are joined to the next. Only a line with an odd number of quotes, an *edge*, can open or close
-such a field.
+Spark's multi-line CSV reader gives each file to one task, skips blank records and lets stray quotes pass. So
+files are read as lines, which Spark splits freely, and lines that end inside a quoted field are joined to the next.
+
+A *stop* is a line that cannot lie in the middle of a record. A record of several lines runs from a stop that opens
+a quoted field to the very next stop, if that closes it. Every other line is a record of its own, broken or not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.sources.scratch import materialize
-from touchline.sources.tables import is_small
-
 TEXT_OPTIONS = {"lineSep": "\n"}
 
-INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_OPENS_FIELD = rf'(?:\A|,)"{INSIDE_QUOTES}\z'
-_CLOSES_FIELD = rf'\A{INSIDE_QUOTES}"(?:,|\r?\z)'
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+FIELD = f'(?:"{_INSIDE_QUOTES}"|[^",]*+)'
+_OPENS = rf'\A(?:{FIELD},)*+"{_INSIDE_QUOTES}\z'
+_CONTINUES = rf'\A{_INSIDE_QUOTES}(?:",(?:{FIELD},)*+"{_INSIDE_QUOTES})?\z'
+_CLOSES = rf'\A{_INSIDE_QUOTES}"(?:,{FIELD})*+\r?\z'
 
 
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -37,85 +37,48 @@ def with_origin(lines: DataFrame) -> DataFrame:
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Turn lines, straight from ``with_origin``, into one ``record`` per row; ``is_header`` marks a file's first.
 
-    A quote that no later line closes leaves only its own line broken. Further columns, which must be
-    constant within a file, pass through. Of a large input, only the lines in doubt are shuffled.
+    A stray quote breaks only its own line. Further columns, which must be constant within a file, pass through.
     """
     of_file = [name for name in lines.columns if name not in ("value", "split")]
-    text, quote = F.col("value"), F.lit('"')
-    is_edge = F.contains(text, quote) & (F.regexp_count(text, quote) % 2 == 1)
-    edge = F.struct(text.rlike(_OPENS_FIELD).alias("opens"), text.rlike(_CLOSES_FIELD).alias("closes"))
-    # The id rises by one with each line of a split, also when a lost task is run again.
-    marked = lines.withColumns({"line": F.monotonically_increasing_id(), "edge": F.when(is_edge, edge)})
-
-    if is_small(lines):
-        whole_files = marked.withColumn("chunk", F.lit(0))
-        records = _join_lines(whole_files.withColumn("is_header", F.row_number().over(_in_chunk()) == 1), of_file)
-    else:
-        triaged = _triage(materialize(marked))
-        # Spark may run a reader's checks ahead of this filter, and they must not see parts of records.
-        whole = triaged.where("NOT in_doubt").selectExpr(*of_file, "is_header", "if(in_doubt, NULL, value) AS value")
-        records = whole.union(_join_lines(triaged.where("in_doubt"), of_file))
-    without_line_end = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
-    return records.selectExpr(*of_file, "is_header", without_line_end)
-
-
-def _join_lines(lines: DataFrame, of_file: Sequence[str]) -> DataFrame:
-    """Follow the quotes through each ``chunk`` of a file, and join the lines of each record."""
-    order = _in_chunk()
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    # An edge that can only open, or only close, settles the state. One that could do both flips it.
-    edges = F.col("edges")
-    settled = F.when(~(F.col("edge.opens") & F.col("edge.closes")), edges - F.col("edge.opens").cast("int"))
-    in_quotes = (edges - F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0))) % 2 == 1
-    gets_closed = F.expr("lead(edge.closes, 1, false) IGNORE NULLS").over(order)
-    earlier_records = F.count_if("ends_record").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    return (
-        lines.withColumn("edges", F.count("edge").over(so_far))
-        .withColumn("ends_record", ~(in_quotes & gets_closed))
-        .withColumn("record_no", earlier_records)
-        .groupBy(*of_file, "chunk", "record_no")
-        .agg(F.bool_or("is_header").alias("is_header"), F.array_join(in_order, "\n").alias("value"))
-        .drop("chunk", "record_no")
-    )
-
-
-def _in_chunk() -> WindowSpec:
-    return Window.partitionBy("file", "chunk").orderBy("split", "line")
-
-
-def _triage(lines: DataFrame) -> DataFrame:
-    """Mark stored lines ``in_doubt`` unless they are certainly records of their own, and add their ``chunk``."""
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    between_edges = (
-        lines.where("edge IS NOT NULL")
-        .withColumn("next", F.lead(F.struct("line", "edge.closes")).over(in_split))
-        .where("edge.opens AND next.closes AND next.line > line + 1")
-        .selectExpr("explode(sequence(line + 1, next.line - 1)) AS line", "true AS is_enclosed")
+    text = F.col("value")
+    ends = F.struct(text.rlike(_OPENS).alias("opens"), text.rlike(_CLOSES).alias("closes"))
+    stop = F.when(text.contains('"') & ~text.rlike(_CONTINUES), ends)
+    # The id rises with each line of a split, also when a lost task is run again.
+    marked = lines.withColumns({"line": F.monotonically_increasing_id(), "stop": stop})
+    # One row per split is no more than Spark holds anyway to plan the scan.
+    chunked = marked.join(F.broadcast(_chunks(marked)), ["file", "split"])
+
+    order = "PARTITION BY file, chunk ORDER BY split, line"
+    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
+    # Of several stops in a row that could each begin a record with the next, every second one ends a record instead.
+    placed = (
+        chunked.selectExpr(
+            "*",
+            f"count(stop) {so_far} AS stops",
+            f"stop.opens AND lead(stop.closes, 1, false) IGNORE NULLS OVER ({order}) AS could_begin",
+            f"chunk = 0 AND row_number() OVER ({order}) = 1 AS is_header",
+        )
+        .selectExpr("*", f"(stops - max(if(NOT could_begin, stops, 0)) {so_far}) % 2 = 0 AS ends_record")
+        .selectExpr("*", f"count_if(ends_record) {so_far} - int(ends_record) AS record_no")
     )
-    # Both tables are stored so that Spark knows their size, and broadcasts them as long as they are small.
-    placed = lines.join(materialize(_chunks(lines)), ["file", "split"]).join(materialize(between_edges), "line", "left")
-    return placed.selectExpr(
-        "*",
-        "edge IS NOT NULL OR is_enclosed IS NOT NULL OR splits_in_chunk > 1 AS in_doubt",
-        "split = 0 AND line = first_line AS is_header",
+    records = placed.groupBy(*of_file, "chunk", "record_no").agg(
+        F.bool_or("is_header").alias("is_header"),
+        F.expr(r"array_join(sort_array(collect_list(struct(split, line, value))).value, '\n') AS value"),
     )
+    without_line_end = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record"
+    return records.selectExpr(*of_file, "is_header", without_line_end)
 
 
 def _chunks(lines: DataFrame) -> DataFrame:
     """The ``chunk`` of each split, counted from 0. A split joins the one before it if a record may span both."""
-    line_if_edge = F.when(F.col("edge").isNotNull(), F.col("line"))
+    line_if_stop = F.when(F.col("stop").isNotNull(), F.col("line"))
     splits = lines.groupBy("file", "split").agg(
-        F.min("line").alias("first_line"),
-        F.min_by("edge.closes", line_if_edge).alias("first_closes"),
-        F.max_by("edge.opens", line_if_edge).alias("last_opens"),
+        F.min_by("stop.closes", line_if_stop).alias("first_closes"),
+        F.max_by("stop.opens", line_if_stop).alias("last_opens"),
     )
     in_file = Window.partitionBy("file")
     earlier = in_file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     opened = F.last("last_opens", ignorenulls=True).over(earlier)
     closed = F.last("first_closes", ignorenulls=True).over(in_file.orderBy(F.desc("split")))
-    return (
-        splits.withColumn("is_cut", (F.count("*").over(earlier) > 0) & ~(opened & closed).eqNullSafe(True))
-        .select("file", "split", "first_line", F.count_if("is_cut").over(in_file.orderBy("split")).alias("chunk"))
-        .withColumn("splits_in_chunk", F.count("*").over(Window.partitionBy("file", "chunk")))
-    )
+    cut = splits.withColumn("is_cut", (F.count("*").over(earlier) > 0) & ~(opened & closed).eqNullSafe(True))
+    return cut.select("file", "split", F.count_if("is_cut").over(in_file.orderBy("split")).alias("chunk"))

@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from datetime import datetime
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.csv_records import TEXT_OPTIONS
 from touchline.sources.files import Files
+from touchline.sources.tables import control_rows
 
 FILE_KEY = ("delivery_id", "export_name", "file_id")
 LANDING_SCHEMA = "value string, delivery_id bigint, export_name string, file_id bigint"
 
 
+@dataclass(frozen=True, order=True)
+class Delivery:
+    """One full export of leads and contracts. Deliveries sort in the order of their arrival."""
+
+    arrived_at: datetime
+    delivery_id: int
+    folder: str = field(compare=False)
+
+    @property
+    def notes(self) -> dict[str, object]:
+        return {"arrived_at": self.arrived_at.isoformat(), "delivery_id": self.delivery_id, "landed_in": self.folder}
+
+    @classmethod
+    def from_notes(cls, notes: Mapping[str, Any]) -> Delivery:
+        return cls(datetime.fromisoformat(notes["arrived_at"]), notes["delivery_id"], notes["landed_in"])
+
+
+def read_deliveries(deliveries: DataFrame, landing: str) -> list[Delivery]:
+    """The rows of a ``deliveries`` table in order, with their folders below ``landing``."""
+    rows = control_rows(deliveries, "deliveries")
+    return sorted(Delivery(row.arrived_at, row.delivery_id, delivery_folder(landing, row.delivery_id)) for row in rows)
+
+
 def land_records(records: DataFrame, landing: str) -> None:
     """Restore the CSV files of an ``export_records`` table, next to those that have landed already.
 
@@ -36,6 +66,9 @@ def landed_deliveries(spark: SparkSession, landing: str) -> list[int]:
 
 
 def export_paths(spark: SparkSession, folder: str, export: str) -> list[str]:
-    """What a delivery holds of one export: ``leads.csv``, ``leads-2.csv``, ``leads/`` or ``export_name=leads/``."""
-    names = Files(spark, folder).names(folder)
-    return [f"{folder}/{name}" for name in names if name.removeprefix("export_name=").startswith(export)]
+    """What a delivery holds of one export: ``leads.csv``, ``leads-2.csv.gz``, ``leads/`` or ``export_name=leads/``.
+
+    Other names, such as ``leads.csv.bak`` or ``leads-old.csv``, are no part of it.
+    """
+    documented = re.compile(rf"(export_name=)?{export}|{export}(-[0-9]+)?\.csv(\.gz|\.bz2)?")
+    return [f"{folder}/{name}" for name in Files(spark, folder).names(folder) if documented.fullmatch(name)]

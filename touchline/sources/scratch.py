@@ -30,8 +30,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for the outputs of a job whose caller names none. It outlives the application."""
-    return f"{shared_root(spark)}/touchline-{job}-{uuid.uuid4().hex}"
+    """A new folder for the outputs of a job whose caller names none. It goes with the application."""
+    return f"{_session_folder(spark, shared_root(spark))}/{job}-{uuid.uuid4().hex}"
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -13,23 +13,15 @@ from touchline.schemas import TABLE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
-# Session setting: the size below which a table is not searched for skew. It changes plans, never results.
-SMALL_TABLE_BYTES = "spark.touchline.smallTableBytes"
-_DEFAULT_SMALL_TABLE_BYTES = str(8 << 20)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open ``<data_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether one task gets through the whole table in moments, so that no key or file is worth splitting.
-
-    This asks the optimizer, whose estimate costs no job and errs on the high side after joins.
-    """
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size < int(table.sparkSession.conf.get(SMALL_TABLE_BYTES, _DEFAULT_SMALL_TABLE_BYTES))
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """One table from any number of Parquet folders, even none."""
+    return spark.read.schema(schema).parquet(*folders) if folders else control_table(spark, [], schema)
 
 
 def control_rows(table: DataFrame, what: str, bound: int = 100_000) -> list[Row]:

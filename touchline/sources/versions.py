@@ -7,7 +7,10 @@ simply be started again. One writer per folder is assumed.
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.sources.files import Files
+from touchline.sources.scratch import job_folder
 from touchline.sources.tables import control_table
 
 
@@ -65,17 +69,36 @@ class Versions:
             self._files.create_text(self._marker(number), json.dumps(marker))
         return self[number]
 
+    def unused_folders(self, in_use: Iterable[Version]) -> list[str]:
+        """The folders of all other versions and of abandoned drafts. Delete them only while no job writes here."""
+        drafts = (name for name in self._files.names(self.root) if re.fullmatch("[0-9a-f]{32}", name))
+        return sorted({f"{self.root}/{name}" for name in drafts} - {version.folder for version in in_use})
+
     def _marker(self, number: int) -> str:
         return f"{self.root}/_commits/{number}.json"
 
 
-def read_across(versions: Versions, table: str, schema: str) -> DataFrame:
-    """The Parquet table ``<folder>/<table>`` of every version in one scan, with its number as ``version``."""
-    spark, committed = versions.spark, versions.all()
-    if not committed:
-        return control_table(spark, [], f"version bigint, {schema}")
-    names = [(version.number, version.folder.rpartition("/")[2]) for version in committed]
-    numbers = control_table(spark, names, "version bigint, _folder string")
-    rows = spark.read.schema(schema).parquet(*(f"{version.folder}/{table}" for version in committed))
+@contextmanager
+def new_output(spark: SparkSession, output_dir: str | None) -> Iterator[str]:
+    """A folder for all tables of one run of a job. If the block ends well, it becomes the ``latest_output``."""
+    versions = Versions(spark, output_dir or job_folder(spark, "output"))
+    draft = versions.draft()
+    yield draft
+    versions.commit(draft)
+
+
+def latest_output(spark: SparkSession, output_dir: str) -> str:
+    """The folder with the tables of the last complete run of a job."""
+    if (latest := Versions(spark, output_dir).latest()) is None:
+        raise LookupError(f"no job has finished in {output_dir}")
+    return latest.folder
+
+
+def read_across(spark: SparkSession, versions: Mapping[int, Version], table: str, schema: str, key: str) -> DataFrame:
+    """The Parquet table ``<folder>/<table>`` of all these versions in one scan, each with its number as ``key``."""
+    if not versions:
+        return control_table(spark, [], f"{key} bigint, {schema}")
+    names = [(number, version.folder.rpartition("/")[2]) for number, version in versions.items()]
+    rows = spark.read.schema(schema).parquet(*(f"{version.folder}/{table}" for version in versions.values()))
     located = rows.withColumn("_folder", F.split_part("_metadata.file_path", F.lit("/"), F.lit(-3)))
-    return F.broadcast(numbers).join(located, "_folder").drop("_folder")
+    return control_table(spark, names, f"{key} bigint, _folder string").join(located, "_folder").drop("_folder")
