@@ -9,10 +9,11 @@ import pytest
 
 from tests.support import assert_same_rows, configured, contract, duckdb_over, layers_of, lead, rows, sql_rows
 from touchline.models import markov, scores
-from touchline.models.scorecard import Scorecard
+from touchline.models.scorecard import WEIGHTS_SCHEMA, Scorecard
 from touchline.plans.scoring import score_with_stored_model, train_and_score
 from touchline.queries import models, profiles
 from touchline.sources.tables import control_table
+from touchline.sources.versions import latest_output, new_output
 
 TRANSITIONS = "origin string, target string, steps bigint"
 
@@ -44,8 +45,18 @@ def test_removal_effects_match_removing_each_channel(spark, awkward_dir):
         transitions = sql_rows(database, "channel_transitions")
     expected = removal_effects(transitions)
     assert_same_rows(models.markov_channel_attribution(spark, awkward_dir).collect(), expected)
-    with_joins = markov.markov_channel_attribution(control_table(spark, transitions, TRANSITIONS), local_channels=0)
-    assert_same_rows(with_joins.collect(), expected)
+    in_blocks = markov.markov_channel_attribution(control_table(spark, transitions, TRANSITIONS), channels_per_task=1)
+    assert_same_rows(in_blocks.collect(), expected)
+
+
+def test_many_channels_and_a_nearly_endless_loop(spark):
+    dice, names = np.random.default_rng(1), [f"c{number}" for number in range(150)]
+    ends = [markov.CONVERSION, markov.LOSS]
+    transitions = [(markov.START, name, 5) for name in [*names, "ping"]]
+    transitions += [(a, str(b), dice.integers(1, 9)) for a in names for b in [*dice.choice(names, 6, False), *ends]]
+    transitions += [("ping", "pong", 9_999), ("pong", "ping", 9_994), ("pong", markov.CONVERSION, 5)]
+    found = markov.markov_channel_attribution(control_table(spark, transitions, TRANSITIONS))
+    assert_same_rows(rows(found, "channel", "credit_share"), [(x[0], x[3]) for x in removal_effects(transitions)])
 
 
 def test_without_conversions_no_channel_has_credit(spark, empty_dir):
@@ -78,12 +89,25 @@ def test_scores_beat_the_channel_rate_on_held_out_rows(spark, larger_sample_dir,
 
     assert model_error < baseline_error
     assert all(0 <= score <= 1 for *_, score in scored) and len({row[0] for row in scored}) == len(scored)
-    reported = spark.read.parquet(str(tmp_path / "test_errors")).collect()
+    reported = spark.read.parquet(f"{latest_output(spark, str(tmp_path))}/test_errors").collect()
     assert_same_rows(reported, [(len(held_out), model_error, baseline_error)])
     with configured(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         assert rows(query(spark, larger_sample_dir)) == scored
 
 
+@pytest.mark.parametrize("prediction", [scores.LEAD_PROPENSITY, scores.CANCELLATION_RISK], ids=lambda x: x.outcome)
+def test_scores_beat_the_channel_rate_when_hundreds_of_channels_are_the_only_signal(spark, prediction):
+    examples = spark.range(60_000).selectExpr(
+        "if(id < 18000, 'train', 'test') AS data_split",
+        "string(id % 900) AS source",
+        f"pmod(xxhash64(id), 100) < 5 + pmod(xxhash64(id % 900, 'rate'), 80) AS {prediction.outcome}",
+        *(f"pmod(xxhash64(id, '{name}'), 7) AS {name}" for name in prediction.features[1:]),
+    )
+    model = prediction.fit(examples)
+    errors = prediction.test_errors(examples, model).first()
+    assert errors.model_mse < errors.baseline_mse and model.weights.where("feature = 'source'").count() == 900
+
+
 def test_lead_features_look_only_at_earlier_days_and_splits_follow_the_cutoff(spark):
     days = ["2025-03-01", "2025-03-01", "2025-03-31", "2025-04-01", "2025-04-02", None]
     mart = layers_of(
@@ -110,7 +134,9 @@ def test_without_both_outcomes_the_score_is_the_training_rate(spark, empty_dir,
 
 
 def test_a_stored_scorecard_scores_later_rows_with_unseen_levels(spark, tmp_path):
-    Scorecard(0.5, weights={"source": {"google": float(np.log(3))}}).save(spark, str(tmp_path / "scorecard.json"))
+    weights = control_table(spark, [("source", "google", float(np.log(3)))], WEIGHTS_SCHEMA)
+    with new_output(spark, str(tmp_path)) as folder:
+        Scorecard(0.5, ["source"], weights).save(folder)
     mart = layers_of(spark, [lead(1), lead(2, source="billboard")]).stored_mart
     scored = score_with_stored_model(scores.LEAD_PROPENSITY, scores.lead_examples(mart), str(tmp_path))
     assert_same_rows(scored.collect(), [(1, "open", False, 0.75), (2, "open", False, 0.5)])

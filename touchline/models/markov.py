@@ -2,30 +2,31 @@
 
 See Anderl et al., "Mapping the customer journey" (2016). Let ``N[i, j]`` be the expected number of visits
 to state ``j`` from state ``i``, the chain's fundamental matrix. Removing channel ``c`` loses exactly the
-conversions that pass through it, which is ``N[start, c] / N[c, c] * N[c, conversion]``. So one matrix gives
-the removal effects of all channels, with no simulation.
+conversions that pass through it, which is ``N[start, c] / N[c, c] * N[c, conversion]``. So the start row, the
+diagonal and the conversion column give all removal effects, with no simulation. The matrix is never formed: each
+task gets the observed steps, which are sparse, and solves for the columns of a block of channels.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import ratio
+from touchline.models.linear import solve
 from touchline.operators.cohorts import data_cutoff
 from touchline.operators.journeys import is_journey_complete, positioned_touchpoints
+from touchline.operators.skew import fan_out
 from touchline.settings import WINDOW_DAYS
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import control_table
 
 # Channel names are trimmed, so none can be mistaken for one of these states.
 START, CONVERSION, LOSS = " start", " conversion", " loss"
 
-# A chain of up to this many channels is solved as one local matrix of 8 MB, and a larger one with joins.
-LOCAL_CHANNELS = 1_000
-_NEGLIGIBLE = 1e-15
-_VISITS_SCHEMA = "origin string, target string, weight double"
+CHANNELS_PER_TASK = 128
 
 
 def channel_transitions(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
@@ -41,25 +42,10 @@ def channel_transitions(mart: DataFrame, window_days: int = WINDOW_DAYS) -> Data
     return steps.groupBy("origin", "target").agg(F.count("*").alias("steps"))
 
 
-def markov_channel_attribution(transitions: DataFrame, local_channels: int = LOCAL_CHANNELS) -> DataFrame:
+def markov_channel_attribution(transitions: DataFrame, channels_per_task: int = CHANNELS_PER_TASK) -> DataFrame:
     """Per channel: its touchpoints, its removal effect, and its share of the credit and of the conversions."""
     transitions = materialize(transitions)
-    states = transitions.groupBy("origin").agg(F.sum("steps").alias("touchpoints"))
-    chain = transitions.join(states, "origin").selectExpr("origin", "target", "steps / touchpoints AS weight")
-    visits = _solve_locally(chain) if states.count() <= local_channels + 1 else _solve_with_joins(chain)
-
-    def entries(condition: str, channel: str, name: str) -> DataFrame:
-        return visits.where(condition).selectExpr(f"{channel} AS channel", f"weight AS {name}")
-
-    losses = (
-        states.where(F.col("origin") != START)
-        .withColumnRenamed("origin", "channel")
-        .join(entries(f"origin = '{START}'", "target", "reached"), "channel")
-        .join(entries("origin = target", "origin", "revisited"), "channel")
-        .join(entries(f"target = '{CONVERSION}'", "origin", "converts"), "channel", "left")
-        .selectExpr("channel", "touchpoints", "reached / revisited * coalesce(converts, 0) AS lost")
-    )
-    losses = materialize(losses)
+    losses = materialize(_losses(transitions, channels_per_task))
     # The chain converts exactly as often as the journeys that it was fitted to.
     converted = transitions.where(F.col("target") == CONVERSION).agg(F.sum("steps")).scalar()
     started = transitions.where(F.col("origin") == START).agg(F.sum("steps")).scalar()
@@ -73,34 +59,24 @@ def markov_channel_attribution(transitions: DataFrame, local_channels: int = LOC
     )
 
 
-def _solve_locally(chain: DataFrame) -> DataFrame:
-    """The start row, the diagonal and the conversion column of the fundamental matrix."""
-    steps = chain.collect()
-    names = sorted({START, CONVERSION, LOSS, *(step.origin for step in steps)})
-    index = {name: position for position, name in enumerate(names)}
-    system = np.identity(len(names))
-    for origin, target, weight in steps:
-        system[index[origin], index[target]] -= weight
-    visits = np.linalg.inv(system).clip(min=0)
-    needed = {pair for name in names for pair in ((START, name), (name, name), (name, CONVERSION))}
-    rows = [(origin, target, float(visits[index[origin], index[target]])) for origin, target in needed]
-    return control_table(chain.sparkSession, rows, _VISITS_SCHEMA)
-
-
-def _solve_with_joins(chain: DataFrame) -> DataFrame:
-    """The fundamental matrix as ``(I + Q)(I + Q^2)(I + Q^4)...``, which doubles the path length per pass."""
-    visits = chain.select("origin").distinct().selectExpr("origin", "origin AS target", "1d AS weight")
-    power = materialize(chain)
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        visits = materialize(_summed(visits.union(_products(visits, power))))
-        power = materialize(_summed(_products(power, power)))
-    return visits
+def _losses(transitions: DataFrame, channels_per_task: int) -> DataFrame:
+    """Each ``channel`` with its ``touchpoints``, and the chance of conversion that is ``lost`` without it."""
+    blocks = transitions.select("origin").distinct().count() // channels_per_task + 1
 
+    def of_block(block: tuple[pa.Scalar], steps: pa.Table) -> pa.Table:
+        names = pa.array(sorted({START, CONVERSION, LOSS, *steps["origin"].unique().to_pylist()}))
+        origin, target = (pc.index_in(steps[end], names).to_numpy() for end in ("origin", "target"))
+        touchpoints = np.bincount(origin, steps["steps"], len(names))
+        chance = steps["steps"].to_numpy() / touchpoints[origin]
 
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    joined = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return joined.selectExpr("origin", "target", "first * second AS weight")
+        def visits_to(state: int) -> np.ndarray:
+            unit = np.eye(1, len(names), state)[0]
+            return solve(lambda x: x - np.bincount(origin, chance * x[target], len(names)), unit).clip(min=0)
 
+        start, converts = names.index(START).as_py(), visits_to(names.index(CONVERSION).as_py())
+        own = np.setdiff1d(origin, [start])[block[0].as_py() :: blocks]
+        lost = np.array([(visits := visits_to(channel))[start] / visits[channel] for channel in own]) * converts[own]
+        return pa.table({"channel": names.take(own), "touchpoints": touchpoints[own].astype(np.int64), "lost": lost})
 
-def _summed(terms: DataFrame) -> DataFrame:
-    return terms.groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
+    copies = fan_out(transitions.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
+    return copies.groupBy("block").applyInArrow(of_block, "channel string, touchpoints bigint, lost double")

@@ -1,99 +1,105 @@
-"""A logistic scorecard: one weight per level of each categorical feature, readable by people and by SQL."""
+"""A logistic scorecard: one weight per level of each categorical feature, in a table that people and SQL can read.
+
+Features are fitted one after the other, each to what those before it leave unexplained. The first thus gives every
+one of its levels that level's own rate. Rates are shrunk by as much as their spread could be chance, so a rare
+level counts for little and a useless feature for nothing. Any number of levels will do, as they stay in tables.
+"""
 
 from __future__ import annotations
 
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import ratio, total
+from touchline.functions.numbers import total
+from touchline.operators.reshape import labelled, stack
+from touchline.operators.skew import lookup
 from touchline.sources.files import Files
 from touchline.sources.scratch import materialize
+from touchline.sources.tables import control_table, read_folders
 
-MISSING = "(missing)"
-
-# A level gets a weight of its own only if it is frequent enough to learn one. All others weigh 0.
-MAX_LEVELS = 200
-MIN_LEVEL_ROWS = 20
+WEIGHTS_SCHEMA = "feature string, level string, weight double"
 
-# A Gaussian prior on each weight, with a standard deviation of 1 / sqrt(this) in log-odds.
-_PRIOR_STRENGTH = 15.0
+# A later feature is used only if its levels differ by this many standard deviations more than chance explains.
+_SIGNIFICANCE = 2
 # Weights are rounded, so that the order in which tasks are added up cannot change a score.
 _WEIGHT_DECIMALS = 5
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Starts from the training rate, and adds ``offset`` and the weights of a row's levels to its log-odds."""
+    """Starts from the training rate, and adds the ``weights`` of a row's levels to its log-odds. Unseen ones add 0."""
 
     base_rate: float
-    offset: float = 0.0
-    weights: dict[str, dict[str, float]] = field(default_factory=dict)
-
-    def score(self) -> Column:
-        """The chance of the outcome, from the feature columns of a row."""
-        if not self.weights:
-            return F.lit(self.base_rate)
-        log_odds = F.lit(_logit(self.base_rate) + self.offset)
-        for feature, levels in sorted(self.weights.items()):
-            table = F.from_json(F.lit(json.dumps(levels)), "map<string, double>")
-            log_odds += F.coalesce(table[_level(feature)], F.lit(0.0))
-        return 1 / (1 + F.exp(-log_odds))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        Files(spark, path).create_text(path, json.dumps(asdict(self), indent=2))
+    features: Sequence[str]
+    weights: DataFrame
+
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``, the chance of the outcome, to rows with the feature columns."""
+        scored = rows.withColumn("score", F.lit(self.base_rate))
+        for feature in self.features:
+            scored = _adjust(scored, feature, self.weights.where(F.col("feature") == feature))
+        return scored
+
+    def save(self, folder: str) -> None:
+        self.weights.write.parquet(f"{folder}/weights")
+        header = json.dumps({"base_rate": self.base_rate, "features": list(self.features)}, indent=2)
+        Files(self.weights.sparkSession, folder).create_text(f"{folder}/scorecard.json", header)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Scorecard:
-        return cls(**json.loads(Files(spark, path).read_text(path)))
+    def load(cls, spark: SparkSession, folder: str) -> Scorecard:
+        header = json.loads(Files(spark, folder).read_text(f"{folder}/scorecard.json"))
+        return cls(**header, weights=read_folders(spark, [f"{folder}/weights"], WEIGHTS_SCHEMA))
 
 
 def fit_scorecard(train: DataFrame, features: Sequence[str], outcome: str) -> Scorecard:
     """Fit to a boolean ``outcome``. Without both outcomes, the scorecard is the training rate, or 0 without rows.
 
-    Rows with equal features are counted first, so each iteration reads those cells and not the rows.
+    Rows with equal features are counted first, so each stage reads those cells and not the rows.
     """
-    tokens = F.array(*(F.concat(F.lit(f"{feature}="), _level(feature)) for feature in features))
-    counts = train.groupBy(*features).agg(F.count("*").alias("rows"), F.count_if(outcome).alias("hits"))
-    cells = materialize(counts.select(tokens.alias("tokens"), "rows", "hits", ratio("hits", "rows").alias("rate")))
+    cells = materialize(train.groupBy(*features).agg(F.count("*").alias("rows"), F.count_if(outcome).alias("hits")))
     rows, hits = cells.agg(total("rows"), total("hits")).first()
     base_rate = hits / rows if rows else 0.0
-    vocabulary = _frequent_tokens(cells) if 0 < hits < rows else []
-    if not vocabulary:
-        return Scorecard(base_rate)
-
-    encoded = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features").transform(cells)
-    model = GeneralizedLinearRegression(
-        family="binomial", labelCol="rate", weightCol="rows", regParam=_PRIOR_STRENGTH / (
-            hits * (1 - base_rate)
-        ), tol=1e-3
-    ).fit(encoded)
-    weights: dict[str, dict[str, float]] = {}
-    for token, weight in zip(vocabulary, model.coefficients.toArray(), strict=True):
-        feature, _, level = token.partition("=")
-        weights.setdefault(feature, {})[level] = round(float(weight), _WEIGHT_DECIMALS)
-    return Scorecard(base_rate, round(model.intercept - _logit(base_rate), _WEIGHT_DECIMALS), weights)
-
-
-def _frequent_tokens(cells: DataFrame) -> list[str]:
-    tokens = cells.select("rows", F.posexplode("tokens").alias("feature", "token"))
-    counts = tokens.groupBy("feature", "token").agg(F.sum("rows").alias("rows")).where(F.col("rows") >= MIN_LEVEL_ROWS)
-    ranked = counts.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("rows"), "token"))
-    )
-    frequent = ranked.where(F.col("rank") <= MAX_LEVELS).select("feature", "rank", "token").collect()
-    return [row.token for row in sorted(frequent)]
+
+    scored, fitted = cells.withColumn("score", F.lit(base_rate)), {}
+    for stage, feature in enumerate(features if 0 < hits < rows else ()):
+        if (weights := _fit_levels(scored, feature, _SIGNIFICANCE if stage else 0)) is not None:
+            scored, fitted[feature] = _adjust(scored, feature, weights), labelled(weights, feature=feature)
+    even_if_none = control_table(train.sparkSession, [], WEIGHTS_SCHEMA)
+    return Scorecard(base_rate, list(fitted), stack([even_if_none, *fitted.values()]))
+
+
+def _fit_levels(cells: DataFrame, feature: str, significance: float) -> DataFrame | None:
+    """Each level's ``weight``: its shrunken rate against the rate that its scores so far expect."""
+    sums = {"rows": "rows", "hits": "hits", "expected": "rows * score", "variance": "rows * score * (1 - score)"}
+    measures = (F.expr(f"sum({term}) AS {name}") for name, term in sums.items())
+    levels = materialize(cells.groupBy(_level(feature)).agg(*measures))
+    chi_square = F.expr("sum(try_divide(pow(hits - expected, 2), variance))")
+    count, rows, spread = levels.agg(F.count("*"), F.sum("rows"), chi_square).first()
+    excess = spread - (count - 1)
+    if count in (1, rows) or excess <= significance * math.sqrt(2 * (count - 1)):
+        return None
+
+    # The beta-binomial estimate of how many rows the expectation is worth.
+    prior_rows = max((rows - count) / excess - 1, 0.5)
+    expected = F.col("expected") / F.col("rows")
+    shrunken = (F.col("hits") + prior_rows * expected) / (F.col("rows") + prior_rows)
+    return levels.select("level", F.round(_logit(shrunken) - _logit(expected), _WEIGHT_DECIMALS).alias("weight"))
+
+
+def _adjust(scored: DataFrame, feature: str, weights: DataFrame) -> DataFrame:
+    weighted = lookup(scored.select("*", _level(feature)), weights.select("level", "weight"), ["level"])
+    score = F.expr("1 / (1 + (1 / score - 1) * exp(-coalesce(weight, 0)))")
+    return weighted.withColumn("score", score).drop("level", "weight")
 
 
 def _level(feature: str) -> Column:
-    return F.coalesce(F.col(feature).cast("string"), F.lit(MISSING))
+    return F.col(feature).cast("string").alias("level")
 
 
-def _logit(rate: float) -> float:
-    return math.log(rate / (1 - rate))
+def _logit(rate: Column) -> Column:
+    return F.log(rate) - F.log1p(-rate)

@@ -37,16 +37,16 @@ class Prediction:
         return fit_scorecard(examples.where("data_split = 'train'"), self.features, self.outcome)
 
     def scores(self, examples: DataFrame, model: Scorecard) -> DataFrame:
-        return examples.select(self.key, "data_split", self.outcome, model.score().alias("score"))
+        return model.with_score(examples).select(self.key, "data_split", self.outcome, "score")
 
     def test_errors(self, examples: DataFrame, model: Scorecard) -> DataFrame:
         """One row: the mean squared error on the test rows, beside that of predicting each channel's train rate."""
         train, test, hit = F.col("data_split") == "train", F.col("data_split") == "test", F.col(self.outcome)
-        channels = examples.groupBy("source").agg(
+        channels = model.with_score(examples).groupBy("source").agg(
             F.coalesce(ratio(F.count_if(train & hit), F.count_if(train)), F.lit(model.base_rate)).alias("rate"),
             F.count_if(test & hit).alias("hits"),
             F.count_if(test & ~hit).alias("misses"),
-            F.sum(F.when(test, (model.score() - hit.cast("double")) ** 2)).alias("model_error"),
+            F.sum(F.when(test, (F.col("score") - hit.cast("double")) ** 2)).alias("model_error"),
         )
         rows = total(F.col("hits") + F.col("misses"))
         baseline_error = F.expr("sum(hits * pow(1 - rate, 2) + misses * pow(rate, 2))")

@@ -9,22 +9,23 @@ from pyspark.sql import DataFrame
 from touchline.models.scorecard import Scorecard
 from touchline.models.scores import Prediction
 from touchline.sources.scratch import materialize, store
+from touchline.sources.versions import latest_output, new_output
 
 log = logging.getLogger(__name__)
 
-MODEL_FILE = "scorecard.json"
 
-
-def train_and_score(prediction: Prediction, examples: DataFrame, folder: str) -> DataFrame:
-    """Write ``scorecard.json`` and the table ``test_errors`` below ``folder``, and return all scores."""
-    examples = materialize(examples)
-    model = prediction.fit(examples)
-    model.save(examples.sparkSession, f"{folder}/{MODEL_FILE}")
-    errors = store(prediction.test_errors(examples, model), f"{folder}/test_errors")
+def train_and_score(prediction: Prediction, examples: DataFrame, output_dir: str | None) -> DataFrame:
+    """Store a new scorecard and the table ``test_errors`` as the latest output, and return all scores."""
+    examples, spark = materialize(examples), examples.sparkSession
+    with new_output(spark, output_dir) as folder:
+        prediction.fit(examples).save(folder)
+        model = Scorecard.load(spark, folder)
+        errors = store(prediction.test_errors(examples, model), f"{folder}/test_errors")
     log.info("predicting %s: %s", prediction.outcome, errors.first().asDict())
-    return score_with_stored_model(prediction, examples, folder)
+    return prediction.scores(examples, model)
 
 
-def score_with_stored_model(prediction: Prediction, examples: DataFrame, folder: str) -> DataFrame:
-    """Score any examples, such as those of later leads, with the model that an earlier run stored."""
-    return prediction.scores(examples, Scorecard.load(examples.sparkSession, f"{folder}/{MODEL_FILE}"))
+def score_with_stored_model(prediction: Prediction, examples: DataFrame, output_dir: str) -> DataFrame:
+    """Score any examples, such as those of later leads, with the model that the last run stored."""
+    spark = examples.sparkSession
+    return prediction.scores(examples, Scorecard.load(spark, latest_output(spark, output_dir)))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.models import fractional, markov, maturity, scores
 from touchline.plans.layers import Layers
 from touchline.plans.scoring import train_and_score
-from touchline.sources.scratch import job_folder
 
 
 def fractional_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +35,10 @@ def lead_propensity_scores(spark: SparkSession, data_dir: str, output_dir: str |
     """Learn which leads close a contract, store the model, and score every dated lead."""
     layers = Layers.read(spark, data_dir)
     examples = scores.lead_examples(layers.mart, layers.window_days)
-    return train_and_score(scores.LEAD_PROPENSITY, examples, output_dir or job_folder(spark, "lead-propensity"))
+    return train_and_score(scores.LEAD_PROPENSITY, examples, output_dir)
 
 
 def cancellation_risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn which contracts get cancelled, store the model, and score every dated, attributed contract."""
     examples = scores.contract_examples(Layers.read(spark, data_dir).mart)
-    return train_and_score(scores.CANCELLATION_RISK, examples, output_dir or job_folder(spark, "cancellation-risk"))
+    return train_and_score(scores.CANCELLATION_RISK, examples, output_dir)
