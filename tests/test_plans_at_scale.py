@@ -7,15 +7,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_rows, configured, physical_plan
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, physical_plan, written_plans
 from touchline.operators.attribution import HotSpots, assign_touchpoints, lead_attribution
 from touchline.operators.journeys import customer_journeys
 from touchline.operators.skew import HOT_KEY_ROWS, HotKeys, lookup
 from touchline.plans.layers import Layers
-from touchline.plans.refresh import source_tables
-from touchline.quality.report import rule_violations
+from touchline.quality.report import quality_report, rule_violations
 from touchline.quality.standard import standard_rules
-from touchline.queries import marts, reports
+from touchline.queries import marts, profiles, reports
 from touchline.sources.scratch import materialize
 
 LEADS = 30_000
@@ -101,6 +100,35 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir):
     assert re.findall(r"(\w+)#", columns) == ["lead_id", "email", "vertical", "created_at"]
 
 
-def test_all_column_rules_of_a_table_share_one_scan(spark, sample_dir):
-    rules = [rule for rule in standard_rules() if rule.layer != "marts"]
-    assert physical_plan(rule_violations(source_tables(Layers.read(spark, sample_dir)), rules)).count("FileScan") == 4
+def test_a_hot_address_costs_the_lead_mart_one_more_scan_of_each_input(spark, sample_dir):
+    layers = Layers.read(spark, sample_dir)
+    hot = HotSpots(HotKeys({"nobody@x.example": 8}), HotKeys())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(lead_attribution(layers.leads, layers.contracts, hot=hot))
+    assert plan.count("FileScan") == 4 and plan.count("Exchange hashpartitioning") <= 11
+
+
+def test_the_customer_mart_merges_the_leads_once(spark, sample_dir):
+    with written_plans() as plans:
+        plans.append(physical_plan(marts.customer_lifecycle(spark, sample_dir)))
+    assert len(re.findall(r"FileScan parquet \[[^]]*created_at", "".join(plans))) == 1
+
+
+def test_shapes_are_counted_without_shuffling_values(spark, sample_dir):
+    with written_plans() as plans:
+        profiles.shape_profile(spark, sample_dir)
+    (keys,) = re.findall(r"hashpartitioning\((.*?)\)", "".join(plans))
+    assert re.findall(r"(\w+)#", keys) == ["dataset", "column_name", "shape"]
+
+
+def test_only_a_path_is_gathered_and_only_per_journey(leads, contracts):
+    journeys = customer_journeys(materialize(lead_attribution(leads, contracts)))
+    gathering = [line for line in physical_plan(journeys).splitlines() if "collect_list" in line]
+    assert gathering and all(re.search(r"keys=\[[^]]*session", line) for line in gathering)
+    assert "collect_list" not in physical_plan(journeys.drop("path"))
+
+
+@pytest.mark.parametrize("report", [quality_report, rule_violations])
+def test_all_column_rules_of_a_table_share_one_scan(spark, sample_dir, report):
+    rules = [rule for rule in standard_rules() if rule.layer != "marts" and rule.rule_kind != "assertion"]
+    assert physical_plan(report(Layers.read(spark, sample_dir).source_tables, rules)).count("FileScan") == 4

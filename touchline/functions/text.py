@@ -37,7 +37,7 @@ def value_shape(text: Column | str) -> Column:
 def display_shape(text: Column | str) -> Column:
     """A value shape for people to read, in which spaces and the empty text can be seen."""
     visible = F.replace(value_shape(text), F.lit(" "), F.lit("\N{OPEN BOX}"))
-    return F.coalesce(F.nullif(visible, F.lit("")), F.lit("(empty)"))
+    return F.when(F.octet_length(text) > 0, visible).otherwise("(empty)")
 
 
 def shape_pattern(*shapes: str) -> str:

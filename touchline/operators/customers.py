@@ -10,6 +10,7 @@ from touchline.functions.numbers import AMOUNT_TOTAL
 from touchline.functions.ordering import nulls_last
 from touchline.operators.skew import lookup
 from touchline.settings import UNKNOWN
+from touchline.sources.scratch import materialize
 
 
 def customer_addresses(leads: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -40,12 +41,13 @@ def contracts_per_customer(contracts: DataFrame, strict_nulls: bool = False) ->
     )
 
 
-def leads_per_customer(mart: DataFrame, contracts: DataFrame) -> DataFrame:
+def leads_per_customer(mart: DataFrame, signers: DataFrame) -> DataFrame:
     """Per e-mail: its leads, the source of the first, and its *return*: the first lead after its first signing.
 
-    The return may be of any vertical and come however late, but not on the day of that signing.
+    ``signers`` are the ``contracts_per_customer``. The return may be of any vertical and come however late, but not
+    on the day of that signing.
     """
-    first_signings = contracts.groupBy("email").agg(F.min("signed_date").alias("first_signing"))
+    first_signings = signers.selectExpr("email", "first_contract_date AS first_signing")
     earliest = "min(struct(lead_date IS NULL, lead_date, lead_id, source))"
     back = "min(struct(lead_date, lead_id, source, vertical)) FILTER (WHERE lead_date > first_signing)"
     return (
@@ -68,9 +70,8 @@ def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool
 
     ``contracts`` are all distinct contracts with their vertical, orphans included.
     """
-    customers = leads_per_customer(mart, contracts).join(
-        contracts_per_customer(contracts, strict_nulls), "email", "full"
-    )
+    signers = materialize(contracts_per_customer(contracts, strict_nulls))
+    customers = leads_per_customer(mart, signers).join(signers, "email", "full")
     is_active, returned = F.col("active_contracts") > 0, F.col("return_date").isNotNull()
     before, after = F.coalesce("first_contract_vertical", F.lit(UNKNOWN)), F.col("return_lead_vertical")
     comparison = (

@@ -10,7 +10,7 @@ Everything here reads the mart more than once, so give it a stored one.
 from __future__ import annotations
 
 from pyspark.ml.feature import QuantileDiscretizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import days_between, month_of
@@ -18,6 +18,7 @@ from touchline.operators.cohorts import data_cutoff, is_complete
 from touchline.operators.sessions import sessionize
 from touchline.operators.skew import MAX_SLICES, HotKeys, lookup
 from touchline.settings import WINDOW_DAYS
+from touchline.sources.tables import control_rows
 
 PATH_SEPARATOR = " > "
 
@@ -29,35 +30,41 @@ _LEAD = ("lead_id", "conversion_id", "email", "vertical", "source", "lead_date")
 _POSITION = ("journey_id", "touch_no", "pause", "previous_source", "ends_journey", "last_touch_date")
 
 
-def customer_journeys(
-    mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: Column | None = None, with_path: bool = True
-) -> DataFrame:
+def customer_journeys(mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: Column | None = None) -> DataFrame:
     """The journey mart: one row per journey, with its whole channel path, its outcome and its maturity.
 
-    The path is the only part of a row that grows with its journey. It is null without ``with_path``.
+    Journeys are numbered before anything is gathered, so no aggregate holds more than one. Only the path grows
+    with its journey, and Spark does not build it for a reader who leaves that column out.
     """
     ordinary, hot = _split_tracks(mart)
     steps = _single_steps(ordinary)
     if hot is not None:
         steps = steps.unionByName(_condensed_steps(hot).drop("id_range"))
 
-    path = "path" if with_path else "'' AS path"
-    step = F.expr(f"struct(lead_date IS NULL, lead_date, lead_id, email, touches, source, last_source, {path})")
-    tracks = steps.groupBy(*_TRACK, *_CONTRACT).agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    journeys = _cut_at_pauses(tracks, window_days).selectExpr(
-        "*", "steps[0].lead_date AS first_touch_date", "array_max(steps.lead_date) AS last_touch_date"
+    along_track = _along_track()
+    numbered = _with_sessions(steps, along_track, window_days).withColumn("step", F.row_number().over(along_track))
+    journeys = numbered.groupBy(*_TRACK, "session").agg(
+        F.min_by("lead_id", "step").alias("journey_id"),
+        F.min_by("email", "step").alias("customer_email"),
+        F.min("lead_date").alias("first_touch_date"),
+        F.max("lead_date").alias("last_touch_date"),
+        F.sum("touches").alias("touchpoints"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("step", "path")))["path"], PATH_SEPARATOR).alias("path"),
+        F.min_by("source", "step").alias("first_touch_source"),
+        F.max_by("last_source", "step").alias("last_touch_source"),
+        *(F.first(name).alias(name) for name in _CONTRACT),
     )
     return journeys.select(
-        F.expr("steps[0].lead_id AS journey_id"),
-        F.expr("steps[0].email AS customer_email"),
+        "journey_id",
+        "customer_email",
         "vertical",
         "first_touch_date",
         month_of("first_touch_date").alias("journey_month"),
         "last_touch_date",
-        F.expr("aggregate(steps.touches, 0L, (so_far, touches) -> so_far + touches) AS touchpoints"),
-        F.when(F.lit(with_path), F.array_join("steps.path", PATH_SEPARATOR)).alias("path"),
-        F.expr("steps[0].source AS first_touch_source"),
-        F.expr("element_at(steps, -1).last_source AS last_touch_source"),
+        "touchpoints",
+        "path",
+        "first_touch_source",
+        "last_touch_source",
         F.col("conversion_id").isNotNull().alias("is_converted"),
         "conversion_id",
         *_CONTRACT,
@@ -66,6 +73,17 @@ def customer_journeys(
     )
 
 
+def touchpoints_of(journeys: DataFrame, mart: DataFrame) -> DataFrame:
+    """The mart rows of a handful of journeys, by a filter that reaches the scan. Their paths are not needed."""
+    chosen = F.lit(False)
+    for journey in control_rows(journeys.drop("path", "is_complete"), "journeys", bound=100):
+        of_person = (F.col("email") == journey.customer_email) & (F.col("vertical") == journey.vertical)
+        in_period = F.col("lead_date").between(journey.first_touch_date, journey.last_touch_date)
+        belongs = F.col("is_converted") | (F.col("lead_id") == journey.journey_id) | (of_person & in_period)
+        chosen |= F.col("conversion_id").eqNullSafe(journey.conversion_id) & belongs
+    return mart.where(chosen)
+
+
 def journey_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Every mart row with its ``journey_id``, its ``touch_no`` and the days since the touch before.
 
@@ -145,24 +163,24 @@ def _condensed_steps(leads: DataFrame) -> DataFrame:
     )
 
 
-def _cut_at_pauses(tracks: DataFrame, window_days: int) -> DataFrame:
-    """Turn each track with its ordered ``steps`` into one row per journey. A contract's track is never cut."""
-    is_long_pause = f"conversion_id IS NULL AND datediff(steps[i].lead_date, steps[i - 1].lead_date) > {window_days}"
-    cuts = f"filter(sequence(0, size(steps)), i -> if(i IN (0, size(steps)), true, {is_long_pause}))"
-    pieces = "transform(slice(cuts, 2, size(cuts)), (cut, i) -> slice(steps, cuts[i] + 1, cut - cuts[i]))"
-    journeys = F.expr(f"explode_outer(if(size(cuts) = 2, array(steps), {pieces}))")
-    return tracks.withColumn("cuts", F.expr(cuts)).select(*_TRACK, *_CONTRACT, journeys.alias("steps"))
+def _along_track() -> WindowSpec:
+    return Window.partitionBy(*_TRACK).orderBy(F.asc_nulls_last("lead_date"), "lead_id")
+
+
+def _with_sessions(steps: DataFrame, along_track: WindowSpec, window_days: int) -> DataFrame:
+    """Number the journeys of each track. That of a contract is never cut."""
+    longest_pause = F.when(F.col("conversion_id").isNull(), window_days)
+    return sessionize(steps, along_track, "lead_date", "lead_date", longest_pause)
 
 
 def _position(steps: DataFrame, window_days: int) -> DataFrame:
     """Place the first lead of each step in its journey."""
-    along_track = Window.partitionBy(*_TRACK).orderBy(F.asc_nulls_last("lead_date"), "lead_id")
+    along_track = _along_track()
     so_far = along_track.rowsBetween(Window.unboundedPreceding, 0)
     counted = steps.withColumn("touches_before", F.sum("touches").over(so_far) - F.col("touches"))
-    longest_pause = F.when(F.col("conversion_id").isNull(), window_days)
 
     continues = F.lag("session").over(along_track).eqNullSafe(F.col("session"))
-    linked = sessionize(counted, along_track, "lead_date", "lead_date", longest_pause).withColumns(
+    linked = _with_sessions(counted, along_track, window_days).withColumns(
         {
             "opening": F.when(~continues, F.struct("lead_id", "touches_before")),
             "previous_source": F.when(continues, F.lag("last_source").over(along_track)),

@@ -36,7 +36,10 @@ def link_contracts(contracts: DataFrame, leads: DataFrame, *lead_columns: Column
     """
     known = leads.select("lead_id", F.lit(MATCHED).alias("link"), "vertical", *lead_columns)
     orphaned = F.when(F.col("lead_id").isNull(), ID_MISSING).otherwise(ID_NOT_FOUND)
-    return lookup(contracts, known, ["lead_id"]).withColumn("link", F.coalesce("link", orphaned))
+    # Contracts that name no lead match nothing. Their own id spreads them over the tasks of the join.
+    spread = contracts.withColumn("_spread", F.when(F.col("lead_id").isNull(), F.col("conversion_id")).otherwise(0))
+    linked = lookup(spread, known.withColumn("_spread", F.col("lead_id") * 0), ["lead_id", "_spread"])
+    return linked.drop("_spread").withColumn("link", F.coalesce("link", orphaned))
 
 
 def link_with_lead_details(contracts: DataFrame, leads: DataFrame) -> DataFrame:

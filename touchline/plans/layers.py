@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import attribution, cohorts, consensus, customers, journeys, linking, staging
-from touchline.schemas import LOADED_AT
+from touchline.plans.steps import concurrently
+from touchline.schemas import LOADED_AT, TABLE_SCHEMAS
 from touchline.session import session_settings
 from touchline.settings import DEFAULTS, Settings
 from touchline.sources.scratch import materialize
-from touchline.sources.tables import read_table
+from touchline.sources.tables import read_folders, read_table
 
 
 @dataclass(eq=False)
@@ -33,13 +35,30 @@ class Layers:
         raw = (read_table(spark, data_dir, name) for name in ("raw_leads", "raw_conversions"))
         return cls(*raw, settings or session_settings(spark))
 
+    @classmethod
+    def from_folders(cls, spark: SparkSession, folders: Mapping[str, str], settings: Settings) -> Layers:
+        """The layers over two raw tables that are stored in the given folders, by name."""
+        raw = (read_folders(spark, [folders[name]], TABLE_SCHEMAS[name]) for name in ("raw_leads", "raw_conversions"))
+        return cls(*raw, settings)
+
     def for_many_readers(self) -> Layers:
-        """The same layers with the staged contracts stored, as marts and checks read them many times over."""
+        """The same layers with both staged tables stored, so that marts and checks do not clean a row twice."""
         layers = replace(self)
-        layers.staged_conversions = materialize(self.staged_conversions)
-        layers.contracts = linking.distinct_contracts(layers.staged_conversions)
+        steps = [partial(materialize, table) for table in (self.staged_leads, self.staged_conversions)]
+        layers.staged_leads, layers.staged_conversions = concurrently(self.raw_leads.sparkSession, steps)
+        layers.contract_rows = layers.staged_conversions
         return layers
 
+    @property
+    def source_tables(self) -> dict[str, DataFrame]:
+        """The raw and staged tables, under the names that rules and views use."""
+        return {
+            "raw_leads": self.raw_leads,
+            "raw_conversions": self.raw_conversions,
+            "stage_leads": self.staged_leads,
+            "stage_conversions": self.staged_conversions,
+        }
+
     @property
     def window_days(self) -> int:
         return self.settings.window_days
@@ -66,9 +85,14 @@ class Layers:
     def leads(self) -> DataFrame:
         return consensus.merge_lead_copies(self.staged_leads)
 
+    @cached_property
+    def contract_rows(self) -> DataFrame:
+        """Cleaned contract rows, with or without their repeats, whichever is cheaper to read."""
+        return self.cleaned_conversions
+
     @cached_property
     def contracts(self) -> DataFrame:
-        return linking.distinct_contracts(self.cleaned_conversions)
+        return linking.distinct_contracts(self.contract_rows)
 
     @cached_property
     def linked_contracts(self) -> DataFrame:
@@ -86,7 +110,7 @@ class Layers:
 
     @cached_property
     def mart(self) -> DataFrame:
-        hot = attribution.HotSpots.find(self.staged_leads, self.cleaned_conversions)
+        hot = attribution.HotSpots.find(self.staged_leads, self.contract_rows)
         return attribution.lead_attribution(self.leads, self.contracts, self.window_days, hot)
 
     @cached_property
@@ -104,8 +128,10 @@ class Layers:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        return journeys.customer_journeys(self.stored_mart, self.window_days, with_path=self.settings.journey_paths)
+        return journeys.customer_journeys(self.stored_mart, self.window_days)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return customers.customer_lifecycle(self.mart, self.linked_contracts)
+        needed = "lead_id", "email", "lead_date", "source", "vertical", "conversion_id", "is_last_touch"
+        mart = materialize(self.mart.select(*needed))
+        return customers.customer_lifecycle(mart, linking.with_attributed_vertical(self.contracts, mart))

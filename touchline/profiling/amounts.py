@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +55,6 @@ def numeric_summary(table: DataFrame, column: str, by: str) -> DataFrame:
     return lookup(moments, quartiles, group).select(*group, "count", "mean", "stddev", "minimum", *QUARTILES, "maximum")
 
 
-def missing_value_rows(table: DataFrame, column: str, context: Sequence[str]) -> DataFrame:
-    """The ``context`` of every row that lacks a value."""
-    return table.where(F.col(column).isNull()).select(*context)
-
-
 def premium_exceptions(raw_conversions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every raw contract row whose premium is missing, unreadable or negative, with the text as delivered."""
     cleaned = clean_conversions(raw_conversions.withColumn("raw_premium", F.col("premium")), settings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,18 +45,21 @@ def column_overview(tables: Tables) -> DataFrame:
 
 def shape_profile(tables: Tables) -> DataFrame:
     """The shapes of each column's verbatim values, with an example, and whether the column mixes several."""
-    values = value_counts(tables, lambda name: F.coalesce(name, F.lit("")))
-    shapes = materialize(
-        with_value_shape(values, "value", display=True)
-        .groupBy(*_COLUMN, "shape")
-        .agg(F.sum("row_count").alias("row_count"), F.min("value").alias("example"))
-    )
-    return lookup(shapes, shapes.groupBy(*_COLUMN).agg((F.count("*") > 1).alias("is_mixed")), _COLUMN)
+    return count_shapes(_cells(tables, lambda name: F.coalesce(name, F.lit(""))), _COLUMN).drop("share")
 
 
-def mixed_shape_columns(tables: Tables) -> DataFrame:
-    """The part of ``shape_profile`` that needs attention: the columns with more than one shape."""
-    return shape_profile(tables).where("is_mixed").drop("is_mixed")
+def count_shapes(cells: DataFrame, column_key: Sequence[str]) -> DataFrame:
+    """Per column and shape of its ``value``: ``row_count``, an ``example``, its ``share``, and ``is_mixed``.
+
+    Shapes are found in the scan, so each task sends one row per shape and no values.
+    """
+    shapes = materialize(
+        with_value_shape(cells, "value", display=True)
+        .groupBy(*column_key, "shape")
+        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+    )
+    columns = shapes.groupBy(*column_key).agg(F.sum("row_count").alias("share"), (F.count("*") > 1).alias("is_mixed"))
+    return lookup(shapes, columns, column_key).withColumn("share", ratio("row_count", "share"))
 
 
 def categorical_value_counts(tables: Tables, max_categories: int = 20) -> DataFrame:
@@ -96,15 +99,18 @@ def normalization_funnel(tables: Tables, column: str = "email") -> DataFrame:
 
 def value_counts(tables: Tables, prepare: Callable[[str], Column]) -> DataFrame:
     """How often each ``value`` occurs in each column, null included, after ``prepare`` was applied to it."""
+    return _cells(tables, prepare).groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
+
+
+def _cells(tables: Tables, prepare: Callable[[str], Column]) -> DataFrame:
     cell = "struct<column_name: string, value: string>"
-    cells = stack(
+    return stack(
         table.select(
             F.lit(name).alias("dataset"),
             F.inline(F.array(*(F.struct(F.lit(c), prepare(c)) for c in table.columns)).cast(f"array<{cell}>")),
         )
         for name, table in tables.items()
     )
-    return cells.groupBy(*_COLUMN, "value").agg(F.count("*").alias("row_count"))
 
 
 def _overview(tables: Tables, counts: DataFrame) -> DataFrame:

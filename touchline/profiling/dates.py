@@ -17,6 +17,7 @@ from touchline.operators.cleaning import cast_ids, trim_blank_to_null, with_valu
 from touchline.operators.reshape import labelled, stack
 from touchline.operators.skew import having_key_in
 from touchline.settings import DATE_FORMATS
+from touchline.sources.scratch import materialize
 
 Formats = Mapping[str, str]
 # Tables by the name of the date column that each one holds.
@@ -99,6 +100,19 @@ def compare_date_strategies(
     )
 
 
+def misread_dates(columns: DateColumns, formats: Formats = DATE_FORMATS) -> DataFrame:
+    """Every date text that guessing per value reads differently from ``formats``, with both readings."""
+    readings = {
+        "by_shape_date": date_by_shape("text", formats),
+        "guessed_date": F.coalesce(date_by_shape("text", MONTH_FIRST), date_by_shape("text", DAY_FIRST)),
+    }
+    texts = stack(labelled(_distinct_texts({name: table}), column_name=name) for name, table in columns.items())
+    # Stored, or Spark would push the comparison below the count and parse every row.
+    misread = materialize(texts).withColumns(readings).where("NOT by_shape_date <=> guessed_date")
+    days_off = days_between(*readings).alias("days_off")
+    return misread.select("column_name", F.col("text").alias("date_text"), *readings, days_off, "row_count")
+
+
 def date_parse_audit(columns: DateColumns, formats: Formats = DATE_FORMATS) -> DataFrame:
     """Per column: the values that ``formats`` parse and fail to parse, and the range of the dates."""
     return compare_date_strategies(columns, formats, rivals={}).drop("strategy", "differing")

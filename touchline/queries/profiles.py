@@ -10,21 +10,22 @@ from touchline.operators import sketches
 from touchline.operators.linking import link_with_lead_details, orphan_contracts
 from touchline.plans import profile
 from touchline.plans.layers import Layers
-from touchline.plans.refresh import source_tables
 from touchline.profiling import amounts, columns, dates, duplicates, lags, links
-from touchline.sources.scratch import job_folder, materialize, store
+from touchline.sources.scratch import materialize, store
+from touchline.sources.versions import new_output
 
 log = logging.getLogger(__name__)
 
 
 def profile_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all profiles of both exports, and return the size of each of the thirteen known data issues."""
-    return profile.profile_exports(Layers.read(spark, data_dir), output_dir or job_folder(spark, "profile"))["issues"]
+    with new_output(spark, output_dir) as folder:
+        return profile.profile_exports(Layers.read(spark, data_dir), folder)["issues"]
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, columns and types of both exports before and after staging."""
-    return columns.table_overview(source_tables(Layers.read(spark, data_dir)))
+    return columns.table_overview(Layers.read(spark, data_dir).source_tables)
 
 
 def missing_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def date_format_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_date_formats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn one date format per shape, and store the formats as a settings file that staging accepts."""
-    return profile.learn_date_formats(Layers.read(spark, data_dir), output_dir or job_folder(spark, "date-formats"))
+    with new_output(spark, output_dir) as folder:
+        return profile.learn_date_formats(Layers.read(spark, data_dir), folder)
 
 
 def compare_date_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +70,12 @@ def compare_date_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.compare_date_strategies(profile.date_columns(layers), layers.settings.date_formats)
 
 
+def misread_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date texts that guessing per value reads differently from the configured formats, with both readings."""
+    layers = Layers.read(spark, data_dir)
+    return dates.misread_dates(profile.date_columns(layers), layers.settings.date_formats)
+
+
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dates the configured formats fail to read, and the period that the others cover."""
     layers = Layers.read(spark, data_dir)
@@ -196,9 +204,10 @@ def leads_after_linked(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_to_next_lead(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How soon after each signing the person enquires again in that vertical. A summary is stored beside it."""
-    layers, folder = Layers.read(spark, data_dir), output_dir or job_folder(spark, "next-lead")
-    next_leads = store(lags.days_to_next_lead(layers.stored_links, layers.stored_leads), f"{folder}/contracts")
-    summary = store(lags.next_lead_summary(next_leads), f"{folder}/summary")
+    layers = Layers.read(spark, data_dir)
+    with new_output(spark, output_dir) as folder:
+        next_leads = store(lags.days_to_next_lead(layers.stored_links, layers.stored_leads), f"{folder}/contracts")
+        summary = store(lags.next_lead_summary(next_leads), f"{folder}/summary")
     log.info("days to the next lead: %s", summary.first().asDict())
     return next_leads
 
@@ -206,7 +215,8 @@ def days_to_next_lead(spark: SparkSession, data_dir: str, output_dir: str | None
 def approx_distinct_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a sketch per month and channel, and estimate from those the people reached in each and in total."""
     reach = sketches.reach_sketches(Layers.read(spark, data_dir).staged_leads)
-    return sketches.distinct_customers(store(reach, f"{output_dir or job_folder(spark, 'reach')}/sketches"))
+    with new_output(spark, output_dir) as folder:
+        return sketches.distinct_customers(store(reach, f"{folder}/sketches"))
 
 
 def approx_premium_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.cohorts import data_cutoff
 from touchline.operators.customers import customer_lifecycle
-from touchline.operators.journeys import customer_journeys
+from touchline.operators.journeys import customer_journeys, touchpoints_of
 from touchline.operators.linking import with_attributed_vertical
 from touchline.plans.layers import Layers
 from touchline.plans.refresh import write_marts
 from touchline.plans.reporting import write_kpi_report, write_lead_report
 from touchline.reports import channels, customers, journeys, leads
-from touchline.sources.scratch import job_folder, materialize, scratch_folder
+from touchline.sources.scratch import materialize, scratch_folder
+from touchline.sources.versions import new_output
 
 
 def lead_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all tables of the report on the lead mart, and return its one-row overview."""
     mart = Layers.read(spark, data_dir).stored_mart
-    return write_lead_report(mart, output_dir or job_folder(spark, "lead-report"))["conversion_overview"]
+    with new_output(spark, output_dir) as folder:
+        return write_lead_report(mart, folder)["conversion_overview"]
 
 
 def kpi_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all tables of the business report, and return its four headline ratios."""
     marts = write_marts(Layers.read(spark, data_dir), scratch_folder(spark))
-    return write_kpi_report(marts, output_dir or job_folder(spark, "kpi-report"))["headline_kpis"]
+    with new_output(spark, output_dir) as folder:
+        return write_kpi_report(marts, folder)["headline_kpis"]
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,7 @@ def follow_up_mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers.read(spark, data_dir)
     mart = layers.stored_mart
     people = customer_lifecycle(mart, with_attributed_vertical(layers.contracts, mart))
-    return journeys.follow_up_mailing_list(customer_journeys(mart, layers.window_days, with_path=False), people)
+    return journeys.follow_up_mailing_list(customer_journeys(mart, layers.window_days), people)
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +99,11 @@ def busiest_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def longest_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five journeys with the most touchpoints."""
-    return journeys.longest_journeys(Layers.read(spark, data_dir).journeys)
+    """The five journeys with the most touchpoints. All journeys are ranked, and only these five get their path."""
+    layers = Layers.read(spark, data_dir)
+    mart = layers.stored_mart
+    touchpoints = touchpoints_of(journeys.rank_by_length(layers.journeys), mart)
+    return journeys.longest_journeys(customer_journeys(touchpoints, layers.window_days, data_cutoff(mart)))
 
 
 def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from touchline.operators.reshape import top_rows
 
 
+def rank_by_length(journeys: DataFrame, count: int = 5) -> DataFrame:
+    """The journeys with the most touchpoints, with all their columns and their ``place``."""
+    ties = (F.asc_nulls_last(name) for name in ("first_touch_date", "journey_id", "conversion_id"))
+    return top_rows(journeys, count, F.desc("touchpoints"), *ties)
+
+
 def longest_journeys(journeys: DataFrame, count: int = 5) -> DataFrame:
     """The journeys with the most touchpoints, with their whole path."""
-    ties = (F.asc_nulls_last(name) for name in ("first_touch_date", "journey_id", "conversion_id"))
-    return top_rows(journeys, count, F.desc("touchpoints"), *ties).select(
+    return rank_by_length(journeys, count).select(
         "place",
         "journey_id",
         "customer_email",
