@@ -10,7 +10,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import awkward_data
-from tests.support import Interrupted, assert_same_rows, duckdb_over, interrupted_at_commit, rows, sql_rows
+from tests.support import (
+    Interrupted,
+    assert_same_rows,
+    duckdb_over,
+    interrupted_at_commit,
+    layers_of,
+    lead,
+    rows,
+    rows_read,
+    sql_rows,
+)
 from touchline.functions.dates import utc_literal
 from touchline.plans.incremental import IncrementalAttribution
 from touchline.queries.marts import BATCH_STARTS, incremental_attribution_refresh
@@ -63,6 +73,20 @@ def test_small_and_interrupted_batches_keep_the_mart_exact(spark, tmp_path):
         assert_same_rows(mart.read().collect(), expected)
 
 
+def test_a_batch_of_one_row_reads_a_small_part_of_what_is_stored(spark, tmp_path):
+    people = spark.range(400_000).selectExpr("string(id) AS lead_id", "id || '@x.example' AS email", "localtimestamp()")
+    people = people.withColumnRenamed("localtimestamp()", LOADED_AT)
+    leads = people.selectExpr("*", "'auto' vertical", "'google' source", "'2024-05-10' created_at", "'Wien' region")
+    signed = "lead_id conversion_id", "'1' premium", "'2024-05-31' signed_date", "'active' status"
+    mart = IncrementalAttribution(spark, str(tmp_path))
+    mart.apply(1, leads, people.where("lead_id LIKE '%5'").selectExpr("*", *signed))
+
+    late = layers_of(spark, [lead(-1, "15@x.example")])
+    assert rows_read(spark, lambda: mart.apply(2, late.raw_leads, late.raw_conversions)) < 40_000
+    changed = rows(mart.mart.written_by(2), "lead_id", "conversion_id", "is_first_touch")
+    assert changed == [(-1, 15, True), (15, 15, False)]
+
+
 @pytest.mark.parametrize(
     ("kind", "inputs", "defined_as"),
     [
@@ -105,6 +129,16 @@ def test_a_stream_survives_a_failed_and_a_repeated_batch(spark, awkward_dir, tmp
         assert_same_rows(job().result().collect(), sql_rows(database, defined_as))
 
 
+def test_an_export_that_reaches_the_stream_late_takes_its_place(spark, awkward_dir, tmp_path):
+    job = ContractHistoryStream(spark, str(tmp_path / "inbox"), str(tmp_path / "state"))
+    for wave in ("day(_loaded_at) != 3", "day(_loaded_at) = 3"):
+        exports = read_table(spark, awkward_dir, "conversion_exports").where(wave)
+        exports.write.mode("append").parquet(str(tmp_path / "inbox" / "conversion_exports"))
+        job.catch_up()
+    with duckdb_over(awkward_dir) as database:
+        assert_same_rows(job.result().collect(), sql_rows(database, "contract_history"))
+
+
 def test_only_loadable_files_reach_the_raw_tables_and_only_once(spark, awkward_dir, tmp_path):
     job = DeliveryLoads(spark, str(tmp_path / "landing"), str(tmp_path / "state"))
     records = read_table(spark, awkward_dir, "export_records")

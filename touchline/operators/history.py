@@ -35,21 +35,22 @@ def export_calendar(exports: DataFrame) -> DataFrame:
     return control_table(exports.sparkSession, itertools.pairwise([*times, None]), schema)
 
 
-def new_versions(
+def mark_changes(
     known: DataFrame | None, states: DataFrame, key: str, tracked: Sequence[str], order: Sequence[str] = IN_TIME_ORDER
 ) -> DataFrame:
-    """The ``states`` that open a version: a key's first, and each whose tracked columns have changed.
+    """The ``known`` and the new ``states``, with ``opens_version`` and, for the last row of each key, ``is_latest``.
 
-    ``states`` may span several exports, none earlier than the ``known`` versions. A key that an
-    export lacks keeps its version, and a state that is already known opens none.
+    A state opens a version if it is its key's first or its tracked columns have changed. ``states`` may span
+    several exports, none earlier than what is ``known``. A key that an export lacks keeps its version.
     """
     rows = states.withColumn("_is_new", F.lit(True))
     if known is not None:
         earlier = known.select(key, *tracked, *order, F.lit(False).alias("_is_new"))
         rows = rows.unionByName(earlier, allowMissingColumns=True)
-    values = F.struct(*tracked)
-    changed = ~F.lag(values).over(Window.partitionBy(key).orderBy(*order, "_is_new")).eqNullSafe(values)
-    return rows.withColumn("_changed", changed).where("_is_new AND _changed").select(*states.columns)
+    values, in_order = F.struct(*tracked), Window.partitionBy(key).orderBy(*order, "_is_new")
+    opens_version = F.col("_is_new") & ~F.lag(values).over(in_order).eqNullSafe(values)
+    is_latest = F.lead("_is_new").over(in_order).isNull()
+    return rows.select(*states.columns, opens_version.alias("opens_version"), is_latest.alias("is_latest"))
 
 
 def with_valid_to(versions: DataFrame, key: str, order: Sequence[str] = IN_TIME_ORDER) -> DataFrame:
@@ -57,17 +58,15 @@ def with_valid_to(versions: DataFrame, key: str, order: Sequence[str] = IN_TIME_
     return versions.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy(*order)))
 
 
-def snapshot_scd2(
-    history: DataFrame | None, current: DataFrame, key: str, tracked: Sequence[str], as_of: Column
-) -> DataFrame:
-    """The history of any keyed table after one more full export, taken at the time ``as_of``."""
-    opened = new_versions(history, current.withColumn("valid_from", as_of), key, tracked)
+def snapshot_scd2(history: DataFrame | None, states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The history of any keyed table after further full exports, whose rows carry their time as ``valid_from``."""
+    opened = mark_changes(history, states, key, tracked).where("opens_version").select(*states.columns)
     return with_valid_to(opened if history is None else history.drop("valid_to").unionByName(opened), key)
 
 
 def contract_history(states: DataFrame) -> DataFrame:
     """The whole history of all contracts from their ``contract_states``, in one pass."""
-    return with_valid_to(new_versions(None, states, "conversion_id", TRACKED_COLUMNS), "conversion_id")
+    return snapshot_scd2(None, states, "conversion_id", TRACKED_COLUMNS)
 
 
 def contract_export_changes(states: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -2,48 +2,114 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import Any
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators.history import IN_TIME_ORDER, TRACKED_COLUMNS, new_versions, with_valid_to
+from touchline.functions.dates import utc_literal
+from touchline.operators.history import IN_TIME_ORDER, TRACKED_COLUMNS, mark_changes, with_valid_to
 from touchline.schemas import STAGED_CONVERSIONS
-from touchline.sources.batch_tables import AppendTable
+from touchline.sources.files import Files
 from touchline.sources.scratch import materialize, scratch_scope
-from touchline.sources.tables import control_rows
+from touchline.sources.tables import control_rows, read_folders
+from touchline.sources.versions import Version, Versions
+
+# What a merge stores: the versions that it opened, and the tracked values of all contracts after it.
+OPENED, CURRENT = "part=opened", "part=current"
+
+
+class Export(NamedTuple):
+    """A full export. Exports apply in the order of ``time`` and ``delivery_id``; ``source`` says where one is kept."""
+
+    time: datetime
+    delivery_id: int = 0
+    source: str = ""
 
 
 class ContractHistory:
     """A type-2 history of every contract's status and premium.
 
-    A merge only appends the versions that it opens. A version ends where the next begins, so closing it
-    takes no rewrite, and no interruption can leave a gap or an overlap. ``tie_breakers`` are bigint
-    columns of the states that order exports of the same time.
+    A merge compares its export with the current values alone, and stores the versions that it opens. A version
+    ends where the next begins, so closing it takes no rewrite. Each merge names the one that it builds on: a late
+    export builds on an earlier one and redoes those after it, in one commit. ``tie_breakers`` are bigint columns of
+    the states that order exports of the same time.
     """
 
     def __init__(self, spark: SparkSession, root: str, tie_breakers: Sequence[str] = ()) -> None:
+        self.spark = spark
+        self.merges = Versions(spark, root)
         columns = [STAGED_CONVERSIONS, "valid_from timestamp_ntz", *(f"{name} bigint" for name in tie_breakers)]
-        self.versions = AppendTable(spark, root, ", ".join(columns))
+        self.schema = ", ".join(columns)
         self._order = (*IN_TIME_ORDER, *tie_breakers)
 
-    def merge(self, batch: int, states: DataFrame, **notes: Any) -> None:
-        """Merge the ``contract_states`` of one or more new exports, unless this batch is in already."""
-        if batch not in self.versions.batches:
-            opened = new_versions(self.versions.read(), states, "conversion_id", TRACKED_COLUMNS, self._order)
-            self.versions.append(batch, opened, **notes)
-
-    def merge_each_export(self, states: DataFrame) -> None:
-        """Merge export after export in time order, each as a batch of its own, from where the last call ended."""
-        microseconds = F.expr("timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', valid_from)")
-        merged = self.versions.batches.numbers()
-        with scratch_scope(self.versions.spark):
-            exports = materialize(states.withColumn("batch", microseconds), partition_by="batch")
-            for (batch,) in sorted(control_rows(exports.select("batch").distinct(), "exports")):
-                if not merged or batch > merged[-1]:
-                    self.merge(batch, exports.where(F.col("batch") == batch).drop("batch"))
+    def merge(self, exports: Iterable[Export], states_of: Callable[[list[Export]], DataFrame]) -> None:
+        """Put exports in their place, unless they are in already. One with a new ``source`` replaces its namesake.
+
+        ``states_of`` gives the ``contract_states`` of these exports and of any later ones that were merged before.
+        """
+        chain = self.chain()
+        new = set(exports).difference(*map(_exports_of, chain))
+        if not new:
+            return
+        kept = [merge for merge in chain if max(_exports_of(merge))[:2] < min(new)[:2]]
+        redone = [export for merge in chain[len(kept) :] for export in _exports_of(merge)]
+        due = sorted({export[:2]: export for export in [*redone, *new]}.values())
+
+        current = self._open(kept[-1:], CURRENT)
+        marked = mark_changes(current, states_of(due), "conversion_id", TRACKED_COLUMNS, self._order)
+        parts = "explode(array(if(opens_version, 'opened', NULL), if(is_latest, 'current', NULL))) AS part"
+        rows = marked.selectExpr("* EXCEPT (opens_version, is_latest)", parts).where("part IS NOT NULL")
+        draft = self.merges.draft()
+        rows.write.parquet(draft, partitionBy="part")
+        for part in (OPENED, CURRENT):
+            Files(self.spark, draft).make_folder(f"{draft}/{part}")
+        listed = [(time.isoformat(), *rest) for time, *rest in due]
+        self.merges.commit(draft, builds_on=kept[-1].number if kept else None, exports=listed)
+
+    def merge_each_export(self, states: DataFrame, archive: DataFrame | None = None) -> None:
+        """Merge the exports in a table of ``contract_states`` one by one, each in a commit of its own.
+
+        A late export needs the later ones again. They are taken from ``archive``, by default the same table. If one
+        is not there, the late export is refused.
+        """
+        with scratch_scope(self.spark):
+            stored = materialize(states.withColumn("day", F.to_date("valid_from")), partition_by="day")
+
+            def states_of(exports: list[Export]) -> DataFrame:
+                time, *later_times = (utc_literal(export.time) for export in exports)
+                own = stored.where((F.col("day") == F.to_date(time)) & (F.col("valid_from") == time)).drop("day")
+                if not later_times:
+                    return own
+                later = (states if archive is None else archive).where(F.col("valid_from").isin(later_times))
+                if missing := set(exports[1:]) - set(_exports_in(later)):
+                    raise LookupError(f"the export of {exports[0].time} is late, and needs that of {min(missing).time}")
+                return own.unionByName(later)
+
+            for export in _exports_in(stored):
+                self.merge([export], states_of)
 
     def read(self) -> DataFrame:
         """All versions, with ``valid_from`` and ``valid_to``."""
-        return with_valid_to(self.versions.read(), "conversion_id", self._order)
+        return with_valid_to(self._open(self.chain(), OPENED), "conversion_id", self._order)
+
+    def chain(self, last: int | None = None) -> list[Version]:
+        """The merges that make up the history, oldest first: now, or as it was after the merge ``last``."""
+        chain, number = [], last or max(self.merges.numbers(), default=None)
+        while number:
+            chain.append(self.merges[number])
+            number = chain[-1].notes["builds_on"]
+        return chain[::-1]
+
+    def _open(self, merges: Sequence[Version], part: str) -> DataFrame:
+        return read_folders(self.spark, [f"{merge.folder}/{part}" for merge in merges], self.schema)
+
+
+def _exports_of(merge: Version) -> list[Export]:
+    return [Export(datetime.fromisoformat(time), *rest) for time, *rest in merge.notes["exports"]]
+
+
+def _exports_in(states: DataFrame) -> list[Export]:
+    return sorted(Export(time) for (time,) in control_rows(states.select("valid_from").distinct(), "exports"))

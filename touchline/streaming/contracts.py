@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from touchline.operators.history import contract_states
 from touchline.operators.linking import MATCHED, link_contracts
 from touchline.operators.reshape import labelled, stack
-from touchline.operators.skew import having_key_in
 from touchline.operators.staging import stage_conversions
 from touchline.plans.history import ContractHistory
 from touchline.plans.records import RecordStore
@@ -37,7 +36,10 @@ class StagedConversions(StreamJob):
 
 
 class ContractHistoryStream(StreamJob):
-    """Merges arriving ``conversion_exports`` into the contract history. Each export must arrive whole, in order."""
+    """Merges arriving ``conversion_exports`` into the contract history. Each export must arrive whole.
+
+    A late one takes its place in time, as long as the inbox still has those that overtook it.
+    """
 
     @cached_property
     def history(self) -> ContractHistory:
@@ -50,7 +52,9 @@ class ContractHistoryStream(StreamJob):
         return self.history.read()
 
     def _merge(self, batch: int, exports: DataFrame) -> None:
-        self.history.merge(batch, contract_states(exports, self.settings))
+        reader = self.spark.read.schema(exports.schema).option("recursiveFileLookup", "true")
+        inbox = reader.parquet(self.watched("conversion_exports"))
+        self.history.merge_each_export(contract_states(exports, self.settings), contract_states(inbox, self.settings))
 
 
 class ContractLinks(StreamJob):
@@ -78,10 +82,10 @@ class ContractLinks(StreamJob):
             rows.where("dataset = 'raw_leads'").select(*LEAD_COLUMNS, LOADED_AT),
             rows.where("dataset = 'raw_conversions'").select(*CONVERSION_COLUMNS, LOADED_AT),
         )
-        naming_new_leads = having_key_in(contracts.current, leads.written, ["lead_id"])
+        naming_new_leads = contracts.having("lead_id", leads.written)
         affected = materialize(contracts.written.unionByName(naming_new_leads).distinct())
 
-        named = having_key_in(leads.current, affected, ["lead_id"]).withColumnRenamed(LOADED_AT, "lead_loaded_at")
+        named = leads.having("lead_id", affected).withColumnRenamed(LOADED_AT, "lead_loaded_at")
         linked_at = F.when(F.col("link") == MATCHED, F.greatest(LOADED_AT, "lead_loaded_at"))
         links = link_contracts(affected, named, "lead_loaded_at").withColumn("linked_at", linked_at)
         self.table.upsert(batch, links.drop(LOADED_AT, "lead_loaded_at"))

@@ -26,10 +26,11 @@ ON_TIME_DAYS = 1
 
 class _KeyedLeadStream(StreamJob):
     key: tuple[str, ...]
+    bucket_by: str | None = None
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/table", self.key)
+        return KeyedTable(self.spark, f"{self.root}/table", self.key, bucket_by=self.bucket_by)
 
     def cleaned(self) -> DataFrame:
         return clean_leads(self.arrivals("raw_leads"), self.settings)
@@ -76,6 +77,7 @@ class LeadSessions(_KeyedLeadStream):
     """
 
     key = (*PERSON_AND_PRODUCT, "first_date")
+    bucket_by = "email"
 
     def writer(self) -> DataStreamWriter:
         leads = fill_unknown(self.cleaned().dropna(subset=["email", "created_at"]), ["vertical"])
@@ -85,11 +87,11 @@ class LeadSessions(_KeyedLeadStream):
         return self.each_batch(days, self._merge)
 
     def _merge(self, batch: int, days: DataFrame) -> None:
-        stored = self.table.read(before=batch)
+        days = materialize(days)
+        stored = self.table.read(before=batch, near=days)
         if stored is None:
             self.table.upsert(batch, self._sessions(days))
         else:
-            days = materialize(days)
             earlier = materialize(having_key_in(stored, days, PERSON_AND_PRODUCT))
             self.table.replace(batch, earlier, self._sessions(earlier.unionByName(days)))
 
