@@ -53,7 +53,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             (5, date(2025, 10, 28), datetime(2025, 10, 28, 5)),
             (2**33, date(2025, 10, 29), datetime(2025, 10, 29, 3)),
         ],
-        "quality_rules": [astuple(rule) for rule in [*standard_rules(), *_unusual_rules()]],
+        "quality_rules": [astuple(rule)[:-1] for rule in [*standard_rules(), *_unusual_rules()]],
     }
 
 
@@ -150,6 +150,8 @@ def _unusual_rules() -> list[Rule]:
         Rule(205, "marts", "customer_lifecycle", "accepted_values", ("conversions",), ("0", "1", "it's")),
         Rule(206, "raw", "raw_leads", "shape", ("region",), ("Aa",)),
         Rule(207, "raw", "raw_leads", "assertion", (), ("raw_format_violations",)),
+        Rule(208, "raw", "raw_conversions", "range", ("premium",), min_value=1, max_value=250),
+        Rule(209, "raw", "raw_conversions", "relationship", ("lead_id",), ("lead_attribution", "lead_id")),
     ]
 
 

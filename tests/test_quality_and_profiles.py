@@ -9,12 +9,12 @@ import pytest
 from tests.support import duckdb_over, layers_of, lead, rows, sql_rows
 from touchline.plans.layers import Layers
 from touchline.plans.profile import learn_date_formats
-from touchline.profiling import amounts, columns
+from touchline.profiling import columns
 from touchline.quality import checks
 from touchline.quality.report import quality_report, rule_violations
-from touchline.quality.rules import Rule, read_rules
+from touchline.quality.rules import Rule, read_rules, with_baselines
 from touchline.quality.standard import standard_rules
-from touchline.queries import profiles, reports
+from touchline.queries import profiles
 from touchline.settings import Settings
 from touchline.sources.tables import control_table, read_table
 
@@ -64,6 +64,28 @@ def test_a_known_issue_warns_until_it_outgrows_its_baseline(table):
     assert quality_report({"t": table}, []).isEmpty() and rule_violations({"t": table}, []).isEmpty()
 
 
+def test_an_absolute_baseline_takes_the_place_of_the_rate(table):
+    rules = [Rule(number, "raw", "t", "not_null", ("id",), baseline_per_mille=500 * number) for number in range(3)]
+    report = quality_report({"t": table}, with_baselines(rules, {0: 2, 1: 1}))
+    assert rows(report, "rule_id", "verdict") == [(0, "warn"), (1, "error"), (2, "warn")]
+
+
+def test_the_report_counts_what_the_single_checks_list(spark, table):
+    parent = spark.range(2)
+    listed = {
+        Rule(1, "raw", "t", "unique", ("id",)): checks.check_unique(table, "id"),
+        Rule(2, "raw", "t", "unique", ("id", "kind")): checks.check_unique_combination(table, ["id", "kind"]),
+        Rule(3, "raw", "t", "accepted_values", ("kind",), ("a",)): checks.check_accepted_values(table, "kind", ["a"]),
+        Rule(4, "raw", "t", "relationship", ("id",), ("p", "id")): checks.check_relationship(table, "id", parent, "id"),
+        Rule(5, "raw", "t", "range", ("text",), max_value=5): checks.check_range(table, "text", high=5),
+    }
+    many = [Rule(100 + top, "raw", "t", "range", ("size",), max_value=70 - top) for top in range(70)]
+    expected = [(rule.rule_id, found.count(), 5) for rule, found in listed.items()]
+    expected += [(rule.rule_id, sum(size > rule.max_value for size in (5, 11)), 5) for rule in many]
+    report = quality_report({"t": table, "p": parent}, [*listed, *many])
+    assert rows(report, "rule_id", "failures", "table_rows") == expected and expected[4] == (5, 1, 5)
+
+
 def test_a_team_can_add_its_own_assertions(table):
     rule = Rule(1, "raw", "t", "assertion", rule_args=("no_z",))
     report = quality_report(
@@ -95,8 +117,8 @@ def test_profiles_work_on_any_table(table):
         ("z", 2),
     ]
     assert columns.categorical_value_counts(texts, 0).isEmpty()
-    assert set(rows(columns.mixed_shape_columns({"t": texts["t"].dropna()}), "column_name")) == {("text",)}
-    assert rows(amounts.missing_value_rows(table, "size", ["kind"])) == [("z",)]
+    mixed = columns.shape_profile({"t": texts["t"].dropna()}).where("is_mixed")
+    assert rows(mixed, "column_name", "shape") == [("text", "9,9"), ("text", "a/a"), ("text", "\N{OPEN BOX}")]
 
 
 def test_the_table_overview_counts_rows_before_and_after_staging(spark, awkward_dir):
@@ -115,24 +137,3 @@ def test_learned_date_formats_become_settings_and_a_conflict_is_reported(spark,
     learned = Settings.from_json((tmp_path / "settings.json").read_text())
     staged = Layers(layers.raw_leads, layers.raw_conversions, learned).staged_leads
     assert rows(staged.dropna(), "created_at") == [(date(2025, 1, 31),), (date(2025, 2, 1),)]
-
-
-@pytest.mark.parametrize(
-    ("job", "outputs"),
-    [
-        (
-            reports.lead_report,
-            "preview_rows conversion_funnel time_to_sign_by_channel multi_touch_conversions follow_up_leads",
-        ),
-        (
-            reports.kpi_report,
-            "conversion_paths conversion_by_touch_count channel_performance lead_month_cohorts channel_scorecard "
-            "vertical_scorecard customer_summary lifecycle_flow return_behaviour",
-        ),
-        (profiles.profile_exports, "shapes missing_values categories date_formats duplicates links attribution_window"),
-    ],
-)
-def test_report_jobs_write_all_their_tables(spark, sample_dir, tmp_path, job, outputs):
-    job(spark, sample_dir, str(tmp_path))
-    for name in outputs.split():
-        assert not spark.read.parquet(str(tmp_path / name)).isEmpty()

@@ -17,7 +17,6 @@ from touchline.plans.steps import concurrently
 from touchline.plans.warehouse import Warehouse
 from touchline.quality.standard import standard_rules
 from touchline.schemas import MART_SCHEMAS, RAW_CONVERSIONS
-from touchline.settings import Settings
 from touchline.sources.batch_tables import KeyedTable
 from touchline.sources.files import Files
 from touchline.sources.scratch import materialize, scratch_scope, shared_root
@@ -38,6 +37,17 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
         held = {key: held[key] if (key, value) in before else (value, batch) for key, value in new.items()}
         assert_same_rows(table.read(batch_column="since").collect(), [(key, *entry) for key, entry in held.items()])
     assert_same_rows(table.read(before=7).collect(), before)
+    assert table.unused_folders() == sorted(table.batches[batch].folder for batch in range(6))
+
+
+def test_a_bucketed_table_finds_any_number_of_keys_across_its_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_by="id")
+    every = spark.range(3_000).selectExpr("id", "0 AS x")
+    table.upsert(1, every)
+    table.replace(2, every.where("id % 3 > 0"), every.where("id % 3 = 1").selectExpr("id", "1 AS x"))
+    for wanted in (0, 3, 500):
+        found = table.read(near=spark.range(wanted)).where(f"id < {wanted}")
+        assert rows(found) == [(key, key % 3) for key in range(wanted) if key % 3 < 2]
 
 
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
@@ -85,7 +95,7 @@ def test_a_snapshot_opens_versions_only_for_tracked_changes(spark):
     history = None
     for day, export in [*zip(DAYS, exports, strict=True), (DAYS[2], exports[2])]:
         current = control_table(spark, export, "id int, state string, note string")
-        history = snapshot_scd2(history, current, "id", ["state"], utc_literal(day))
+        history = snapshot_scd2(history, current.withColumn("valid_from", utc_literal(day)), "id", ["state"])
     assert rows(history, "id", "valid_from", "valid_to", "state", "note") == [
         (1, DAYS[0], DAYS[1], "a", "x"),
         (1, DAYS[1], DAYS[2], None, "x"),
@@ -114,6 +124,22 @@ def test_an_interrupted_or_repeated_merge_leaves_a_correct_history(spark, tmp_pa
     assert rows(ContractHistory(spark, str(tmp_path)).read(), "premium", "valid_from", "valid_to") == expected
 
 
+def test_a_back_dated_export_is_merged_at_its_place_or_refused(spark, tmp_path):
+    exports = [contract(1, 1, premium=premium, at=day) for premium, day in zip("121", DAYS, strict=True)]
+    history = ContractHistory(spark, str(tmp_path))
+
+    def merge(*offered: int) -> None:
+        history.merge_each_export(contract_states(control_table(spark, [exports[n] for n in offered], RAW_CONVERSIONS)))
+
+    merge(0, 2)
+    with pytest.raises(LookupError, match="is late"):
+        merge(1)
+    assert rows(history.read(), "valid_from", "valid_to") == [(DAYS[0], None)]
+    merge(1, 2)
+    expected = [(DAYS[0], DAYS[1], 1), (DAYS[1], DAYS[2], 2), (DAYS[2], None, 1)]
+    assert rows(history.read(), "valid_from", "valid_to", "premium") == expected
+
+
 def test_the_marts_have_their_declared_schemas(spark, tmp_path):
     marts = write_marts(layers_of(spark, [lead(1)], [contract(9, 1)]), str(tmp_path))
     assert {name: ", ".join(map(" ".join, mart.dtypes)) for name, mart in marts.items()} == MART_SCHEMAS
@@ -138,13 +164,6 @@ def test_a_rule_in_error_keeps_the_earlier_marts_live(spark, tmp_path):
     assert rows(warehouse.query("SELECT lead_id FROM lead_attribution;")) == [(1,)]
 
 
-def test_marts_without_journey_paths_pass_their_rules(spark, tmp_path):
-    warehouse, settings = Warehouse(spark, str(tmp_path)), Settings(journey_paths=False)
-    layers = layers_of(spark, [lead(1), lead(2)], [contract(9, 2)], settings)
-    assert publish_if_valid(layers, standard_rules(settings), warehouse)[0]
-    assert rows(warehouse.marts()["customer_journeys"], "touchpoints", "path") == [(2, None)]
-
-
 def test_the_warehouse_answers_queries_and_refuses_writes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     refresh_marts(layers_of(spark, [lead(1)]), warehouse)
@@ -159,9 +178,14 @@ def test_the_warehouse_answers_queries_and_refuses_writes(spark, tmp_path):
         f"FROM lead_attribution INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT lead_id",
         "SELECT 1); DROP VIEW lead_attribution; (SELECT 1",
         "SET spark.sql.ansi.enabled = false",
+        "DESCRIBE lead_attribution; DROP VIEW lead_attribution",
+        "EXPLAIN EXECUTE IMMEDIATE 'DROP VIEW lead_attribution'",
     ]:
         with pytest.raises(ValueError, match="read-only"):
             warehouse.query(statement)
     assert not target.exists()
     query = "WITH ids AS (SELECT lead_id FROM lead_attribution) SELECT * FROM ids ORDER BY 1 DESC -- insert into"
     assert [row.lead_id for row in warehouse.query(query).collect()] == [3, 2]
+    assert rows(warehouse.query("SELECT 1; -- note")) == [(1,)] and rows(warehouse.query("SELECT ';--'")) == [(";--",)]
+    assert warehouse.query("/* columns */ describe lead_attribution;").first().col_name == "lead_id"
+    assert "Physical Plan" in warehouse.query("EXPLAIN FORMATTED SELECT * FROM contract_history").first().plan

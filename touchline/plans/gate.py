@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 
+from touchline.quality.assertions import Assertion
 from touchline.quality.report import REPORT_SCHEMA, quality_report, row_counts
 from touchline.quality.rules import TABLES_OF_LAYER, Rule
-from touchline.sources.tables import control_table
+from touchline.sources.tables import Tables, control_table
 
 ROW_COUNTS_SCHEMA = "dataset string, row_count bigint"
 
@@ -18,31 +19,41 @@ _ID_COLUMNS = (("raw_leads", "lead_id"), ("raw_conversions", "conversion_id"), (
 class QualityGate:
     """Holds one result per rule and one row count per table, for the layers that were checked."""
 
-    def __init__(self, spark: SparkSession, rules: Sequence[Rule], window_days: int) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        rules: Sequence[Rule],
+        window_days: int,
+        own_assertions: Mapping[str, Assertion] | None = None,
+    ) -> None:
         self.spark = spark
         self.rules = rules
         self.window_days = window_days
+        self.own_assertions = own_assertions
         self.results: dict[int, Row] = {}
         self.row_counts: dict[str, int] = {}
-        self.malformed_ids = 0
+        self._malformed_ids = 0
 
-    def check(self, layer: str, tables: Mapping[str, DataFrame]) -> str | None:
-        """Grade the rules of a layer. Returns what is in error, or None if the run may go on.
+    def check(self, layer: str, tables: Tables) -> str | None:
+        """Grade the rules of a layer, whichever tables they name. Returns what is in error, or None to go on.
 
-        Staging cannot even be computed from a malformed id. The scan for the raw rules therefore counts
-        the ``malformed_ids`` too, so that they can stop the run as a finding and not as a crash.
+        Staging cannot even be computed from a malformed id. The scan for the raw rules therefore counts those too,
+        so that they stop the run as a finding and not as a crash. Raw rules that may need later tables wait for it.
         """
         rules = [rule for rule in self.rules if rule.layer == layer]
-        guards = self._id_guards() if layer == "raw" else []
-        found = {row.rule_id: row for row in quality_report(tables, rules + guards, self.window_days).collect()}
-        self.row_counts.update((row.checked_table, row.table_rows) for row in found.values())
+        if layer == "raw":
+            guards = id_guards(max((rule.rule_id for rule in self.rules), default=0) + 1)
+            self._grade([*guards, *(rule for rule in rules if rule.reads_only(TABLES_OF_LAYER[layer]))], tables)
+            self._malformed_ids = sum(self.results.pop(guard.rule_id).failures for guard in guards)
+            if self._malformed_ids or self._errors(rules):
+                return self._errors(rules)
+        elif self._malformed_ids:
+            return f"{self._malformed_ids} malformed ids"
+
+        self._grade([rule for rule in rules if rule.rule_id not in self.results], tables)
         if uncounted := {name: tables[name] for name in TABLES_OF_LAYER[layer] if name not in self.row_counts}:
             self.row_counts.update(row_counts(uncounted).collect())
-
-        self.malformed_ids = sum(found.pop(guard.rule_id).failures for guard in guards)
-        self.results.update(found)
-        errors = (row for _, row in sorted(found.items()) if row.verdict == "error")
-        return ", ".join(f"rule {row.rule_id} has {row.failures} failures" for row in errors) or None
+        return self._errors(rules)
 
     def store(self, folder: str) -> None:
         """Write ``rule_results`` and ``row_counts`` below a new folder."""
@@ -53,7 +64,17 @@ class QualityGate:
         for name, table in audit.items():
             table.coalesce(1).write.parquet(f"{folder}/{name}")
 
-    def _id_guards(self) -> list[Rule]:
-        first_free_id = max((rule.rule_id for rule in self.rules), default=0) + 1
-        numbered = enumerate(_ID_COLUMNS, first_free_id)
-        return [Rule(rule_id, "raw", table, "integer", (column,)) for rule_id, (table, column) in numbered]
+    def _grade(self, rules: Sequence[Rule], tables: Tables) -> None:
+        for row in quality_report(tables, rules, self.window_days, self.own_assertions).collect() if rules else ():
+            self.results[row.rule_id], self.row_counts[row.checked_table] = row, row.table_rows
+
+    def _errors(self, rules: Sequence[Rule]) -> str | None:
+        results = (self.results[rule.rule_id] for rule in rules if rule.rule_id in self.results)
+        errors = (row for row in results if row.verdict == "error")
+        return ", ".join(f"rule {row.rule_id} has {row.failures} failures" for row in errors) or None
+
+
+def id_guards(first_id: int = 1) -> list[Rule]:
+    """Rules that fail for each id that staging could not read."""
+    numbered = enumerate(_ID_COLUMNS, first_id)
+    return [Rule(rule_id, "raw", table, "integer", (column,)) for rule_id, (table, column) in numbered]

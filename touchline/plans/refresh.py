@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import cache, cached_property, partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.operators.cohorts import monthly_cohort_kpis
 from touchline.operators.customers import customer_lifecycle
@@ -14,28 +16,56 @@ from touchline.operators.linking import with_attributed_vertical
 from touchline.plans.layers import Layers
 from touchline.plans.steps import store_all
 from touchline.plans.warehouse import Warehouse
+from touchline.quality.assertions import Assertion
 from touchline.quality.report import quality_report
-from touchline.quality.rules import Rule
+from touchline.quality.rules import TABLES_OF_LAYER, Rule
 from touchline.sources.scratch import store
 
 
-def source_tables(layers: Layers) -> dict[str, DataFrame]:
-    """The raw and staged tables, under the names that rules and views use."""
-    return {
-        "raw_leads": layers.raw_leads,
-        "raw_conversions": layers.raw_conversions,
-        "stage_leads": layers.staged_leads,
-        "stage_conversions": layers.staged_conversions,
-    }
+class TablesOnDemand(Mapping[str, DataFrame]):
+    """All tables that rules can name. A layer is built when the first of its tables is asked for.
+
+    With ``new_folder`` the marts are written to a folder that it names, which is then ``marts_folder``. Without,
+    only the lead mart is stored, and the others are computed by whoever reads them.
+    """
+
+    def __init__(self, layers: Layers, new_folder: Callable[[], str] | None = None) -> None:
+        self.marts_folder: str | None = None
+        self._layers = layers
+        self._new_folder = new_folder
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in TABLES_OF_LAYER["marts"]:
+            return self._marts[name]()
+        return (self._staged if name in TABLES_OF_LAYER["staging"] else self._layers).source_tables[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return chain.from_iterable(TABLES_OF_LAYER.values())
 
+    def __len__(self) -> int:
+        return sum(map(len, TABLES_OF_LAYER.values()))
 
-def aggregate_marts(layers: Layers, mart: DataFrame) -> dict[str, Callable[..., DataFrame]]:
+    @cached_property
+    def _staged(self) -> Layers:
+        return self._layers.for_many_readers()
+
+    @cached_property
+    def _marts(self) -> dict[str, Callable[[], DataFrame]]:
+        if self._new_folder is None:
+            mart = self._staged.stored_mart
+            builders = {name: cache(build) for name, build in aggregate_marts(self._staged, mart).items()}
+            return {"lead_attribution": lambda: mart, **builders}
+        self.marts_folder = self._new_folder()
+        marts = write_marts(self._staged, self.marts_folder)
+        return {name: partial(marts.get, name) for name in marts}
+
+
+def aggregate_marts(layers: Layers, mart: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """How to build each of the three marts that aggregate a stored lead mart."""
+    cutoff = F.lit(mart.agg(F.max("signed_date")).first()[0]).cast("date")
     return {
-        "monthly_cohort_kpis": partial(monthly_cohort_kpis, mart, layers.window_days),
-        "customer_journeys": partial(
-            customer_journeys, mart, layers.window_days, with_path=layers.settings.journey_paths
-        ),
+        "monthly_cohort_kpis": partial(monthly_cohort_kpis, mart, layers.window_days, cutoff),
+        "customer_journeys": partial(customer_journeys, mart, layers.window_days, cutoff),
         "customer_lifecycle": partial(customer_lifecycle, mart, with_attributed_vertical(layers.contracts, mart)),
     }
 
@@ -46,33 +76,33 @@ def write_marts(layers: Layers, folder: str) -> dict[str, DataFrame]:
     return {"lead_attribution": mart, **store_all(mart.sparkSession, aggregate_marts(layers, mart), folder)}
 
 
-def draft_marts(layers: Layers, warehouse: Warehouse) -> str:
-    """Write the marts to a folder of the warehouse that readers do not know yet, and return it."""
-    draft = warehouse.releases.draft()
-    write_marts(layers, draft)
-    return draft
-
-
-def refresh_marts(layers: Layers, warehouse: Warehouse) -> dict[str, DataFrame]:
+def refresh_marts(layers: Layers, warehouse: Warehouse, keep_raw: bool = False) -> dict[str, DataFrame]:
     """Rebuild and publish the marts without checking them, and offer the staged tables as views.
 
-    Returns all tables by name, the marts as readers now see them.
+    ``keep_raw`` stores the raw tables with them, so that later sessions can query staging too. Returns all tables by
+    name, the marts as readers now see them.
     """
-    tables = source_tables(layers)
-    for name in ("stage_leads", "stage_conversions"):
+    tables, draft = layers.source_tables, warehouse.releases.draft()
+    for name in TABLES_OF_LAYER["staging"]:
         tables[name].createOrReplaceTempView(name)
-    return {**tables, **warehouse.marts(warehouse.publish(draft_marts(layers, warehouse)))}
+    raw = {name: f"{draft}/{name}" for name in TABLES_OF_LAYER["raw"] if keep_raw}
+    for name, folder in raw.items():
+        store(tables[name], folder)
+    write_marts(layers, draft)
+    return {**tables, **warehouse.marts(warehouse.publish(draft, raw, layers.settings))}
 
 
-def publish_if_valid(layers: Layers, rules: Sequence[Rule], warehouse: Warehouse) -> tuple[bool, DataFrame]:
+def publish_if_valid(
+    layers: Layers, rules: Sequence[Rule], warehouse: Warehouse, own_assertions: Mapping[str, Assertion] | None = None
+) -> tuple[bool, DataFrame]:
     """Rebuild the marts, grade every rule, and publish unless one is in error. Warnings stop nothing.
 
     Returns whether the marts went live, and the quality report, which is stored with them either way.
     """
     layers, draft = layers.for_many_readers(), warehouse.releases.draft()
-    tables = {**source_tables(layers), **write_marts(layers, draft)}
-    report = store(quality_report(tables, rules, layers.window_days), f"{draft}/quality_report")
+    tables = {**layers.source_tables, **write_marts(layers, draft)}
+    report = store(quality_report(tables, rules, layers.window_days, own_assertions), f"{draft}/quality_report")
     is_valid = report.where("verdict = 'error'").isEmpty()
     if is_valid:
-        warehouse.publish(draft)
+        warehouse.publish(draft, settings=layers.settings)
     return is_valid, report

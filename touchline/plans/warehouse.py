@@ -1,15 +1,25 @@
-"""The published marts: what analysts and reports read."""
+"""The published marts and what they were built from: what analysts and reports read."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.plans.history import ContractHistory
+from touchline.plans.layers import Layers
 from touchline.schemas import MART_SCHEMAS
+from touchline.settings import DEFAULTS, Settings
 from touchline.sources.versions import Version, Versions
 
+_SPACE = r"(?:\s|--[^\n]*+|/\*.*?\*/)"
+_DESCRIBES = re.compile(rf"{_SPACE}*+(?:DESC|DESCRIBE|SHOW)\b", re.IGNORECASE | re.DOTALL)
+_EXPLAINS = re.compile(rf"(?:{_SPACE}*+EXPLAIN\b(?:\s+(?:EXTENDED|FORMATTED|COST|CODEGEN)\b)?)?", _DESCRIBES.flags)
+_TERMINATOR = re.compile(rf";(?:;|{_SPACE})*+\Z", re.DOTALL)
+
 
 def read_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four marts in a folder, published or not, by name."""
@@ -22,27 +32,47 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.releases = Versions(spark, f"{root}/marts")
+        self.history_root = f"{root}/history"
+
+    def publish(
+        self, draft: str, raw: Mapping[str, str] | None = None, settings: Settings = DEFAULTS, **notes: Any
+    ) -> Version:
+        """Make the marts in a ``releases.draft()`` folder the live ones. Earlier ones stay readable.
 
-    def publish(self, draft: str, **notes: Any) -> Version:
-        """Make the marts in a ``releases.draft()`` folder the live ones. Earlier ones stay readable."""
-        return self.releases.commit(draft, **notes)
+        ``raw`` has the folders of the raw tables from which they were built with ``settings``.
+        """
+        return self.releases.commit(draft, raw=raw, settings=settings.to_json(), **notes)
 
     def marts(self, release: Version | None = None) -> dict[str, DataFrame]:
         """The live marts by name, or those of an earlier release."""
-        release = release or self.releases.latest()
-        if release is None:
-            raise LookupError(f"nothing has been published in {self.releases.root}")
-        return read_marts(self.spark, release.folder)
+        return read_marts(self.spark, (release or self._live()).folder)
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The live marts, the ``contract_history`` and, if they were kept, the raw and staged tables."""
+        live = self._live()
+        tables = self.marts(live)
+        if raw := live.notes.get("raw"):
+            tables |= Layers.from_folders(self.spark, raw, Settings.from_json(live.notes["settings"])).source_tables
+        history = ContractHistory(self.spark, self.history_root, ["delivery_id"] if "delivery_id" in live.notes else [])
+        return tables | {"contract_history": history.read()}
 
     def query(self, sql: str) -> DataFrame:
-        """Answer a query in which the live marts go by their names. Any other kind of statement is refused.
+        """Answer a query in which the ``tables`` go by their names, or describe or explain. All else is refused.
 
         This guards against mistakes. It does not replace read-only credentials for untrusted users.
         """
-        for name, mart in self.marts().items():
-            mart.createOrReplaceTempView(name)
-        try:
-            # Only a query can stand in parentheses, so Spark's parser turns down everything that writes.
-            return self.spark.sql(f"(\n{sql.strip().rstrip(';')}\n)")
-        except ParseException as error:
-            raise ValueError(f"not a single read-only query: {sql}") from error
+        for name, table in self.tables().items():
+            table.createOrReplaceTempView(name)
+        explain = _EXPLAINS.match(sql)[0]
+        # Only a query can stand in parentheses, so Spark's parser turns down everything that writes.
+        for query in (sql, _TERMINATOR.sub("", sql)):
+            try:
+                return self.spark.sql(sql if _DESCRIBES.match(sql) else f"{explain} (\n{query[len(explain) :]}\n)")
+            except ParseException as error:
+                refusal = error
+        raise ValueError(f"not a single read-only query: {sql}") from refusal
+
+    def _live(self) -> Version:
+        if (live := self.releases.latest()) is None:
+            raise LookupError(f"nothing has been published in {self.releases.root}")
+        return live

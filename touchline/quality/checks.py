@@ -6,9 +6,11 @@ Nulls pass every check but ``check_not_null``. To limit a check to some rows, fi
 from __future__ import annotations
 
 from collections.abc import Sequence
+from numbers import Number
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from touchline.functions.numbers import amount
 from touchline.functions.quoting import identifier, literal
@@ -21,8 +23,12 @@ def is_unlisted(column: str, values: Sequence[str]) -> Column:
     return F.expr(f"string({identifier(column)}) {test}")
 
 
-def is_outside(column: str, low: object = None, high: object = None) -> Column:
-    return (F.col(column) < F.lit(low)) | (F.col(column) > F.lit(high))
+def is_outside(table: DataFrame, column: str, low: object = None, high: object = None) -> Column:
+    """Against numeric bounds any other column is read as a number, and passes where it is none."""
+    value = F.col(column)
+    if isinstance(high if low is None else low, Number) and not isinstance(table.schema[column].dataType, NumericType):
+        value = F.nanvl(value.cast("string").try_cast("double"), F.lit(None))
+    return (value < F.lit(low)) | (value > F.lit(high))
 
 
 def exceeds_last(columns: Sequence[str]) -> Column:
@@ -65,7 +71,7 @@ def check_relationship(child: DataFrame, column: str, parent: DataFrame, parent_
 
 def check_range(table: DataFrame, column: str, low: object = None, high: object = None) -> DataFrame:
     """The rows outside the inclusive bounds, either of which may be left out."""
-    return table.where(is_outside(column, low, high))
+    return table.where(is_outside(table, column, low, high))
 
 
 def check_expression(table: DataFrame, predicate: str) -> DataFrame:

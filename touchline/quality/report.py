@@ -1,13 +1,18 @@
-"""Grading many rules at once. All column rules share one scan per table and one shuffle."""
+"""Grading many rules at once. All column rules of a table, and its row count, share one scan and one shuffle."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import batched
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from touchline.functions.quoting import identifier
 from touchline.operators.reshape import labelled, stack
 from touchline.quality.assertions import Assertion, failure_counters
 from touchline.quality.rules import ASSERTION, Rule
@@ -18,9 +23,24 @@ REPORT_SCHEMA = (
     "rule_id bigint, layer string, checked_table string, rule_kind string, failures bigint, table_rows bigint, "
     "verdict string"
 )
-_VIOLATIONS = "rule_id bigint, column_name string, bad_value string, row_count bigint, failures bigint"
-# These kinds fail once per offending value; all others once per offending row.
-_COUNTED_BY_VALUE = ("unique", "accepted_values")
+_DECLARED = (
+    "rule_id bigint, layer string, checked_table string, rule_kind string, severity string, "
+    "baseline_per_mille bigint, baseline bigint"
+)
+# These kinds compare rows with each other. All others judge each row by itself.
+_COMPARING = ("unique", "accepted_values", "relationship")
+_RULES_PER_MASK = 62
+
+
+class _Evidence(NamedTuple):
+    """What the ``rows`` of a table give for the ``topic`` with this index: a ``number``, or some values as texts."""
+
+    table: str
+    topic: int
+    rows: Column
+    number: Column | None = None
+    texts: Sequence[str] = ()
+    clears: bool = False
 
 
 def quality_report(
@@ -36,38 +56,48 @@ def quality_report(
     if not rules:
         return control_table(_session(tables), [], REPORT_SCHEMA)
     counters = failure_counters(window_days, own_assertions or {})
-    asserted = []
+    counts = [_column_rule_counts(tables, rules)]
     for rule in (rule for rule in rules if rule.rule_kind == ASSERTION):
         if rule.rule_args[0] not in counters:
             raise ValueError(f"rule {rule.rule_id}: unknown assertion {rule.rule_args[0]!r}")
-        asserted.append(labelled(counters[rule.rule_args[0]](tables).toDF("failures"), rule_id=rule.rule_id))
-    of_columns = _offending_values(tables, rules).select("rule_id", "failures")
-    failures = stack([of_columns, *asserted]).groupBy("rule_id").agg(F.sum("failures").alias("failures"))
-    checked = {rule.checked_table: tables[rule.checked_table] for rule in rules}
-    sizes = row_counts(checked).toDF("checked_table", "table_rows")
+        counts.append(labelled(counters[rule.rule_args[0]](tables).toDF("failures"), rule_id=rule.rule_id))
+    summed = stack(counts).groupBy("rule_id").agg(*(F.sum(name).alias(name) for name in ("failures", "table_rows")))
 
-    declared = control_table(
-        _session(tables),
-        [(r.rule_id, r.layer, r.checked_table, r.rule_kind, r.severity, r.baseline_per_mille) for r in rules],
-        "rule_id bigint, layer string, checked_table string, rule_kind string, severity string, baseline bigint",
-    )
-    verdict = (
-        F.when(F.col("failures") == 0, "pass")
-        .when(F.expr("severity = 'warn' OR failures * 1000 <= baseline * table_rows"), "warn")
-        .otherwise("error")
-    )
+    schema = StructType.fromDDL(_DECLARED)
+    declared = control_table(_session(tables), map(attrgetter(*schema.names), rules), schema)
+    is_tolerated = F.expr("coalesce(failures <= baseline, failures * 1000 <= baseline_per_mille * table_rows)")
     return (
-        declared.join(failures, "rule_id", "left")
-        .join(sizes, "checked_table")
-        .fillna(0, ["failures"])
-        .select("rule_id", "layer", "checked_table", "rule_kind", "failures", "table_rows", verdict.alias("verdict"))
+        declared.join(summed, "rule_id", "left")
+        .fillna(0, ["failures", "table_rows"])
+        .withColumn("verdict", verdict(is_tolerated))
+        .drop("severity", "baseline_per_mille", "baseline")
     )
 
 
+def verdict(is_tolerated: Column) -> Column:
+    """The verdict on a row with ``failures`` and a ``severity``."""
+    only_warns = (F.col("severity") == "warn") | is_tolerated
+    return F.when(F.col("failures") == 0, "pass").when(only_warns, "warn").otherwise("error")
+
+
 def rule_violations(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     """The values behind every failing column rule, as text, with the number of offending rows."""
-    values = _offending_values(tables, rules).groupBy("rule_id", "column_name", "bad_value")
-    return values.agg(F.sum("row_count").alias("row_count"))
+    rules = [rule for rule in rules if rule.rule_kind != ASSERTION]
+    topics = control_table(
+        _session(tables),
+        [(topic, rule.rule_id, rule.rule_kind, rule.column) for topic, rule in enumerate(rules)],
+        "topic int, rule_id bigint, rule_kind string, column_name string",
+    )
+    if not rules:
+        return topics.selectExpr("rule_id", "column_name", "string(NULL) AS bad_value", "0L AS row_count")
+    evidence = [piece for topic, rule in enumerate(rules) for piece in _values_under(rule, topic, tables)]
+    return (
+        _tally(tables, evidence)
+        .join(F.broadcast(topics), "topic")
+        .where("rule_kind != 'unique' OR row_count > 1")
+        .groupBy("rule_id", "column_name", F.expr("coalesce(text, string(number)) AS bad_value"))
+        .agg(F.sum("row_count").alias("row_count"))
+    )
 
 
 def row_counts(tables: Tables) -> DataFrame:
@@ -75,47 +105,60 @@ def row_counts(tables: Tables) -> DataFrame:
     return stack(labelled(table.agg(F.count("*").alias("row_count")), dataset=name) for name, table in tables.items())
 
 
-def _offending_values(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
-    """Per column rule and offending value or combination: its rows, and the failures that it counts for.
+def _column_rule_counts(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
+    """Rows that add up to the ``failures`` of each column rule, and to the ``table_rows`` of every rule.
 
-    Each row gives one piece of evidence per rule that suspects it. The parent table of a relationship
-    gives evidence too, which clears the values that it has.
+    A row reports all rules that judge it alone in one number, with a bit for each that it fails. Few such masks
+    occur, so each task sends a handful of counts. Values travel only for the rules that compare rows.
     """
-    evidence: dict[str, list[Column]] = defaultdict(list)
-    column_rules = [rule for rule in rules if rule.rule_kind != ASSERTION]
-    for index, rule in enumerate(column_rules):
-        others = rule.column_names[1:] if rule.rule_kind == "unique" else ()
-        evidence[rule.checked_table].append(F.when(rule.suspects, _evidence(index, rule.column, others)))
-        if rule.rule_kind == "relationship":
-            parent, parent_column = rule.rule_args
-            evidence[parent].append(_evidence(index, parent_column, clears=True))
-    if not evidence:
-        return control_table(_session(tables), [], _VIOLATIONS)
-
-    pieces = stack(tables[name].select(F.inline(F.array(*found))) for name, found in evidence.items())
-    values = (
-        pieces.where("rule_index IS NOT NULL")
-        .groupBy("rule_index", "bad_value", "other_values")
-        .agg(F.count("*").alias("row_count"), F.bool_or("clears").alias("cleared"))
-    )
-    declared = control_table(
-        _session(tables),
-        [(index, rule.rule_id, rule.rule_kind, rule.column) for index, rule in enumerate(column_rules)],
-        "rule_index int, rule_id bigint, rule_kind string, column_name string",
-    )
-    failures = F.when(F.col("rule_kind").isin(*_COUNTED_BY_VALUE), 1).otherwise(F.col("row_count"))
+    evidence: list[_Evidence] = []
+    readers: list[tuple] = []
+    for name in dict.fromkeys(rule.checked_table for rule in rules):
+        for some in batched((rule for rule in rules if rule.checked_table == name), _RULES_PER_MASK):
+            mask = F.lit(0).cast("bigint")
+            for bit, rule in enumerate(some):
+                readers.append((len(evidence), rule.rule_id, rule.rule_kind, bit))
+                if rule.rule_kind not in (*_COMPARING, ASSERTION):
+                    mask += F.when(rule.suspects(tables[name]), 1 << bit).otherwise(0)
+            evidence.append(_Evidence(name, len(evidence), F.lit(True), mask))
+    for rule in (rule for rule in rules if rule.rule_kind in _COMPARING):
+        readers.append((len(evidence), rule.rule_id, rule.rule_kind, None))
+        evidence += _values_under(rule, len(evidence), tables)
+
+    topics = control_table(_session(tables), readers, "topic int, rule_id bigint, rule_kind string, bit int")
+    failures = """CASE WHEN bit IS NOT NULL THEN getbit(number, bit) * row_count
+        WHEN rule_kind = 'unique' THEN int(row_count > 1) WHEN rule_kind = 'accepted_values' THEN 1
+        ELSE row_count END AS failures"""
+    tallied = _tally(tables, evidence).join(F.broadcast(topics), "topic")
+    return tallied.selectExpr("rule_id", failures, "if(bit IS NULL, 0, row_count) AS table_rows")
+
+
+def _values_under(rule: Rule, topic: int, tables: Tables) -> list[_Evidence]:
+    """The values that a rule suspects. The parent table of a relationship clears those that it has."""
+    columns = rule.column_names if rule.rule_kind == "unique" else [rule.column]
+    pieces = [_Evidence(rule.checked_table, topic, rule.suspects(tables[rule.checked_table]), texts=columns)]
+    if rule.rule_kind == "relationship":
+        pieces.append(_Evidence(rule.rule_args[0], topic, F.lit(True), texts=rule.rule_args[1:], clears=True))
+    if all([dict(tables[piece.table].dtypes).get(name) for name in piece.texts] == ["bigint"] for piece in pieces):
+        return [piece._replace(number=F.col(piece.texts[0]), texts=()) for piece in pieces]
+    return pieces
+
+
+def _tally(tables: Tables, evidence: Sequence[_Evidence]) -> DataFrame:
+    """The ``row_count`` of each ``topic`` and value that nothing has cleared."""
+    by_table: dict[str, list[Column]] = defaultdict(list)
+    for piece in evidence:
+        first, *others = [*map(identifier, piece.texts)] or ["NULL"]
+        rest = f"to_json(struct({', '.join(others)}))" if others else "string(NULL)"
+        fields = f"{piece.topic} AS topic", f"string({first}) AS text", f"{rest} AS rest", f"{piece.clears} AS clears"
+        number = F.lit(piece.number).cast("bigint").alias("number")
+        by_table[piece.table].append(F.when(piece.rows, F.struct(number, *map(F.expr, fields))))
+    pieces = stack(tables[name].select(F.inline(F.array(*found))) for name, found in by_table.items())
     return (
-        values.join(F.broadcast(declared), "rule_index")
-        .where("NOT cleared AND (rule_kind != 'unique' OR row_count > 1)")
-        .select("rule_id", "column_name", "bad_value", "row_count", failures.alias("failures"))
-    )
-
-
-def _evidence(rule_index: int, column: str, others: Sequence[str] = (), clears: bool = False) -> Column:
-    other_values = f"to_json(struct({', '.join(f'`{name}`' for name in others)}))" if others else "string(NULL)"
-    return F.expr(
-        f"struct({rule_index} AS rule_index, string(`{column}`) AS bad_value, "
-        f"{other_values} AS other_values, {clears} AS clears)"
+        pieces.where("topic IS NOT NULL")
+        .groupBy("topic", "number", "text", "rest")
+        .agg(F.count("*").alias("row_count"), F.bool_or("clears").alias("cleared"))
+        .where("NOT cleared")
     )
 
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,8 @@ class Rule:
     ``rule_args`` holds the accepted values or shapes, the parent table and column of a relationship, the
     predicate of an expression, or the name of an assertion. ``only_if`` names a boolean column that limits
     the rule to some rows. Failures are an error, unless ``severity`` is ``warn`` or they stay within
-    ``baseline_per_mille`` of the table's rows: a known issue warns until it grows.
+    ``baseline_per_mille`` of the table's rows: a known issue warns until it grows. An absolute ``baseline`` takes
+    the place of that rate: with 4, four failures warn and five are an error.
     """
 
     rule_id: int
@@ -44,6 +44,7 @@ class Rule:
     only_if: str | None = None
     severity: str = "error"
     baseline_per_mille: int = 0
+    baseline: int | None = None
 
     def __post_init__(self) -> None:
         choices = {"layer": tuple(TABLES_OF_LAYER), "rule_kind": (*_SUSPECTS, ASSERTION), "severity": ("error", "warn")}
@@ -56,24 +57,28 @@ class Rule:
         """The column whose values are reported."""
         return self.column_names[0]
 
-    @cached_property
-    def suspects(self) -> Column:
+    def reads_only(self, tables: Collection[str]) -> bool:
+        """Whether the rule is sure to need no other tables than these. An assertion may read any."""
+        parents = self.rule_args[:1] if self.rule_kind == "relationship" else ()
+        return self.rule_kind != ASSERTION and {self.checked_table, *parents} <= set(tables)
+
+    def suspects(self, table: DataFrame) -> Column:
         """Whether a row fails the rule or, for ``unique`` and ``relationship``, has to be compared with others."""
-        suspect = _SUSPECTS[self.rule_kind](self)
+        suspect = _SUSPECTS[self.rule_kind](self, table)
         return F.col(self.only_if) & suspect if self.only_if else suspect
 
 
-_SUSPECTS: dict[str, Callable[[Rule], Column]] = {
-    "not_null": lambda rule: F.col(rule.column).isNull(),
-    "unique": lambda rule: F.lit(True) if len(rule.column_names) > 1 else F.col(rule.column).isNotNull(),
-    "relationship": lambda rule: F.col(rule.column).isNotNull(),
-    "accepted_values": lambda rule: checks.is_unlisted(rule.column, rule.rule_args),
-    "range": lambda rule: checks.is_outside(rule.column, rule.min_value, rule.max_value),
-    "at_most": lambda rule: checks.exceeds_last(rule.column_names),
-    "shape": lambda rule: checks.has_other_shape(rule.column, rule.rule_args),
-    "decimal": lambda rule: checks.is_unreadable_amount(rule.column),
-    "integer": lambda rule: is_malformed_id(non_blank(rule.column)),
-    "expression": lambda rule: ~F.expr(rule.rule_args[0]),
+_SUSPECTS: dict[str, Callable[[Rule, DataFrame], Column]] = {
+    "not_null": lambda rule, _: F.col(rule.column).isNull(),
+    "unique": lambda rule, _: F.lit(True) if len(rule.column_names) > 1 else F.col(rule.column).isNotNull(),
+    "relationship": lambda rule, _: F.col(rule.column).isNotNull(),
+    "accepted_values": lambda rule, _: checks.is_unlisted(rule.column, rule.rule_args),
+    "range": lambda rule, table: checks.is_outside(table, rule.column, rule.min_value, rule.max_value),
+    "at_most": lambda rule, _: checks.exceeds_last(rule.column_names),
+    "shape": lambda rule, _: checks.has_other_shape(rule.column, rule.rule_args),
+    "decimal": lambda rule, _: checks.is_unreadable_amount(rule.column),
+    "integer": lambda rule, _: is_malformed_id(non_blank(rule.column)),
+    "expression": lambda rule, _: ~F.expr(rule.rule_args[0]),
 }
 
 
@@ -83,3 +88,8 @@ def read_rules(table: DataFrame) -> list[Rule]:
         Rule(**{**row.asDict(), "column_names": tuple(row.column_names), "rule_args": tuple(row.rule_args)})
         for row in sorted(control_rows(table, "quality rules"), key=lambda row: row.rule_id)
     ]
+
+
+def with_baselines(rules: Iterable[Rule], counts: Mapping[int, int]) -> list[Rule]:
+    """Give the rules that have no absolute baseline the one that ``counts`` has for their id."""
+    return [replace(rule, baseline=counts.get(rule.rule_id)) if rule.baseline is None else rule for rule in rules]

@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
-
 from touchline.queries import deliveries, history, marts, models, profiles, quality, reports, streams
-
-_MODULES = (marts, deliveries, history, quality, profiles, reports, models, streams)
+from touchline.queries.assertions import Query, queries_in
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that the query modules define, under its own name."""
-    return {
-        name: member
-        for module in _MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-    }
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query, under its own name."""
+    return queries_in(marts, deliveries, history, quality, profiles, reports, models, streams)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,30 +11,33 @@ from touchline.plans.layers import Layers
 from touchline.plans.warehouse import Warehouse
 from touchline.quality import assertions, report
 from touchline.quality.rules import Rule, read_rules
-from touchline.session import session_settings
+from touchline.queries.assertions import query_assertions
 from touchline.sources.scratch import job_folder, scratch_folder, store
 from touchline.sources.tables import read_table
+from touchline.sources.versions import new_output
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Grade every declared rule as pass, warn or error, and store the report."""
     layers = Layers.read(spark, data_dir).for_many_readers()
-    tables = {**refresh.source_tables(layers), **refresh.write_marts(layers, scratch_folder(spark))}
-    verdicts = report.quality_report(tables, _rules(spark, data_dir), layers.window_days)
-    return store(verdicts, f"{output_dir or job_folder(spark, 'quality')}/quality_report")
+    tables = {**layers.source_tables, **refresh.write_marts(layers, scratch_folder(spark))}
+    verdicts = report.quality_report(tables, _rules(spark, data_dir), layers.window_days, query_assertions(data_dir))
+    with new_output(spark, output_dir) as folder:
+        return store(verdicts, f"{folder}/quality_report")
 
 
 def publish_if_valid(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the marts and publish them only if no rule is in error. Shows the verdicts per layer."""
     warehouse = Warehouse(spark, output_dir or job_folder(spark, "warehouse"))
-    published, verdicts = refresh.publish_if_valid(Layers.read(spark, data_dir), _rules(spark, data_dir), warehouse)
+    layers, rules = Layers.read(spark, data_dir), _rules(spark, data_dir)
+    published, verdicts = refresh.publish_if_valid(layers, rules, warehouse, query_assertions(data_dir))
     per_layer = verdicts.groupBy("layer", "verdict").agg(F.count("*").alias("rules"))
     return per_layer.withColumn("published", F.lit(published))
 
 
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values behind every failing column rule, for the team that owns the source."""
-    return report.rule_violations(_tables_to_read_once(Layers.read(spark, data_dir)), _rules(spark, data_dir))
+    return report.rule_violations(refresh.TablesOnDemand(Layers.read(spark, data_dir)), _rules(spark, data_dir))
 
 
 def raw_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,7 @@ def raw_format_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the journey, monthly and customer marts add up to the lead mart and to all contracts."""
-    layers = Layers.read(spark, data_dir, replace(session_settings(spark), journey_paths=False))
-    return assertions.reconcile_totals(_tables_to_read_once(layers))
+    return assertions.reconcile_totals(refresh.TablesOnDemand(Layers.read(spark, data_dir)))
 
 
 def check_contract_email(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,11 +77,5 @@ def check_repeat_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assertions.check_repeat_contracts(layers.mart, layers.window_days)
 
 
-def _tables_to_read_once(layers: Layers) -> dict[str, DataFrame]:
-    """All tables that rules can name. Only the lead mart is stored, since the other marts build on it."""
-    marts = {name: build() for name, build in refresh.aggregate_marts(layers, layers.stored_mart).items()}
-    return {**refresh.source_tables(layers), "lead_attribution": layers.stored_mart, **marts}
-
-
 def _rules(spark: SparkSession, data_dir: str) -> list[Rule]:
     return read_rules(read_table(spark, data_dir, "quality_rules"))
