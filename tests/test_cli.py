@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import pytest
 
-from tests.support import configured, rows
+from tests.support import Interrupted, configured, interrupted_at_commit, rows
+from tests.test_daily import deliver
 from touchline.cli import main
+from touchline.plans.warehouse import Warehouse
 from touchline.schemas import CONVERSION_COLUMNS, LEAD_COLUMNS
 from touchline.session import SETTINGS
 from touchline.sources.tables import read_table
@@ -45,6 +47,27 @@ def test_a_delivery_is_run_queried_and_audited(tmp_path, capsys):
     assert "stopped at load" in output and output.count("12.50") == 3
 
 
+def test_a_resumed_delivery_keeps_its_place_behind_a_later_one(spark, tmp_path):
+    def daily(day: int) -> int:
+        options = ["--root", str(tmp_path / "state"), "--delivery-id", str(day), "--retry-wait", "0"]
+        return main(["daily", deliver(tmp_path, day, f"{day}0").folder, *options])
+
+    with interrupted_at_commit("/state/history/"), pytest.raises(Interrupted):
+        daily(1)
+    assert daily(2) == daily(1) == 0
+    warehouse = Warehouse(spark, str(tmp_path / "state"))
+    for table in ("lead_attribution", "stage_conversions"):
+        assert rows(warehouse.query(f"SELECT premium FROM {table}")) == [(20,)]
+    assert rows(warehouse.query("SELECT premium, valid_to IS NULL FROM contract_history")) == [(10, False), (20, True)]
+
+
+def test_a_folder_is_profiled_whatever_its_header(tmp_path, capsys):
+    (tmp_path / "leads.csv").write_text("postcode\nA-1010\n1,2\n")
+    assert main(["profile", str(tmp_path)]) == 0
+    printed = capsys.readouterr()
+    assert "A-9999" in printed.out and "wrong number of fields" in printed.err
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, sample_dir, tmp_path, capsys):
     read_table(spark, sample_dir, "raw_leads").write.parquet(str(tmp_path / "inbox" / "raw_leads"))
     assert main(

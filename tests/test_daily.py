@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -7,12 +8,15 @@ import pytest
 
 from tests.support import Interrupted, assert_same_rows, duckdb_over, interrupted_at_commit, rows, sql_rows
 from touchline.plans import run_log, steps
-from touchline.plans.daily import DailyBuild, Delivery
+from touchline.plans.baselines import KnownIssues
+from touchline.plans.daily import DailyBuild
 from touchline.plans.steps import RetryPolicy
 from touchline.quality.rules import Rule
 from touchline.queries import deliveries
+from touchline.queries.assertions import query_assertions
 from touchline.queries.sql import definition
 from touchline.schemas import CONVERSION_COLUMNS, LEAD_COLUMNS
+from touchline.sources.landing import Delivery
 
 RULES = [
     Rule(1, "raw", "raw_conversions", "decimal", ("premium",)),
@@ -24,7 +28,7 @@ RULES = [
 def deliver(tmp_path: Path, day: int, premium: str, lead_id: str = "1") -> Delivery:
     """A made-up delivery with one lead and one contract."""
     folder = tmp_path / f"delivery-{day}"
-    folder.mkdir()
+    folder.mkdir(exist_ok=True)
     (folder / "leads.csv").write_text(f"{','.join(LEAD_COLUMNS)}\n{lead_id},a@x.example,auto,google,2025-01-01,Wien\n")
     (folder / "conversions.csv").write_text(
         f"{','.join(CONVERSION_COLUMNS)}\n9,1,a@x.example,{premium},2025-01-02,active\n"
@@ -69,6 +73,7 @@ def test_each_layer_can_stop_a_run_and_later_runs_go_on(spark, tmp_path):
         (7, "load", 2, 20),
         (8, None, 8, 80),
     ]
+    assert not run_log.run_log(build).inputFiles()
     assert [delivery_id for delivery_id, _ in alerts] == [1, 3, 4, 5, 6, 7]
     assert rows(build.history.read(), "delivery_id", "premium") == [(2, 20), (6, 600), (8, 80)]
     assert rows(
@@ -106,11 +111,58 @@ def test_held_and_overtaken_deliveries_do_not_go_live(spark, tmp_path):
     build.run(old)
     build.run(held, hold=True)
     assert live_premium(build) == 20
-    assert rows(build.history.read(), "premium") == [(20,), (30,)]
+    assert rows(build.history.read(), "premium") == [(10,), (20,), (30,)]
+    assert build.unused_marts(keep=0) == [build.outcome(old).marts_folder]
     build.run(held)
     assert rows(run_log.run_log(build), "delivery_id", "published") == [(1, False), (2, True), (3, True)]
 
 
+def test_a_failed_day_is_run_again_and_takes_its_place_in_the_history(spark, tmp_path):
+    late, lost = (Delivery(datetime(2025, 2, day), day, str(tmp_path / f"delivery-{day}")) for day in (2, 5))
+    due = [deliver(tmp_path, 1, "10"), late, deliver(tmp_path, 3, "10"), deliver(tmp_path, 4, "400"), lost]
+    new_build(spark, tmp_path).catch_up(due)
+    deliver(tmp_path, 2, "20")
+    deliver(tmp_path, 4, "40")
+
+    build = new_build(spark, tmp_path)
+    assert build.rerun_stopped() == [lost]
+    assert rows(run_log.attempt_log(build)) == [
+        (1, 1, None, 1, 1, 1, 1, 10),
+        (2, 1, "load", 1, 1, 1, 0, 10),
+        (2, 2, None, 4, 1, 4, 1, 40),
+        (3, 1, None, 3, 1, 1, 0, 10),
+        (4, 1, "marts", 3, 1, 2, 1, 400),
+        (4, 2, None, 4, 1, 2, 1, 40),
+        (5, 1, "load", 3, 1, 2, 0, 400),
+        (5, 2, "load", 3, 1, 2, 0, 400),
+    ]
+    assert rows(build.history.read(), "delivery_id", "premium") == [(1, 10), (2, 20), (3, 10), (4, 40)]
+
+
+def test_a_rule_may_name_a_later_layer_or_any_query_and_stops_its_own_layer(spark, tmp_path):
+    rules = [
+        Rule(1, "raw", "raw_conversions", "assertion", rule_args=("premium_exceptions",)),
+        Rule(2, "staging", "stage_conversions", "relationship", ("lead_id",), ("lead_attribution", "lead_id")),
+    ]
+    due = [deliver(tmp_path, *row) for row in [(1, "-1"), (2, "10", "7"), (3, "10", "seven"), (4, "10")]]
+    build = DailyBuild(spark, str(tmp_path / "state"), rules, retry=RetryPolicy(0), own_assertions=query_assertions())
+    build.catch_up(due)
+    assert [build.outcome(delivery).stopped_at for delivery in due] == ["raw", "staging", "staging", None]
+
+
+def test_the_first_usable_delivery_fixes_the_baselines_that_gate_later_runs(spark, tmp_path):
+    negative = replace(RULES[1], baseline_per_mille=1)
+    rules = [RULES[0], negative, replace(RULES[2], baseline_per_mille=1000)]
+    due = [deliver(tmp_path, *row) for row in [(1, "1,5"), (2, "-1", "two"), (3, "-1"), (4, "400")]]
+    issues = KnownIssues(spark, str(tmp_path / "state"))
+    expected = [(3, 2, 1, 1, 0, "warn"), (3, 3, 0, 0, 0, "pass"), (4, 2, 0, 1, 0, "pass"), (4, 3, 1, 0, 1, "error")]
+    assert rows(issues.grade(reversed(due), rules)) == expected
+    assert rows(issues.grade(due[3:], rules)) == expected
+
+    build = DailyBuild(spark, str(tmp_path / "state"), rules, retry=RetryPolicy(0))
+    assert [outcome.stopped_at for _, outcome in build.prepare_backlog(due[2:])] == [None, "marts"]
+
+
 def test_a_late_export_is_waited_for_twice(spark, tmp_path, monkeypatch):
     complete = deliver(tmp_path, 1, "10")
     folder, waits = tmp_path / "late", []
@@ -177,6 +229,10 @@ def test_the_sample_deliveries_run_as_simulated_with_and_without_a_stop(spark, s
     assert_same_rows(deliveries.daily_build_restart(spark, sample_dir, str(tmp_path)).collect(), history)
     assert_same_rows(deliveries.daily_build(spark, sample_dir, str(tmp_path)).collect(), log)
 
+    attempts = rows(deliveries.rerun_failed_deliveries(spark, sample_dir))
+    assert {attempt[0]: attempt[2] for attempt in attempts} == {run[0]: run[1] for run in log}
+    assert max(attempt[5] for attempt in attempts) == len(history)
+
     audit = deliveries.row_count_audit(spark, sample_dir, str(tmp_path)).where("dataset = 'lead_attribution'")
     assert {(run[0], run[4]) for run in log if run[2]} <= set(rows(audit, "delivery_id", "row_count"))
 
@@ -186,3 +242,6 @@ def test_without_any_files_every_run_stops_at_load(spark, empty_dir):
         rows(deliveries.daily_build(spark, empty_dir), "stopped_at", "published", "leads")
     ) == {("load", False, None)}
     assert deliveries.daily_build_restart(spark, empty_dir).isEmpty()
+    assert deliveries.known_issue_baselines(spark, empty_dir).isEmpty()
+    attempts = deliveries.rerun_failed_deliveries(spark, empty_dir).drop("delivery_id")
+    assert set(rows(attempts)) == {(attempt, "load", None, None, 0, 0, 0) for attempt in (1, 2)}

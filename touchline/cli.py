@@ -12,21 +12,24 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans.daily import DailyBuild, Delivery
-from touchline.plans.run_log import row_count_audit, rule_results, run_log
+from touchline.plans.daily import DailyBuild
+from touchline.plans.delivery_profiles import profile_folder
+from touchline.plans.run_log import attempt_log, row_count_audit, rule_results, run_log
 from touchline.plans.steps import RetryPolicy
 from touchline.plans.warehouse import Warehouse
-from touchline.quality.rules import read_rules
+from touchline.quality.rules import read_rules, with_baselines
 from touchline.quality.standard import standard_rules
+from touchline.queries.assertions import query_assertions
 from touchline.queries.catalog import all_queries
 from touchline.schemas import TABLE_SCHEMAS
 from touchline.session import SETTINGS, build_session, session_settings
 from touchline.sources.files import Files
+from touchline.sources.landing import Delivery
 from touchline.streaming.contracts import ContractHistoryStream, ContractLinks, StagedConversions
 from touchline.streaming.deliveries import DeliveryLoads
 from touchline.streaming.leads import LeadSessions, MergedLeads, MonthlyVolume
 
-_AUDIT_TABLES = {"runs": run_log, "rules": rule_results, "row-counts": row_count_audit}
+_AUDIT_TABLES = {"runs": run_log, "attempts": attempt_log, "rules": rule_results, "row-counts": row_count_audit}
 _STREAMS = {
     "delivery-loads": DeliveryLoads,
     "staged-conversions": StagedConversions,
@@ -64,27 +67,38 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run, error=run.error)
 
     daily = commands.add_parser("daily", parents=[with_root], help="run one delivery from its CSV files")
-    daily.add_argument("folder", help="the delivery's folder, with leads* and conversions* files")
+    daily.add_argument("folder", help="the delivery's folder, with leads.csv and conversions.csv")
     daily.add_argument("--delivery-id", type=int, required=True)
-    daily.add_argument("--arrived-at", type=_utc_time, help="ISO time, UTC unless it has an offset; default: now")
+    daily.add_argument("--arrived-at", type=_utc_time, help="ISO time, UTC without an offset; default: its first run")
     daily.add_argument("--rules", metavar="PARQUET", help="a quality_rules table; default: the standard rules")
     daily.add_argument("--retry-wait", type=float, default=RetryPolicy.wait_seconds, metavar="SECONDS")
     daily.add_argument("--hold", action="store_true", help="stop before publication; run again to publish")
+    daily.add_argument(
+        "--baseline", type=_baseline, action="append", default=[], metavar="RULE=COUNT", help="failures that only warn"
+    )
     daily.set_defaults(command=_daily)
 
+    profile = commands.add_parser("profile", parents=[with_result], help="profile a delivery from its CSV files")
+    profile.add_argument("folder", help="the delivery's folder")
+    profile.set_defaults(command=_profile)
+
     stream = commands.add_parser("stream", parents=[with_root, with_result], help="keep a table current from an inbox")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="the landing folder, or a folder with one subfolder per table")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'; default: catch up once")
     stream.set_defaults(command=_stream)
 
-    sql = commands.add_parser("sql", parents=[with_root, with_result], help="query the published marts")
+    sql = commands.add_parser("sql", parents=[with_root, with_result], help="query staging, history and marts")
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
     audit = commands.add_parser("audit", parents=[with_root, with_result], help="show what the daily runs found")
     audit.add_argument("table", choices=_AUDIT_TABLES)
     audit.set_defaults(command=_audit)
+
+    unused = commands.add_parser("unused", parents=[with_root], help="list the mart folders that may be deleted")
+    unused.add_argument("--keep", type=int, default=1, metavar="RELEASES", help="how many to keep before the live one")
+    unused.set_defaults(command=_unused)
     return parser
 
 
@@ -108,13 +122,21 @@ def _daily(options: argparse.Namespace) -> int:
         rules = read_rules(spark.read.schema(TABLE_SCHEMAS["quality_rules"]).parquet(options.rules))
     else:
         rules = standard_rules(settings)
-    build = DailyBuild(spark, options.root, rules, settings, RetryPolicy(wait_seconds=options.retry_wait))
+    rules, retry = with_baselines(rules, dict(options.baseline)), RetryPolicy(wait_seconds=options.retry_wait)
+    build = DailyBuild(spark, options.root, rules, settings, retry, own_assertions=query_assertions())
     arrived_at = options.arrived_at or datetime.now(timezone.utc).replace(tzinfo=None)
     outcome = build.run(Delivery(arrived_at, options.delivery_id, options.folder), hold=options.hold)
     print(f"stopped at {outcome.stopped_at}: {outcome.reason}" if outcome.stopped_at else "passed all checks")
     return 1 if outcome.stopped_at else 0
 
 
+def _profile(options: argparse.Namespace) -> int:
+    shapes, skipped = profile_folder(_session(options), options.folder)
+    for row in skipped.toLocalIterator():
+        print(f"skipped {row.records} records of {row.file}: {row.problem}", file=sys.stderr)
+    return _deliver(shapes, options)
+
+
 def _stream(options: argparse.Namespace) -> int:
     spark = _session(options)
     job = _STREAMS[options.job](spark, options.inbox, options.root, session_settings(spark))
@@ -139,6 +161,12 @@ def _audit(options: argparse.Namespace) -> int:
     return _deliver(_AUDIT_TABLES[options.table](DailyBuild(_session(options), options.root, rules=[])), options)
 
 
+def _unused(options: argparse.Namespace) -> int:
+    for folder in DailyBuild(_session(options), options.root, rules=[]).unused_marts(options.keep):
+        print(folder)
+    return 0
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     spark = build_session()
     if options.settings:
@@ -157,3 +185,8 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def _baseline(text: str) -> tuple[int, int]:
+    rule_id, count = text.split("=")
+    return int(rule_id), int(count)

@@ -1,19 +1,20 @@
 """The daily run, from a folder of CSV files to published marts.
 
-A run has three steps, each of which is stored once and can be repeated without effect:
+An attempt at a delivery has three steps, each of which is stored once and can be repeated without effect:
 
 1. *prepare*: load, then check each layer before building the next on it. Readers see nothing of this.
-2. *update history*: merge the staged contracts, if staging passed.
-3. *publish*: switch readers to the new marts, if they passed too, and record the delivery as finished.
+2. *update history*: merge the staged contracts at their place in time, if staging passed.
+3. *publish*: switch readers to the new marts, if they passed too and no later ones are live.
 
-So a run that stops anywhere is resumed by starting it again.
+So a run that dies anywhere is resumed by starting it again. Starting a delivery again that was stopped by its
+checks, or by a missing file, makes a new attempt. Deliveries count in the order of their arrival, whenever they run.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import partial
 
@@ -21,61 +22,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_literal
+from touchline.functions.numbers import amount_total, total
 from touchline.operators.linking import distinct_contracts
+from touchline.operators.reshape import stack
 from touchline.operators.staging import clean_conversions
+from touchline.plans.baselines import KnownIssues
 from touchline.plans.gate import QualityGate
-from touchline.plans.history import ContractHistory
+from touchline.plans.history import ContractHistory, Export
 from touchline.plans.ingest import MissingExport, RawLayer
 from touchline.plans.layers import Layers
-from touchline.plans.refresh import draft_marts, source_tables
+from touchline.plans.refresh import TablesOnDemand
 from touchline.plans.steps import Result, RetryPolicy, concurrently
-from touchline.plans.warehouse import Warehouse, read_marts
-from touchline.quality.rules import Rule
-from touchline.schemas import EXPORT_COLUMNS
+from touchline.plans.warehouse import Warehouse
+from touchline.quality.assertions import Assertion
+from touchline.quality.rules import Rule, with_baselines
+from touchline.schemas import EXPORT_COLUMNS, RAW_CONVERSIONS
 from touchline.settings import DEFAULTS, Settings
-from touchline.sources.landing import delivery_folder
+from touchline.sources.landing import Delivery
 from touchline.sources.scratch import scratch_scope
-from touchline.sources.tables import control_rows
-from touchline.sources.versions import Version, Versions
+from touchline.sources.tables import read_folders
+from touchline.sources.versions import Versions
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True, order=True)
-class Delivery:
-    """One full export of leads and contracts. Deliveries sort in the order in which they are run."""
-
-    arrived_at: datetime
-    delivery_id: int
-    folder: str
-
-    @property
-    def notes(self) -> dict[str, object]:
-        return {"arrived_at": self.arrived_at.isoformat(), "delivery_id": self.delivery_id}
-
-    def is_later_than(self, versions: Iterable[Version]) -> bool:
-        """Whether all the versions that were committed with the ``notes`` of a delivery stem from earlier ones."""
-        others = (version.notes for version in versions if "delivery_id" in version.notes)
-        arrivals = ((datetime.fromisoformat(notes["arrived_at"]), notes["delivery_id"]) for notes in others)
-        return all(arrival < (self.arrived_at, self.delivery_id) for arrival in arrivals)
-
-
 @dataclass(frozen=True)
 class Outcome:
-    """Where a delivery was stopped (``load``, ``raw``, ``staging`` or ``marts``) and why; None if it passed.
+    """Where an attempt was stopped (``load``, ``raw``, ``staging`` or ``marts``) and why; None if it passed.
 
-    ``marts_folder`` holds its marts if they were built, so that even rejected ones can be inspected.
+    ``raw`` has the folder of each raw table and ``marts_folder`` the marts, as far as they were built, so that even
+    rejected ones can be inspected. ``totals`` sums up the marts of an attempt that passed.
     """
 
     stopped_at: str | None
     reason: str | None
+    raw: dict[str, str] = field(default_factory=dict)
     marts_folder: str | None = None
-
-
-def read_deliveries(deliveries: DataFrame, landing: str) -> list[Delivery]:
-    """The rows of a ``deliveries`` table in run order, with their folders below ``landing``."""
-    rows = control_rows(deliveries, "deliveries")
-    return sorted(Delivery(row.arrived_at, row.delivery_id, delivery_folder(landing, row.delivery_id)) for row in rows)
+    totals: dict[str, int | str] = field(default_factory=dict)
 
 
 def log_failure(delivery: Delivery, message: str) -> None:
@@ -83,7 +66,10 @@ def log_failure(delivery: Delivery, message: str) -> None:
 
 
 class DailyBuild:
-    """The daily run over the state stored below ``root``. ``on_failure`` is where alerts plug in."""
+    """The daily run over the state stored below ``root``. ``on_failure`` is where alerts plug in.
+
+    Rules without an absolute baseline of their own get the one that ``KnownIssues`` has stored there, if any.
+    """
 
     def __init__(
         self,
@@ -93,24 +79,30 @@ class DailyBuild:
         settings: Settings = DEFAULTS,
         retry: RetryPolicy = RetryPolicy(),
         on_failure: Callable[[Delivery, str], None] = log_failure,
+        own_assertions: Mapping[str, Assertion] | None = None,
     ) -> None:
         self.spark = spark
-        self.rules = rules
+        self.root = root
+        self.rules = with_baselines(rules, KnownIssues(spark, root).baselines())
         self.settings = settings
         self.retry = retry
         self.on_failure = on_failure
+        self.own_assertions = own_assertions
         self.raw = RawLayer(spark, f"{root}/raw")
-        self.history = ContractHistory(spark, f"{root}/history", tie_breakers=["delivery_id"])
         self.warehouse = Warehouse(spark, root)
-        self.prepared = Versions(spark, f"{root}/prepared")
-        self.finished = Versions(spark, f"{root}/finished")
+        self.history = ContractHistory(spark, self.warehouse.history_root, tie_breakers=["delivery_id"])
+        self._arrivals = Versions(spark, f"{root}/arrivals")
 
     def run(self, delivery: Delivery, hold: bool = False) -> Outcome:
-        """Run one delivery, or what is left of its run. ``hold`` stops just before publication."""
-        outcome = self.prepare(delivery)
-        if delivery.delivery_id not in self.finished:
+        """Run one delivery, or what is left of its run. ``hold`` stops just before publication.
+
+        A delivery keeps the time of arrival that it was first run with.
+        """
+        delivery = self._registered(delivery)
+        outcome = self._prepare(delivery)
+        if not self._is_finished(delivery):
             if outcome.stopped_at in (None, "marts"):
-                self._step(delivery, "history update", partial(self._update_history, delivery))
+                self._step(delivery, "history update", partial(self._update_history, delivery, outcome))
             if not hold:
                 self._step(delivery, "publication", partial(self._publish, delivery, outcome))
         return outcome
@@ -120,47 +112,76 @@ class DailyBuild:
         for delivery, _ in self.prepare_backlog(deliveries):
             self.run(delivery)
 
+    def rerun_stopped(self) -> list[Delivery]:
+        """Make a new attempt at every stopped delivery, the latest first. Returns those that are stopped again."""
+        stopped = [due for due in self.deliveries() if self._is_finished(due) and self.outcome(due).stopped_at]
+        return [delivery for delivery, _ in self._prepare_all(stopped[::-1]) if self.run(delivery).stopped_at]
+
     def prepare_backlog(self, deliveries: Iterable[Delivery]) -> Iterator[tuple[Delivery, Outcome]]:
         """Prepare the unfinished deliveries side by side, which full exports allow, and yield them in order."""
-        finished = set(self.finished.numbers())
-        backlog = sorted(delivery for delivery in deliveries if delivery.delivery_id not in finished)
-        return zip(backlog, concurrently(self.spark, [partial(self.prepare, due) for due in backlog]), strict=True)
-
-    def prepare(self, delivery: Delivery) -> Outcome:
-        """Load, check and build a delivery, and store its rule results and row counts, unless that was done."""
-        if delivery.delivery_id not in self.prepared:
-            gate = QualityGate(self.spark, self.rules, self.settings.window_days)
+        return self._prepare_all(sorted(self._registered(due) for due in deliveries if not self._is_finished(due)))
+
+    def deliveries(self) -> list[Delivery]:
+        """All deliveries that were ever started, in order."""
+        return sorted(Delivery.from_notes(arrival.notes) for arrival in self._arrivals.all())
+
+    def prepared(self, delivery: Delivery) -> Versions:
+        """The attempts at a delivery, from 1, each with its outcome, rule results and row counts."""
+        return Versions(self.spark, f"{self.root}/prepared/{delivery.delivery_id}")
+
+    def finished(self, delivery: Delivery) -> Versions:
+        """The attempts that ran to their end, each with the ``release`` and history ``merge`` that stood after it."""
+        return Versions(self.spark, f"{self.root}/finished/{delivery.delivery_id}")
+
+    def outcome(self, delivery: Delivery, attempt: int | None = None) -> Outcome:
+        """The stored outcome of an attempt, by default the latest."""
+        attempts = self.prepared(delivery)
+        return Outcome(**(attempts[attempt] if attempt else attempts.latest()).notes)
+
+    def unused_marts(self, keep: int = 1) -> list[str]:
+        """The folders of rejected marts, and of those published before the live ones and ``keep`` others.
+
+        No job or log reads them. Nothing is deleted here; remove them while no run is under way.
+        """
+        releases = self.warehouse.releases
+        kept = [releases[number] for number in releases.numbers()[-1 - max(keep, 0) :]]
+        pending = (due for due in self.deliveries() if self.prepared(due).numbers() and not self._is_finished(due))
+        held = {self.outcome(due).marts_folder for due in pending}
+        return [folder for folder in releases.unused_folders(kept) if folder not in held]
+
+    def _registered(self, delivery: Delivery) -> Delivery:
+        first = self._arrivals.commit(self._arrivals.draft(), delivery.delivery_id, **delivery.notes)
+        return replace(Delivery.from_notes(first.notes), folder=delivery.folder)
+
+    def _is_finished(self, delivery: Delivery) -> bool:
+        return self.prepared(delivery).next_number() - 1 in self.finished(delivery)
+
+    def _prepare_all(self, deliveries: list[Delivery]) -> Iterator[tuple[Delivery, Outcome]]:
+        outcomes = concurrently(self.spark, [partial(self._prepare, due) for due in deliveries])
+        return zip(deliveries, outcomes, strict=True)
+
+    def _prepare(self, delivery: Delivery) -> Outcome:
+        """Load, check and build a delivery, unless an attempt at it has passed or has yet to be finished."""
+        is_new = not self.prepared(delivery).numbers()
+        if is_new or (self._is_finished(delivery) and self.outcome(delivery).stopped_at):
+            gate = QualityGate(self.spark, self.rules, self.settings.window_days, self.own_assertions)
             with scratch_scope(self.spark):
                 outcome = self._build(delivery, gate)
             self._step(delivery, "audit", partial(self._record, delivery, gate, outcome))
-        return self.outcome(delivery.delivery_id)
-
-    def outcome(self, delivery_id: int) -> Outcome:
-        """The stored outcome of a prepared delivery."""
-        return Outcome(**self.prepared[delivery_id].notes["outcome"])
+        return self.outcome(delivery)
 
     def _build(self, delivery: Delivery, gate: QualityGate) -> Outcome:
         loads = concurrently(self.spark, [partial(self._load, delivery, export) for export in EXPORT_COLUMNS])
         if complaints := "; ".join(filter(None, loads)):
             return Outcome("load", complaints)
 
-        def errors_in(layer: str, tables: dict[str, DataFrame]) -> str | None:
-            return self._step(delivery, f"{layer} check", partial(gate.check, layer, tables))
-
-        raw_tables = (self.raw.read_delivery(export, delivery.delivery_id) for export in EXPORT_COLUMNS)
-        raw = Layers(*raw_tables, self.settings)
-        if errors := errors_in("raw", source_tables(raw)):
-            return Outcome("raw", errors)
-        if gate.malformed_ids:
-            return Outcome("staging", f"{gate.malformed_ids} malformed ids")
-
-        staged = self._step(delivery, "staging", raw.for_many_readers)
-        if errors := errors_in("staging", source_tables(staged)):
-            return Outcome("staging", errors)
-
-        draft = self._step(delivery, "mart build", partial(draft_marts, staged, self.warehouse))
-        errors = errors_in("marts", {**source_tables(staged), **read_marts(self.spark, draft)})
-        return Outcome("marts" if errors else None, errors, draft)
+        raw = self.raw.folders(delivery.delivery_id)
+        tables = TablesOnDemand(Layers.from_folders(self.spark, raw, self.settings), self.warehouse.releases.draft)
+        for layer in ("raw", "staging", "marts"):
+            if errors := self._step(delivery, f"{layer} check", partial(gate.check, layer, tables)):
+                return Outcome(layer, errors, raw, tables.marts_folder)
+        totals = self._step(delivery, "totals", partial(_totals, tables["monthly_cohort_kpis"], gate.row_counts))
+        return Outcome(None, None, raw, tables.marts_folder, totals)
 
     def _load(self, delivery: Delivery, export: str) -> str | None:
         """Returns a complaint if the export cannot be used. A missing one is waited for like any failed step."""
@@ -172,29 +193,32 @@ class DailyBuild:
         return f"the {export} export was rejected: {problems}" if problems else None
 
     def _record(self, delivery: Delivery, gate: QualityGate, outcome: Outcome) -> None:
-        audit = self.prepared.draft()
+        attempts = self.prepared(delivery)
+        audit = attempts.draft()
         gate.store(audit)
-        self.prepared.commit(audit, delivery.delivery_id, **delivery.notes, outcome=asdict(outcome))
-
-    def _update_history(self, delivery: Delivery) -> None:
-        if delivery.is_later_than(self.history.versions.batches.all()):
-            raw = self.raw.read_delivery("conversions", delivery.delivery_id)
-            states = distinct_contracts(clean_conversions(raw, self.settings)).withColumns(
-                {
-                    "valid_from": utc_literal(delivery.arrived_at),
-                    "delivery_id": F.lit(delivery.delivery_id).cast("bigint"),
-                }
-            )
-            self.history.merge(delivery.delivery_id, states, **delivery.notes)
+        attempts.commit(audit, **asdict(outcome))
+
+    def _update_history(self, delivery: Delivery, outcome: Outcome) -> None:
+        def states(export: Export) -> DataFrame:
+            cleaned = clean_conversions(read_folders(self.spark, [export.source], RAW_CONVERSIONS), self.settings)
+            origin = {"valid_from": utc_literal(export.time), "delivery_id": F.lit(export.delivery_id).cast("bigint")}
+            return distinct_contracts(cleaned).withColumns(origin)
+
+        own = Export(delivery.arrived_at, delivery.delivery_id, outcome.raw["raw_conversions"])
+        self.history.merge([own], lambda exports: stack(map(states, exports)))
 
     def _publish(self, delivery: Delivery, outcome: Outcome) -> None:
         """Marts never go back in time: a delivery that is run after a later one is only recorded."""
         live = self.warehouse.releases.latest()
         if outcome.stopped_at:
             self.on_failure(delivery, f"stopped at {outcome.stopped_at}: {outcome.reason}")
-        elif live is None or delivery.is_later_than([live]):
-            live = self.warehouse.publish(outcome.marts_folder, **delivery.notes)
-        self.finished.commit(self.finished.draft(), delivery.delivery_id, release=live.number if live else None)
+        elif live is None or "delivery_id" not in live.notes or Delivery.from_notes(live.notes) < delivery:
+            live = self.warehouse.publish(
+                outcome.marts_folder, outcome.raw, self.settings, totals=outcome.totals, **delivery.notes
+            )
+        state = {"release": live and live.number, "merge": max(self.history.merges.numbers(), default=None)}
+        finished = self.finished(delivery)
+        finished.commit(finished.draft(), self.prepared(delivery).numbers()[-1], **state)
 
     def _step(self, delivery: Delivery, name: str, step: Callable[[], Result]) -> Result:
         """Run a step with retries. If it still fails, report it and leave the delivery unfinished."""
@@ -205,3 +229,14 @@ class DailyBuild:
         except Exception as error:
             self.on_failure(delivery, f"the {name} failed: {error}")
             raise
+
+
+def _totals(monthly: DataFrame, row_counts: Mapping[str, int]) -> dict[str, int | str]:
+    conversions, active_premium = monthly.agg(total("conversions"), amount_total("active_premium")).first()
+    return {
+        "leads": row_counts["lead_attribution"],
+        "journeys": row_counts["customer_journeys"],
+        "customers": row_counts["customer_lifecycle"],
+        "conversions": conversions,
+        "active_premium": str(active_premium),
+    }

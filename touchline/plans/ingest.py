@@ -14,7 +14,7 @@ from touchline.sources.csv_exports import parse_export
 from touchline.sources.csv_records import read_records
 from touchline.sources.files import Files
 from touchline.sources.landing import delivery_folder, export_paths, landed_deliveries
-from touchline.sources.scratch import scratch_scope, store
+from touchline.sources.scratch import store
 from touchline.sources.tables import control_table
 from touchline.sources.versions import Version, Versions
 
@@ -39,12 +39,11 @@ class RawLayer:
             raise MissingExport(f"no {export} export in {folder}")
         loads = self._loads(export, delivery_id)
         draft = loads.draft()
-        with scratch_scope(self.spark):
-            records = read_records(self.spark, paths)
-            parsed = store(parse_export(records, EXPORT_COLUMNS[export]), draft)
-            problems = dict(parsed.groupBy("problem").count().collect())
-            if not problems and records.isEmpty():
-                raise MissingExport(f"the {export} export in {folder} has not even a header")
+        records = read_records(self.spark, paths)
+        parsed = store(parse_export(records, EXPORT_COLUMNS[export]), draft)
+        problems = dict(parsed.groupBy("problem").count().collect())
+        if not problems and records.isEmpty():
+            raise MissingExport(f"the {export} export in {folder} has not even a header")
         problems.pop(None, None)
         loads.commit(draft, problems=problems)
         if problems:
@@ -61,12 +60,12 @@ class RawLayer:
         """The rows of all accepted loads of an export, with their ``delivery_id``."""
         return self._gather(export, TABLE_SCHEMAS[f"raw_{export}"], rejected=False)
 
-    def read_delivery(self, export: str, delivery_id: int) -> DataFrame:
-        """The raw table of one delivery alone."""
-        version = self._loads(export, delivery_id).latest()
-        if version is None or version.notes["problems"]:
-            raise LookupError(f"delivery {delivery_id} has no accepted {export} export")
-        return self._open(version, TABLE_SCHEMAS[f"raw_{export}"])
+    def folders(self, delivery_id: int) -> dict[str, str]:
+        """Where the raw tables of one delivery lie, by name. A later load leaves these folders as they are."""
+        loads = {export: self._loads(export, delivery_id).latest() for export in EXPORT_COLUMNS}
+        if any(load is None or load.notes["problems"] for load in loads.values()):
+            raise LookupError(f"an export of delivery {delivery_id} was not accepted")
+        return {f"raw_{export}": load.folder for export, load in loads.items()}
 
     def rejections(self, export: str) -> DataFrame:
         """The records for which loads were rejected, with their delivery, file and problem."""

@@ -1,66 +1,91 @@
-"""What the daily runs have stored about themselves, as tables."""
+"""What the daily runs have stored about themselves, as tables. None of them reads a mart."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.numbers import amount_total, total
-from touchline.operators.reshape import stack
+from touchline.functions.numbers import AMOUNT_TOTAL, amount_total, total
+from touchline.operators.reshape import labelled, stack
 from touchline.plans.daily import DailyBuild
 from touchline.plans.gate import ROW_COUNTS_SCHEMA
+from touchline.plans.history import CURRENT, OPENED
 from touchline.quality.report import REPORT_SCHEMA
 from touchline.reports.deliveries import with_change_between_runs
-from touchline.schemas import MART_SCHEMAS
 from touchline.sources.tables import control_table
-from touchline.sources.versions import read_across
+from touchline.sources.versions import Version, read_across
+
+_COUNTS = ("leads", "journeys", "customers", "conversions")
 
 
 def run_log(build: DailyBuild) -> DataFrame:
-    """One row per finished delivery: where it stopped, and the totals of the marts that were live after it."""
-    releases = {release.number: release for release in build.warehouse.releases.all()}
+    """One row per finished delivery: where its last attempt stopped, and the totals of the marts live after that."""
+    rows = []
+    for delivery in build.deliveries():
+        if attempt := build.finished(delivery).latest():
+            live = _live_after(build, attempt)
+            totals, live_id = live.get("totals", {}), live.get("delivery_id")
+            state = build.outcome(delivery, attempt.number).stopped_at, live_id == delivery.delivery_id, live_id
+            premium = Decimal(totals["active_premium"]) if totals else None
+            rows.append((delivery.delivery_id, *state, *map(totals.get, _COUNTS), premium))
+    columns = ["delivery_id bigint, stopped_at string, published boolean, live_delivery_id bigint"]
+    columns += [*(f"{name} bigint" for name in _COUNTS), f"active_premium {AMOUNT_TOTAL}"]
+    return control_table(build.spark, rows, ", ".join(columns))
+
+
+def attempt_log(build: DailyBuild) -> DataFrame:
+    """One row per finished attempt: where it stopped, and the live marts and the contract history after it."""
     rows = []
-    for run in build.finished.all():
-        live = releases.get(run.notes["release"])
-        live_delivery = live.notes.get("delivery_id") if live else None
-        stopped_at = build.outcome(run.number).stopped_at
-        rows.append((run.number, stopped_at, live_delivery == run.number, live_delivery, run.notes["release"]))
-    schema = "delivery_id bigint, stopped_at string, published boolean, live_delivery_id bigint, version bigint"
-    runs = control_table(build.spark, rows, schema)
-    return runs.join(_release_totals(build), "version", "left").drop("version")
+    for delivery in build.deliveries():
+        for attempt in build.finished(delivery).all():
+            live, last = _live_after(build, attempt), attempt.notes["merge"]
+            stopped_at = build.outcome(delivery, attempt.number).stopped_at
+            state = stopped_at, live.get("delivery_id"), live.get("totals", {}).get("leads")
+            parts = [(OPENED, merge.number) for merge in build.history.chain(last)] if last else []
+            rows += [(delivery.delivery_id, attempt.number, *state, *part) for part in [*parts, (CURRENT, last)]]
+    shown = "delivery_id bigint, attempt bigint, stopped_at string, live_delivery_id bigint, live_leads bigint"
+    attempts = control_table(build.spark, rows, f"{shown}, part string, merge bigint")
+
+    merges = {merge.number: merge for merge in build.history.merges.all()}
+    stored = stack(
+        labelled(read_across(build.spark, merges, part, build.history.schema, "merge"), part=part)
+        for part in (OPENED, CURRENT)
+    )
+    sizes = stored.groupBy("part", "merge", F.col("delivery_id").alias("opened_by")).agg(
+        F.count_if(F.col("part") == OPENED).alias("versions"),
+        F.sum(F.when(F.col("part") == CURRENT, F.col("premium"))).alias("premium"),
+    )
+    return (
+        attempts.join(sizes, ["part", "merge"], "left")
+        .groupBy(*attempts.drop("part", "merge").columns)
+        .agg(
+            total("versions").alias("history_versions"),
+            total(F.expr("if(opened_by = delivery_id, versions, 0)")).alias("own_versions"),
+            amount_total("premium").alias("open_premium"),
+        )
+    )
 
 
 def rule_results(build: DailyBuild) -> DataFrame:
-    """The verdict of every rule in every run that got as far as its layer."""
-    return read_across(build.prepared, "rule_results", REPORT_SCHEMA).withColumnRenamed("version", "delivery_id")
+    """The verdict of every rule in the last attempt at every delivery, if that got as far as the rule's layer."""
+    return _of_last_attempts(build, "rule_results", REPORT_SCHEMA)
 
 
 def row_count_audit(build: DailyBuild) -> DataFrame:
     """The rows of each table in each run, and the change since the last run that built it."""
-    arrivals = [(run.number, datetime.fromisoformat(run.notes["arrived_at"])) for run in build.prepared.all()]
-    runs = control_table(build.spark, arrivals, "version bigint, arrived_at timestamp_ntz")
-    counts = read_across(build.prepared, "row_counts", ROW_COUNTS_SCHEMA).join(runs, "version")
-    changes = with_change_between_runs(counts.withColumnRenamed("version", "delivery_id"), "dataset", "row_count")
-    return changes.drop("arrived_at")
-
-
-def _release_totals(build: DailyBuild) -> DataFrame:
-    releases = build.warehouse.releases
-    contributions = {
-        "lead_attribution": ["1 AS leads"],
-        "customer_journeys": ["1 AS journeys"],
-        "customer_lifecycle": ["1 AS customers"],
-        "monthly_cohort_kpis": ["conversions", "active_premium"],
-    }
-    rows = [
-        read_across(releases, name, MART_SCHEMAS[name]).selectExpr("version", *what)
-        for name, what in contributions.items()
-    ]
-    even_if_empty = control_table(build.spark, [(number,) for number in releases.numbers()], "version bigint")
-    counts = (total(name).alias(name) for name in ("leads", "journeys", "customers", "conversions"))
-    return (
-        stack([*rows, even_if_empty])
-        .groupBy("version")
-        .agg(*counts, amount_total("active_premium").alias("active_premium"))
-    )
+    arrivals = [(delivery.delivery_id, delivery.arrived_at) for delivery in build.deliveries()]
+    runs = control_table(build.spark, arrivals, "delivery_id bigint, arrived_at timestamp_ntz")
+    counts = _of_last_attempts(build, "row_counts", ROW_COUNTS_SCHEMA).join(runs, "delivery_id")
+    return with_change_between_runs(counts, "dataset", "row_count").drop("arrived_at")
+
+
+def _of_last_attempts(build: DailyBuild, table: str, schema: str) -> DataFrame:
+    attempts = {due.delivery_id: last for due in build.deliveries() if (last := build.prepared(due).latest())}
+    return read_across(build.spark, attempts, table, schema, "delivery_id")
+
+
+def _live_after(build: DailyBuild, attempt: Version) -> dict:
+    release = attempt.notes["release"]
+    return build.warehouse.releases[release].notes if release else {}

@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from touchline.operators.reshape import labelled, stack
 from touchline.plans import run_log
-from touchline.plans.daily import DailyBuild, Delivery, read_deliveries
+from touchline.plans.baselines import KnownIssues
+from touchline.plans.daily import DailyBuild
+from touchline.plans.delivery_profiles import DeliveryProfiles
 from touchline.plans.drill import restart_drill
 from touchline.plans.ingest import RawLayer
-from touchline.plans.steps import RetryPolicy
+from touchline.plans.steps import RetryPolicy, concurrently
 from touchline.quality.rules import read_rules
+from touchline.queries.assertions import query_assertions
 from touchline.reports import deliveries
 from touchline.schemas import EXPORT_COLUMNS, LOADED_AT
 from touchline.session import session_settings
 from touchline.sources.batch_tables import KeyedTable
-from touchline.sources.landing import file_id_of, land_records
+from touchline.sources.landing import Delivery, file_id_of, land_records, read_deliveries
 from touchline.sources.scratch import job_folder
 from touchline.sources.tables import read_table
 
@@ -80,6 +83,37 @@ def daily_build_restart(spark: SparkSession, data_dir: str, output_dir: str | No
     return history.selectExpr("* EXCEPT (delivery_id)", "delivery_id")
 
 
+def rerun_failed_deliveries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run every delivery when it is due, and each stopped one again once the late files have landed.
+
+    Shows the live marts and the contract history after every attempt.
+    """
+    root = output_dir or job_folder(spark, "daily")
+    build, calendar = _daily_build(spark, data_dir, root, NO_WAIT), read_table(spark, data_dir, "deliveries")
+    records, late = read_table(spark, data_dir, "export_records"), calendar.where(deliveries.is_late())
+
+    landing = _land(records.join(late, "delivery_id", "anti"), root)
+    build.catch_up(read_deliveries(calendar, landing))
+    land_records(records.join(late, "delivery_id", "semi"), landing)
+    build.rerun_stopped()
+    return run_log.attempt_log(build)
+
+
+def known_issue_baselines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fix each known issue's failures in the first delivery as its baseline, and grade every delivery against it."""
+    root, rules = output_dir or job_folder(spark, "baselines"), read_rules(read_table(spark, data_dir, "quality_rules"))
+    issues = KnownIssues(spark, root, session_settings(spark))
+    return issues.grade(_land_deliveries(spark, data_dir, root), rules, query_assertions())
+
+
+def profile_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Profile every delivery straight from its CSV files, and mark the formats that no earlier one had."""
+    root = output_dir or job_folder(spark, "delivery-profiles")
+    profiles, landed = DeliveryProfiles(spark, f"{root}/profiles"), _land_deliveries(spark, data_dir, root)
+    list(concurrently(spark, [partial(profiles.profile, delivery) for delivery in landed]))
+    return profiles.shapes(landed)
+
+
 def _ingest(spark: SparkSession, data_dir: str, export: str, output_dir: str | None) -> RawLayer:
     root = output_dir or job_folder(spark, "ingest")
     raw = RawLayer(spark, f"{root}/raw")
@@ -97,7 +131,7 @@ def _run_all(spark: SparkSession, data_dir: str, output_dir: str | None, retry:
 
 def _daily_build(spark: SparkSession, data_dir: str, root: str, retry: RetryPolicy) -> DailyBuild:
     rules = read_rules(read_table(spark, data_dir, "quality_rules"))
-    return DailyBuild(spark, root, rules, session_settings(spark), retry)
+    return DailyBuild(spark, root, rules, session_settings(spark), retry, own_assertions=query_assertions())
 
 
 def _land_deliveries(spark: SparkSession, data_dir: str, root: str) -> list[Delivery]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import percent
@@ -24,13 +24,15 @@ def delivery_audit(
     expected = deliveries.withColumn("export_name", F.explode(F.lit(list(EXPORT_COLUMNS))))
     exports = expected.join(sizes, ["delivery_id", "export_name"], "left").fillna(0, ["file_count", "record_count"])
 
+    changes = with_change_between_runs(exports, "export_name", "record_count")
+    counts = "file_count", "record_count", "previous_count", "change_pct"
+    return changes.select("delivery_id", "export_name", *counts, is_late(due_hour, due_zone).alias("is_late"))
+
+
+def is_late(due_hour: int = DUE_HOUR, due_zone: str = DUE_ZONE) -> Column:
+    """Whether a delivery arrived after it was due."""
     local_deadline = F.col("export_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(due_hour))
-    is_late = F.col("arrived_at") > F.convert_timezone(F.lit(due_zone), F.lit("UTC"), local_deadline)
-    return with_change_between_runs(exports, "export_name", "record_count").select(
-        "delivery_id", "export_name", "file_count", "record_count", "previous_count", "change_pct", is_late.alias(
-            "is_late"
-        )
-    )
+    return F.col("arrived_at") > F.convert_timezone(F.lit(due_zone), F.lit("UTC"), local_deadline)
 
 
 def with_change_between_runs(counts: DataFrame, subject: str, count: str) -> DataFrame:
