@@ -7,11 +7,41 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import history
 from touchline.plans.history import ContractHistory
 from touchline.plans.layers import Layers
+from touchline.plans.refresh import refresh_marts
+from touchline.plans.warehouse import Warehouse
 from touchline.reports import book
 from touchline.session import session_settings
 from touchline.sources.scratch import job_folder
 from touchline.sources.tables import read_table
 
+CANCELLATIONS = """
+WITH versions AS (
+    SELECT
+        *,
+        lag(status) OVER in_time AS previous_status,
+        lag(premium) OVER in_time AS previous_premium,
+        lead(if(status <=> 'cancelled', NULL, valid_from)) IGNORE NULLS OVER in_time AS ended_at
+    FROM contract_history
+    WINDOW in_time AS (PARTITION BY conversion_id ORDER BY valid_from)
+),
+cancelled_now AS (SELECT DISTINCT conversion_id FROM stage_conversions WHERE status = 'cancelled'),
+copies AS (SELECT lead_id, count(lead_id) AS lead_copies FROM stage_leads GROUP BY lead_id)
+SELECT
+    v.conversion_id,
+    v.valid_from AS cancelled_at,
+    v.previous_status,
+    v.previous_premium,
+    v.ended_at,
+    n.conversion_id IS NOT NULL AS still_cancelled,
+    coalesce(c.lead_copies, 0) AS lead_copies,
+    m.source AS channel
+FROM versions v
+LEFT JOIN cancelled_now n ON n.conversion_id = v.conversion_id
+LEFT JOIN lead_attribution m ON m.conversion_id = v.conversion_id AND m.is_last_touch
+LEFT JOIN copies c ON c.lead_id <=> v.lead_id
+WHERE v.status = 'cancelled' AND NOT v.previous_status <=> 'cancelled'
+"""
+
 
 def contract_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each new export into the stored type-2 history of status and premium, and return that history."""
@@ -20,6 +50,20 @@ def contract_history(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.read()
 
 
+def query_staging_and_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sql: str = CANCELLATIONS
+) -> DataFrame:
+    """Answer read-only SQL over raw tables, staging, history and marts; by default, list all cancellations.
+
+    Tables are built only if ``output_dir`` does not have them yet.
+    """
+    warehouse = Warehouse(spark, output_dir or job_folder(spark, "warehouse"))
+    if warehouse.releases.latest() is None or "stage_leads" not in warehouse.tables():
+        contract_history(spark, data_dir, warehouse.history_root)
+        refresh_marts(Layers.read(spark, data_dir), warehouse, keep_raw=True)
+    return warehouse.query(sql)
+
+
 def contract_export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of new, changed, missing and returned contracts from each export to the next."""
     return history.contract_export_changes(_states(spark, data_dir), _calendar(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,12 @@ from touchline.functions.dates import utc_literal
 from touchline.functions.ordering import ranges
 from touchline.operators import customers, identity, journeys, linking
 from touchline.plans import refresh
+from touchline.plans.editions import CohortEditions
 from touchline.plans.incremental import IncrementalAttribution
 from touchline.plans.layers import Layers
+from touchline.plans.review import review_change
 from touchline.plans.warehouse import Warehouse
+from touchline.reports import restatements
 from touchline.reports.kpis import layer_totals
 from touchline.schemas import LOADED_AT
 from touchline.settings import Settings
@@ -122,6 +126,25 @@ def query_published_marts(
     return warehouse.query(sql)
 
 
+def review_model_change(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, changed: Settings | None = None
+) -> DataFrame:
+    """Measure how each published mart would change under other settings, by default a window of 28 days."""
+    root, layers = output_dir or job_folder(spark, "warehouse"), Layers.read(spark, data_dir)
+    warehouse = Warehouse(spark, root)
+    if warehouse.releases.latest() is None:
+        refresh.refresh_marts(layers, warehouse)
+    settings = changed or replace(layers.settings, window_days=28)
+    return review_change(replace(layers, settings=settings), warehouse, f"{root}/candidates")
+
+
+def cohort_restatements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the monthly mart as of each past month end, and show how late rows restated its cohorts."""
+    editions = CohortEditions(spark, output_dir or job_folder(spark, "editions"))
+    days = editions.backfill(Layers.read(spark, data_dir))
+    return restatements.cohort_restatements(editions.read(days), days)
+
+
 def incremental_attribution_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the lead mart batch by batch as its rows were loaded, and show since which batch each row has held."""
     layers = Layers.read(spark, data_dir)
