@@ -6,7 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_HUGE, assert_matches_sql, configured, physical_plan
+from tests.support import AS_IF_HUGE, assert_matches_sql, configured, physical_plan, written_plans
 from touchline.queries.catalog import all_queries
 from touchline.queries.sql import defined_names, definition
 
@@ -29,8 +29,10 @@ def comparisons(request, spark) -> dict[str, Future]:
 
     chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [params["name"] for params in chosen if params["comparisons"] == request.param]
-    with configured(spark, INPUTS[request.param]), ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(compare, name) for name in names}
+    with configured(spark, INPUTS[request.param]), written_plans() as plans, ThreadPoolExecutor(6) as pool:
+        outcomes = {name: pool.submit(compare, name) for name in names}
+    assert not [plan for plan in plans if any(operator in plan for operator in FORBIDDEN_OPERATORS)]
+    return outcomes
 
 
 @pytest.mark.parametrize("name", DEFINED)
