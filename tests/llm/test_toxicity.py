@@ -14,7 +14,7 @@ from tests.llm.corpus import documents_table, prose, texts_table, with_clashing_
 from tests.support import rows
 from touchline.llm.deobfuscation import Decoder, count_characters, count_grams, restore_texts
 from touchline.llm.queries import read_corpus_table, toxicity_scores
-from touchline.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from touchline.llm.toxicity import drop_toxic, fit_noisy_or, fit_toxicity, score_toxicity
 from touchline.sources.tables import control_table
 
 INSULTS = ("imbecile", "slob", "dolt", "nitwit", "buffoon")
@@ -76,6 +76,14 @@ def test_only_the_insults_become_cues(model):
     assert {cue[:4] for cue in model.cues} == {insult[:4] for insult in INSULTS}
 
 
+def test_the_words_of_a_much_copied_toxic_text_are_not_blamed():
+    # Cues 0 to 2 are insults, which never stand alone. Cue 3 is a harmless word of a text with 500 near copies.
+    texts = [[0, 1, 3]] * 500 + [[0, 1], [1, 2], [0, 2]] * 5 + [[]] * 500
+    example, cue = np.array([(number, cue) for number, cues in enumerate(texts) for cue in cues]).T
+    strengths, base_rate = fit_noisy_or(example, cue, np.array([bool(cues) for cues in texts]), 4)
+    assert min(strengths[:3]) > 0.6 and strengths[3] == 0 and base_rate < 0.01
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = [f"{prose(random.Random(2), 200)} {word}" for word in [*DISGUISES, *DISGUISES.values(), "river"]]
     *scores, clean = (score for _, score in rows(score_toxicity(texts_table(spark, texts), model), "doc_id", "score"))

@@ -31,7 +31,9 @@ _STEM_LETTERS = 5
 # A candidate cue must be more frequent in toxic texts by a G statistic that chance reaches once in 10,000 times.
 _LEAST_EVIDENCE = 15.0
 # Every cue is presumed to have been seen in this many clean texts more, and must explain this many toxic ones.
-_CLEAN_PRIOR, _LEAST_EXPLAINED = 0.25, 0.5
+_CLEAN_PRIOR, _LEAST_EXPLAINED = 0.5, 0.5
+# A cue is telling if this share of its texts is toxic. It is presumed to have made one more text toxic by itself.
+_TELLING_SHARE = 0.8
 _ROUNDS = 200
 
 
@@ -85,21 +87,37 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 def fit_noisy_or(example: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray, cues: int) -> tuple[np.ndarray, float]:
     """The strengths and the base rate, by expectation maximisation over the pairs of an example and a cue in it.
 
-    Each toxic example shares out its blame among its cues. Words that merely accompany insults get ever less.
+    Each toxic example shares out its blame among its cues. Words that merely accompany insults get ever less,
+    while an insult that happens never to stand alone keeps some strength by its prior.
     """
     seen = np.bincount(cue, minlength=cues) + _CLEAN_PRIOR
     example, cue = example[is_toxic[example]], cue[is_toxic[example]]
-    strength, base_rate = np.bincount(cue, minlength=cues) / seen, is_toxic.sum() / (len(is_toxic) + 1)
+    share = np.bincount(cue, minlength=cues) / seen
+    strength = share * _is_independent(example, cue, share >= _TELLING_SHARE)
+    prior, base_rate = strength >= _TELLING_SHARE, is_toxic.sum() / (len(is_toxic) + 1)
     for done in range(_ROUNDS):
         score = _noisy_or(example, strength[cue], base_rate, len(is_toxic))
-        blame = np.bincount(cue, strength[cue] / score[example], cues)
+        blame = np.bincount(cue, strength[cue] / score[example], cues) + prior
         if 2 * done >= _ROUNDS:
             blame[blame < _LEAST_EXPLAINED] = 0
-        strength = blame / seen
+        strength = blame / (seen + prior)
         base_rate = (np.sum(base_rate / score[is_toxic]) + _CLEAN_PRIOR) / (len(is_toxic) + 1)
     return strength, float(base_rate)
 
 
+def _is_independent(example: np.ndarray, cue: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
+    """False for cues that are toxic only beside one and the same telling cue, like the words of a much copied text."""
+    examples_of = [set() for _ in is_telling]
+    for number, name in zip(example.tolist(), cue.tolist(), strict=True):
+        examples_of[name].add(number)
+    is_independent, telling = np.zeros(len(is_telling), bool), []
+    for name in np.argsort([-len(examples) for examples in examples_of], kind="stable"):
+        is_independent[name] = not any(examples_of[name] <= others for others in telling)
+        if is_independent[name] and is_telling[name]:
+            telling.append(examples_of[name])
+    return is_independent
+
+
 def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if toxic in (0, total):
@@ -112,7 +130,9 @@ def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
     evidence = surprise(hits, texts * rate) + surprise(texts - hits, texts * (1 - rate))
     is_candidate = ((hits > texts * rate) & (evidence >= _LEAST_EVIDENCE)).alias("is_candidate")
     tested = examples.select("toxic", F.explode("cues").alias("cue")).groupBy("cue").agg(is_candidate)
-    candidates = tested.where("is_candidate").toArrow()["cue"].combine_chunks().sort()
+    # Where a word and its stem explain the same texts, the word comes first and prevails.
+    names = tested.where("is_candidate").toArrow()["cue"].to_pylist()
+    candidates = pa.array(sorted(names, key=lambda name: (name.endswith("*"), name)), pa.string())
 
     @F.arrow_udf("array<int>")
     def numbered(cues: pa.Array) -> pa.Array:
