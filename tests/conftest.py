@@ -19,7 +19,7 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms3g",
         # Results must not depend on the zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
