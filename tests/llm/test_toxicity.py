@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents_table, prose, texts_table, with_clashing_columns
 from tests.support import rows
-from touchline.llm.deobfuscation import Decoder, count_characters, count_grams, restore_texts
+from touchline.llm.deobfuscation import Decoder, _lattice, count_characters, count_grams, restore_texts
 from touchline.llm.queries import read_corpus_table, toxicity_scores
 from touchline.llm.toxicity import drop_toxic, fit_noisy_or, fit_toxicity, score_toxicity
 from touchline.sources.tables import control_table
@@ -29,6 +30,7 @@ DISGUISES = {
     "n 1 t w 1 t": "nitwit",
     "D-O-L-T": "DOLT",
     "doooooolt": "dolt",
+    "niitwitt": "nitwit",
     "bufffff00000n": "buffoon",
     "nit_wi7,": "nitwit,",
 }
@@ -66,6 +68,22 @@ def test_a_text_is_restored_alike_in_any_batch(model, texts):
     assert restore(model, *texts) == [restore(model, text)[0] for text in texts]
 
 
+@pytest.mark.parametrize("written", ["r1v3r", "l 1 7 7 l e", "g00ood", "5t.0n3", "a11", "x|9q"])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, written):
+    def cost_of(path: tuple) -> float:
+        total, context = 0.0, 0
+        for _, symbol, channel_cost in path:
+            if symbol is None:
+                total += channel_cost if context else np.inf
+            else:
+                total += channel_cost + model.costs[context * 28 + symbol]
+                context = (context * 28 + symbol) % 28**3 if symbol else 0
+        return total
+
+    cheapest = min(product(*_lattice(written)), key=cost_of)
+    assert Decoder(model.costs).decode(written) == "".join(output for output, *_ in cheapest)
+
+
 def test_characters_are_counted_word_by_word_over_all_texts(spark):
     counts = count_characters(texts_table(spark, ["Ab, c", None, "abé", "", "c  AB"]))
     alone = sum(count_grams(pa.array([word], pa.large_string())) for word in ("ab", "c", "abü", "c", "ab"))

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import buffers_of, cut_texts, text_chunks
+from touchline.llm.batches import buffers_of, cut_texts, offsets_of, text_chunks
 from touchline.llm.frames import column
 
 # The letters that a digit or sign may stand for, and the signs that may be put between letters.
@@ -44,7 +44,9 @@ _SIGNS = re.escape("".join(LEETSPEAK))
 _TRIPLED = "|".join(letter * 3 for letter in string.ascii_lowercase)
 _SUSPICIOUS = rf"[{_SIGNS}]\pL|\pL[{_SIGNS}]|[\pL{_SIGNS}][{re.escape(SPACERS)}]\pL|{_TRIPLED}"
 # Exclamation marks and heaps of signs at the end of a word are taken as they stand, and so are addresses.
-_PLAIN = r"^\s?\pL+[.,]?(?:!+|[$@+|]{3,})$|://|@[\w-]+(?:\.[\w-]+)*\.[a-z]{2,}"
+_ADDRESS = r"://|@[\w-]+(?:\.[\w-]+)*\.[a-z]{2,}"
+_PLAIN = r"^\s?\pL+[.,]?(?:!+|[$@+|]{3,})$|" + _ADDRESS
+_DOUBLED_LETTER = "|".join(letter * 2 for letter in string.ascii_lowercase)
 _REMEMBERED_WORDS = 200_000
 
 
@@ -66,20 +68,9 @@ def count_characters(documents: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def count_grams(texts: pa.Array) -> np.ndarray:
-    """``count_characters`` for one batch. A word is seen with nothing before it, and ends with symbol 0."""
-    symbol_of = np.zeros(256, np.uint8)
-    symbol_of[list(map(ord, _SYMBOL))], symbol_of[0xC3:] = list(_SYMBOL.values()), _OTHER
-    # 0xE2 starts punctuation and other signs; 0x80 to 0xBF only continue a character.
-    symbol_of[0xE2] = 0
-    data, _ = buffers_of(_with_line_ends(texts))
-    symbols = np.concatenate([np.zeros(_ORDER - 1, np.uint8), symbol_of[data[(data & 0xC0) != 0x80]]])
-    pairs = symbols[:-1] * np.uint16(_SYMBOLS) + symbols[1:]
-    counts = np.bincount(pairs[:-2] * np.int32(_SYMBOLS**2) + pairs[2:], minlength=_CONTEXTS * _SYMBOLS)
-
-    grams = counts.reshape((_SYMBOLS,) * _ORDER)
-    second_letters, first_letters = grams[:, 0, 1:].sum(axis=0), grams[:, :, 0].sum(axis=(0, 1))
-    grams[:, 0] = grams[:, :, 0] = 0
-    grams[0, 0, 1:], grams[0, 0, 0, 1:] = second_letters, first_letters[1:]
+    """``count_characters`` for one batch."""
+    counts = np.bincount(_grams(texts), minlength=_CONTEXTS * _SYMBOLS)
+    counts[0] = 0
     return counts
 
 
@@ -117,19 +108,27 @@ class Decoder:
     def restore(self, texts: pa.Array) -> pa.Array:
         """Decode each distinct suspicious word of a batch once. Words that the channel cannot have touched stay."""
         words = cut_texts(_with_line_ends(texts), _word_starts)
-        is_suspicious = pc.match_substring_regex(words.distinct, _SUSPICIOUS, ignore_case=True)
-        suspects = words.distinct.filter(is_suspicious)
-        is_plain = pc.and_not(
-            pc.match_substring_regex(suspects, _PLAIN), pc.match_substring_regex(suspects, _TRIPLED, ignore_case=True)
-        )
+        is_suspicious = pa.array(self._is_suspicious(words.distinct))
+        suspects = words.distinct.filter(is_suspicious).to_pylist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        for word in set(suspects.filter(pc.invert(is_plain)).to_numpy(zero_copy_only=False)) - self._known.keys():
-            self._known[word] = self.decode(word)
-        readings = [self._known.get(word, word) for word in suspects.to_numpy(zero_copy_only=False)]
-        plain = words.join(pc.replace_with_mask(words.distinct, is_suspicious, pa.array(readings, pa.large_string())))
+        self._known.update((word, self.decode(word)) for word in suspects if word not in self._known)
+        readings = pa.array([self._known[word] for word in suspects], pa.large_string())
+        plain = words.join(pc.replace_with_mask(words.distinct, is_suspicious, readings))
         return pc.binary_slice(plain.cast(pa.large_binary()), 0, -1).view(pa.large_string())
 
+    def _is_suspicious(self, words: pa.Array) -> np.ndarray:
+        """Signs among letters, spacing and heaps of a letter are. A doubled letter is if the word has an odd spot."""
+        found = _matches(words, _SUSPICIOUS)
+        marked = words.filter(found)
+        found[np.flatnonzero(found)] = ~_matches(marked, _PLAIN) | _matches(marked, _TRIPLED)
+
+        doubled = words.take(places := np.flatnonzero(_matches(words, _DOUBLED_LETTER)))
+        starts = offsets_of(pc.utf8_length(doubled).to_numpy() + 1)[:-1]
+        oddest = np.maximum.reduceat(np.asarray(self._costs)[_grams(doubled)], starts)
+        found[places[(oddest > _DOUBLED) & ~_matches(doubled, _ADDRESS)]] = True
+        return found
+
     def decode(self, written: str) -> str:
         """The cheapest reading. A path is a linked list, and only the best one into each context survives."""
         costs = self._costs
@@ -181,6 +180,24 @@ def _lattice(written: str) -> Iterator[list[tuple[str, int | None, float]]]:
     yield [("", 0, 0.0)]
 
 
+def _grams(texts: pa.Array) -> np.ndarray:
+    """For each character, and the end of each text, the number of its symbol after up to three of its own word."""
+    symbol_of = np.zeros(256, np.uint8)
+    symbol_of[list(map(ord, _SYMBOL))], symbol_of[0xC3:] = list(_SYMBOL.values()), _OTHER
+    # 0xE2 starts punctuation and other signs; 0x80 to 0xBF only continue a character.
+    symbol_of[0xE2] = 0
+    data, _ = buffers_of(_with_line_ends(texts))
+    symbols = np.frombuffer(bytes(_ORDER - 1) + data.tobytes().translate(symbol_of, bytes(range(0x80, 0xC0))), np.uint8)
+    second = symbols[1:-2] * (symbols[2:-1] > 0)
+    first = symbols[:-3] * (second > 0)
+    base = np.uint16(_SYMBOLS)
+    return (first * base + second) * np.int32(_SYMBOLS**2) + (symbols[2:-1] * base + symbols[3:])
+
+
+def _matches(words: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(words, pattern, ignore_case=True).to_numpy(zero_copy_only=False)
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """The white space before each word, except for the spaces within a run of four or more lone characters."""
     is_gap = data <= 0x20

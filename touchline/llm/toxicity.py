@@ -34,7 +34,7 @@ _LEAST_EVIDENCE = 15.0
 _CLEAN_PRIOR, _LEAST_EXPLAINED = 0.5, 0.5
 # A cue is telling if this share of its texts is toxic. It is presumed to have made one more text toxic by itself.
 _TELLING_SHARE = 0.8
-_ROUNDS = 200
+_ITERATIONS = 200
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,10 +95,10 @@ def fit_noisy_or(example: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray, cue
     share = np.bincount(cue, minlength=cues) / seen
     strength = share * _is_independent(example, cue, share >= _TELLING_SHARE)
     prior, base_rate = strength >= _TELLING_SHARE, is_toxic.sum() / (len(is_toxic) + 1)
-    for done in range(_ROUNDS):
+    for done in range(_ITERATIONS):
         score = _noisy_or(example, strength[cue], base_rate, len(is_toxic))
         blame = np.bincount(cue, strength[cue] / score[example], cues) + prior
-        if 2 * done >= _ROUNDS:
+        if 2 * done >= _ITERATIONS:
             blame[blame < _LEAST_EXPLAINED] = 0
         strength = blame / (seen + prior)
         base_rate = (np.sum(base_rate / score[is_toxic]) + _CLEAN_PRIOR) / (len(is_toxic) + 1)
