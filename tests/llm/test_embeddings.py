@@ -88,11 +88,11 @@ def test_pruning_spares_most_products(pruned_by):
         spiky = rng.standard_normal((8000, 16)) ** 5
         vectors = spiky / np.linalg.norm(spiky, axis=1, keepdims=True)
     exact = (1000 * vectors).astype(np.int64)
-    search = Search(Vectors(np.arange(2), exact[:2]), k=3)
+    search = Search(Vectors(np.arange(200), exact[:200]), k=3)
     for bucket in Vectors(np.arange(8000), exact).buckets():
         search.visit(bucket)
-    assert search.best.tolist() == [[query, *rest] for query, _, *rest in best_by_brute_force(exact, range(2), 3)]
-    assert search.products < 0.2 * 2 * 8000
+    assert search.best.tolist() == [[query, *rest] for query, _, *rest in best_by_brute_force(exact, range(200), 3)]
+    assert search.products < 0.2 * 200 * 8000
 
 
 def test_search_on_odd_vectors(spark):

@@ -4,8 +4,8 @@ The method is from Teflioudi, Gemulla and Mykytiuk, "LEMP: Fast Retrieval of Lar
 (SIGMOD 2015). Blocks of queries meet blocks of candidates, so neither side is broadcast or held whole. Within a
 block, buckets are visited from long to short. A query's k-th best score so far, divided by its own length and the
 bucket's greatest, is its *local threshold*: the least cosine at which a candidate of the bucket can still matter.
-Above 1 the bucket is skipped. Otherwise the threshold decides whether candidates are ruled out by their length or
-by a few coordinates, and what is left is verified.
+Above 1 the bucket is skipped. If it is more than the query could reach without its few largest coordinates, those
+coordinates rule candidates out; if it is lower, only their length can. What is left is verified.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ BLOCK_ROWS = 8192
 # A bucket ends where lengths fall below this share of its greatest, within these bounds on its size.
 _LENGTH_RATIO = 0.9
 _LEAST_BUCKET_ROWS, _MOST_BUCKET_ROWS = 32, 256
-# From this local threshold on, the coordinates in which a query is largest rule out most directions.
-_COORDINATE_THRESHOLD = 0.6
-_FOCUS_SHARE = 0.25
-# Queries are pruned in small parties, which share one matrix product over the candidates that any of them needs.
+# The share of its coordinates, the largest ones, by which a query prunes.
+_FOCUS_SHARE = 0.125
+# Queries visit the buckets in parties, which bounds the arrays of a visit.
 _PARTY_ROWS = 256
 # Bounds are rounded, so they are widened by this share of the product of the two lengths.
 _SLACK = 1e-9
@@ -101,46 +100,52 @@ class Search:
         self._queries, self._k = queries, k
         self._to_beat = np.full(len(queries.ids), -np.inf)
 
-        ranks = np.argsort(np.argsort(-np.abs(queries.rounded), axis=1), axis=1)
-        self._in_focus = ranks < math.ceil(_FOCUS_SHARE * ranks.shape[1])
-        self._rest = np.linalg.norm(queries.rounded * ~self._in_focus, axis=1)
+        by_size = np.argsort(-np.abs(queries.rounded), axis=1)
+        self._focus, others = np.split(by_size, [math.ceil(_FOCUS_SHARE * by_size.shape[1])], axis=1)
+        self._rest = np.linalg.norm(np.take_along_axis(queries.rounded, others, axis=1), axis=1)
 
     def visit(self, bucket: Vectors) -> None:
+        # Local thresholds are compared as scores, which spares a division by lengths that may be zero.
         reach = self._queries.lengths * bucket.lengths[0]
         needed = self._to_beat - _SLACK * reach
-        asking = np.flatnonzero(needed <= reach)
-        if not len(asking):
-            return
-        needed, reach = needed[asking], reach[asking]
-        bounds = np.outer(self._queries.lengths[asking], bucket.lengths)
-        if (by_coordinates := needed >= _COORDINATE_THRESHOLD * reach).any():
-            bounds[by_coordinates] = self._coordinate_bounds(asking[by_coordinates], bucket)
-        self._verify(asking, bucket, (bounds >= needed[:, None]) & (self._queries.ids[asking, None] != bucket.ids))
+        is_selective = needed > self._rest * bucket.lengths[0]
+        if len(asking := np.flatnonzero((needed <= reach) & ~is_selective)):
+            long_enough = np.outer(self._queries.lengths[asking], bucket.lengths) >= needed[asking, None]
+            self._keep([self._verify(asking, bucket, long_enough.any(axis=0))])
+        if len(asking := np.flatnonzero((needed <= reach) & is_selective)):
+            is_left = self._coordinate_bounds(asking, bucket) >= needed[asking, None]
+            self._keep([self._verify(asking[[at]], bucket, is_left[at]) for at in np.flatnonzero(is_left.any(axis=1))])
 
     def _coordinate_bounds(self, asking: np.ndarray, bucket: Vectors) -> np.ndarray:
         """The product over each query's largest coordinates, plus the most that the others can add."""
-        in_focus = self._in_focus[asking]
-        partial = (self._queries.rounded[asking] * in_focus) @ bucket.rounded.T
-        return partial + self._rest[asking, None] * np.sqrt(~in_focus @ bucket.rounded.T**2)
-
-    def _verify(self, asking: np.ndarray, bucket: Vectors, is_left: np.ndarray) -> None:
-        rows, columns = np.flatnonzero(is_left.any(axis=1)), np.flatnonzero(is_left.any(axis=0))
-        asking, queries = asking[rows], self._queries
-        if queries.lengths.max() * bucket.lengths[0] < 2**52:
+        partial, unseen = 0.0, (1 + _SLACK) * bucket.lengths**2
+        for coordinate in self._focus[asking].T:
+            values = bucket.rounded.T[coordinate]
+            partial, unseen = partial + self._queries.rounded[asking, coordinate, None] * values, unseen - values**2
+        return partial + self._rest[asking, None] * np.sqrt(unseen)
+
+    def _verify(self, asking: np.ndarray, bucket: Vectors, is_left: np.ndarray) -> np.ndarray:
+        """Rows of query, candidate and exact score for the products that are good enough so far."""
+        queries = self._queries
+        if queries.lengths[asking].max() * bucket.lengths[0] < 2**52:
             # Every partial sum is an integer that a double holds exactly.
-            scores = queries.rounded[asking] @ bucket.rounded[columns].T
+            scores = queries.rounded[asking] @ bucket.rounded[is_left].T
         else:
-            unbounded = queries.exact[asking].astype(object) @ bucket.exact[columns].astype(object).T
+            unbounded = queries.exact[asking].astype(object) @ bucket.exact[is_left].astype(object).T
             scores = unbounded.clip(_LONG.min, _LONG.max).astype(np.int64)
         self.products += scores.size
-
         row, at = np.nonzero(scores >= self._to_beat[asking, None])
-        found = np.column_stack([queries.ids[asking[row]], bucket.ids[columns[at]], scores[row, at].astype(np.int64)])
-        self.best, rank = _first_k(np.concatenate([self.best, found[found[:, 0] != found[:, 1]]]), self._k)
+        found = np.column_stack([queries.ids[asking[row]], bucket.ids[is_left][at], scores[row, at].astype(np.int64)])
+        return found[found[:, 0] != found[:, 1]]
+
+    def _keep(self, found: list[np.ndarray]) -> None:
+        if not any(map(len, found)):
+            return
+        self.best, rank = _first_k(np.concatenate([self.best, *found]), self._k)
         # A saturated score ties with all below it, so it rules nothing out.
         last = self.best[(rank == self._k - 1) & (self.best[:, 2] > _LONG.min)]
-        is_full = np.isin(queries.ids, last[:, 0])
-        self._to_beat[is_full] = last[np.searchsorted(last[:, 0], queries.ids[is_full]), 2]
+        is_full = np.isin(self._queries.ids, last[:, 0])
+        self._to_beat[is_full] = last[np.searchsorted(last[:, 0], self._queries.ids[is_full]), 2]
 
 
 def _search_cell(cell: Tile, k: int) -> np.ndarray:
