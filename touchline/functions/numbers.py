@@ -28,6 +28,11 @@ def strict_id(column: str) -> Column:
     return F.expr(f"coalesce({number}, if({text} IS NULL, NULL, {complaint}))")
 
 
+def plain_number(text: Column) -> Column:
+    """A trimmed text with a decimal point, of any size, as a double. Null if unreadable."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+
+
 def plain_amount(text: Column) -> Column:
     """A trimmed text with a decimal point, rounded to cents. Null if unreadable or too large."""
     # The magnitude decides the extremes first, because rounding a decimal with a long exponent takes minutes.

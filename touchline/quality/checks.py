@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from touchline.functions.numbers import amount
+from touchline.functions.numbers import amount, plain_number
 from touchline.functions.quoting import identifier, literal
 from touchline.functions.text import has_shape, non_blank, trimmed, value_shape
 from touchline.operators.skew import lookup
@@ -27,7 +27,7 @@ def is_outside(table: DataFrame, column: str, low: object = None, high: object =
     """Against numeric bounds any other column is read as a number, and passes where it is none."""
     value = F.col(column)
     if isinstance(high if low is None else low, Number) and not isinstance(table.schema[column].dataType, NumericType):
-        value = F.nanvl(value.cast("string").try_cast("double"), F.lit(None))
+        value = plain_number(trimmed(column))
     return (value < F.lit(low)) | (value > F.lit(high))
 
 

@@ -26,7 +26,8 @@ where case rule_kind
     when 'unique' then row_count > 1 and (len(vals) > 1 or val is not null)
     when 'accepted_values' then not list_contains(rule_args, val)
     when 'relationship' then val is not null and known is null
-    when 'range' then try_cast(val as double) < min_value or try_cast(val as double) > max_value
+    when 'range' then regexp_full_match(text, '[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?')
+        and (try_cast(text as double) < min_value or try_cast(text as double) > max_value)
     when 'at_most' then list_bool_or(list_transform(
         vals, lambda v: coalesce(try_cast(v as double) > try_cast(vals[-1] as double), v > vals[-1])
     ))
