@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import zlib
 from math import comb
 
@@ -65,6 +66,13 @@ def test_odd_rows_are_written_and_read_back_whole(spark, tmp_path):
     assert rows(stored, "shard", "slot") == every_place(len(documents), 3)
 
 
+def test_the_rows_are_exchanged_twice_into_equal_tasks(spark):
+    sharded = shuffle_into_shards(spark.range(1200), 3, key="id", blocks=4)
+    assert [size for _, size in sharded.groupBy(F.spark_partition_id()).count().collect()] == [200] * 6
+    exchanges = re.findall(r"Exchange (\w+)", physical_plan(sharded).partition("Range")[0])
+    assert exchanges == ["shufflepartitionidpassthrough"] * 2
+
+
 def test_the_query_runs_no_python_and_digests_the_texts(spark, sample_dir):
     shards = document_shards(spark, sample_dir)
     assert not [word for word in ("Python", "Arrow", "RDD", "Broadcast") if word in physical_plan(shards)]

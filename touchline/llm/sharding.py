@@ -6,7 +6,8 @@ hypergeometric law, which those counts follow under a uniform permutation. Each
 its counts, the rows are exchanged, and each target is permuted again.
 
 Blocks are hash buckets rather than input splits, so a retried task finds the very rows that were counted. A shard
-consists of several targets, so no task has to sort a whole one. The matrix is drawn by the executors.
+consists of several targets, so no task has to sort a whole one. Each block and each target has a task of its own,
+and the matrix is drawn by the executors.
 """
 
 from __future__ import annotations
@@ -37,13 +38,13 @@ def shuffle_into_shards(
 
     kept = [column(name) for name in rows.drop("shard", "slot").columns]
     drawn = rows.select(F.struct(*kept).alias("row"), F.xxhash64(F.lit(seed), column(key)).alias("draw"))
-    blocked = drawn.withColumn("block", F.pmod(F.xxhash64("draw"), F.lit(1 << halvings)))
+    blocked = drawn.withColumn("block", F.pmod(F.xxhash64("draw"), F.lit(1 << halvings)).cast("int"))
     matrix = communication_matrix(blocked.groupBy("block").count(), halvings, targets, seed)
 
     # The content settles the order among rows of one key, so that a retry repeats it.
     in_block = Window.partitionBy("block").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    permuted = blocked.withColumn("place", F.row_number().over(in_block) - 1)
-    addressed = _with_target(permuted, matrix, targets)
+    permuted = blocked.repartitionById(1 << halvings, "block").withColumn("place", F.row_number().over(in_block) - 1)
+    addressed = _with_target(permuted, matrix.repartitionById(1 << halvings, "block"), targets)
 
     # Targets are dealt to the shards in turn, and the first ``total % targets`` of them hold one more row.
     shard, turn = f"target % {shards}", f"(target div {shards})"
@@ -51,7 +52,8 @@ def shuffle_into_shards(
     first_slot = F.expr(f"{turn} * (total div {targets}) + least({turn}, {longer})")
     in_target = Window.partitionBy("target").orderBy(F.xxhash64("draw", "place"), "block", "place")
     slot = first_slot + F.row_number().over(in_target) - 1
-    return addressed.select("row.*", F.expr(shard).alias("shard"), slot.alias("slot"))
+    exchanged = addressed.repartitionById(targets, "target")
+    return exchanged.select("row.*", F.expr(shard).alias("shard"), slot.alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -77,7 +79,7 @@ def communication_matrix(counts: DataFrame, halvings: int, targets: int, seed: i
     sent = multivariate_hypergeometric(F.col("quotas"), F.col("first_rows"), F.xxhash64(F.lit(seed), "node"))
     for level in reversed(range(halvings)):
         nodes = _halve(nodes.repartition("node"), 1 << level, sent)
-    return nodes.selectExpr(f"node - {1 << halvings} AS block", "total", "quotas")
+    return nodes.selectExpr(f"int(node - {1 << halvings}) AS block", "total", "quotas")
 
 
 def _halve(nodes: DataFrame, half: int, sent: Column) -> DataFrame:
