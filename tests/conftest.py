@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -13,13 +14,15 @@ from touchline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    # Without its native library Hadoop starts a process for each file that it creates, so that had better be cheap.
+    launcher = "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms3g",
+        "spark.driver.extraJavaOptions": f"-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -Xms3g {launcher}",
         # Results must not depend on the zone, so the tests run in one that is far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
