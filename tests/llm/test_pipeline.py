@@ -7,6 +7,8 @@ from collections import Counter
 
 import corpus_pipeline
 from tests.llm.corpus import prose, with_clashing_columns
+from tests.support import configured
+from touchline.llm.frames import ARROW_BATCH_BYTES, limit_arrow_batches
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import control_table
 
@@ -41,3 +43,12 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     for name, schema in {"documents": DOCUMENTS, "labels": LABELS}.items():
         control_table(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    with configured(spark, {ARROW_BATCH_BYTES: "1000"}):
+        limit_arrow_batches(spark)
+        assert spark.conf.get(ARROW_BATCH_BYTES) == "1000"
+        spark.conf.unset(ARROW_BATCH_BYTES)
+        limit_arrow_batches(spark)
+        assert spark.conf.get(ARROW_BATCH_BYTES) == str(4 << 20)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import buffers_of, cut_texts, offsets_of, text_chunks
-from touchline.llm.frames import column
+from touchline.llm.frames import column, limit_arrow_batches
 
 # The letters that a digit or sign may stand for, and the signs that may be put between letters.
 LEETSPEAK = {
@@ -60,6 +60,7 @@ def count_characters(documents: DataFrame, text: str = "text") -> np.ndarray:
                 counts += count_grams(texts)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    limit_arrow_batches(documents.sparkSession)
     partial = documents.select(column(text)).mapInArrow(count, "gram bigint, count bigint")
     summed = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
@@ -89,6 +90,7 @@ def character_costs(counts: np.ndarray) -> np.ndarray:
 
 def restore_texts(documents: DataFrame, costs: np.ndarray, text: str = "text", output: str = "restored") -> DataFrame:
     """Add ``output``, the text with its disguised words restored. It replaces a column so named. Null stays null."""
+    limit_arrow_batches(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(costs)
 
     @F.arrow_udf("string")

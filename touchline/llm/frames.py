@@ -4,21 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.quoting import identifier
+from touchline.llm.batches import CHUNK_BYTES
 from touchline.sources.scratch import materialize
 
 # About 50 MB as a hash table of two numbers per row.
 BROADCAST_ROWS = 1_000_000
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds a dot."""
     return F.col(identifier(name))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session names a size of its own.
+
+    Spark's default is 64 MB. Both sides hold several copies of a batch, all outside the executor's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
+
+
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """Spare the texts a shuffle when they are joined to a stored table of few ids. More ids are joined as usual."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import column
+from touchline.llm.frames import column, limit_arrow_batches
 from touchline.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
 
 # How browsers show elements by default: not at all, with a margin, on lines of their own, with their white space.
@@ -47,6 +47,7 @@ def extract_text(pages: DataFrame, html: str = "html", output: str = "text") ->
     def rendered(batch: pa.Array) -> pa.Array:
         return pa.array((render_html(page.as_py()) if page.is_valid else None for page in batch), pa.string())
 
+    limit_arrow_batches(pages.sparkSession)
     return pages.withColumn(output, rendered(column(html)))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from touchline.llm.batches import text_chunks
-from touchline.llm.frames import broadcast_if_few, column
+from touchline.llm.frames import broadcast_if_few, column, limit_arrow_batches
 from touchline.llm.grouping import BLOCK_ROWS, components_of, link_within_groups
 from touchline.llm.superminhash import shingle_sets, signatures
 from touchline.llm.tiles import matrix_of
@@ -85,6 +85,7 @@ def near_duplicate_groups(
     Repeated rows each get the same answer. Ids are integers; different texts under one id are not told apart, so
     their groups may merge. Texts of any length count whole. Other columns are ignored, and no rows give no rows.
     """
+    limit_arrow_batches(documents.sparkSession)
     texts = documents.select(column(key).cast("bigint").alias("node"), column(text).alias("text"))
     sketches = materialize(texts.select("node", _sketch(F.col("text"), similarity).alias("x")).select("node", "x.*"))
 

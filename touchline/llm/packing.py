@@ -1,7 +1,8 @@
 """Packing documents into training sequences by bounded-space best fit, cutting none that fits a sequence.
 
 The rule is that of Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is Better than First" (2001).
-Each task tokenizes and packs its own stream of documents, so neither texts nor tokens are shuffled.
+Each task tokenizes and packs its own stream of documents, so neither texts nor tokens are shuffled. It takes a
+few megabytes of text at a time, and offers their pieces to the bins longest first.
 """
 
 from __future__ import annotations
@@ -18,12 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import buffers_of, from_buffers, offsets_of, text_chunks
-from touchline.llm.frames import column
+from touchline.llm.frames import column, limit_arrow_batches
 from touchline.llm.tokenizing import TOKEN, encode_texts, load_vocabulary
 
-# The text that a task tokenizes at once. Its pieces are offered to the bins longest first.
-_LOOK_AHEAD_BYTES = 12 << 20
-
 
 class OpenBins:
     """At most ``limit`` partly filled bins. Bit ``n`` of a bitset says whether one of them has ``n`` places free."""
@@ -77,6 +75,7 @@ def pack_documents(
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("capacity and open_bins must be positive")
+    limit_arrow_batches(documents.sparkSession)
     vocabulary = documents.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
     end = np.array([end_id], TOKEN).tobytes()
 
@@ -87,7 +86,7 @@ def pack_documents(
         suffix, nothing = pa.scalar(end, pa.large_binary()), pa.scalar(b"", pa.large_binary())
         for batch in batches:
             keys = batch["doc_id"]
-            for texts in text_chunks(batch["text"], _LOOK_AHEAD_BYTES):
+            for texts in text_chunks(batch["text"]):
                 tokens = pc.binary_join_element_wise(encode_texts(texts, vocabulary.value), suffix, nothing)
                 pieces, keys = _cut_into_pieces(keys, tokens, capacity), keys[len(texts) :]
                 order = np.argsort(-pieces["length"], kind="stable")

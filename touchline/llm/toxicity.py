@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.batches import buffers_of, from_buffers, offsets_of, split_words, text_chunks
 from touchline.llm.deobfuscation import Decoder, character_costs, count_characters
-from touchline.llm.frames import column
+from touchline.llm.frames import column, limit_arrow_batches
 from touchline.sources.scratch import materialize
 
 MAX_EXAMPLES = 20_000
@@ -67,7 +67,8 @@ def fit_toxicity(
     texts = documents.select(column(key).alias("key"), column(text).alias("text")).join(F.broadcast(chosen), "key")
     one_per_key = texts.groupBy("key", "toxic").agg(F.min("text").alias("text"))
     distinct = one_per_key.groupBy("text").agg(F.bool_or("toxic").alias("toxic"))
-    examples = materialize(distinct.select("toxic", _all_cues(F.col("text"), costs).alias("cues")))
+    cues = _all_cues(documents.sparkSession, F.col("text"), costs)
+    examples = materialize(distinct.select("toxic", cues.alias("cues")))
     return ToxicityModel(costs, *_learn_cues(examples))
 
 
@@ -76,12 +77,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
     Rows are scored one by one, without a shuffle, so repeated rows stay. A null or empty text scores the base rate.
     """
-    return documents.withColumn(output, _score(column(text), model))
+    return documents.withColumn(output, _score(documents.sparkSession, column(text), model))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7, text: str = "text") -> DataFrame:
     """The rows, unchanged, whose ``score_toxicity`` stays below ``threshold``."""
-    return documents.where(_score(column(text), model) < threshold)
+    return documents.where(_score(documents.sparkSession, column(text), model) < threshold)
 
 
 def fit_noisy_or(example: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray, cues: int) -> tuple[np.ndarray, float]:
@@ -151,8 +152,8 @@ def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
     return {cue: float(x) for cue, x in zip(candidates.to_pylist(), strengths, strict=True) if x}, base_rate
 
 
-def _all_cues(text: Column, costs: np.ndarray) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(costs)
+def _all_cues(spark: SparkSession, text: Column, costs: np.ndarray) -> Column:
+    shared = spark.sparkContext.broadcast(costs)
 
     @F.arrow_udf("array<string>")
     def all_cues(texts: pa.Array) -> pa.Array:
@@ -166,8 +167,9 @@ def _all_cues(text: Column, costs: np.ndarray) -> Column:
     return all_cues(text)
 
 
-def _score(text: Column, model: ToxicityModel) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast((model.costs, model.cues, model.base_rate))
+def _score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
+    limit_arrow_batches(spark)
+    shared = spark.sparkContext.broadcast((model.costs, model.cues, model.base_rate))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
