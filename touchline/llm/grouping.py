@@ -58,7 +58,8 @@ def link_within_groups(members: DataFrame, matcher: Matcher, block_rows: int = B
     one block, and a group of any size whose members all reach the pivot. Members that did not are *strays*, and
     only they meet the other blocks, tile by tile.
     """
-    load = F.greatest(F.lit(1 / block_rows), F.length("payload") / _BLOCK_BYTES)
+    # The share of a block that a row takes. Any two rows must meet somewhere, however large they are.
+    load = F.least(F.greatest(F.lit(1 / block_rows), F.length("payload") / _BLOCK_BYTES), F.lit(0.5))
     sized = members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks"), F.min("node").alias("pivot"))
     large = materialize(sized.where("blocks > 1"))
     dealt = lookup(members, large, ["group"]).fillna(1, ["blocks"])

@@ -108,12 +108,13 @@ def fit_noisy_or(example: np.ndarray, cue: np.ndarray, is_toxic: np.ndarray, cue
 
 def _is_independent(example: np.ndarray, cue: np.ndarray, is_telling: np.ndarray) -> np.ndarray:
     """False for cues that are toxic only beside one and the same telling cue, like the words of a much copied text."""
-    examples_of = [set() for _ in is_telling]
-    for number, name in zip(example.tolist(), cue.tolist(), strict=True):
-        examples_of[name].add(number)
+    # One bit per example.
+    examples_of = [0] * len(is_telling)
+    for number, name in zip(map(int, example), cue, strict=True):
+        examples_of[name] |= 1 << number
     is_independent, telling = np.zeros(len(is_telling), bool), []
-    for name in np.argsort([-len(examples) for examples in examples_of], kind="stable"):
-        is_independent[name] = not any(examples_of[name] <= others for others in telling)
+    for name in np.argsort([-examples.bit_count() for examples in examples_of], kind="stable"):
+        is_independent[name] = all(examples_of[name] & ~others for others in telling)
         if is_independent[name] and is_telling[name]:
             telling.append(examples_of[name])
     return is_independent
