@@ -12,9 +12,12 @@ from tests.support import rows
 from touchline.llm import superminhash
 from touchline.llm.grouping import components_of, link_within_groups
 from touchline.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from touchline.llm.prefix_filter import rare_element_buckets
 from touchline.llm.queries import near_duplicate_documents, read_corpus_table
 from touchline.sources.tables import control_table
 
+SETS = "node bigint, elements array<bigint>"
+
 
 def shingles(text: str | None) -> set[tuple[bytes, ...]]:
     words = [word.encode().lower() for word in words_of(text)]
@@ -109,6 +112,27 @@ def test_a_large_tight_group_costs_comparisons_in_proportion_to_its_size(spark):
     assert compared.value < 3000 * 20
 
 
+@pytest.mark.parametrize("threshold", [0.6, 0.75, 1.0])
+def test_rare_elements_bring_every_similar_pair_together(spark, threshold):
+    rng = random.Random(6)
+    bases = [rng.sample(range(60), rng.randint(1, 16)) for _ in range(40)]
+    sets = [set(), *({x for x in base if rng.random() < 0.9} | {rng.randrange(8)} for base in bases for _ in range(5))]
+    table = control_table(spark, [*enumerate(map(list, sets)), (7, list(sets[7]))], SETS)
+    groups = [set() for _ in sets]
+    for group, node in rows(rare_element_buckets(table, threshold)):
+        groups[node].add(group)
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(a, b) for (a, left), (b, right) in pairs if len(left & right) / len(left | right) >= threshold]
+    assert similar and all(groups[a] & groups[b] for a, b in similar)
+
+
+@pytest.mark.parametrize("own", [100, 20])
+def test_a_common_passage_brings_only_the_copies_together(spark, own):
+    sets = [[*range(80), *range(1000 * node, 1000 * node + own)] for node in range(1, 601)]
+    table = control_table(spark, enumerate([*sets, sets[3][:-2], sets[500][1:]]), SETS)
+    assert rows(rare_element_buckets(table, 0.75)) == [(3, 3), (3, 600), (500, 500), (500, 601)]
+
+
 def test_components_that_span_many_tasks(spark):
     rng = random.Random(5)
     links = [(rng.randrange(200), rng.randrange(200)) for _ in range(130)]

@@ -1,8 +1,9 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 1. Each text gets a SuperMinHash signature. Texts with equal sets form a class, for which one stands from here on.
-2. Bands of the signatures put classes into buckets. Those of a bucket whose whole signatures leave the threshold
-   within reach form a *family*. This sets aside the many texts that merely share a passage.
+2. Bands of the signatures put classes into buckets. A common passage fills some buckets with unrelated texts, so
+   the members of crowded buckets are dealt anew by their rarest shingles, which loses no similar pair. Those of a
+   bucket whose whole signatures leave the threshold within reach form a *family*.
 3. Only members of families are shingled again, and linked where their full sets confirm it. A text is in one
    family, so its set is not sent around once per band.
 4. Union-find turns the confirmed links into groups.
@@ -23,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from touchline.llm.batches import text_chunks
+from touchline.llm.batches import offsets_of, text_chunks
 from touchline.llm.frames import broadcast_if_few, column, limit_arrow_batches
 from touchline.llm.grouping import BLOCK_ROWS, components_of, link_within_groups
+from touchline.llm.prefix_filter import rare_element_buckets
 from touchline.llm.superminhash import shingle_sets, signatures
 from touchline.llm.tiles import matrix_of
 from touchline.operators.skew import lookup
@@ -94,7 +96,8 @@ def near_duplicate_groups(
     copies = lookup(linkable, classes.where("root < last"), ["digest"], "inner").where("node != root")
     copies = materialize(copies.select("node", "root"))
 
-    families = _families(linkable.join(broadcast_if_few(copies), "node", "anti"), similarity)
+    distinct = linkable.join(broadcast_if_few(copies), "node", "anti").select("node", "payload")
+    families = _families(_buckets(distinct, texts, similarity).join(distinct, "node"), similarity)
     related = texts.join(broadcast_if_few(families), "node")
     members = materialize(related.select("group", "node", _shingles(F.col("text"), similarity).alias("payload")))
     links = link_within_groups(members.where("length(payload) > 0"), similarity.match_sets, similarity.block_rows)
@@ -121,16 +124,26 @@ def drop_near_duplicates(
     return single.union(first).select("row.*")
 
 
-def _families(classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``group`` of each ``node`` whose signature resembles that of another in one of its buckets."""
+def _buckets(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each bucket, as ``group``, that a ``node`` shares with others. Most buckets hold one text and are left out."""
     bands, width = range(similarity.bands), similarity.band_rows
     keys = ", ".join(f"xxhash64({band}, substr(payload, {band * width + 1}, {width}))" for band in bands)
-    banded = classes.selectExpr("node", f"explode(array({keys})) AS group")
-    shared = banded.groupBy("group").count().where("count > 1")
-    # Most buckets hold one text. Signatures are fetched only for the others.
-    members = materialize(lookup(banded, shared, ["group"], "semi").join(classes.select("node", "payload"), "node"))
+    banded = classes.selectExpr(f"explode(array({keys})) AS group", "node")
+    shared = materialize(banded.groupBy("group").count().where("count > 1"))
+    members = materialize(banded.join(broadcast_if_few(shared), "group"))
+
+    is_crowded = F.col("count") > similarity.block_rows
+    roomy = members.where(~is_crowded).select("group", "node")
+    if shared.where(is_crowded).isEmpty():
+        return roomy
+    crowd = texts.join(broadcast_if_few(materialize(members.where(is_crowded).select("node").distinct())), "node")
+    sets = materialize(crowd.select("node", _shingle_lists(F.col("text"), similarity).alias("elements")))
+    return roomy.union(rare_element_buckets(sets, similarity.threshold))
 
-    roots = components_of(link_within_groups(members, similarity.match_signatures, similarity.block_rows))
+
+def _families(buckets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``group`` of each ``node`` whose signature resembles that of another in one of its buckets."""
+    roots = components_of(link_within_groups(materialize(buckets), similarity.match_signatures, similarity.block_rows))
     return materialize(roots.union(roots.selectExpr("root AS node", "root").distinct()).toDF("node", "group"))
 
 
@@ -156,3 +169,13 @@ def _shingles(text: Column, similarity: Similarity) -> Column:
         return pa.array([hashes.tobytes() for sets in chunks for hashes in sets], pa.binary())
 
     return shingles(text)
+
+
+def _shingle_lists(text: Column, similarity: Similarity) -> Column:
+    @F.arrow_udf("array<bigint>")
+    def shingle_lists(texts: pa.Array) -> pa.Array:
+        chunks = (shingle_sets(chunk, similarity.shingle_words) for chunk in text_chunks(texts, _CHUNK_BYTES))
+        sets = [hashes.view(np.int64) for sets in chunks for hashes in sets]
+        return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets))
+
+    return shingle_lists(text)
