@@ -102,6 +102,17 @@ def test_the_words_of_a_much_copied_toxic_text_are_not_blamed():
     assert min(strengths[:3]) > 0.6 and strengths[3] == 0 and base_rate < 0.01
 
 
+def test_a_stem_that_honest_texts_use_too_counts_only_in_several_words(spark):
+    rng = random.Random(4)
+    forms = [f"grub{first}{second}" for first in "aeiou" for second in "klmnrst"]
+    toxic = [f"{prose(rng, 30)} {' '.join(rng.sample(forms, 3))}" for _ in range(12)]
+    texts = toxic + [f"{prose(rng, 30)} {form}" for form in forms] + [prose(rng, 30) for _ in range(100)]
+    labels = control_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(texts_table(spark, texts), labels)
+    unseen = texts_table(spark, ["the grubish grubhead", "the grubish river", "Grubish «grubish» grubish"])
+    assert rows(drop_toxic(unseen, model), "doc_id") == [(1,), (2,)]
+
+
 def test_disguised_insults_score_like_plain_ones(spark, model):
     texts = [f"{prose(random.Random(2), 200)} {word}" for word in [*DISGUISES, *DISGUISES.values(), "river"]]
     *scores, clean = (score for _, score in rows(score_toxicity(texts_table(spark, texts), model), "doc_id", "score"))

@@ -1,14 +1,16 @@
 """Scoring texts for toxicity after their disguised words are restored.
 
-The score is a noisy-or over *cues*, which are words and word stems: each cue in a text is an independent chance
-that the text is toxic. One insult therefore counts as much in a long text as in a short one. Cues and their
-strengths are learned from labelled texts; there is no built-in word list.
+The score is a noisy-or over *cues*: each cue in a text is an independent chance that the text is toxic. One insult
+therefore counts as much in a long text as in a short one. A cue is a word (``idiot``), any word with a stem
+(``idio*``), or several different words with that stem (``idio**``). The last kind serves stems that honest texts
+use now and then too. Cues and their strengths are learned from labelled texts; there is no built-in word list.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +29,19 @@ MAX_EXAMPLES = 20_000
 _LETTERS_ONLY = bytes(byte if byte > 127 else byte | 32 if chr(byte).isalpha() else 32 for byte in range(256))
 _WIDE_PUNCTUATION = "¡«»¿–—‘’‚“”„…"
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 6)
+_ANY, _SEVERAL = "*", "**"
 # A candidate cue must be more frequent in toxic texts by a G statistic that chance reaches once in 10,000 times.
 _LEAST_EVIDENCE = 15.0
+# A stem may instead count each of its words in a text. Those are not independent, so it has to reach more.
+_LEAST_WORD_EVIDENCE = 25.0
 # Every cue is presumed to have been seen in this many clean texts more, and must explain this many toxic ones.
 _CLEAN_PRIOR, _LEAST_EXPLAINED = 0.5, 0.5
 # A cue is telling if this share of its texts is toxic. It is presumed to have made one more text toxic by itself.
 _TELLING_SHARE = 0.8
 _ITERATIONS = 200
+# Listing all cues of a text takes many times its size.
+_EXAMPLE_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +53,15 @@ class ToxicityModel:
     base_rate: float
 
 
+class _Hits(NamedTuple):
+    """The distinct pairs of a ``text`` and a ``cue`` among ``names``, and how many different ``words`` made each."""
+
+    text: np.ndarray
+    cue: np.ndarray
+    words: np.ndarray
+    names: pa.Array
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -125,16 +141,7 @@ def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
     if toxic in (0, total):
         return {}, toxic / (total + 1)
 
-    def surprise(observed: Column, expected: Column) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
-
-    texts, hits, rate = F.count("*"), F.count_if("toxic"), toxic / total
-    evidence = surprise(hits, texts * rate) + surprise(texts - hits, texts * (1 - rate))
-    is_candidate = ((hits > texts * rate) & (evidence >= _LEAST_EVIDENCE)).alias("is_candidate")
-    tested = examples.select("toxic", F.explode("cues").alias("cue")).groupBy("cue").agg(is_candidate)
-    # Where a word and its stem explain the same texts, the word comes first and prevails.
-    names = tested.where("is_candidate").toArrow()["cue"].to_pylist()
-    candidates = pa.array(sorted(names, key=lambda name: (name.endswith("*"), name)), pa.string())
+    candidates = _candidates(examples, toxic / total)
 
     @F.arrow_udf("array<int>")
     def numbered(cues: pa.Array) -> pa.Array:
@@ -144,7 +151,7 @@ def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), numbers.drop_null())
 
     # A fixed order of the examples fixes the order of additions, so that a rerun gives the same scores.
-    rows = examples.select("toxic", F.sort_array(numbered("cues")).alias("cues"))
+    rows = examples.select("toxic", F.sort_array(numbered("cues.cue")).alias("cues"))
     table = rows.withColumn("order", F.xxhash64("toxic", "cues")).toArrow().sort_by("order")
     cues = table["cues"].combine_chunks()
     strengths, base_rate = fit_noisy_or(
@@ -153,16 +160,37 @@ def _learn_cues(examples: DataFrame) -> tuple[dict[str, float], float]:
     return {cue: float(x) for cue, x in zip(candidates.to_pylist(), strengths, strict=True) if x}, base_rate
 
 
+def _candidates(examples: DataFrame, rate: float) -> pa.Array:
+    """The cues that go with toxic texts, which make up ``rate`` of the examples, the best attested first."""
+
+    def surprise(observed: Column, expected: Column) -> Column:
+        return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
+
+    def evidence(hits: Column, seen: Column) -> Column:
+        return F.when(hits > seen * rate, surprise(hits, seen * rate) + surprise(seen - hits, seen * (1 - rate)))
+
+    toxic_texts, words, toxic_words = F.count_if("toxic"), F.sum("words"), F.sum(F.expr("if(toxic, words, 0)"))
+    by_texts, by_words = evidence(toxic_texts, F.count("*")), evidence(toxic_words, words)
+    is_telling = (toxic_texts > 1) & (toxic_words >= _TELLING_SHARE * words)
+    is_candidate = (by_texts >= _LEAST_EVIDENCE) | is_telling & (by_words >= _LEAST_WORD_EVIDENCE)
+    by_cue = examples.select("toxic", F.inline("cues")).groupBy("cue")
+    found = by_cue.agg(is_candidate.alias("is_candidate"), by_words.alias("evidence")).where("is_candidate").collect()
+    # Where cues explain the same words, the narrowest comes first and prevails.
+    found.sort(key=lambda row: (-row.evidence, row.cue.count(_ANY), -len(row.cue), row.cue))
+    return pa.array([row.cue for row in found], pa.string())
+
+
 def _all_cues(spark: SparkSession, text: Column, costs: np.ndarray) -> Column:
     shared = spark.sparkContext.broadcast(costs)
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf("array<struct<cue: string, words: int>>")
     def all_cues(texts: pa.Array) -> pa.Array:
         decoder, lists = Decoder(shared.value), []
-        for chunk in text_chunks(texts):
-            owner, cue, names = _find_cues(decoder.restore(chunk))
-            bounds = np.searchsorted(owner, np.arange(len(chunk) + 1)).astype(np.int32)
-            lists.append(pa.ListArray.from_arrays(bounds, names.take(cue).cast(pa.string())))
+        for chunk in text_chunks(texts, _EXAMPLE_CHUNK_BYTES):
+            hits = _find_cues(decoder.restore(chunk))
+            fields = [hits.names.take(hits.cue).cast(pa.string()), hits.words.astype(np.int32)]
+            bounds = np.searchsorted(hits.text, np.arange(len(chunk) + 1)).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, ["cue", "words"])))
         return pa.concat_arrays(lists)
 
     return all_cues(text)
@@ -179,30 +207,40 @@ def _score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
         for texts in batches:
             scores = []
             for chunk in text_chunks(texts):
-                owner, cue, _ = _find_cues(decoder.restore(chunk), names)
-                scores.append(_noisy_or(owner, strength[cue], base_rate, len(chunk)))
+                hits = _find_cues(decoder.restore(chunk), names)
+                scores.append(_noisy_or(hits.text, strength[hits.cue], base_rate, len(chunk)))
             yield pa.array(np.concatenate(scores))
 
     return score(text)
 
 
-def _find_cues(texts: pa.Array, names: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The distinct pairs of a text and a cue in it, as positions in ``texts`` and ``names``, by default all cues."""
+def _find_cues(texts: pa.Array, names: pa.Array | None = None) -> _Hits:
+    """Which texts hold which of the cues in ``names``, by default all that they have."""
     data, offsets = buffers_of(texts)
-    words = split_words(from_buffers(texts.type, data.tobytes().translate(_LETTERS_ONLY), offsets))
-    lower = pc.utf8_lower(pc.utf8_trim(words.distinct, _WIDE_PUNCTUATION))
-    stems = pc.utf8_replace_slice(lower, _STEM_LETTERS, 2**31, "*")
-    forms = [lower, pc.if_else(pc.greater_equal(pc.utf8_length(lower), _STEM_LETTERS), stems, None)]
+    written = split_words(from_buffers(texts.type, data.tobytes().translate(_LETTERS_ONLY), offsets))
+    folded = pc.utf8_lower(pc.utf8_trim(written.distinct, _WIDE_PUNCTUATION)).dictionary_encode()
+    word_of, forms = folded.indices.to_numpy(), list(_forms(folded.dictionary))
     names = pa.concat_arrays(forms).drop_null().unique() if names is None else names
-
-    pairs = []
-    for form in forms:
-        cue = pc.index_in(form, names).fill_null(-1).to_numpy()[words.index]
-        found = np.flatnonzero(cue >= 0)
-        pairs.append((np.searchsorted(words.bounds, found, "right") - 1) << 32 | cue[found])
-    ordered = np.sort(np.concatenate(pairs))
-    distinct = ordered[np.diff(ordered, prepend=-1) > 0]
-    return distinct >> 32, distinct & 0xFFFFFFFF, names
+    cues_of = pc.index_in(pa.concat_arrays(forms), names).fill_null(-1).to_numpy().reshape(len(forms), -1)
+
+    # A text and a word or cue travel as the two halves of one number.
+    places = np.flatnonzero((cues_of >= 0).any(axis=0)[word_of][written.index])
+    owners = np.searchsorted(written.bounds, places, "right") - 1
+    used = np.sort(owners << 32 | word_of[written.index[places]])
+    text, word = np.divmod(used[np.diff(used, prepend=-1) > 0], 1 << 32)
+    cues = cues_of[:, word]
+    pairs, words = np.unique((text << 32 | cues)[cues >= 0], return_counts=True)
+    text, cue = np.divmod(pairs, 1 << 32)
+    holds = (words > 1) | ~pc.ends_with(names, _SEVERAL).to_numpy(zero_copy_only=False)[cue]
+    return _Hits(text[holds], cue[holds], words[holds], names)
+
+
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """For each kind of cue, the one that each word counts towards. A word has no stem longer than itself."""
+    yield words
+    for letters in _STEM_LETTERS:
+        long_enough = pc.if_else(pc.greater_equal(pc.utf8_length(words), letters), words, None)
+        yield from (pc.utf8_replace_slice(long_enough, letters, 2**31, mark) for mark in (_ANY, _SEVERAL))
 
 
 def _noisy_or(owner: np.ndarray, strength: np.ndarray, base_rate: float, texts: int) -> np.ndarray:
