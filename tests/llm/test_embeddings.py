@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support import assert_same_rows, rows
-from touchline.llm import queries, sql
-from touchline.llm.embedding_duplicates import embedding_duplicate_groups, table_shape
+from touchline.llm import embedding_duplicates, queries, sql
+from touchline.llm.embedding_duplicates import embedding_duplicate_groups, sketch_tolerance, table_shape
 from touchline.llm.top_k import Search, Vectors, quantize, top_inner_products
 from touchline.sources.tables import control_table
 
@@ -58,6 +58,27 @@ def test_more_vectors_get_longer_codes_and_enough_tables_to_keep_the_miss_rate()
     assert all((1 - (1 - math.acos(0.93) / math.pi) ** bits) ** tables <= 1e-5 for bits, tables in shapes)
 
 
+def test_sketches_may_differ_just_enough_to_keep_the_miss_rate():
+    differing = np.random.default_rng(3).binomial(256, math.acos(0.93) / math.pi, 400_000)
+    tolerance = sketch_tolerance(0.93, 0.01)
+    assert (differing > tolerance).mean() <= 0.01 < (differing >= tolerance).mean()
+
+
+def test_only_vectors_with_a_partner_travel_and_a_lone_pair_travels_once(spark, monkeypatch):
+    search_buckets, sent = embedding_duplicates._search_buckets, []
+
+    def counting(entries, *arguments):
+        sent.extend(rows(entries, "node") if "vector" in entries.columns else [])
+        return search_buckets(entries, *arguments)
+
+    monkeypatch.setattr(embedding_duplicates, "_search_buckets", counting)
+    vectors = np.random.default_rng(4).standard_normal((400, 64))
+    vectors[:5] = vectors[5:10] + 0.2 * vectors[:5]
+    table = control_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    linked = rows(embedding_duplicate_groups(table).where("n_links = 1"), "vec_id")
+    assert sent == linked == [(n,) for n in range(10)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     alone = [(10 + n, vector, 0) for n, vector in enumerate(odd * 2)]

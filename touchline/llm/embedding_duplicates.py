@@ -1,7 +1,11 @@
 """Grouping vectors that point in nearly the same direction.
 
 Each of several tables hashes a vector to the signs of its products with random hyperplanes (Charikar, "Similarity
-Estimation Techniques from Rounding Algorithms", 2002). Vectors of one bucket are compared exactly, tile by tile.
+Estimation Techniques from Rounding Algorithms", 2002). The buckets are searched twice, tile by tile:
+
+1. A *sketch* of 32 bytes of further signs goes to every table, and shows where a vector may have a partner.
+2. The vector itself goes only to those tables, and is compared exactly. Most vectors go nowhere.
+
 A pair counts only in the first table that brings it together, so tiles can emit counts and a spanning forest
 instead of pairs.
 """
@@ -17,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.frames import column, is_finite_vector
+from touchline.llm.frames import broadcast_if_few, column, is_finite_vector
 from touchline.llm.grouping import components_of, union_find
-from touchline.llm.tiles import Tile, in_tiles, map_tiles
+from touchline.llm.superminhash import mix
+from touchline.llm.tiles import Tile, in_tiles, map_tiles, matrix_of
 from touchline.operators.skew import lookup
 from touchline.sources.scratch import materialize
 
@@ -28,6 +33,8 @@ BLOCK_ROWS = 1024
 # Codes get as many bits as leave about this many vectors in a bucket, where one matrix product compares them.
 _BUCKET_ROWS = 256
 _LEAST_BITS, _MOST_BITS = 4, 31
+# The signs in a sketch, and the share of the miss rate that is left to it rather than to the tables.
+_SKETCH_BITS, _SKETCH_MISSES = 256, 0.1
 
 
 def embedding_duplicate_groups(
@@ -81,39 +88,87 @@ def table_shape(vectors: int, threshold: float, miss_rate: float) -> tuple[int,
     return bits, math.ceil(math.log(miss_rate) / math.log1p(-same_code))
 
 
+def sketch_tolerance(threshold: float, miss_rate: float) -> int:
+    """In how many signs two sketches may differ, so that a pair at the threshold exceeds it with ``miss_rate``."""
+    flip, tail = math.acos(threshold) / math.pi, 0.0
+    for signs in range(_SKETCH_BITS, 0, -1):
+        tail += math.comb(_SKETCH_BITS, signs) * flip**signs * (1 - flip) ** (_SKETCH_BITS - signs)
+        if tail > miss_rate:
+            return signs
+    return 0
+
+
 def _search_tables(nodes: DataFrame, threshold: float, miss_rate: float, seed: int, block_rows: int) -> DataFrame:
     """Rows of a ``node``, some of its ``links`` by weight, and a ``root`` that it is connected with."""
     largest_scope = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    bits, tables = table_shape(largest_scope, threshold, miss_rate)
-    coded = materialize(nodes.drop("digest").withColumn("codes", _sign_codes(F.col("vector"), bits, tables, seed)))
+    bits, tables = table_shape(largest_scope, threshold, (1 - _SKETCH_MISSES) * miss_rate)
+    hashed = nodes.withColumn("signs", _signs(F.col("vector"), bits, tables, seed))
+    coded = materialize(hashed.select("node", "weight", "scope", "vector", "signs.*"))
 
-    bucket = ["scope", "table", "code"]
+    # Buckets whose hashes collide only make for more visits.
     entries = coded.select("*", F.posexplode("codes").alias("table", "code"))
+    sketches = entries.select("table", F.xxhash64("scope", "code").alias("bucket"), "node", "sketch")
+    screen = _screener(sketch_tolerance(threshold, _SKETCH_MISSES * miss_rate))
+    promising = _search_buckets(sketches, ["table", "bucket"], block_rows, screen, ["node", "table", "partners"])
+    # A table that shows a vector the same partners as an earlier one is not the first for any of its pairs.
+    firsts = promising.groupBy("node", "partners").agg(F.min("table").cast("int").alias("table"))
+    visits = materialize(firsts.select("node", "table").distinct())
+
+    visitors = coded.drop("sketch").join(broadcast_if_few(visits), "node").withColumn("code", F.get("codes", "table"))
+    verify = _verifier(threshold)
+    return _search_buckets(visitors, ["scope", "table", "code"], block_rows, verify, ["node", "links", "root"])
+
+
+def _search_buckets(
+    entries: DataFrame, bucket: list[str], block_rows: int, search: Callable[[Tile], np.ndarray], outputs: list[str]
+) -> DataFrame:
     sizes = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     sized = lookup(entries, materialize(sizes.where("blocks > 1")), bucket).fillna(1, ["blocks"])
     tiled = in_tiles(sized, F.pmod(F.xxhash64("node"), "blocks"), F.col("blocks")).drop("blocks")
-    return map_tiles(tiled, [*bucket, "low", "high"], _verifier(threshold), ["node", "links", "root"])
+    return map_tiles(tiled, [*bucket, "low", "high"], search, outputs)
+
 
+def _signs(vector: Column, bits: int, tables: int, seed: int) -> Column:
+    def sides(directions: np.ndarray, draw: int, planes: int) -> np.ndarray:
+        return directions @ np.random.default_rng([seed, draw]).standard_normal((directions.shape[1], planes)) > 0
 
-def _sign_codes(vector: Column, bits: int, tables: int, seed: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def sign_codes(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("codes array<int>, sketch binary")
+    def signs(vectors: pa.Array) -> pa.Array:
         lengths = pc.list_value_length(vectors).to_numpy()
         codes = np.empty((len(vectors), tables), np.int32)
+        sketches = np.empty((len(vectors), _SKETCH_BITS), bool)
         for length in np.unique(lengths):
             alike = _unit_rows(vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length))
+            sketches[lengths == length] = sides(alike, tables, _SKETCH_BITS)
             for table in range(tables):
-                planes = np.random.default_rng([seed, table]).standard_normal((length, bits))
-                codes[lengths == length, table] = (alike @ planes > 0) @ (1 << np.arange(bits))
-        return pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * tables, codes.reshape(-1))
+                codes[lengths == length, table] = sides(alike, table, bits) @ (1 << np.arange(bits))
+        lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * tables, codes.reshape(-1))
+        packed = pa.array(map(bytes, np.packbits(sketches, axis=1)), pa.binary())
+        return pa.StructArray.from_arrays([lists, packed], ["codes", "sketch"])
+
+    return signs(vector)
+
 
-    return sign_codes(vector)
+def _screener(tolerance: int) -> Callable[[Tile], np.ndarray]:
+    def screen(tile: Tile) -> np.ndarray:
+        """Each node whose sketch is near that of others in the tile, with a checksum of those partners."""
+        signs = np.unpackbits(matrix_of(tile["sketch"], np.uint8), axis=1).astype(np.float32) * 2 - 1
+        low, high = _blocks_of(tile)
+        is_near = signs[low] @ signs[high].T >= _SKETCH_BITS - 2 * tolerance
+        is_near &= low[:, None] != high
+        # Marks are positive, and small enough for their sums to be exact.
+        marks = (mix(tile["node"].astype(np.uint64)) >> 24) + 1.0
+        partners = np.zeros(len(marks), np.int64)
+        partners[low], partners[high] = is_near @ marks[high], marks[low] @ is_near
+        return np.column_stack([tile["node"], tile["table"], partners])[partners > 0]
+
+    return screen
 
 
 def _verifier(threshold: float) -> Callable[[Tile], np.ndarray]:
     def verify(tile: Tile) -> np.ndarray:
         directions = _unit_rows(np.stack(tile["vector"]))
-        low, high = (np.flatnonzero(tile["block"] == tile[side]) for side in ("low", "high"))
+        low, high = _blocks_of(tile)
         is_linked = directions[low] @ directions[high].T >= threshold
         left, right = np.nonzero(is_linked)
         left, right = low[left], high[right]
@@ -132,6 +187,11 @@ def _verifier(threshold: float) -> Callable[[Tile], np.ndarray]:
     return verify
 
 
+def _blocks_of(tile: Tile) -> list[np.ndarray]:
+    """The rows of the two blocks that meet in a tile. They are the same where a block meets itself."""
+    return [np.flatnonzero(tile["block"] == tile[side]) for side in ("low", "high")]
+
+
 def _unit_rows(vectors: np.ndarray) -> np.ndarray:
     # Scaling first keeps the squares of very large or very small components within range.
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)

@@ -75,7 +75,7 @@ def signatures(sets: list[np.ndarray], size: int, seed: int = 0) -> np.ndarray:
 
 def _step(states: np.ndarray, rank: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Each element's pick among the places from ``rank`` on, and its bid: the rank above 32 bits of fraction."""
-    fraction, draw = _mix(states + (rank + 1) * _GAMMA % 2**64).view("<u4").reshape(-1, 2).T
+    fraction, draw = mix(states + (rank + 1) * _GAMMA % 2**64).view("<u4").reshape(-1, 2).T
     return rank + (draw.astype(np.int64) * (size - rank) >> 32), fraction + np.int64(rank << 32)
 
 
@@ -88,7 +88,8 @@ def _run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return runs
 
 
-def _mix(states: np.ndarray) -> np.ndarray:
+def mix(states: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, scrambled."""
     mixed = states ^ (states >> 30)
     mixed *= _MIX_1
     mixed ^= mixed >> 27
