@@ -130,7 +130,7 @@ def _buckets(classes: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     keys = ", ".join(f"xxhash64({band}, substr(payload, {band * width + 1}, {width}))" for band in bands)
     banded = classes.selectExpr(f"explode(array({keys})) AS group", "node")
     shared = materialize(banded.groupBy("group").count().where("count > 1"))
-    members = materialize(banded.join(broadcast_if_few(shared), "group"))
+    members = materialize(banded.join(shared, "group"))
 
     is_crowded = F.col("count") > similarity.block_rows
     roomy = members.where(~is_crowded).select("group", "node")
