@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+# Texts reach Python in batches, and are worked on in smaller chunks: that takes some thirty times their size.
+BATCH_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 
 class Pieces(NamedTuple):
@@ -32,6 +34,8 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.
     chunk = np.cumsum(pc.binary_length(filled).to_numpy()) // chunk_bytes
     for start, stop in pairwise([0, *(np.flatnonzero(np.diff(chunk)) + 1), len(filled)]):
         yield filled[start:stop]
+    # A worker serves task after task, and Arrow would keep for it the most memory that any of them needed.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Pieces:

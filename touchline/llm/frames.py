@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.quoting import identifier
-from touchline.llm.batches import CHUNK_BYTES
+from touchline.llm.batches import BATCH_BYTES
 from touchline.sources.scratch import materialize
 
 # About 50 MB as a hash table of two numbers per row.
@@ -28,7 +28,7 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     Spark's default is 64 MB. Both sides hold several copies of a batch, all outside the executor's heap.
     """
     if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
+        spark.conf.set(ARROW_BATCH_BYTES, BATCH_BYTES)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

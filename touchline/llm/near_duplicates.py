@@ -35,7 +35,6 @@ from touchline.sources.scratch import materialize
 
 # Standard deviations by which a signature may understate a similarity and still be verified.
 _DOUBT = 5
-_CHUNK_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -153,7 +152,7 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
     @F.arrow_udf("n_shingles bigint, digest binary, payload binary")
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
-        for chunk in text_chunks(texts, _CHUNK_BYTES):
+        for chunk in text_chunks(texts):
             sets = shingle_sets(chunk, similarity.shingle_words)
             slots = signatures(sets, similarity.bands * similarity.band_rows, similarity.seed).astype(np.uint8)
             rows += zip(map(len, sets), map(xxh3_128_digest, sets), map(bytes, slots), strict=True)
@@ -165,7 +164,7 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
 def _shingles(text: Column, similarity: Similarity) -> Column:
     @F.arrow_udf("binary")
     def shingles(texts: pa.Array) -> pa.Array:
-        chunks = (shingle_sets(chunk, similarity.shingle_words) for chunk in text_chunks(texts, _CHUNK_BYTES))
+        chunks = (shingle_sets(chunk, similarity.shingle_words) for chunk in text_chunks(texts))
         return pa.array([hashes.tobytes() for sets in chunks for hashes in sets], pa.binary())
 
     return shingles(text)
@@ -174,7 +173,7 @@ def _shingles(text: Column, similarity: Similarity) -> Column:
 def _shingle_lists(text: Column, similarity: Similarity) -> Column:
     @F.arrow_udf("array<bigint>")
     def shingle_lists(texts: pa.Array) -> pa.Array:
-        chunks = (shingle_sets(chunk, similarity.shingle_words) for chunk in text_chunks(texts, _CHUNK_BYTES))
+        chunks = (shingle_sets(chunk, similarity.shingle_words) for chunk in text_chunks(texts))
         sets = [hashes.view(np.int64) for sets in chunks for hashes in sets]
         return pa.ListArray.from_arrays(offsets_of(list(map(len, sets))).astype(np.int32), np.concatenate(sets))
 

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.batches import buffers_of, from_buffers, offsets_of, text_chunks
+from touchline.llm.batches import BATCH_BYTES, buffers_of, from_buffers, offsets_of, text_chunks
 from touchline.llm.frames import column, limit_arrow_batches
 from touchline.llm.tokenizing import TOKEN, encode_texts, load_vocabulary
 
@@ -86,7 +86,7 @@ def pack_documents(
         suffix, nothing = pa.scalar(end, pa.large_binary()), pa.scalar(b"", pa.large_binary())
         for batch in batches:
             keys = batch["doc_id"]
-            for texts in text_chunks(batch["text"]):
+            for texts in text_chunks(batch["text"], BATCH_BYTES):
                 tokens = pc.binary_join_element_wise(encode_texts(texts, vocabulary.value), suffix, nothing)
                 pieces, keys = _cut_into_pieces(keys, tokens, capacity), keys[len(texts) :]
                 order = np.argsort(-pieces["length"], kind="stable")
