@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from math import comb
 
 import numpy as np
@@ -12,7 +13,7 @@ from tests.llm.corpus import documents_table, with_clashing_columns
 from tests.support import physical_plan, rows
 from touchline.llm.hypergeometric import hypergeometric
 from touchline.llm.queries import document_shards, read_corpus_table
-from touchline.llm.sharding import communication_matrix, shuffle_into_shards, write_shards
+from touchline.llm.sharding import communication_matrix, deal_into_blocks, shuffle_into_shards, write_shards
 
 
 def every_place(count: int, shards: int) -> list[tuple[int, int]]:
@@ -66,6 +67,25 @@ def test_odd_rows_are_written_and_read_back_whole(spark, tmp_path):
     assert rows(stored, "shard", "slot") == every_place(len(documents), 3)
 
 
+def test_a_draw_that_a_third_of_the_rows_share_is_spread_over_all_blocks(spark):
+    blocked, counts = deal_into_blocks(spark.range(48_000).selectExpr("if(id % 3 = 0, 0, id) AS draw"), 16)
+    sizes = rows(blocked.groupBy("block").count())
+    assert sizes == rows(counts.groupBy("block").sum("count"))
+    # The crowded block shares out its 18,000 rows, and each of the others has 2,000 of its own.
+    assert sorted(size for _, size in sizes) == pytest.approx([1125] + [3125] * 15, rel=0.1)
+
+
+def test_hot_null_and_repeated_keys_are_shuffled_whole_and_evenly(spark):
+    keys = spark.range(6000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS doc_id")
+    table = with_clashing_columns(keys, "draw")
+    placed = rows(shuffle_into_shards(table, 4, blocks=16), "shard", "slot", "doc_id", "draw")
+    assert [row[:2] for row in placed] == every_place(6000, 4)
+    assert Counter(row[2:] for row in placed) == Counter(rows(table, "doc_id", "draw"))
+    for hot in (None, -1):
+        per_half_shard = Counter((shard, slot // 750) for shard, slot, key, _ in placed if key == hot)
+        assert list(per_half_shard.values()) == pytest.approx([250] * 8, abs=50)
+
+
 def test_the_rows_are_exchanged_twice_into_equal_tasks(spark):
     sharded = shuffle_into_shards(spark.range(1200), 3, key="id", blocks=4)
     assert [size for _, size in sharded.groupBy(F.spark_partition_id()).count().collect()] == [200] * 6

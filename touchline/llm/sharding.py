@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from touchline.llm.frames import column, running
 from touchline.llm.hypergeometric import multivariate_hypergeometric
+from touchline.sources.scratch import materialize
+
+# A block is crowded if it holds this many rows beyond twice its share, which chance alone does not bring about.
+_SPARE_ROWS = 100
 
 
 def shuffle_into_shards(
@@ -28,8 +32,8 @@ def shuffle_into_shards(
 
     Shard sizes differ by one row at most. The order follows from ``seed``, ``key`` and ``blocks`` alone, not from
     the layout of the input. ``blocks`` is the parallelism, by default the session's shuffle partitions.
-    Every row gets a slot of its own whatever it holds, also with a null or repeated key. Rows of one key start in
-    one block, so the key should be an id. An empty table stays empty.
+    Every row gets a slot of its own whatever it holds, also with a null or repeated key. A key that is frequent
+    enough to crowd a block is spread over all blocks, and only then does the layout matter. No rows give no rows.
     """
     if shards < 1:
         raise ValueError(f"shards must be positive, got {shards}")
@@ -38,8 +42,8 @@ def shuffle_into_shards(
 
     kept = [column(name) for name in rows.drop("shard", "slot").columns]
     drawn = rows.select(F.struct(*kept).alias("row"), F.xxhash64(F.lit(seed), column(key)).alias("draw"))
-    blocked = drawn.withColumn("block", F.pmod(F.xxhash64("draw"), F.lit(1 << halvings)).cast("int"))
-    matrix = communication_matrix(blocked.groupBy("block").count(), halvings, targets, seed)
+    blocked, counts = deal_into_blocks(drawn, 1 << halvings)
+    matrix = communication_matrix(counts, halvings, targets, seed)
 
     # The content settles the order among rows of one key, so that a retry repeats it.
     in_block = Window.partitionBy("block").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
@@ -61,6 +65,27 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def deal_into_blocks(drawn: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the ``block`` that their ``draw`` picks, and rows that add up to the ``count`` of each block.
+
+    Many equal draws crowd a block, whose rows then draw again one by one. Nothing but their place in the input
+    tells equal rows apart, so the new draws are stored before they are counted.
+    """
+    block = F.pmod(F.xxhash64("draw"), F.lit(blocks)).cast("int")
+    blocked = drawn.withColumn("block", block)
+    counts = materialize(blocked.groupBy("block").count())
+    most_rows = counts.agg(2 * F.sum("count") / blocks + _SPARE_ROWS).scalar()
+    # Fewer than half of the blocks can be crowded.
+    crowded = [row.block for row in counts.where(F.col("count") > most_rows).collect()]
+    if not crowded:
+        return blocked, counts
+
+    stays = ~F.col("block").isin(crowded)
+    redrawn = blocked.where(~stays).withColumn("draw", F.xxhash64("draw", F.monotonically_increasing_id()))
+    spread = materialize(redrawn.withColumn("block", block))
+    return blocked.where(stays).union(spread), counts.where(stays).union(spread.groupBy("block").count())
+
+
 def communication_matrix(counts: DataFrame, halvings: int, targets: int, seed: int) -> DataFrame:
     """For each of ``2 ** halvings`` blocks the ``quotas`` that it sends to the targets, and the ``total`` of rows.
 
