@@ -111,6 +111,11 @@ def written_plans() -> Iterator[list[str]]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the scans of an action hand over."""
+    return stage_total(spark, "inputRecords", action)
+
+
+def stage_total(spark: SparkSession, metric: str, action: Callable[[], object]) -> int:
+    """The sum of a metric over all stages of an action."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -121,7 +126,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     # Spark soon forgets the stages that it skipped.
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return sum(getattr(store.lastStageAttempt(stage), metric)() for stage in stages if tracker.getStageInfo(stage))
 
 
 def physical_plan(table: DataFrame) -> str:

@@ -5,11 +5,13 @@ of the same person and product that was signed within the window after it.
 
 Pairs of leads and contracts are never formed. Both are put on one timeline per person and product,
 and a single backward sweep hands each lead the nearest contract after it. The timeline of a hot
-address is cut into slices, each of which gets a copy of that address's first contract per day.
+address is cut into slices. Each gets *stand-ins* for that address's outermost leads and contracts of
+every day, and so can tell by itself which contract wins a lead and which touchpoints are its ends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +22,8 @@ from touchline.operators.linking import is_traceable
 from touchline.operators.skew import HotKeys, every_slice, fan_out, lookup, slice_of
 from touchline.settings import WINDOW_DAYS
 
-# ``timeline`` is a hash of person, product and slice. It comes first because numbers sort faster than text.
-_TIMELINE = ("timeline", "person", "vertical")
+# ``timeline`` is a hash of person and slice. It comes first because numbers sort faster than text.
+TIMELINE = ("timeline", "person", "vertical")
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,12 @@ def lead_attribution(
     count it, and sum its premium, only where ``is_last_touch`` or only where ``is_first_touch``.
     """
     hot = hot or HotSpots.find(leads, contracts)
-    touches = assign_touchpoints(leads, contracts, window_days, hot)
-    converted = F.col("conversion_id").isNotNull()
-    marked = mark_first_last_touch(touches, converted, *_TIMELINE)
-    if hot.emails:
-        # Each slice has nominated its own two ends. Only those meet; all other rows stay apart.
-        nominated = F.col("is_first_touch") | F.col("is_last_touch")
-        marked = mark_first_last_touch(marked, nominated, F.when(~nominated, F.col("lead_id")))
-    return marked.select(
+    return as_mart(assign_touchpoints(leads, contracts, window_days, hot))
+
+
+def as_mart(touches: DataFrame, *kept: str) -> DataFrame:
+    """Assigned touchpoints in the columns of the lead mart, followed by the ``kept`` ones."""
+    return touches.select(
         "lead_id",
         "lead_date",
         month_of("lead_date").alias("lead_month"),
@@ -62,7 +62,7 @@ def lead_attribution(
         "source",
         "region",
         "email",
-        converted.alias("is_converted"),
+        F.col("conversion_id").isNotNull().alias("is_converted"),
         "conversion_id",
         "is_first_touch",
         "is_last_touch",
@@ -70,28 +70,30 @@ def lead_attribution(
         F.col("status").alias("contract_status"),
         "premium",
         days_between("lead_date", "signed_date").alias("days_to_sign"),
+        *kept,
     )
 
 
 def assign_touchpoints(leads: DataFrame, contracts: DataFrame, window_days: int, hot: HotSpots) -> DataFrame:
-    """Give every lead the columns of the contracts it belongs to, or nulls, and its place on a timeline."""
-    naming = contracts.selectExpr(
-        "lead_id", "email AS signer", "struct(conversion_id, signed_date, status, premium) AS contract"
-    )
-    events = _place_on_timelines(_pair_with_naming_contracts(leads, naming, hot.named_leads), hot.emails)
-    if hot.emails:
-        events = events.unionByName(_offers_to_all_slices(leads, naming, hot.emails), allowMissingColumns=True)
+    """Give every lead the columns of the contracts it belongs to, or nulls, its role, and its place on a timeline."""
+    return sweep(on_timelines(pair_with_naming_contracts(leads, contracts, hot.named_leads), hot.emails), window_days)
 
+
+def sweep(events: DataFrame, window_days: int, *within: str) -> DataFrame:
+    """Hand each lead ``on_timelines`` its contract, and flag first and last touches, per ``within`` group."""
+    offered = events.withColumn("offer", F.when(F.col("day").isNotNull(), F.col("contract")))
     # Within a day, contracts come before leads and the smallest id is seen last.
     backwards = (
-        Window.partitionBy(*_TIMELINE)
+        Window.partitionBy(*TIMELINE, *within)
         .orderBy(F.desc("day"), F.desc_nulls_last("offer.conversion_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    swept = events.withColumn("nearest", F.last("offer", ignorenulls=True).over(backwards))
+    swept = offered.withColumn("nearest", F.last("offer", ignorenulls=True).over(backwards))
     in_reach = F.when(F.datediff("nearest.signed_date", "day") <= window_days, F.col("nearest"))
     assigned = swept.withColumn("contract", F.coalesce("contract", in_reach))
-    return assigned.where("is_lead").select(*leads.columns, "timeline", "person", "contract.*")
+    touches = assigned.select(*events.drop("contract", "day").columns, "contract.*")
+    marked = mark_first_last_touch(touches, F.col("conversion_id").isNotNull(), *TIMELINE, *within)
+    return marked.where("NOT stands_in").drop("stands_in")
 
 
 def mark_first_last_touch(touches: DataFrame, eligible: Column, *within: Column | str) -> DataFrame:
@@ -105,53 +107,72 @@ def mark_first_last_touch(touches: DataFrame, eligible: Column, *within: Column
     return touches.withColumns({"is_first_touch": eligible & first, "is_last_touch": eligible & last})
 
 
-def _pair_with_naming_contracts(leads: DataFrame, naming: DataFrame, hot_leads: HotKeys) -> DataFrame:
-    """Left-join leads to the contracts that name them.
+def naming_contracts(contracts: DataFrame, *kept: str) -> DataFrame:
+    """Each ``contract`` as one value, with the lead that it names and its ``signer``."""
+    contract = "struct(conversion_id, signed_date, status, premium) AS contract"
+    return contracts.selectExpr("lead_id", "email AS signer", contract, *kept)
+
+
+def pair_with_naming_contracts(leads: DataFrame, contracts: DataFrame, hot_leads: HotKeys) -> DataFrame:
+    """Left-join leads to their ``naming_contracts``.
 
     The plain join reuses the partitioning of the merged leads, but Spark cannot split a hot key on the
     optional side of an outer join. With such a key the two halves of the join are computed apart.
     """
+    naming = naming_contracts(contracts)
     if not hot_leads:
         return leads.join(naming, "lead_id", "left")
     unnamed = leads.join(naming.select("lead_id").distinct(), "lead_id", "anti")
     return lookup(naming, leads, ["lead_id"], "inner").unionByName(unnamed, allowMissingColumns=True)
 
 
-def _place_on_timelines(pairs: DataFrame, hot_emails: HotKeys) -> DataFrame:
-    """A named lead travels with its contract, which it puts on ``offer`` on the signing day.
+def on_timelines(pairs: DataFrame, hot_emails: HotKeys, *within: str) -> DataFrame:
+    """Bring the pairs of each ``timeline`` together. A named lead travels with its contract, on the signing ``day``.
 
-    Rows that cannot be related to others lose their day, and are scattered by their ids.
+    Rows that cannot be related to others have no day, and are scattered by their ids. An address is sent only once
+    per row, and what follows from other columns is derived after the shuffle.
     """
-    placed = pairs.selectExpr(
-        "*",
-        "if(contract IS NULL, email, signer) AS person",
-        "if(contract IS NULL, lead_date, contract.signed_date) AS day",
-        "true AS is_lead",
-    )
-    traceable = is_traceable("day", "person")
     identity = ("lead_id", "contract.conversion_id")
-    return hot_emails.with_slices(placed, "person").withColumns(
+    placed = _with_day(pairs.withColumn("person", F.expr("if(contract IS NULL, email, signer)")))
+    events = hot_emails.with_slices(placed, "person").withColumns(
         {
-            "timeline": F.when(traceable, _timeline(slice_of(*identity))).otherwise(F.xxhash64(*identity)),
-            "offer": F.when(traceable, F.col("contract")),
-            "day": F.when(traceable, F.col("day")),
+            "timeline": F.when(F.col("day").isNull(), F.hash(*identity)).otherwise(_timeline(slice_of(*identity))),
+            "other": F.expr("if(email <=> person, NULL, struct(email))"),
+            "stands_in": F.lit(False),
         }
     )
+    if hot_emails:
+        events = events.unionByName(_stand_ins(events, within))
+    sent = events.select("timeline", *pairs.drop("email", "signer").columns, "other", "stands_in", "person")
+    arrived = sent.repartition("timeline").withColumn("email", F.expr("if(other IS NULL, person, other.email)"))
+    return _with_day(arrived.drop("other"))
 
 
-def _offers_to_all_slices(leads: DataFrame, naming: DataFrame, hot_emails: HotKeys) -> DataFrame:
-    """For each slice of a hot address, the only contract per product and day that can win unnamed leads."""
-    signed = naming.selectExpr("lead_id", "signer AS person", "contract.signed_date AS day", "contract")
-    of_hot_address = hot_emails.with_slices(signed, "person").where("slices > 1")
-    offers = (
-        lookup(of_hot_address, leads.select("lead_id", "vertical"), ["lead_id"], "inner")
-        .where(is_traceable("day", "person"))
-        .groupBy("person", "vertical", "day", "slices")
-        .agg(F.min("contract").alias("offer"))
-    )
-    copies = fan_out(offers, "offer.conversion_id").withColumn("slice", every_slice())
-    return copies.select("person", "vertical", "day", "offer", _timeline(F.col("slice")).alias("timeline"))
+def outermost(rows: DataFrame, number: Column, group: Sequence[Column | str]) -> DataFrame:
+    """The rows with the least and the greatest ``number`` of each group. Each task sends only its own two."""
+    ranked = rows.withColumn("_number", number).withColumn("_upwards", F.explode(F.lit([True, False])))
+    order = Window.partitionBy(*group, "_upwards").orderBy(F.expr("if(_upwards, _number, ~_number)"))
+    ends = ranked.withColumn("_place", F.row_number().over(order)).where("_place = 1")
+    # The only row of a group is at both of its ends.
+    twins = Window.partitionBy(*group, "_number").orderBy("_upwards")
+    return ends.withColumn("_place", F.row_number().over(twins)).where("_place = 1").select(*rows.columns)
+
+
+def _with_day(events: DataFrame) -> DataFrame:
+    dated = events.withColumn("day", F.expr("if(contract IS NULL, lead_date, contract.signed_date)"))
+    return dated.withColumn("day", F.when(is_traceable("day", "person"), F.col("day")))
+
+
+def _stand_ins(events: DataFrame, within: Sequence[str]) -> DataFrame:
+    """For each slice of a hot address, the rows of the other slices that can win leads or be a contract's ends."""
+    hot = events.where("slices > 1 AND day IS NOT NULL")
+    same_day = ["person", "vertical", "day", F.col("contract").isNull(), *within]
+    ends = outermost(hot, F.coalesce("contract.conversion_id", "lead_id"), same_day)
+    copies = fan_out(ends, "lead_id").withColumn("slice", every_slice())
+    elsewhere = _timeline(F.col("slice"))
+    others = copies.where(elsewhere != F.col("timeline"))
+    return others.withColumns({"timeline": elsewhere, "stands_in": F.lit(True)}).drop("slice")
 
 
 def _timeline(slice_number: Column) -> Column:
-    return F.xxhash64("person", "vertical", slice_number)
+    return F.hash("person", slice_number)

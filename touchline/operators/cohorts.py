@@ -31,9 +31,9 @@ def active_premium(touch: str = "is_last_touch") -> Column:
     return amount_total(F.when(has_status("active", touch), F.col("premium")))
 
 
-def cohort_totals(mart: DataFrame) -> DataFrame:
-    """The additive measures of each cohort, and its latest ``signed_date``, in one pass over the mart."""
-    return mart.groupBy(*COHORT).agg(
+def cohort_totals(mart: DataFrame, *within: str) -> DataFrame:
+    """The additive measures and the latest ``signed_date`` of each cohort and ``within`` group, in one pass."""
+    return mart.groupBy(*COHORT, *within).agg(
         F.count("*").alias("leads"),
         F.count_if("is_last_touch").alias("conversions"),
         active_premium().alias("active_premium"),

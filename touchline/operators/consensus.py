@@ -13,23 +13,25 @@ from touchline.settings import UNKNOWN
 DIMENSIONS = ("vertical", "source", "region")
 
 
-def merge_by_consensus(copies: DataFrame, key: str, columns: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per non-null key, with ``aggregates`` and with the texts that the copies agree on.
+def merge_by_consensus(
+    copies: DataFrame, key: str, columns: Sequence[str], *aggregates: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per non-null key and ``within`` group, with ``aggregates`` and with the texts that the copies agree on.
 
     A column is unknown where copies contradict each other, and null where none has a value. So a
     merged row can stand for its copies in a later merge. Comparing the least with the greatest
     value needs constant state, however many copies there are.
     """
     agreed = [F.expr(f"if(min(`{name}`) < max(`{name}`), '{UNKNOWN}', max(`{name}`)) AS `{name}`") for name in columns]
-    merged = copies.groupBy(key).agg(*aggregates, *agreed, F.count(key).alias("_keyed"))
+    merged = copies.groupBy(key, *within).agg(*aggregates, *agreed, F.count(key).alias("_keyed"))
     # A filter on the key itself would be pushed below the cleaning steps and parse every id twice.
     return merged.where("_keyed > 0").drop("_keyed")
 
 
-def fold_lead_copies(staged_leads: DataFrame, *aggregates: Column) -> DataFrame:
+def fold_lead_copies(staged_leads: DataFrame, *aggregates: Column, within: Sequence[str] = ()) -> DataFrame:
     """Reduce the copies of each lead to one staged row, which later copies can still be folded into."""
     identity = F.max("email").alias("email"), F.min("created_at").alias("created_at")
-    return merge_by_consensus(staged_leads, "lead_id", DIMENSIONS, *identity, *aggregates)
+    return merge_by_consensus(staged_leads, "lead_id", DIMENSIONS, *identity, *aggregates, within=within)
 
 
 def finish_leads(folded: DataFrame) -> DataFrame:
@@ -39,6 +41,6 @@ def finish_leads(folded: DataFrame) -> DataFrame:
     return fill_unknown(leads, DIMENSIONS).withColumnRenamed("created_at", "lead_date")
 
 
-def merge_lead_copies(staged_leads: DataFrame) -> DataFrame:
+def merge_lead_copies(staged_leads: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per lead: greatest e-mail, earliest date, and each dimension if undisputed, else unknown."""
-    return finish_leads(fold_lead_copies(staged_leads))
+    return finish_leads(fold_lead_copies(staged_leads, within=within))

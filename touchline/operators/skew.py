@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +62,22 @@ class HotKeys:
         return rows.join(F.broadcast(hot), key, "left").fillna(1, ["slices"])
 
 
+def condense_hot(rows: DataFrame, key: str, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the rows of hot and null keys by the few that ``condense`` makes of them, so that every key fits a task.
+
+    All other rows pass untouched, which spares them the shuffle that condensing takes.
+    """
+    marked = HotKeys.find(key, rows).with_slices(rows, key)
+    is_hot = (F.col("slices") > 1) | F.col(key).isNull()
+    ordinary, hot = (marked.where(wanted).select(*rows.columns) for wanted in (~is_hot, is_hot))
+    return ordinary.unionByName(condense(hot))
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Have the next join shuffle both sides. Tables that grow with the data must not pass through one process."""
+    return table.hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, time
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import utc_literal
-from touchline.operators import attribution, cohorts, consensus, linking, staging
+from touchline.operators import cohorts, staging
+from touchline.operators.editions import EDITIONS_PER_PASS, cohort_totals_by_edition
 from touchline.operators.reshape import stack
 from touchline.plans.layers import Layers
 from touchline.plans.steps import concurrently
@@ -32,26 +34,14 @@ class CohortEditions:
     def backfill(self, layers: Layers, since: date = date.min) -> list[date]:
         """Build the edition of every month with a load, in place of any stored one, and return all month ends.
 
-        Rows are cleaned once, and each edition attributes those loaded by its day. A monthly job passes ``since``
-        to build only the new one.
+        Editions share one pass over the rows, and each sees only those loaded by its day. A monthly job passes
+        ``since`` to build only the new one.
         """
-        with scratch_scope(self.spark):
-            leads = materialize(staging.clean_leads(layers.raw_leads, layers.settings))
-            contracts = materialize(staging.clean_conversions(layers.raw_conversions, layers.settings))
-            months = stack(table.select(F.last_day(LOADED_AT)) for table in (leads, contracts)).distinct()
-            days = sorted(day for (day,) in control_rows(months, "months"))
-            hot = attribution.HotSpots.find(leads, contracts)
-
-            def build(as_of: date) -> None:
-                known = F.col(LOADED_AT) <= utc_literal(datetime.combine(as_of, time.max))
-                merged = consensus.merge_lead_copies(leads.where(known))
-                signed = linking.distinct_contracts(contracts.where(known))
-                mart = attribution.lead_attribution(merged, signed, layers.window_days, hot)
-                totals = materialize(cohorts.cohort_totals(mart))
-                with new_output(self.spark, self._builds(as_of).root) as folder:
-                    store(cohorts.cohort_kpis(totals, layers.window_days), f"{folder}/{_TABLE}")
-
-            list(concurrently(self.spark, [partial(build, day) for day in days if day >= since]))
+        months = stack(table.select(F.last_day(LOADED_AT)) for table in (layers.raw_leads, layers.raw_conversions))
+        days = sorted(day for (day,) in control_rows(months.distinct(), "months"))
+        for due in batched((day for day in days if day >= since), EDITIONS_PER_PASS):
+            with scratch_scope(self.spark):
+                self._build(layers, due)
         return days
 
     def read(self, days: Sequence[date]) -> DataFrame:
@@ -60,5 +50,19 @@ class CohortEditions:
         rows = read_across(self.spark, editions, _TABLE, MART_SCHEMAS[_TABLE], "as_of")
         return rows.withColumn("as_of", F.date_from_unix_date("as_of"))
 
+    def _build(self, layers: Layers, days: Sequence[date]) -> None:
+        leads = staging.clean_leads(layers.raw_leads, layers.settings)
+        contracts = staging.clean_conversions(layers.raw_conversions, layers.settings)
+        cleaned = concurrently(self.spark, [partial(materialize, table) for table in (leads, contracts)])
+        ends = [utc_literal(datetime.combine(as_of, time.max)) for as_of in days]
+        totals = materialize(cohort_totals_by_edition(*cleaned, ends, layers.window_days))
+
+        def write(edition: int, as_of: date) -> None:
+            kpis = cohorts.cohort_kpis(totals.where(F.col("edition") == edition), layers.window_days)
+            with new_output(self.spark, self._builds(as_of).root) as folder:
+                store(kpis, f"{folder}/{_TABLE}")
+
+        list(concurrently(self.spark, [partial(write, *edition) for edition in enumerate(days)]))
+
     def _builds(self, as_of: date) -> Versions:
         return Versions(self.spark, f"{self.root}/{as_of.isoformat()}")
