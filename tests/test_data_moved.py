@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import configured, contract, layers_of, lead, rows, stage_total
+from touchline.operators.journeys import customer_journeys
 from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
@@ -66,3 +67,9 @@ def test_late_rows_restate_editions_across_passes(spark, tmp_path, monkeypatch,
         (8, "google", 1, 1),
         (8, "unknown", 1, 0),
     ]
+
+
+def test_journeys_shuffle_each_address_once_per_lead(spark, mart, capsys):
+    customer_journeys(mart).explain("formatted")
+    sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*email.*)\]", capsys.readouterr().out)
+    assert len(sent) == 1 and "person#" not in sent[0] and "track#" not in sent[0]

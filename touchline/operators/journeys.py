@@ -37,9 +37,7 @@ def customer_journeys(mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: C
     with its journey, and Spark does not build it for a reader who leaves that column out.
     """
     ordinary, hot = _split_tracks(mart)
-    steps = _single_steps(ordinary)
-    if hot is not None:
-        steps = steps.unionByName(_condensed_steps(hot).drop("id_range"))
+    steps = _steps_by_track(ordinary, None if hot is None else _condensed_steps(hot).drop("id_range"))
 
     along_track = _along_track()
     numbered = _with_sessions(steps, along_track, window_days).withColumn("step", F.row_number().over(along_track))
@@ -104,7 +102,7 @@ def days_since_previous_touch(mart: DataFrame) -> DataFrame:
 def positioned_touchpoints(mart: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Every mart row with all that is known of its position: its journey, what came before it, and how it ends."""
     ordinary, hot = _split_tracks(mart)
-    positioned = _position(_single_steps(ordinary), window_days).select(*_LEAD, *_POSITION)
+    positioned = _position(_steps_by_track(ordinary), window_days).select(*_LEAD, *_POSITION)
     if hot is None:
         return positioned
 
@@ -129,12 +127,7 @@ def is_journey_complete(cutoff: Column, window_days: int) -> Column:
 
 def _split_tracks(mart: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The leads of ordinary tracks and, if there are any, those of hot tracks with their ``id_range``."""
-    tracked = mart.selectExpr(
-        *_LEAD,
-        *_CONTRACT,
-        "if(conversion_id IS NULL, email, NULL) AS person",
-        "if(conversion_id IS NULL AND (email IS NULL OR lead_date IS NULL), lead_id, NULL) AS loner",
-    ).withColumn("track", F.xxhash64(*_TRACK[1:]))
+    tracked = mart.select(*_LEAD, *_CONTRACT).withColumns(_track_columns())
     hot_tracks = HotKeys.find("track", tracked)
     if not hot_tracks:
         return tracked, None
@@ -146,8 +139,25 @@ def _split_tracks(mart: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return ordinary, by_id.fit(hot.sample(hot_tracks.sample_fraction, seed=0)).transform(hot)
 
 
-def _single_steps(leads: DataFrame) -> DataFrame:
-    return leads.selectExpr("*", "1L AS touches", "source AS last_source", "source AS path")
+def _track_columns() -> dict[str, Column]:
+    person = F.expr("if(conversion_id IS NULL, email, NULL)")
+    loner = F.expr("if(conversion_id IS NULL AND (email IS NULL OR lead_date IS NULL), lead_id, NULL)")
+    return {"person": person, "loner": loner, "track": F.xxhash64("conversion_id", person, "vertical", loner)}
+
+
+def _steps_by_track(leads: DataFrame, condensed: DataFrame | None = None) -> DataFrame:
+    """Bring together the steps of each track: one per lead, and the ``condensed`` ones.
+
+    Whatever only repeats other columns is filled in after the shuffle.
+    """
+    single = {"touches": F.lit(1).cast("bigint"), "last_source": F.col("source"), "path": F.col("source")}
+    steps = leads.withColumns(dict.fromkeys(single, F.lit(None)))
+    if condensed is not None:
+        steps = steps.unionByName(condensed)
+    sent = steps.select("lead_id", "lead_date", "conversion_id", *_CONTRACT, "vertical", "source", *single, "email")
+    of_track = _track_columns()
+    filled = {name: F.when(F.col("touches").isNull(), value).otherwise(F.col(name)) for name, value in single.items()}
+    return sent.repartition(of_track["track"]).withColumns(of_track | filled)
 
 
 def _condensed_steps(leads: DataFrame) -> DataFrame:
