@@ -13,6 +13,7 @@ from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
 from touchline.queries import marts
+from touchline.sources.batch_tables import KeyedTable
 
 LEADS = 20_000
 
@@ -73,3 +74,13 @@ def test_journeys_shuffle_each_address_once_per_lead(spark, mart, capsys):
     customer_journeys(mart).explain("formatted")
     sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*email.*)\]", capsys.readouterr().out)
     assert len(sent) == 1 and "person#" not in sent[0] and "track#" not in sent[0]
+
+
+def test_a_batch_of_many_keys_is_handed_few_other_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], bucket_by="id")
+    every = spark.range(100_000).selectExpr("id", "0 AS x")
+    table.upsert(1, every)
+    table.replace(2, every.where("id % 3 > 0"), every.where("id % 3 = 1").selectExpr("id", "1 AS x"))
+    found = rows(table.read(near=spark.range(6_000)))
+    assert found[:4_000] == [(key, key % 3) for key in range(6_000) if key % 3 < 2]
+    assert len(found) < 4_100
