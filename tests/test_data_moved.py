@@ -12,6 +12,7 @@ from touchline.operators.journeys import customer_journeys
 from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
+from touchline.plans.records import RecordStore
 from touchline.queries import marts
 from touchline.sources.batch_tables import KeyedTable
 
@@ -84,3 +85,8 @@ def test_a_batch_of_many_keys_is_handed_few_other_rows(spark, tmp_path):
     found = rows(table.read(near=spark.range(6_000)))
     assert found[:4_000] == [(key, key % 3) for key in range(6_000) if key % 3 < 2]
     assert len(found) < 4_100
+
+
+def test_a_first_batch_is_not_compared_with_empty_copies(spark, layers, tmp_path):
+    records = RecordStore(spark, str(tmp_path), also_by=["email"])
+    assert shuffled_per_lead(spark, lambda: records.advance(1, layers.raw_leads, layers.raw_conversions)) < 4
