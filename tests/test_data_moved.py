@@ -13,6 +13,7 @@ from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
 from touchline.plans.records import RecordStore
+from touchline.quality.assertions import check_contract_email
 from touchline.queries import marts
 from touchline.sources.batch_tables import KeyedTable
 
@@ -90,3 +91,7 @@ def test_a_batch_of_many_keys_is_handed_few_other_rows(spark, tmp_path):
 def test_a_first_batch_is_not_compared_with_empty_copies(spark, layers, tmp_path):
     records = RecordStore(spark, str(tmp_path), also_by=["email"])
     assert shuffled_per_lead(spark, lambda: records.advance(1, layers.raw_leads, layers.raw_conversions)) < 4
+
+
+def test_only_named_leads_are_shuffled_again_to_compare_addresses(spark, layers):
+    assert shuffled_per_lead(spark, check_contract_email(layers.cleaned_conversions, layers.staged_leads).collect) < 2
