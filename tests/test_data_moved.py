@@ -16,6 +16,7 @@ from touchline.plans.records import RecordStore
 from touchline.quality.assertions import check_contract_email
 from touchline.queries import marts
 from touchline.sources.batch_tables import KeyedTable
+from touchline.sources.scratch import materialize
 
 LEADS = 20_000
 
@@ -95,3 +96,9 @@ def test_a_first_batch_is_not_compared_with_empty_copies(spark, layers, tmp_path
 
 def test_only_named_leads_are_shuffled_again_to_compare_addresses(spark, layers):
     assert shuffled_per_lead(spark, check_contract_email(layers.cleaned_conversions, layers.staged_leads).collect) < 2
+
+
+def test_tables_are_stored_with_zstd_unless_a_codec_is_set(spark):
+    assert all(".zstd." in path for path in materialize(spark.range(3)).inputFiles())
+    with configured(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert all(".snappy." in path for path in materialize(spark.range(3)).inputFiles())

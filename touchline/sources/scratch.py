@@ -55,8 +55,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def store(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a table to a new Parquet folder and return the stored table."""
-    table.write.parquet(path, partitionBy=partition_by)
+    """Write a table to a new Parquet folder and return the stored table. The codec is zstd unless one is set."""
+    codec = table.sparkSession.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+    table.write.parquet(path, partitionBy=partition_by, compression=codec)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
