@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import configured, contract, layers_of, lead, rows, stage_total
+from tests.support import configured, contract, layers_of, lead, physical_plan, rows, stage_total
 from touchline.operators.journeys import customer_journeys
 from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
@@ -102,3 +102,13 @@ def test_tables_are_stored_with_zstd_unless_a_codec_is_set(spark):
     assert all(".zstd." in path for path in materialize(spark.range(3)).inputFiles())
     with configured(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         assert all(".snappy." in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_lead_copies_are_combined_before_the_shuffle_only_if_one_id_is_hot(spark):
+    def combines_first() -> bool:
+        plan = physical_plan(layers_of(spark, [lead(1)] * 5, [contract(7, 1)]).mart)
+        return bool(re.search(r"Exchange hashpartitioning\(lead_id.*\n.*partial_max\(email", plan))
+
+    assert not combines_first()
+    with configured(spark, {HOT_KEY_ROWS: "2"}):
+        assert combines_first()

@@ -73,6 +73,15 @@ def condense_hot(rows: DataFrame, key: str, condense: Callable[[DataFrame], Data
     return ordinary.unionByName(condense(hot))
 
 
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows with a ``key``, ready for an aggregate by that key that merges only few of them.
+
+    Such rows are narrower than their partial aggregates, so they are shuffled as they are, unless a key is hot.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    return keyed if HotKeys.find(key, rows) else keyed.repartition(key)
+
+
 def never_broadcast(table: DataFrame) -> DataFrame:
     """Have the next join shuffle both sides. Tables that grow with the data must not pass through one process."""
     return table.hint("merge")

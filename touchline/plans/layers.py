@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import attribution, cohorts, consensus, customers, journeys, linking, staging
+from touchline.operators.skew import gathered
 from touchline.plans.steps import concurrently
 from touchline.schemas import LOADED_AT, TABLE_SCHEMAS
 from touchline.session import session_settings
@@ -111,7 +112,8 @@ class Layers:
     @cached_property
     def mart(self) -> DataFrame:
         hot = attribution.HotSpots.find(self.staged_leads, self.contract_rows)
-        return attribution.lead_attribution(self.leads, self.contracts, self.window_days, hot)
+        leads = consensus.merge_lead_copies(gathered(self.staged_leads, "lead_id"))
+        return attribution.lead_attribution(leads, self.contracts, self.window_days, hot)
 
     @cached_property
     def stored_mart(self) -> DataFrame:
