@@ -8,7 +8,9 @@ from datetime import datetime
 import pytest
 
 from tests.support import configured, contract, layers_of, lead, physical_plan, rows, stage_total
+from touchline.operators.customers import customer_lifecycle
 from touchline.operators.journeys import customer_journeys
+from touchline.operators.linking import with_attributed_vertical
 from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
@@ -112,3 +114,8 @@ def test_lead_copies_are_combined_before_the_shuffle_only_if_one_id_is_hot(spark
     assert not combines_first()
     with configured(spark, {HOT_KEY_ROWS: "2"}):
         assert combines_first()
+
+
+def test_the_customer_mart_shuffles_each_lead_once(spark, layers, mart):
+    contracts = materialize(with_attributed_vertical(layers.contracts, mart))
+    assert shuffled_per_lead(spark, lambda: materialize(customer_lifecycle(mart, contracts))) < 1.5

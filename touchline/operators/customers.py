@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import days_between
 from touchline.functions.numbers import AMOUNT_TOTAL
 from touchline.functions.ordering import nulls_last
-from touchline.operators.skew import lookup
+from touchline.operators.reshape import stack
+from touchline.operators.skew import condense_hot
 from touchline.settings import UNKNOWN
-from touchline.sources.scratch import materialize
 
 
 def customer_addresses(leads: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -41,19 +41,27 @@ def contracts_per_customer(contracts: DataFrame, strict_nulls: bool = False) ->
     )
 
 
-def leads_per_customer(mart: DataFrame, signers: DataFrame) -> DataFrame:
+def leads_per_customer(mart: DataFrame, signers: DataFrame, keep_signers: bool = False) -> DataFrame:
     """Per e-mail: its leads, the source of the first, and its *return*: the first lead after its first signing.
 
     ``signers`` are the ``contracts_per_customer``. The return may be of any vertical and come however late, but not
-    on the day of that signing.
+    on the day of that signing. ``keep_signers`` adds their columns, and a row for each of them who has no lead.
     """
-    first_signings = signers.selectExpr("email", "first_contract_date AS first_signing")
-    earliest = "min(struct(lead_date IS NULL, lead_date, lead_id, source))"
+    leads = mart.dropna(subset="email").selectExpr("lead_id", "lead_date", "1L AS leads", "source", "vertical", "email")
+    signed = signers if keep_signers else signers.select("email", "first_contract_date")
+    events = stack([condense_hot(leads, "email", _first_lead_per_day), signed])
+    earliest = "min(struct(lead_date IS NULL, lead_date, lead_id, source)) FILTER (WHERE leads > 0)"
     back = "min(struct(lead_date, lead_id, source, vertical)) FILTER (WHERE lead_date > first_signing)"
-    return (
-        lookup(mart.where("email IS NOT NULL"), first_signings, ["email"])
+    kept = signers.drop("email").columns if keep_signers else []
+    customers = (
+        events.withColumn("first_signing", F.min("first_contract_date").over(Window.partitionBy("email")))
         .groupBy("email")
-        .agg(F.count("*").alias("leads"), F.expr(earliest).alias("earliest"), F.expr(back).alias("back"))
+        .agg(
+            F.sum("leads").alias("leads"),
+            F.expr(earliest).alias("earliest"),
+            F.expr(back).alias("back"),
+            *(F.max(name).alias(name) for name in kept),
+        )
         .selectExpr(
             "email",
             "leads",
@@ -61,8 +69,10 @@ def leads_per_customer(mart: DataFrame, signers: DataFrame) -> DataFrame:
             "back.lead_date AS return_date",
             "back.source AS return_source",
             "back.vertical AS return_lead_vertical",
+            *kept,
         )
     )
+    return customers if keep_signers else customers.where("leads > 0")
 
 
 def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool = False) -> DataFrame:
@@ -70,8 +80,7 @@ def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool
 
     ``contracts`` are all distinct contracts with their vertical, orphans included.
     """
-    signers = materialize(contracts_per_customer(contracts, strict_nulls))
-    customers = leads_per_customer(mart, signers).join(signers, "email", "full")
+    customers = leads_per_customer(mart, contracts_per_customer(contracts, strict_nulls), keep_signers=True)
     is_active, returned = F.col("active_contracts") > 0, F.col("return_date").isNotNull()
     before, after = F.coalesce("first_contract_vertical", F.lit(UNKNOWN)), F.col("return_lead_vertical")
     comparison = (
@@ -90,3 +99,10 @@ def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool
         "return_source",
         F.when(returned, comparison).alias("return_vertical"),
     )
+
+
+def _first_lead_per_day(leads: DataFrame) -> DataFrame:
+    """Of the leads of one address and day, only the first can be its acquisition or its return."""
+    first = F.min(F.struct("lead_id", "source", "vertical")).alias("first")
+    days = leads.groupBy("email", "lead_date").agg(F.sum("leads").alias("leads"), first)
+    return days.select("email", "lead_date", "leads", "first.*")
