@@ -15,7 +15,7 @@ from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
 from touchline.plans.records import RecordStore
-from touchline.quality.assertions import check_contract_email
+from touchline.quality.assertions import check_contract_email, check_linked_is_last_touch
 from touchline.queries import marts
 from touchline.sources.batch_tables import KeyedTable
 from touchline.sources.scratch import materialize
@@ -119,3 +119,13 @@ def test_lead_copies_are_combined_before_the_shuffle_only_if_one_id_is_hot(spark
 def test_the_customer_mart_shuffles_each_lead_once(spark, layers, mart):
     contracts = materialize(with_attributed_vertical(layers.contracts, mart))
     assert shuffled_per_lead(spark, lambda: materialize(customer_lifecycle(mart, contracts))) < 1.5
+
+
+def test_contracts_are_not_broadcast_however_small_they_look(layers, mart):
+    joins = [
+        layers.mart,
+        with_attributed_vertical(layers.contracts, mart),
+        check_linked_is_last_touch(mart, layers.contracts),
+        check_contract_email(layers.staged_conversions, layers.staged_leads),
+    ]
+    assert not [join for join in joins if "Broadcast" in physical_plan(join)]

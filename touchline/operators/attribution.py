@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import days_between, month_of
 from touchline.operators.linking import is_traceable
-from touchline.operators.skew import HotKeys, every_slice, fan_out, lookup, slice_of
+from touchline.operators.skew import HotKeys, every_slice, fan_out, lookup, never_broadcast, slice_of
 from touchline.settings import WINDOW_DAYS
 
 # ``timeline`` is a hash of person and slice. It comes first because numbers sort faster than text.
@@ -119,7 +119,7 @@ def pair_with_naming_contracts(leads: DataFrame, contracts: DataFrame, hot_leads
     The plain join reuses the partitioning of the merged leads, but Spark cannot split a hot key on the
     optional side of an outer join. With such a key the two halves of the join are computed apart.
     """
-    naming = naming_contracts(contracts)
+    naming = never_broadcast(naming_contracts(contracts))
     if not hot_leads:
         return leads.join(naming, "lead_id", "left")
     unnamed = leads.join(naming.select("lead_id").distinct(), "lead_id", "anti")

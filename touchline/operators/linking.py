@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.cleaning import one_row_per_key
-from touchline.operators.skew import lookup
+from touchline.operators.skew import lookup, never_broadcast
 from touchline.schemas import CONVERSION_COLUMNS
 from touchline.settings import UNKNOWN
 
@@ -50,7 +50,8 @@ def link_with_lead_details(contracts: DataFrame, leads: DataFrame) -> DataFrame:
 
 def with_attributed_vertical(contracts: DataFrame, mart: DataFrame) -> DataFrame:
     """Add the vertical that ``link_contracts`` gives, from a stored lead mart instead of all leads."""
-    return contracts.join(mart.where("is_last_touch").select("conversion_id", "vertical"), "conversion_id", "left")
+    verticals = mart.where("is_last_touch").select("conversion_id", "vertical")
+    return contracts.join(never_broadcast(verticals), "conversion_id", "left")
 
 
 def orphan_contracts(links: DataFrame) -> DataFrame:

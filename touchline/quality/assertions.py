@@ -13,7 +13,7 @@ from touchline.functions.text import local_name
 from touchline.operators.cohorts import active_premium
 from touchline.operators.linking import PERSON_AND_PRODUCT, distinct_contracts
 from touchline.operators.reshape import labelled, side_by_side, stack
-from touchline.operators.skew import having_key_in, lookup, repeat_rows
+from touchline.operators.skew import having_key_in, lookup, never_broadcast, repeat_rows
 from touchline.operators.timeline import count_pairs_within, pairs_within
 from touchline.quality.checks import check_parses_as_decimal, check_shape
 from touchline.settings import DATE_FORMATS, WINDOW_DAYS
@@ -61,7 +61,7 @@ def check_linked_is_last_touch(mart: DataFrame, contracts: DataFrame) -> DataFra
     """Contracts whose last touch is not the lead they name."""
     named = contracts.selectExpr("conversion_id", "lead_id AS linked_lead_id")
     last = mart.where("is_last_touch").selectExpr("conversion_id", "lead_id AS last_touch_lead_id")
-    return named.join(last, "conversion_id").where("linked_lead_id != last_touch_lead_id")
+    return named.join(never_broadcast(last), "conversion_id").where("linked_lead_id != last_touch_lead_id")
 
 
 def check_one_domain_per_name(customers: DataFrame) -> DataFrame:
@@ -144,8 +144,8 @@ def _signings(mart: DataFrame) -> DataFrame:
 
 def _email_mismatches(staged_conversions: DataFrame, staged_leads: DataFrame) -> DataFrame:
     """Equal copies of a named lead are counted before the join, so a much repeated lead is compared only once."""
-    named = having_key_in(staged_leads, staged_conversions.dropna(subset="lead_id"), ["lead_id"])
+    named = having_key_in(staged_leads, never_broadcast(staged_conversions.dropna(subset="lead_id")), ["lead_id"])
     spellings = named.groupBy("lead_id", F.col("email").alias("lead_email"))
     copies = spellings.agg(F.count("lead_id").alias("copies")).where("copies > 0")
     contracts = staged_conversions.select("conversion_id", "email", "lead_id")
-    return lookup(contracts, copies, ["lead_id"], "inner").where("email != lead_email")
+    return lookup(contracts, never_broadcast(copies), ["lead_id"], "inner").where("email != lead_email")
