@@ -15,7 +15,10 @@ from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
 from touchline.plans.records import RecordStore
+from touchline.plans.refresh import TablesOnDemand
 from touchline.quality.assertions import check_contract_email, check_linked_is_last_touch
+from touchline.quality.report import rule_violations
+from touchline.quality.rules import Rule
 from touchline.queries import marts
 from touchline.sources.batch_tables import KeyedTable
 from touchline.sources.scratch import materialize
@@ -129,3 +132,9 @@ def test_contracts_are_not_broadcast_however_small_they_look(layers, mart):
         check_contract_email(layers.staged_conversions, layers.staged_leads),
     ]
     assert not [join for join in joins if "Broadcast" in physical_plan(join)]
+
+
+def test_rules_on_the_lead_mart_shuffle_no_more_leads_for_a_hot_address(spark, data_dir):
+    tables = TablesOnDemand(Layers.read(spark, data_dir))
+    rules = [Rule(1, "marts", "lead_attribution", "not_null", ("email",))]
+    assert shuffled_per_lead(spark, lambda: rule_violations(tables, rules).collect()) < 3
