@@ -138,3 +138,7 @@ def test_rules_on_the_lead_mart_shuffle_no_more_leads_for_a_hot_address(spark, d
     tables = TablesOnDemand(Layers.read(spark, data_dir))
     rules = [Rule(1, "marts", "lead_attribution", "not_null", ("email",))]
     assert shuffled_per_lead(spark, lambda: rule_violations(tables, rules).collect()) < 3
+
+
+def test_a_refresh_shuffles_each_lead_four_times(spark, data_dir):
+    assert shuffled_per_lead(spark, lambda: marts.refresh_marts(spark, data_dir).collect()) < 5.5
