@@ -19,7 +19,7 @@ from touchline.plans.refresh import TablesOnDemand
 from touchline.quality.assertions import check_contract_email, check_linked_is_last_touch
 from touchline.quality.report import rule_violations
 from touchline.quality.rules import Rule
-from touchline.queries import marts
+from touchline.queries import marts, reports
 from touchline.sources.batch_tables import KeyedTable
 from touchline.sources.scratch import materialize
 
@@ -142,3 +142,7 @@ def test_rules_on_the_lead_mart_shuffle_no_more_leads_for_a_hot_address(spark, d
 
 def test_a_refresh_shuffles_each_lead_four_times(spark, data_dir):
     assert shuffled_per_lead(spark, lambda: marts.refresh_marts(spark, data_dir).collect()) < 5.5
+
+
+def test_the_business_report_shuffles_each_lead_four_times(spark, data_dir):
+    assert shuffled_per_lead(spark, lambda: reports.kpi_report(spark, data_dir).collect()) < 5.5
