@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.support import configured, contract, layers_of, lead, physical_plan, rows, stage_total
+from touchline.models.scores import lead_examples
 from touchline.operators.customers import customer_lifecycle
 from touchline.operators.journeys import customer_journeys
 from touchline.operators.linking import with_attributed_vertical
@@ -146,3 +147,7 @@ def test_a_refresh_shuffles_each_lead_four_times(spark, data_dir):
 
 def test_the_business_report_shuffles_each_lead_four_times(spark, data_dir):
     assert shuffled_per_lead(spark, lambda: reports.kpi_report(spark, data_dir).collect()) < 5.5
+
+
+def test_only_converted_leads_are_grouped_into_examples(spark, mart):
+    assert shuffled_per_lead(spark, lambda: lead_examples(mart)) < 0.5

@@ -68,7 +68,11 @@ CANCELLATION_RISK = Prediction(
 def lead_examples(mart: DataFrame, window_days: int = WINDOW_DAYS, test_from: date = TEST_FROM) -> DataFrame:
     """One example for ``LEAD_PROPENSITY`` per dated lead, from its own fields and its address's earlier leads."""
     outcomes = F.bool_or("is_last_touch").alias("converted"), F.max("signed_date").alias("signed_date")
-    all_leads = materialize(mart.groupBy("lead_id", "email", "lead_date", *DIMENSIONS).agg(*outcomes))
+    lead = ("lead_id", "email", "lead_date", *DIMENSIONS)
+    stored = materialize(mart.select(*lead, "is_converted", "is_last_touch", "signed_date"))
+    # Only a converted lead can have several rows.
+    touchpoints = materialize(stored.where("is_converted").groupBy(*lead).agg(*outcomes))
+    all_leads = touchpoints.union(stored.where("NOT is_converted").select(*lead, "is_last_touch", "signed_date"))
     leads = all_leads.where("lead_date IS NOT NULL")
     past = {"leads_before": Nearby.count(end=-1), "last_day_before": Nearby(F.max, F.col("lead_date"), end=-1)}
     is_decided = is_complete("lead_date", data_cutoff(all_leads), window_days)
