@@ -17,6 +17,7 @@ from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
 from touchline.plans.records import RecordStore
 from touchline.plans.refresh import TablesOnDemand
+from touchline.profiling.columns import normalization_funnel
 from touchline.quality.assertions import check_contract_email, check_linked_is_last_touch
 from touchline.quality.report import rule_violations
 from touchline.quality.rules import Rule
@@ -151,3 +152,9 @@ def test_the_business_report_shuffles_each_lead_four_times(spark, data_dir):
 
 def test_only_converted_leads_are_grouped_into_examples(spark, mart):
     assert shuffled_per_lead(spark, lambda: lead_examples(mart)) < 0.5
+
+
+def test_the_funnel_sends_each_spelling_once_to_tasks_that_grow_in_number(spark, layers, monkeypatch):
+    assert shuffled_per_lead(spark, lambda: normalization_funnel(layers.exports).collect()) < 1.2
+    monkeypatch.setattr("touchline.profiling.columns._VALUES_PER_TASK", 20)
+    assert re.search(r"hashpartitioning\(family#\d+, 1142\)", physical_plan(normalization_funnel(layers.exports)))

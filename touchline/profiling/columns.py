@@ -11,12 +11,13 @@ from touchline.functions.numbers import ratio, total
 from touchline.functions.text import non_blank, trimmed
 from touchline.operators.cleaning import with_value_shape
 from touchline.operators.reshape import labelled, stack
-from touchline.operators.skew import lookup
+from touchline.operators.skew import condense_hot, lookup
 from touchline.sources.scratch import materialize
 from touchline.sources.tables import Tables, control_table
 
 MISSING_CATEGORY = "(missing)"
 _COLUMN = ("dataset", "column_name")
+_VALUES_PER_TASK = 500_000
 
 
 def table_overview(tables: Tables) -> DataFrame:
@@ -90,11 +91,22 @@ def categorical_value_counts(tables: Tables, max_categories: int = 20) -> DataFr
 
 
 def normalization_funnel(tables: Tables, column: str = "email") -> DataFrame:
-    """The distinct spellings of a column, over all tables, after each cleaning step. Null is the empty text."""
+    """The distinct spellings of a column, over all tables, after each cleaning step. Null is the empty text.
+
+    Spellings that end up equal meet in one task, where a single sort tells the new ones of every step. The number of
+    tasks grows with the input, so the memory of each does not.
+    """
     pooled = stack(table.select(F.coalesce(column, F.lit("")).alias("raw")) for table in tables.values())
-    steps = pooled.withColumn("trimmed", trimmed("raw")).withColumn("trimmed + lower-case", F.lower("trimmed"))
-    counts = steps.agg(*(F.count_distinct(step).alias(step) for step in steps.columns))
-    return counts.unpivot([], steps.columns, "step", "distinct_addresses")
+    tasks = max(pooled.count() // _VALUES_PER_TASK, pooled.sparkSession.sparkContext.defaultParallelism)
+    spellings = condense_hot(pooled, "raw", lambda hot: hot.distinct())
+    together = spellings.withColumn("family", F.hash(F.lower(trimmed("raw")))).repartition(tasks, "family")
+    steps = together.withColumn("trimmed", trimmed("raw")).withColumn("trimmed + lower-case", F.lower("trimmed"))
+
+    names = steps.drop("family").columns
+    in_order = Window.partitionBy("family").orderBy(*reversed(names))
+    is_new = steps.select(*((~F.lag(name).over(in_order).eqNullSafe(F.col(name))).alias(name) for name in names))
+    counts = is_new.agg(*(F.count_if(name).alias(name) for name in names))
+    return counts.unpivot([], names, "step", "distinct_addresses")
 
 
 def value_counts(tables: Tables, prepare: Callable[[str], Column]) -> DataFrame:
