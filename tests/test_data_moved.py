@@ -6,6 +6,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import configured, contract, layers_of, lead, physical_plan, rows, stage_total
 from touchline.models.scores import lead_examples
@@ -19,7 +20,7 @@ from touchline.plans.records import RecordStore
 from touchline.plans.refresh import TablesOnDemand
 from touchline.profiling.columns import normalization_funnel
 from touchline.quality.assertions import check_contract_email, check_linked_is_last_touch
-from touchline.quality.report import rule_violations
+from touchline.quality.report import quality_report, rule_violations
 from touchline.quality.rules import Rule
 from touchline.queries import marts, reports
 from touchline.sources.batch_tables import KeyedTable
@@ -55,6 +56,28 @@ def mart(layers):
     return layers.stored_mart
 
 
+@pytest.fixture(scope="module")
+def varied(layers):
+    """The same leads with a made-up mix of labels. One in fifty is missing, and as many occur only once."""
+    labels = {
+        name: F.expr(
+            f"CASE pmod(xxhash64(lead_id, '{name}'), 50) WHEN 0 THEN NULL WHEN 1 THEN lead_id "
+            f"ELSE repeat('{name}', 1 + pmod(hash(lead_id, '{name}'), 5)) END"
+        )
+        for name in ("vertical", "source", "region")
+    }
+    return Layers(layers.raw_leads.withColumns(labels), layers.raw_conversions)
+
+
+def share_of_bytes(spark, build, build_plain) -> float:
+    """What one way to build a table shuffles, as a share of what another does. Both must give the same rows."""
+    built = []
+    narrow = shuffled_per_lead(spark, lambda: built.append(rows(build())), "shuffleWriteBytes")
+    plain = shuffled_per_lead(spark, lambda: built.append(rows(build_plain())), "shuffleWriteBytes")
+    assert built[0] == built[1]
+    return narrow / plain
+
+
 def shuffled_per_lead(spark, action, metric="shuffleWriteRecords") -> float:
     with configured(spark, {HOT_KEY_ROWS: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         return stage_total(spark, metric, action) / LEADS
@@ -158,3 +181,23 @@ def test_the_funnel_sends_each_spelling_once_to_tasks_that_grow_in_number(spark,
     assert shuffled_per_lead(spark, lambda: normalization_funnel(layers.exports).collect()) < 1.2
     monkeypatch.setattr("touchline.profiling.columns._VALUES_PER_TASK", 20)
     assert re.search(r"hashpartitioning\(family#\d+, 1142\)", physical_plan(normalization_funnel(layers.exports)))
+
+
+def test_the_stored_lead_mart_shuffles_frequent_labels_as_numbers(spark, varied):
+    fresh = Layers(varied.raw_leads, varied.raw_conversions)
+    assert share_of_bytes(spark, lambda: fresh.stored_mart, lambda: fresh.mart) < 0.8
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_unique_key_that_others_refer_to_is_shuffled_once(spark, kind):
+    tables = {
+        "stage_leads": spark.range(LEADS).selectExpr("CASE WHEN id > 1 THEN greatest(id, 4) END AS lead_id"),
+        "stage_conversions": spark.range(6).selectExpr(f"{kind}(nullif(greatest(id, 2), 3)) AS lead_id"),
+    }
+    rules = [
+        Rule(1, "staging", "stage_leads", "unique", ("lead_id",)),
+        Rule(2, "staging", "stage_conversions", "relationship", ("lead_id",), ("stage_leads", "lead_id")),
+    ]
+    assert rows(rule_violations(tables, rules)) == [(1, "lead_id", "4", 3), (2, "lead_id", "2", 3)]
+    assert rows(quality_report(tables, rules), "rule_id", "failures", "table_rows") == [(1, 1, LEADS), (2, 3, 6)]
+    assert shuffled_per_lead(spark, lambda: rule_violations(tables, rules).collect()) < 1.1

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.dates import days_between, month_of
 from touchline.operators.linking import is_traceable
+from touchline.operators.shorthand import LONGHAND, Shorthand
 from touchline.operators.skew import HotKeys, every_slice, fan_out, lookup, never_broadcast, slice_of
 from touchline.settings import WINDOW_DAYS
 
@@ -41,7 +42,11 @@ class HotSpots:
 
 
 def lead_attribution(
-    leads: DataFrame, contracts: DataFrame, window_days: int = WINDOW_DAYS, hot: HotSpots | None = None
+    leads: DataFrame,
+    contracts: DataFrame,
+    window_days: int = WINDOW_DAYS,
+    hot: HotSpots | None = None,
+    shorthand: Shorthand = LONGHAND,
 ) -> DataFrame:
     """One row per touchpoint and contract, and one per lead that did not convert.
 
@@ -49,7 +54,7 @@ def lead_attribution(
     count it, and sum its premium, only where ``is_last_touch`` or only where ``is_first_touch``.
     """
     hot = hot or HotSpots.find(leads, contracts)
-    return as_mart(assign_touchpoints(leads, contracts, window_days, hot))
+    return as_mart(assign_touchpoints(leads, contracts, window_days, hot, shorthand))
 
 
 def as_mart(touches: DataFrame, *kept: str) -> DataFrame:
@@ -74,9 +79,12 @@ def as_mart(touches: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def assign_touchpoints(leads: DataFrame, contracts: DataFrame, window_days: int, hot: HotSpots) -> DataFrame:
+def assign_touchpoints(
+    leads: DataFrame, contracts: DataFrame, window_days: int, hot: HotSpots, shorthand: Shorthand = LONGHAND
+) -> DataFrame:
     """Give every lead the columns of the contracts it belongs to, or nulls, its role, and its place on a timeline."""
-    return sweep(on_timelines(pair_with_naming_contracts(leads, contracts, hot.named_leads), hot.emails), window_days)
+    pairs = pair_with_naming_contracts(leads, contracts, hot.named_leads)
+    return sweep(on_timelines(pairs, hot.emails, shorthand=shorthand), window_days)
 
 
 def sweep(events: DataFrame, window_days: int, *within: str) -> DataFrame:
@@ -126,7 +134,7 @@ def pair_with_naming_contracts(leads: DataFrame, contracts: DataFrame, hot_leads
     return lookup(naming, leads, ["lead_id"], "inner").unionByName(unnamed, allowMissingColumns=True)
 
 
-def on_timelines(pairs: DataFrame, hot_emails: HotKeys, *within: str) -> DataFrame:
+def on_timelines(pairs: DataFrame, hot_emails: HotKeys, *within: str, shorthand: Shorthand = LONGHAND) -> DataFrame:
     """Bring the pairs of each ``timeline`` together. A named lead travels with its contract, on the signing ``day``.
 
     Rows that cannot be related to others have no day, and are scattered by their ids. An address is sent only once
@@ -144,8 +152,8 @@ def on_timelines(pairs: DataFrame, hot_emails: HotKeys, *within: str) -> DataFra
     if hot_emails:
         events = events.unionByName(_stand_ins(events, within))
     sent = events.select("timeline", *pairs.drop("email", "signer").columns, "other", "stands_in", "person")
-    arrived = sent.repartition("timeline").withColumn("email", F.expr("if(other IS NULL, person, other.email)"))
-    return _with_day(arrived.drop("other"))
+    arrived = shorthand.repartition(sent, "timeline", "lead_date")
+    return _with_day(arrived.withColumn("email", F.expr("if(other IS NULL, person, other.email)")).drop("other"))
 
 
 def outermost(rows: DataFrame, number: Column, group: Sequence[Column | str]) -> DataFrame:

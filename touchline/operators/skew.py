@@ -38,7 +38,7 @@ class HotKeys:
         less than that fraction of the rows, and is processed whole like all ordinary keys.
         """
         spark = tables[0].sparkSession
-        hot_rows = int(spark.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+        hot_rows = _hot_key_rows(spark)
         per_slice = min(hot_rows, _SAMPLED_ROWS_PER_SLICE)
         fraction = per_slice / hot_rows
 
@@ -73,13 +73,21 @@ def condense_hot(rows: DataFrame, key: str, condense: Callable[[DataFrame], Data
     return ordinary.unionByName(condense(hot))
 
 
-def gathered(rows: DataFrame, key: str) -> DataFrame:
+def steering_sample(rows: DataFrame) -> DataFrame:
+    """The share of the rows that is enough to tell frequent values. Use it to choose a plan, never for a result."""
+    return rows.sample(min(1.0, _SAMPLED_ROWS_PER_SLICE / _hot_key_rows(rows.sparkSession)), seed=0)
+
+
+def gathered(rows: DataFrame, key: str, shuffle: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """The rows with a ``key``, ready for an aggregate by that key that merges only few of them.
 
     Such rows are narrower than their partial aggregates, so they are shuffled as they are, unless a key is hot.
+    ``shuffle`` takes the place of a plain ``repartition``.
     """
     keyed = rows.where(F.col(key).isNotNull())
-    return keyed if HotKeys.find(key, rows) else keyed.repartition(key)
+    if HotKeys.find(key, rows):
+        return keyed
+    return shuffle(keyed, key) if shuffle else keyed.repartition(key)
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
@@ -135,5 +143,9 @@ def every_slice() -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
 
 
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+
+
 def _shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

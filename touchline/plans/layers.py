@@ -9,7 +9,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import attribution, cohorts, consensus, customers, journeys, linking, staging
-from touchline.operators.skew import gathered
+from touchline.operators.cleaning import fill_unknown
+from touchline.operators.shorthand import LONGHAND, Shorthand
+from touchline.operators.skew import gathered, steering_sample
 from touchline.plans.steps import concurrently
 from touchline.schemas import LOADED_AT, TABLE_SCHEMAS
 from touchline.session import session_settings
@@ -109,15 +111,24 @@ class Layers:
         """The linked contracts, with the e-mail and date of the leads they name."""
         return materialize(linking.link_with_lead_details(self.contracts, self.stored_leads))
 
+    @cached_property
+    def shorthand(self) -> Shorthand:
+        """The frequent verticals, sources and regions."""
+        sample = fill_unknown(steering_sample(self.staged_leads), consensus.DIMENSIONS)
+        return Shorthand.learn(sample, consensus.DIMENSIONS)
+
     @cached_property
     def mart(self) -> DataFrame:
-        hot = attribution.HotSpots.find(self.staged_leads, self.contract_rows)
-        leads = consensus.merge_lead_copies(gathered(self.staged_leads, "lead_id"))
-        return attribution.lead_attribution(leads, self.contracts, self.window_days, hot)
+        return self._mart(LONGHAND)
+
+    @cached_property
+    def whole_mart(self) -> DataFrame:
+        """The rows of ``mart``, with narrower shuffles for a reader of all its columns."""
+        return self._mart(self.shorthand)
 
     @cached_property
     def stored_mart(self) -> DataFrame:
-        return materialize(self.mart)
+        return materialize(self.whole_mart)
 
     @cached_property
     def stored_touchpoints(self) -> DataFrame:
@@ -137,3 +148,9 @@ class Layers:
         needed = "lead_id", "email", "lead_date", "source", "vertical", "conversion_id", "is_last_touch"
         mart = materialize(self.mart.select(*needed))
         return customers.customer_lifecycle(mart, linking.with_attributed_vertical(self.contracts, mart))
+
+    def _mart(self, shorthand: Shorthand) -> DataFrame:
+        hot = attribution.HotSpots.find(self.staged_leads, self.contract_rows)
+        copies = gathered(self.staged_leads, "lead_id", partial(shorthand.repartition, day="created_at"))
+        leads = consensus.merge_lead_copies(copies)
+        return attribution.lead_attribution(leads, self.contracts, self.window_days, hot, shorthand)

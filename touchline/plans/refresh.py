@@ -72,7 +72,7 @@ def aggregate_marts(layers: Layers, mart: DataFrame) -> dict[str, Callable[[], D
 
 def write_marts(layers: Layers, folder: str) -> dict[str, DataFrame]:
     """Write the lead mart to a new folder, then the three marts that aggregate it. Returns them as stored."""
-    mart = store(layers.mart, f"{folder}/lead_attribution")
+    mart = store(layers.whole_mart, f"{folder}/lead_attribution")
     return {"lead_attribution": mart, **store_all(mart.sparkSession, aggregate_marts(layers, mart), folder)}
 
 

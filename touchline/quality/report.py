@@ -33,7 +33,10 @@ _RULES_PER_MASK = 62
 
 
 class _Evidence(NamedTuple):
-    """What the ``rows`` of a table give for the ``topic`` with this index: a ``number``, or some values as texts."""
+    """What the ``rows`` of a table give for the ``topic`` with this index: a ``number``, or some values as texts.
+
+    Evidence that ``clears`` values of its topic may also be counted for another one, which it ``doubles_as``.
+    """
 
     table: str
     topic: int
@@ -41,6 +44,7 @@ class _Evidence(NamedTuple):
     number: Column | None = None
     texts: Sequence[str] = ()
     clears: bool = False
+    doubles_as: int | None = None
 
 
 def quality_report(
@@ -90,7 +94,7 @@ def rule_violations(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     )
     if not rules:
         return topics.selectExpr("rule_id", "column_name", "string(NULL) AS bad_value", "0L AS row_count")
-    evidence = [piece for topic, rule in enumerate(rules) for piece in _values_under(rule, topic, tables)]
+    evidence = _values_under_all(dict(enumerate(rules)), tables)
     return (
         _tally(tables, evidence)
         .join(F.broadcast(topics), "topic")
@@ -121,9 +125,9 @@ def _column_rule_counts(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
                 if rule.rule_kind not in (*_COMPARING, ASSERTION):
                     mask += F.when(rule.suspects(tables[name]), 1 << bit).otherwise(0)
             evidence.append(_Evidence(name, len(evidence), F.lit(True), mask))
-    for rule in (rule for rule in rules if rule.rule_kind in _COMPARING):
-        readers.append((len(evidence), rule.rule_id, rule.rule_kind, None))
-        evidence += _values_under(rule, len(evidence), tables)
+    comparing = dict(enumerate((rule for rule in rules if rule.rule_kind in _COMPARING), start=len(evidence)))
+    readers += [(topic, rule.rule_id, rule.rule_kind, None) for topic, rule in comparing.items()]
+    evidence += _values_under_all(comparing, tables)
 
     topics = control_table(_session(tables), readers, "topic int, rule_id bigint, rule_kind string, bit int")
     failures = """CASE WHEN bit IS NOT NULL THEN getbit(number, bit) * row_count
@@ -133,6 +137,21 @@ def _column_rule_counts(tables: Tables, rules: Sequence[Rule]) -> DataFrame:
     return tallied.selectExpr("rule_id", failures, "if(bit IS NULL, 0, row_count) AS table_rows")
 
 
+def _values_under_all(rules: Mapping[int, Rule], tables: Tables) -> list[_Evidence]:
+    """The values under rules, given by topic. A unique key that a relationship refers to is sent once for both."""
+    pieces = {topic: _values_under(rule, topic, tables) for topic, rule in rules.items()}
+    keys = {
+        (rule.checked_table, rule.column): topic
+        for topic, rule in rules.items()
+        if rule.rule_kind == "unique" and len(rule.column_names) == 1 and not rule.only_if
+    }
+    for topic, rule in rules.items():
+        if rule.rule_kind == "relationship" and (unique := keys.pop(tuple(rule.rule_args), None)) is not None:
+            (children, parents), (key,) = pieces[topic], pieces.pop(unique)
+            pieces[topic] = [children, parents._replace(rows=key.rows, doubles_as=unique)]
+    return [piece for found in pieces.values() for piece in found]
+
+
 def _values_under(rule: Rule, topic: int, tables: Tables) -> list[_Evidence]:
     """The values that a rule suspects. The parent table of a relationship clears those that it has."""
     columns = rule.column_names if rule.rule_kind == "unique" else [rule.column]
@@ -154,11 +173,17 @@ def _tally(tables: Tables, evidence: Sequence[_Evidence]) -> DataFrame:
         number = F.lit(piece.number).cast("bigint").alias("number")
         by_table[piece.table].append(F.when(piece.rows, F.struct(number, *map(F.expr, fields))))
     pieces = stack(tables[name].select(F.inline(F.array(*found))) for name, found in by_table.items())
+    is_cleared = F.col("clearing") > 0
+    topic = F.when(~is_cleared, F.col("topic"))
+    for piece in (piece for piece in evidence if piece.doubles_as is not None):
+        topic = topic.when(F.col("topic") == piece.topic, piece.doubles_as)
+    row_count = F.when(is_cleared, F.col("clearing")).otherwise(F.col("row_count"))
     return (
         pieces.where("topic IS NOT NULL")
         .groupBy("topic", "number", "text", "rest")
-        .agg(F.count("*").alias("row_count"), F.bool_or("clears").alias("cleared"))
-        .where("NOT cleared")
+        .agg(F.count("*").alias("row_count"), F.count_if("clears").alias("clearing"))
+        .select(topic.alias("topic"), "number", "text", row_count.alias("row_count"))
+        .where("topic IS NOT NULL")
     )
 
 
