@@ -17,7 +17,7 @@ from touchline.operators.skew import HOT_KEY_ROWS
 from touchline.plans.editions import CohortEditions
 from touchline.plans.layers import Layers
 from touchline.plans.records import RecordStore
-from touchline.plans.refresh import TablesOnDemand
+from touchline.plans.refresh import TablesOnDemand, aggregate_marts
 from touchline.profiling.columns import normalization_funnel
 from touchline.quality.assertions import check_contract_email, check_linked_is_last_touch
 from touchline.quality.report import quality_report, rule_violations
@@ -201,3 +201,8 @@ def test_a_unique_key_that_others_refer_to_is_shuffled_once(spark, kind):
     assert rows(rule_violations(tables, rules)) == [(1, "lead_id", "4", 3), (2, "lead_id", "2", 3)]
     assert rows(quality_report(tables, rules), "rule_id", "failures", "table_rows") == [(1, 1, LEADS), (2, 3, 6)]
     assert shuffled_per_lead(spark, lambda: rule_violations(tables, rules).collect()) < 1.1
+
+
+def test_the_journey_mart_shuffles_frequent_labels_as_numbers(spark, varied):
+    build = aggregate_marts(varied, varied.stored_mart)["customer_journeys"]
+    assert share_of_bytes(spark, build, lambda: customer_journeys(varied.stored_mart)) < 0.85

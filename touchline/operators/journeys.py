@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from touchline.functions.dates import days_between, month_of
 from touchline.operators.cohorts import data_cutoff, is_complete
 from touchline.operators.sessions import sessionize
+from touchline.operators.shorthand import LONGHAND, Shorthand
 from touchline.operators.skew import MAX_SLICES, HotKeys, lookup
 from touchline.settings import WINDOW_DAYS
 from touchline.sources.tables import control_rows
 
 PATH_SEPARATOR = " > "
 
-# ``track`` is a hash of the other four, to sort by and to count by.
+# ``track`` is a hash to sort by and to count by. It leaves out the product, so an address's leads travel together.
 _TRACK = ("track", "conversion_id", "person", "vertical", "loner")
 _CONTRACT = ("signed_date", "contract_status", "premium")
 _STEP = (*_TRACK, "lead_date", "id_range")
@@ -30,14 +31,16 @@ _LEAD = ("lead_id", "conversion_id", "email", "vertical", "source", "lead_date")
 _POSITION = ("journey_id", "touch_no", "pause", "previous_source", "ends_journey", "last_touch_date")
 
 
-def customer_journeys(mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: Column | None = None) -> DataFrame:
+def customer_journeys(
+    mart: DataFrame, window_days: int = WINDOW_DAYS, cutoff: Column | None = None, shorthand: Shorthand = LONGHAND
+) -> DataFrame:
     """The journey mart: one row per journey, with its whole channel path, its outcome and its maturity.
 
     Journeys are numbered before anything is gathered, so no aggregate holds more than one. Only the path grows
     with its journey, and Spark does not build it for a reader who leaves that column out.
     """
     ordinary, hot = _split_tracks(mart)
-    steps = _steps_by_track(ordinary, None if hot is None else _condensed_steps(hot).drop("id_range"))
+    steps = _steps_by_track(ordinary, None if hot is None else _condensed_steps(hot).drop("id_range"), shorthand)
 
     along_track = _along_track()
     numbered = _with_sessions(steps, along_track, window_days).withColumn("step", F.row_number().over(along_track))
@@ -127,7 +130,8 @@ def is_journey_complete(cutoff: Column, window_days: int) -> Column:
 
 def _split_tracks(mart: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The leads of ordinary tracks and, if there are any, those of hot tracks with their ``id_range``."""
-    tracked = mart.select(*_LEAD, *_CONTRACT).withColumns(_track_columns())
+    loner = F.expr("if(conversion_id IS NULL AND (email IS NULL OR lead_date IS NULL), lead_id, NULL) AS loner")
+    tracked = mart.select(*_LEAD, *_CONTRACT, loner).withColumns(_track_columns())
     hot_tracks = HotKeys.find("track", tracked)
     if not hot_tracks:
         return tracked, None
@@ -141,11 +145,10 @@ def _split_tracks(mart: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 def _track_columns() -> dict[str, Column]:
     person = F.expr("if(conversion_id IS NULL, email, NULL)")
-    loner = F.expr("if(conversion_id IS NULL AND (email IS NULL OR lead_date IS NULL), lead_id, NULL)")
-    return {"person": person, "loner": loner, "track": F.xxhash64("conversion_id", person, "vertical", loner)}
+    return {"person": person, "track": F.xxhash64("conversion_id", person, "loner")}
 
 
-def _steps_by_track(leads: DataFrame, condensed: DataFrame | None = None) -> DataFrame:
+def _steps_by_track(leads: DataFrame, condensed: DataFrame | None = None, shorthand: Shorthand = LONGHAND) -> DataFrame:
     """Bring together the steps of each track: one per lead, and the ``condensed`` ones.
 
     Whatever only repeats other columns is filled in after the shuffle.
@@ -154,10 +157,12 @@ def _steps_by_track(leads: DataFrame, condensed: DataFrame | None = None) -> Dat
     steps = leads.withColumns(dict.fromkeys(single, F.lit(None)))
     if condensed is not None:
         steps = steps.unionByName(condensed)
-    sent = steps.select("lead_id", "lead_date", "conversion_id", *_CONTRACT, "vertical", "source", *single, "email")
+    sent = steps.select(
+        "lead_id", "lead_date", "conversion_id", *_CONTRACT, "vertical", "source", "loner", *single, "email"
+    )
     of_track = _track_columns()
     filled = {name: F.when(F.col("touches").isNull(), value).otherwise(F.col(name)) for name, value in single.items()}
-    return sent.repartition(of_track["track"]).withColumns(of_track | filled)
+    return shorthand.repartition(sent, of_track["track"], "lead_date").withColumns(of_track | filled)
 
 
 def _condensed_steps(leads: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ class Layers:
 
     @cached_property
     def journeys(self) -> DataFrame:
-        return journeys.customer_journeys(self.stored_mart, self.window_days)
+        return journeys.customer_journeys(self.stored_mart, self.window_days, shorthand=self.shorthand)
 
     @cached_property
     def customers(self) -> DataFrame:

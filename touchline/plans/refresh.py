@@ -65,7 +65,7 @@ def aggregate_marts(layers: Layers, mart: DataFrame) -> dict[str, Callable[[], D
     cutoff = F.lit(mart.agg(F.max("signed_date")).first()[0]).cast("date")
     return {
         "monthly_cohort_kpis": partial(monthly_cohort_kpis, mart, layers.window_days, cutoff),
-        "customer_journeys": partial(customer_journeys, mart, layers.window_days, cutoff),
+        "customer_journeys": partial(customer_journeys, mart, layers.window_days, cutoff, layers.shorthand),
         "customer_lifecycle": partial(customer_lifecycle, mart, with_attributed_vertical(layers.contracts, mart)),
     }
 
