@@ -206,3 +206,9 @@ def test_a_unique_key_that_others_refer_to_is_shuffled_once(spark, kind):
 def test_the_journey_mart_shuffles_frequent_labels_as_numbers(spark, varied):
     build = aggregate_marts(varied, varied.stored_mart)["customer_journeys"]
     assert share_of_bytes(spark, build, lambda: customer_journeys(varied.stored_mart)) < 0.85
+
+
+def test_the_customer_mart_shuffles_frequent_labels_as_numbers(spark, varied):
+    build = aggregate_marts(varied, varied.stored_mart)["customer_lifecycle"]
+    contracts = with_attributed_vertical(varied.contracts, varied.stored_mart)
+    assert share_of_bytes(spark, build, lambda: customer_lifecycle(varied.stored_mart, contracts)) < 0.9

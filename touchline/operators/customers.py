@@ -9,6 +9,7 @@ from touchline.functions.dates import days_between
 from touchline.functions.numbers import AMOUNT_TOTAL
 from touchline.functions.ordering import nulls_last
 from touchline.operators.reshape import stack
+from touchline.operators.shorthand import LONGHAND, Shorthand
 from touchline.operators.skew import condense_hot
 from touchline.settings import UNKNOWN
 
@@ -41,7 +42,9 @@ def contracts_per_customer(contracts: DataFrame, strict_nulls: bool = False) ->
     )
 
 
-def leads_per_customer(mart: DataFrame, signers: DataFrame, keep_signers: bool = False) -> DataFrame:
+def leads_per_customer(
+    mart: DataFrame, signers: DataFrame, keep_signers: bool = False, shorthand: Shorthand = LONGHAND
+) -> DataFrame:
     """Per e-mail: its leads, the source of the first, and its *return*: the first lead after its first signing.
 
     ``signers`` are the ``contracts_per_customer``. The return may be of any vertical and come however late, but not
@@ -49,7 +52,9 @@ def leads_per_customer(mart: DataFrame, signers: DataFrame, keep_signers: bool =
     """
     leads = mart.dropna(subset="email").selectExpr("lead_id", "lead_date", "1L AS leads", "source", "vertical", "email")
     signed = signers if keep_signers else signers.select("email", "first_contract_date")
-    events = stack([condense_hot(leads, "email", _first_lead_per_day), signed])
+    sent = stack([condense_hot(leads, "email", _first_lead_per_day), signed])
+    # With the address last, its length does not move the other values of a row, which then compress better.
+    events = shorthand.repartition(sent.select(*sent.drop("email").columns, "email"), "email", "lead_date")
     earliest = "min(struct(lead_date IS NULL, lead_date, lead_id, source)) FILTER (WHERE leads > 0)"
     back = "min(struct(lead_date, lead_id, source, vertical)) FILTER (WHERE lead_date > first_signing)"
     kept = signers.drop("email").columns if keep_signers else []
@@ -75,12 +80,15 @@ def leads_per_customer(mart: DataFrame, signers: DataFrame, keep_signers: bool =
     return customers if keep_signers else customers.where("leads > 0")
 
 
-def customer_lifecycle(mart: DataFrame, contracts: DataFrame, strict_nulls: bool = False) -> DataFrame:
+def customer_lifecycle(
+    mart: DataFrame, contracts: DataFrame, strict_nulls: bool = False, shorthand: Shorthand = LONGHAND
+) -> DataFrame:
     """One row per e-mail address with a lead or a contract.
 
     ``contracts`` are all distinct contracts with their vertical, orphans included.
     """
-    customers = leads_per_customer(mart, contracts_per_customer(contracts, strict_nulls), keep_signers=True)
+    signers = contracts_per_customer(contracts, strict_nulls)
+    customers = leads_per_customer(mart, signers, keep_signers=True, shorthand=shorthand)
     is_active, returned = F.col("active_contracts") > 0, F.col("return_date").isNotNull()
     before, after = F.coalesce("first_contract_vertical", F.lit(UNKNOWN)), F.col("return_lead_vertical")
     comparison = (

@@ -63,10 +63,11 @@ class TablesOnDemand(Mapping[str, DataFrame]):
 def aggregate_marts(layers: Layers, mart: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     """How to build each of the three marts that aggregate a stored lead mart."""
     cutoff = F.lit(mart.agg(F.max("signed_date")).first()[0]).cast("date")
+    contracts = with_attributed_vertical(layers.contracts, mart)
     return {
         "monthly_cohort_kpis": partial(monthly_cohort_kpis, mart, layers.window_days, cutoff),
         "customer_journeys": partial(customer_journeys, mart, layers.window_days, cutoff, layers.shorthand),
-        "customer_lifecycle": partial(customer_lifecycle, mart, with_attributed_vertical(layers.contracts, mart)),
+        "customer_lifecycle": partial(customer_lifecycle, mart, contracts, shorthand=layers.shorthand),
     }
 
 
